@@ -1,0 +1 @@
+SELECT product_id FROM archived_views EXCEPT SELECT product_id FROM stored_products
