@@ -13,7 +13,7 @@ from viewmart.operators.joins import lookup_join
 from viewmart.operators.ranking import share_of_few
 from viewmart.sources.tables import write_parquet
 from viewmart.warehouse import model
-from viewmart.warehouse.dimensions import DAY_COLUMNS
+from viewmart.warehouse.model import DAY_COLUMNS
 from viewmart.warehouse.star import count_views
 
 _BOARDS = {
@@ -54,10 +54,8 @@ def publish_reports(
     """Write each standard report to a new folder under ``output``, and return them read back."""
     date = reports.resolve_day(tables.spark, day)
     named = standard_reports(tables, date, product_id, country)
-    written = run_together(
-        partial(write_parquet, report, f"{output}/{name}") for name, report in named.items()
-    )
-    return dict(zip(named, written, strict=True))
+    writes = [partial(write_parquet, report, f"{output}/{name}") for name, report in named.items()]
+    return dict(zip(named, run_together(tables.spark, writes), strict=True))
 
 
 def daily_rankings(tables: model.Tables) -> DataFrame:

@@ -5,10 +5,12 @@ string, as is needed for the endless supply of robots. A catalogue can, and it a
 ``regexes.yaml`` format of the open ua-parser project, whose family names most tools use.
 """
 
+import json
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,18 @@ class AgentCatalog:
     browsers: Sequence[Pattern] = agent_patterns.BROWSERS
     systems: Sequence[Pattern] = agent_patterns.SYSTEMS
 
+    @classmethod
+    def from_file(cls, path: str) -> "AgentCatalog":
+        """The catalogue in a local ``regexes.yaml``, or in a JSON file of the same shape."""
+        text = Path(path).read_text("utf-8")
+        if path.endswith(".json"):
+            return cls.from_definitions(json.loads(text))
+        try:
+            import yaml
+        except ImportError as error:
+            raise ImportError("a YAML catalogue needs PyYAML; a JSON one doesn't") from error
+        return cls.from_definitions(yaml.safe_load(text))
+
     @classmethod
     def from_definitions(cls, definitions: Mapping[str, list[dict]]) -> "AgentCatalog":
         """The catalogue in a parsed ``regexes.yaml``. Versions and devices are ignored."""

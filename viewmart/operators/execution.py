@@ -2,11 +2,12 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
@@ -31,12 +32,12 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def run_together(steps: Iterable[Callable[[], Result]]) -> list[Result]:
+def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at the same time, and wait for all even if one fails.
 
     The threads inherit the caller's job group, so stopping a stream cancels them too.
     """
-    steps = [inheritable_thread_target(step) for step in steps]
+    steps = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(step) for step in steps]
+        running = [pool.submit(copy_context().run, step) for step in steps]
     return [step.result() for step in running]

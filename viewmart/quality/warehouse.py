@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from viewmart.operators.execution import union_all
 from viewmart.operators.joins import lookup_join
 from viewmart.operators.skew import HotKeys
-from viewmart.warehouse.dimensions import DAY_COLUMNS
 from viewmart.warehouse.model import (
     COUNTRY,
     DAILY_VIEWS,
     DATE,
+    DAY_COLUMNS,
     DIMENSIONS,
     FACTS,
     HOURLY_VIEWS,

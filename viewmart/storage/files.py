@@ -10,13 +10,17 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._hadoop_path(self.path).getFileSystem(settings)
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def full_path(self) -> str:
+        """The path with its file system, the same however it was spelled."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def exists(self) -> bool:
         """Whether anything lies at the folder's path."""
         return self._fs.exists(self._hadoop_path(self.path))
@@ -56,14 +60,21 @@ class Folder:
         self._fs.delete(draft, False)
         return False
 
-    def new_temporary(self) -> str:
-        """Make a subfolder with a fresh name that is removed when the application ends."""
-        path = self / f"viewmart-temporary-{uuid.uuid4().hex}"
-        made = self._hadoop_path(path)
-        self._fs.mkdirs(made)
-        self._fs.deleteOnExit(made)
-        return path
-
     def _matches(self, pattern: str):
         literal_root = "".join(f"\\{c}" if c in "*?[]{}\\" else c for c in self.path)
         return self._fs.globStatus(self._hadoop_path(f"{literal_root}/{pattern}")) or []
+
+
+class TemporaryFolder(Folder):
+    """A folder with a fresh name, made under ``parent``, that lasts until the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/viewmart-temporary-{uuid.uuid4().hex}")
+        self._made = self._hadoop_path(self.path)
+        self._fs.mkdirs(self._made)
+        self._fs.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        """Remove it early."""
+        self._fs.cancelDeleteOnExit(self._made)
+        self._fs.delete(self._made, True)

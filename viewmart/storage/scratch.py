@@ -1,18 +1,21 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
 A written table cuts a job's lineage, survives the loss of any executor, and tells the
-optimizer its true size.
+optimizer its true size. It is removed when its ``scratch_scope`` or the application ends.
 """
 
 import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewmart.storage.files import Folder
+from viewmart.storage.files import TemporaryFolder
+
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -32,18 +35,26 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/viewmart-{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the intermediate results of the block at its end, as a stream must for each batch."""
+    with ExitStack() as removals:
+        removals.callback(_SCOPE.reset, _SCOPE.set(removals))
+        yield
+
+
 class ScratchTable:
     """A temporary table that is written piece by piece. All pieces have one schema."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = Folder(spark, scratch_root(spark)).new_temporary()
+        self._folder = _new_folder(spark)
         self._pieces: list[str] = []
         self._schema = None
 
     def add(self, rows: DataFrame) -> DataFrame:
         """Write one more piece and return it, read back."""
-        piece = f"{self._folder}/{len(self._pieces)}"
+        piece = self._folder / str(len(self._pieces))
         rows.write.parquet(piece)
         self._pieces.append(piece)
         self._schema = rows.schema
@@ -67,3 +78,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, scratch_root(spark))
+    if (scope := _SCOPE.get()) is not None:
+        scope.callback(folder.remove)
+    return folder

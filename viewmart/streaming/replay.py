@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewmart.sources.topic import folder_messages
-from viewmart.storage.files import Folder
+from viewmart.storage.files import TemporaryFolder
+from viewmart.storage.scratch import scratch_root
 from viewmart.streaming.runner import StreamSettings
 
 StartJob = Callable[[DataFrame, StreamSettings], StreamingQuery]
@@ -20,15 +21,15 @@ def replay(archive: DataFrame, workspace: str, start_job: StartJob, batches: int
     """Feed archived messages to a job in about ``batches`` batches, with a restart on the way.
 
     The oldest messages make the first batch. The job is then stopped, as a deployment would
-    stop it, and started again from its checkpoint for the rest. ``workspace`` is a new folder
-    for the checkpoint and for the copy of the messages that the job follows.
+    stop it, and started again from its checkpoint for the rest. The checkpoint is kept
+    under ``workspace``; the copy of the messages that the job follows is temporary.
     """
     spark = archive.sparkSession
     received = F.unix_micros("received_at")
     total, cut = archive.agg(F.count("*"), F.percentile_approx(received, 1 / batches, 100)).first()
     is_early = F.col("received_at") <= F.timestamp_micros(F.lit(cut or 0))
 
-    topic = Folder(spark, f"{workspace}/topic")
+    topic = TemporaryFolder(spark, scratch_root(spark))
     settings = StreamSettings(f"{workspace}/checkpoint", drain=True)
     file_messages = _file_messages(total / batches, spark.sparkContext.defaultParallelism)
     delivered = 0
@@ -43,6 +44,7 @@ def replay(archive: DataFrame, workspace: str, start_job: StartJob, batches: int
             query.awaitTermination()
         finally:
             query.stop()
+    topic.remove()
 
 
 def _file_messages(batch_messages: float, cores: int) -> int:

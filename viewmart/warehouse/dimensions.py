@@ -1,68 +1,101 @@
-"""Extending a dimension with the members that new views bring."""
+"""Finding the dimension members that a batch of views needs, and giving new ones their keys.
+
+All dimensions are handled together, as one table of *members*: a ``dimension`` name, a ``key``,
+and the natural-key columns of every dimension, of which the others' are null. A batch is thus
+scanned once. The stored dimensions are only filtered by it, so that everything afterwards is
+sized by the batch and not by the warehouse.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewmart.operators.execution import shuffle_width
+from viewmart.operators.execution import union_all
+from viewmart.operators.joins import lookup_join
 from viewmart.operators.skew import hash_bucket
-from viewmart.storage.scratch import cached
-from viewmart.warehouse.model import COUNTRY, DATE, WHOLE_DAY, Dimension, Load
+from viewmart.warehouse.model import COUNTRY, DATE, WHOLE_DAY, Dimension, Load, Tables
 
-DAY_COLUMNS = ["year", "month", "day"]
+# New members are numbered in this many independent lanes, and so by up to as many tasks.
+KEY_LANES = 16_384
 
-_KEY_LANES_PER_TASK = 4
 
+def seen_values(views: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+    """The distinct values of the views that bring members into each dimension."""
+    name = " ".join(f"WHEN grouping({d.seen_as[0]}) = 0 THEN '{d.name}'" for d in dimensions)
+    groups = views.groupingSets([d.seen_as for d in dimensions], *_seen_columns(dimensions))
+    return groups.agg(F.expr(f"CASE {name} END AS dimension"))
 
-def seen_members(dimension: Dimension, views: DataFrame, countries: DataFrame | None) -> DataFrame:
-    """The distinct members that the views need; for the date dimension, their days.
 
-    A domain needs one member per country that the lookup lists for it, and none if unlisted.
+def wanted_members(
+    seen: DataFrame, dimensions: Sequence[Dimension], countries: DataFrame | None
+) -> DataFrame:
+    """The members that seen values stand for.
+
+    A day stands for its 25 slots, and a domain for each country that the lookup lists for it.
     """
-    if dimension == COUNTRY:
-        return views.select("domain").distinct().join(countries, "domain")
-    return views.select(DAY_COLUMNS if dimension == DATE else dimension.natural_key).distinct()
+    if DATE in dimensions:
+        slots = F.when(F.col("dimension") == DATE.name, F.sequence(F.lit(0), F.lit(WHOLE_DAY)))
+        seen = seen.withColumn("hour", F.explode_outer(slots))
+    if COUNTRY in dimensions:
+        listed = f"dimension != '{COUNTRY.name}' OR country_name IS NOT NULL"
+        seen = lookup_join(seen, countries, ["domain"]).where(listed)
+    return seen
+
+
+def stored_members(tables: Tables | Load, dimensions: Sequence[Dimension]) -> DataFrame:
+    """The members that the dimensions hold."""
+    return union_all(
+        tables.read(d).selectExpr(f"'{d.name}' AS dimension", f"{d.key} AS key", *d.natural_key)
+        for d in dimensions
+    )
 
 
-def new_members(dimension: Dimension, seen: DataFrame, stored: DataFrame) -> DataFrame:
-    """The seen members that aren't stored. Null equals null, so it is added only once.
+def needed_members(
+    views: DataFrame, dimensions: Sequence[Dimension], stored: DataFrame, countries: DataFrame | None
+) -> DataFrame:
+    """Every member that the views lead to, once; ``is_new`` and without a key if not stored.
 
-    A day is new if it has no stored slot at all, and then brings all its slots.
+    Null equals null, so it becomes a member only once. Should a member be stored twice, its
+    oldest key is used, so that no view counts twice. A day with any stored slot gains no more.
     """
-    same = [F.col(f"seen.{c}").eqNullSafe(F.col(f"stored.{c}")) for c in seen.columns]
-    unseen = (
-        seen.alias("seen")
-        .join(stored.alias("stored"), same, "left")
-        # Catalyst would move an anti-join below the distinct, onto the skewed views.
-        .where(F.col(dimension.key).isNull())
-        .select("seen.*")
+    value = ["dimension", *_seen_columns(dimensions)]
+    seen = seen_values(views, dimensions)
+    # Structs are equal if their nulls agree. A semi-join would be repeated for each dimension.
+    packed = F.expr(f"struct({', '.join(value)}) AS value")
+    known = stored.select("*", packed).join(seen.select(packed), "value").drop("value")
+    return (
+        union_all([known, wanted_members(seen, dimensions, countries)])
+        .withColumn("lane", hash_bucket(value, KEY_LANES))
+        # This one shuffle serves the grouping, the window, and the numbering of new members.
+        .repartition("lane")
+        .groupBy("lane", *stored.drop("key").columns)
+        .agg(F.min("key").alias("key"))
+        .withColumn("stored_peers", F.count("key").over(Window.partitionBy("lane", *value)))
+        .where(f"key IS NOT NULL OR stored_peers = 0 OR dimension != '{DATE.name}'")
+        .selectExpr("lane", *stored.columns, "key IS NULL AS is_new")
     )
-    return day_slots(unseen) if dimension == DATE else unseen
 
 
-def day_slots(days: DataFrame) -> DataFrame:
-    """Each day 25 times: with ``hour`` 0 to 23, and 24 for the whole day."""
-    return days.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(WHOLE_DAY))))
+def with_surrogate_keys(members: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give the new ones of ``needed_members`` keys above all stored keys, without a counter.
 
+    Lane ``i`` of ``n`` hands out ``i``, ``i + n`` and so on. Keys have gaps, can't collide, and
+    are the same if a task runs again.
+    """
+    highest = stored.agg(F.coalesce(F.max("key"), F.lit(0))).scalar()
+    natural_key = stored.drop("key", "dimension").columns
+    in_lane = Window.partitionBy("lane", "dimension", "is_new").orderBy(*natural_key)
+    turn = F.row_number().over(in_lane).cast("bigint") - 1
+    fresh = highest + 1 + turn * KEY_LANES + F.col("lane")
+    return members.withColumn("key", F.coalesce("key", fresh))
 
-def with_surrogate_keys(dimension: Dimension, members: DataFrame, stored: DataFrame) -> DataFrame:
-    """Give distinct new members keys above all stored ones, without a shared counter.
 
-    Members are dealt into lanes by hash, and lane ``i`` of ``n`` hands out ``i``, ``i + n`` and
-    so on. Keys have small gaps, can't collide, and are the same if a task runs again.
-    """
-    lanes = shuffle_width(members) * _KEY_LANES_PER_TASK
-    highest = stored.agg(F.coalesce(F.max(dimension.key), F.lit(0))).scalar()
-    lane = hash_bucket(dimension.natural_key, lanes)
-    turn = F.row_number().over(Window.partitionBy(lane).orderBy(*dimension.natural_key)) - 1
-    return members.withColumn(dimension.key, highest + 1 + turn.cast("bigint") * lanes + lane)
-
-
-def extend_dimension(
-    load: Load, dimension: Dimension, seen: DataFrame, assign_keys: bool = True
-) -> None:
-    """Append the seen members that the dimension lacks. Nothing is written if there are none."""
-    stored = load.read(dimension)
-    with cached(new_members(dimension, seen, stored)) as members:
-        if not members.isEmpty():
-            keyed = with_surrogate_keys(dimension, members, stored) if assign_keys else members
-            load.append(dimension, keyed)
+def rows_of(dimension: Dimension, members: DataFrame) -> DataFrame:
+    """The members of one dimension, as rows of its table."""
+    own = members.where(f"dimension = '{dimension.name}'")
+    return own.selectExpr(f"key AS {dimension.key}", *dimension.natural_key)
+
+
+def _seen_columns(dimensions: Sequence[Dimension]) -> list[str]:
+    return [column for dimension in dimensions for column in dimension.seen_as]

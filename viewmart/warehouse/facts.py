@@ -1,26 +1,23 @@
 """Resolving views to the keys of their dimension members."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from viewmart.operators.joins import lookup_join
 from viewmart.operators.skew import HotKeys
-from viewmart.warehouse.model import COUNTRY, DATE, WHOLE_DAY, Dimension, Fact, Load
+from viewmart.warehouse.model import COUNTRY, DATE, WHOLE_DAY, Dimension, Fact
 
 
 def key_lookup(dimension: Dimension, members: DataFrame, whole_day: bool = False) -> DataFrame:
-    """A dimension narrowed to the columns that a view is matched on, followed by its key.
+    """Rows of a dimension narrowed to the columns that a view is matched on, and then the key.
 
-    Should a member be stored twice, its oldest key is used, so that no view counts twice.
+    Countries are matched by domain alone, so a view finds every country that shares it.
     """
-    lookup = members.groupBy(*dimension.natural_key).agg(F.min(dimension.key).alias(dimension.key))
-    if dimension == COUNTRY:
-        return lookup.drop("country_name")
     if dimension == DATE and whole_day:
-        return lookup.where(F.col("hour") == WHOLE_DAY).drop("hour")
-    return lookup
+        return members.where(f"hour = {WHOLE_DAY}").select(*DATE.seen_as, DATE.key)
+    matched = dimension.seen_as if dimension == COUNTRY else dimension.natural_key
+    return members.select(*matched, dimension.key)
 
 
 def with_keys(views: DataFrame, lookups: Sequence[DataFrame], keep: Sequence[str] = ()) -> DataFrame:
@@ -29,13 +26,13 @@ def with_keys(views: DataFrame, lookups: Sequence[DataFrame], keep: Sequence[str
     Of the views' other columns, only the matched ones and ``keep`` go through the joins.
     """
     matched = [lookup.columns[:-1] for lookup in lookups]
-    rows = views.select(*dict.fromkeys([*keep, *(c for columns in matched for c in columns)]))
+    rows = views.select(*keep, *(column for columns in matched for column in columns))
     for lookup, columns in zip(lookups, matched, strict=True):
         rows = lookup_join(rows, lookup, columns, hot=HotKeys(views, columns))
     return rows
 
 
-def fact_rows(fact: Fact, views: DataFrame, load: Load) -> DataFrame:
-    """The rows that the views add to a fact, given dimensions that are already extended."""
-    lookups = [key_lookup(d, load.read(d), fact.whole_day) for d in fact.dimensions]
+def fact_rows(fact: Fact, views: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """The rows that the views add to a fact, given the distinct members that they need."""
+    lookups = [key_lookup(d, members[d], fact.whole_day) for d in fact.dimensions]
     return with_keys(views, lookups).select(*fact.columns)

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from viewmart.enrichment.agents import AgentLabeller
 from viewmart.enrichment.decoding import REJECTED_MESSAGES, screen
@@ -17,9 +16,15 @@ from viewmart.enrichment.views import (
 )
 from viewmart.functions.times import calendar_parts
 from viewmart.operators.execution import run_together
-from viewmart.storage.scratch import cached
-from viewmart.storage.store import LoadId, Table
-from viewmart.warehouse.dimensions import extend_dimension, seen_members
+from viewmart.operators.joins import fits_broadcast
+from viewmart.storage.scratch import materialize, scratch_scope
+from viewmart.storage.store import LoadId, Table, partitions_of
+from viewmart.warehouse.dimensions import (
+    needed_members,
+    rows_of,
+    stored_members,
+    with_surrogate_keys,
+)
 from viewmart.warehouse.facts import fact_rows
 from viewmart.warehouse.model import (
     DIMENSIONS,
@@ -64,48 +69,65 @@ class StarLoader:
     dimensions: Sequence[Dimension] = DIMENSIONS
     facts: Sequence[Fact] = FACTS
 
-    def load_messages(self, messages: DataFrame, load: LoadId) -> None:
+    def load_messages(self, messages: DataFrame, load_id: LoadId) -> None:
         """Load raw messages. Unusable ones go to ``REJECTED_MESSAGES`` with a reason."""
-        if self.warehouse.has_applied(load):
+        if self.warehouse.has_applied(load_id):
             return
-        screened = screen(messages, LOADED_FIELDS)
-        batch = natural_keys(screened, self.dimensions, self.agents, REJECTED_MESSAGES.columns)
-        accepted = F.col("reason").isNull()
-        self._write(load, batch, batch.where(accepted), {REJECTED_MESSAGES: batch.where(~accepted)})
+        with scratch_scope(), self.warehouse.transaction(load_id) as load:
+            batch = self._prepare(screen(messages, LOADED_FIELDS), keep=REJECTED_MESSAGES.columns)
+            rejected = {REJECTED_MESSAGES: batch.where("reason IS NOT NULL")}
+            self._write(load, batch.where("reason IS NULL"), rejected)
 
-    def load_events(self, events: DataFrame, load: LoadId) -> None:
+    def load_events(self, events: DataFrame, load_id: LoadId) -> None:
         """Load decoded events. Those without a valid time go to ``REJECTED_EVENTS``."""
-        self.load_views(valid_views(events), load, {REJECTED_EVENTS: untimed_events(events)})
+        self.load_views(valid_views(events), load_id, {REJECTED_EVENTS: untimed_events(events)})
 
     def load_views(
-        self, views: DataFrame, load: LoadId, aside: dict[Table, DataFrame] | None = None
+        self, views: DataFrame, load_id: LoadId, rejected: dict[Table, DataFrame] | None = None
     ) -> None:
         """Load every row of ``views``, which are events with an ``event_time`` column."""
-        if not self.warehouse.has_applied(load):
-            batch = natural_keys(views, self.dimensions, self.agents)
-            self._write(load, batch, batch, aside or {})
-
-    def _write(
-        self, load_id: LoadId, batch: DataFrame, views: DataFrame, aside: dict[Table, DataFrame]
-    ) -> None:
-        with cached(batch), self.warehouse.transaction(load_id) as load:
-            # Fill the cache first, or the writes that run side by side would each compute it.
-            batch.count()
-            run_together(
-                [partial(self._extend, load, dimension, views) for dimension in self.dimensions]
-                + [partial(_set_aside, load, table, rows) for table, rows in aside.items()]
-            )
-            run_together([partial(_append_fact, load, fact, views) for fact in self.facts])
-
-    def _extend(self, load: Load, dimension: Dimension, views: DataFrame) -> None:
-        seen = seen_members(dimension, views, self.countries)
-        extend_dimension(load, dimension, seen, assign_keys=not self.warehouse.assigns_keys)
-
-
-def _append_fact(load: Load, fact: Fact, views: DataFrame) -> None:
-    load.append(fact, fact_rows(fact, views, load))
-
-
-def _set_aside(load: Load, table: Table, rows: DataFrame) -> None:
-    if not rows.isEmpty():
-        load.append(table, rows.hint("rebalance"))
+        if self.warehouse.has_applied(load_id):
+            return
+        with scratch_scope(), self.warehouse.transaction(load_id) as load:
+            self._write(load, self._prepare(views), rejected or {})
+
+    def _prepare(self, views: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        return materialize(natural_keys(views, self.dimensions, self.agents, keep))
+
+    def _write(self, load: Load, views: DataFrame, rejected: dict[Table, DataFrame]) -> None:
+        needed = self._extend_dimensions(load, views)
+        members = {dimension: rows_of(dimension, needed) for dimension in self.dimensions}
+        if self.facts and not fits_broadcast(needed):
+            # Written apart, the small dimensions can still be broadcast.
+            members = {dimension: materialize(rows) for dimension, rows in members.items()}
+
+        def append_fact(fact: Fact) -> None:
+            load.append(fact, fact_rows(fact, views, members))
+
+        def set_aside(table: Table) -> None:
+            if not rejected[table].isEmpty():
+                load.append(table, rejected[table].hint("rebalance"))
+
+        steps = [partial(append_fact, fact) for fact in self.facts]
+        run_together(self.warehouse.spark, steps + [partial(set_aside, t) for t in rejected])
+
+    def _extend_dimensions(self, load: Load, views: DataFrame) -> DataFrame:
+        """Append the unseen members, and return all those that the views need, with keys."""
+        members, growing = self._find_members(load, views)
+        appends = [partial(load.append, d, rows_of(d, members.where("is_new"))) for d in growing]
+        run_together(self.warehouse.spark, appends)
+        if growing and self.warehouse.assigns_keys:
+            members, missing = self._find_members(load, views)
+            if missing:
+                raise RuntimeError(f"the database altered the new members of {missing[0].name}")
+        return members
+
+    def _find_members(self, load: Load, views: DataFrame) -> tuple[DataFrame, list[Dimension]]:
+        """The members that the views need, and the dimensions that lack some of them."""
+        stored = stored_members(load, self.dimensions)
+        members = needed_members(views, self.dimensions, stored, self.countries)
+        if not self.warehouse.assigns_keys:
+            members = with_surrogate_keys(members, stored)
+        members = materialize(members)
+        lacking = partitions_of(members.where("is_new"), "dimension")
+        return members, [d for d in self.dimensions if d.name in lacking]

@@ -16,11 +16,17 @@ from viewmart.storage.store import LoadId, Table
 
 # Each day has a slot for every hour from 0 to 23, and this one for the day as a whole.
 WHOLE_DAY = 24
+DAY_COLUMNS = ["year", "month", "day"]
 
 
 @dataclass(frozen=True)
 class Dimension(Table):
-    """A table of members: the surrogate key comes first, then the natural key."""
+    """A table of members: the surrogate key comes first, then the natural key.
+
+    ``fans_out`` names a part of the natural key for which one view brings several members.
+    """
+
+    fans_out: str | None = None
 
     @property
     def key(self) -> str:
@@ -32,6 +38,11 @@ class Dimension(Table):
         """The columns that identify a member."""
         return list(self.columns)[1:]
 
+    @property
+    def seen_as(self) -> list[str]:
+        """The columns of a view that decide which members it brings."""
+        return [column for column in self.natural_key if column != self.fans_out]
+
 
 @dataclass(frozen=True)
 class Fact(Table):
@@ -49,10 +60,14 @@ class Fact(Table):
 
 PRODUCT = Dimension("dim_product", {"product_key": "BIGINT", "product_id": "STRING"})
 COUNTRY = Dimension(
-    "dim_country", {"country_key": "BIGINT", "domain": "STRING", "country_name": "STRING"}
+    "dim_country",
+    {"country_key": "BIGINT", "domain": "STRING", "country_name": "STRING"},
+    fans_out="country_name",
 )
 DATE = Dimension(
-    "dim_date", {"date_key": "BIGINT", "year": "INT", "month": "INT", "day": "INT", "hour": "INT"}
+    "dim_date",
+    {"date_key": "BIGINT", "year": "INT", "month": "INT", "day": "INT", "hour": "INT"},
+    fans_out="hour",
 )
 USER_AGENT = Dimension(
     "dim_user_agent", {"user_agent_key": "BIGINT", "os": "STRING", "browser": "STRING"}

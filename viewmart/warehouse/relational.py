@@ -79,4 +79,4 @@ def import_tables(
         raise ValueError(f"{store.root.path} already holds rows whose keys could clash")
 
     with store.transaction(load) as transaction:
-        run_together([partial(transaction.append, t, source.read(t)) for t in tables])
+        run_together(store.spark, [partial(transaction.append, t, source.read(t)) for t in tables])

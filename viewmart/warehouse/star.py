@@ -10,8 +10,15 @@ from viewmart.operators.execution import union_all
 from viewmart.operators.joins import lookup_join
 from viewmart.operators.skew import HotKeys
 from viewmart.storage.store import Table
-from viewmart.warehouse.dimensions import DAY_COLUMNS
-from viewmart.warehouse.model import DAILY_VIEWS, DATE, HOURLY_VIEWS, Dimension, Fact, Tables
+from viewmart.warehouse.model import (
+    DAILY_VIEWS,
+    DATE,
+    DAY_COLUMNS,
+    HOURLY_VIEWS,
+    Dimension,
+    Fact,
+    Tables,
+)
 
 
 def count_views(

@@ -10,8 +10,7 @@ from viewmart.functions.times import calendar_parts
 from viewmart.operators.execution import union_all
 from viewmart.storage.scratch import cached
 from viewmart.storage.store import LoadId, Table, TableStore, partitions_of
-from viewmart.warehouse.dimensions import DAY_COLUMNS
-from viewmart.warehouse.model import DATE, HOURLY_VIEWS, PRODUCT, Tables
+from viewmart.warehouse.model import DATE, DAY_COLUMNS, HOURLY_VIEWS, PRODUCT, Tables
 from viewmart.warehouse.star import count_views
 
 # The day is kept as text because old loads left days that no calendar has.
