@@ -142,7 +142,8 @@ def _messages(rng: random.Random) -> list[tuple]:
     messages, offset = [], 0
     for payload in payloads:
         offset += rng.choice([1] * 20 + [2, 1_000, 2**25])
-        delay = datetime.timedelta(minutes=15 * rng.randrange(800), microseconds=rng.choice([0, -1]))
+        quarters = rng.randrange(800)
+        delay = datetime.timedelta(minutes=15 * quarters, microseconds=rng.choice([0, -1]))
         messages.append((rng.choice([40] * 9 + [41]), offset, start + delay, payload))
     return messages
 
@@ -151,7 +152,10 @@ def _stored_rows() -> dict[str, list[tuple]]:
     far = 9_000_000_000
     return {
         "country_tlds": [('The "Isles", Upper', " .zz"), ("Nowhere", "none"), ("Deep", " .xa.yy")],
-        "agent_rules": [(1, "browser", "a.b*c", None, "Literal"), (2, "device", "iPad", "", "Tablet")],
+        "agent_rules": [
+            (1, "browser", "a.b*c", None, "Literal"),
+            (2, "device", "iPad", "", "Tablet"),
+        ],
         "stored_products": [(far, "7"), (far + 1, "7"), (far + 2, None), (far + 3, "")],
         "stored_referrers": [
             (far, "Search.Example."),

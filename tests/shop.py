@@ -6,7 +6,13 @@ from viewmart.warehouse import model
 from viewmart.warehouse.loader import StarLoader
 from viewmart.warehouse.star import table_sizes
 
-COUNTRIES = [("cl", "Chile"), ("de", "Germany"), ("fr", "France"), ("fr", "Réunion"), ("it", "Italy")]
+COUNTRIES = [
+    ("cl", "Chile"),
+    ("de", "Germany"),
+    ("fr", "France"),
+    ("fr", "Réunion"),
+    ("it", "Italy"),
+]
 RULES = [(1, "browser", "Firefox", None, "Firefox"), (2, "os", "Linux", None, "Linux")]
 
 

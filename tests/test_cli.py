@@ -58,7 +58,9 @@ def test_from_a_database_to_a_parquet_warehouse(spark, run, tmp_path):
     assert shop.sizes(TableStore(spark, str(tmp_path / "warehouse"))) == shop.SIZES[1]
 
 
-@pytest.mark.parametrize(("job", "expected"), [("archive", 7), ("agent-hours", 5), ("store-rankings", 4)])
+@pytest.mark.parametrize(
+    ("job", "expected"), [("archive", 7), ("agent-hours", 5), ("store-rankings", 4)]
+)
 def test_streaming_jobs_can_be_run_and_shown(spark, run, tmp_path, job, expected):
     run(f"stream {job} {TOPIC} --target @target {LOOKUPS}")
     run(f"show {job} --target @target --output @shown")
@@ -77,9 +79,9 @@ def test_a_stream_runs_every_minute_by_default():
 
 def test_secrets_come_from_the_environment(tmp_path, monkeypatch):
     path = tmp_path / "kafka.conf"
-    path.write_text('# a comment\n\nsubscribe = views\nlogin=user="shop" password="${SHOP_SECRET}";\n')
+    path.write_text('# a comment\n\nsubscribe = views\nlogin=password="${SHOP_SECRET}";\n')
     with pytest.raises(SystemExit, match="SHOP_SECRET"):
         read_options(str(path))
     # This password is made up for the test.
     monkeypatch.setenv("SHOP_SECRET", "not-real")
-    assert read_options(str(path)) == {"subscribe": "views", "login": 'user="shop" password="not-real";'}
+    assert read_options(str(path)) == {"subscribe": "views", "login": 'password="not-real";'}

@@ -52,7 +52,10 @@ def test_rolling_reach(spark, odd_dir):
 def test_large_sketches_are_small_close_and_ignore_order_and_repeats(spark):
     def views(ids):
         return ids.selectExpr(
-            "'p' AS product_id", "1 AS store_id", "DATE'2024-03-01' AS event_date", "'d' || id AS device_id"
+            "'p' AS product_id",
+            "1 AS store_id",
+            "DATE'2024-03-01' AS event_date",
+            "'d' || id AS device_id",
         )
 
     once = views(spark.range(200_000, numPartitions=1))
@@ -80,13 +83,15 @@ def test_suggestions_beat_the_most_popular_products(spark, shop_dir):
         assert ranks == tuple(range(1, 11)) and list(scores) == sorted(scores, reverse=True)
         assert len(set(products) & (audiences.keys() - seen[device])) == 10
         hits += bool(later[device] & set(products))
-        popular_hits += bool(later[device] & set([p for p in popular if p not in seen[device]][:10]))
+        unseen = [product for product in popular if product not in seen[device]]
+        popular_hits += bool(later[device] & set(unseen[:10]))
     assert hits > 1.3 * popular_hits
 
 
 def test_lists_are_full_even_for_a_device_that_saw_nearly_everything(spark):
     def view(device, product, day=1):
-        return {"device_id": device, "product_id": f"p{product:02}", "local_time": f"2024-03-{day} 1:00:00"}
+        time = f"2024-03-{day} 1:00:00"
+        return {"device_id": device, "product_id": f"p{product:02}", "local_time": time}
 
     events = [view(f"single{n}", n) for n in range(40)]
     events += [view("crawler", n) for n in range(37)] + [view("crawler", 99, day=20)]
@@ -134,13 +139,14 @@ def test_forecast_beats_last_week_and_a_flat_mean(spark, data_root):
 def test_forecast_ignores_later_views(spark, odd_dir):
     views = valid_views(tables.events(spark, odd_dir))
     past = views.where(F.col("event_date") < CUTOFF)
-    assert_same_rows(*(rows(forecast.hourly_forecast(v, CUTOFF).drop("views")) for v in (views, past)))
+    informed, blind = (forecast.hourly_forecast(v, CUTOFF).drop("views") for v in (views, past))
+    assert_same_rows(rows(informed), rows(blind))
 
 
 def test_segments_are_tight_and_stable(spark, shop_dir):
     result = rows(predictions.segment_devices(spark, shop_dir))
-    activity = """SELECT device_id, count(*), count(DISTINCT event_date), count(DISTINCT product_id),
-                         count(*) FILTER (collection = 'add_to_cart')
+    activity = """SELECT device_id, count(*), count(DISTINCT event_date),
+                         count(DISTINCT product_id), count(*) FILTER (collection = 'add_to_cart')
                   FROM device_views GROUP BY ALL"""
     assert_same_rows([row[:5] for row in result], ask(shop_dir, activity))
     points, labels = np.log1p([row[1:5] for row in result]), np.array([row[5] for row in result])
@@ -148,10 +154,11 @@ def test_segments_are_tight_and_stable(spark, shop_dir):
     means = np.array([points[labels == label].mean(axis=0) for label in range(5)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == labels).mean() >= 0.97
-    assert ((points - means[labels]) ** 2).sum() <= 0.3 * ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - means[labels]) ** 2).sum() <= 0.3 * len(points) * points.var(axis=0).sum()
     assert list(means.sum(axis=1)) == sorted(means.sum(axis=1))
 
 
 def test_few_points_get_a_segment_each(spark):
     activity = frame(spark, [("a", 1, 1, 1, 0), ("b", 9, 2, 3, 0), ("c", 1, 1, 1, 0)], ACTIVITY)
-    assert rows(segments.segment(activity), "device_id", "segment") == [("a", 0), ("b", 1), ("c", 0)]
+    result = segments.segment(activity)
+    assert rows(result, "device_id", "segment") == [("a", 0), ("b", 1), ("c", 0)]

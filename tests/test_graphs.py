@@ -90,7 +90,7 @@ def test_planted_communities_are_found_despite_a_hub(spark, no_broadcast):
 
 def test_product_families_hold_far_more_moves_than_chance(spark, shop_dir):
     result = rows(analyses.product_communities(spark, shop_dir))
-    viewed = ask(shop_dir, "SELECT DISTINCT product_id FROM archived_views WHERE product_id NOT NULL")
+    viewed = set(ask(shop_dir, "SELECT product_id FROM archived_views")) - {(None,)}
     assert [row[:1] for row in result] == sorted(viewed)
     family = {product: community for product, community, _ in result}
     groups = groups_of(family.items())

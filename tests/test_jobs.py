@@ -1,5 +1,8 @@
 """Every named job with an exact result, against its SQL statement, on awkward data."""
 
+import functools
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import ask, assert_matches_sql, rows
@@ -9,6 +12,7 @@ from viewmart.warehouse import model
 from viewmart.warehouse.relational import ExportedWarehouse
 
 JOBS = named_jobs()
+DIMENSIONS = {dimension.name: dimension for dimension in model.DIMENSIONS}
 # Their results are estimates or a model's choice, and have tests of their own.
 OPEN_RESULTS = {
     "approx_product_reach",
@@ -24,6 +28,25 @@ OPEN_RESULTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, odd_dir, request):
+    """Runs the selected jobs a few at a time, since on small data they mostly wait."""
+
+    def run(name):
+        result = JOBS[name](spark, odd_dir)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not any(slow in plan for slow in ("Cartesian", "NestedLoop", "EvalPython"))
+        return spark.createDataFrame(result.toArrow(), result.schema)
+
+    pool = ThreadPoolExecutor(4)
+    start = functools.cache(lambda name: pool.submit(run, name))
+    for item in request.session.items:
+        if item.module is request.module and hasattr(item, "callspec"):
+            start(item.callspec.params["name"])
+    yield lambda name: start(name).result()
+    pool.shutdown(cancel_futures=True)
+
+
 def test_every_job_is_covered():
     stated = {name.removesuffix("_rows") for name in sql.names()}
     stated |= {name.removesuffix("_members") for name in sql.names()}
@@ -31,17 +54,15 @@ def test_every_job_is_covered():
 
 
 @pytest.mark.parametrize("name", [name for name in sql.names() if name in JOBS])
-def test_result_equals_its_statement(spark, odd_dir, name):
-    result = JOBS[name](spark, odd_dir)
+def test_result_equals_its_statement(result_of, odd_dir, name):
+    result = result_of(name)
     assert assert_matches_sql(result, odd_dir, sql.statement(name)) == result.columns
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not any(slow in plan for slow in ("Cartesian", "NestedLoop", "EvalPython"))
 
 
-@pytest.mark.parametrize("dimension", model.DIMENSIONS, ids=lambda d: d.name)
-def test_dimension_keeps_its_members_and_gains_the_unseen(spark, odd_dir, dimension):
-    result = JOBS[dimension.name](spark, odd_dir)
-    assert_matches_sql(result, odd_dir, sql.statement(f"{dimension.name}_members"))
+@pytest.mark.parametrize("name", DIMENSIONS)
+def test_dimension_keeps_its_members_and_gains_the_unseen(spark, result_of, odd_dir, name):
+    result, dimension = result_of(name), DIMENSIONS[name]
+    assert_matches_sql(result, odd_dir, sql.statement(f"{name}_members"))
     keys = [key for (key,) in rows(result, dimension.key)]
     assert None not in keys and len(set(keys)) == len(keys)
     stored = ExportedWarehouse(spark, odd_dir).read(dimension)
@@ -49,8 +70,8 @@ def test_dimension_keeps_its_members_and_gains_the_unseen(spark, odd_dir, dimens
 
 
 @pytest.mark.parametrize("name", [fact.name for fact in model.FACTS] + ["sink_jdbc_append"])
-def test_fact_rows_resolve_to_their_members(spark, odd_dir, name):
-    result = JOBS[name](spark, odd_dir)
+def test_fact_rows_resolve_to_their_members(result_of, odd_dir, name):
+    result = result_of(name)
     assert_matches_sql(result, odd_dir, sql.statement(f"{name}_rows"))
     for dimension in (model.PRODUCT, model.COUNTRY, model.REFERRER, model.STORE):
         if dimension.key in result.columns:
@@ -59,16 +80,16 @@ def test_fact_rows_resolve_to_their_members(spark, odd_dir, name):
             assert all((member[0] is None) == (member[1] is None) for member in members)
 
 
-def test_facts_use_the_stored_keys(spark, odd_dir):
+def test_facts_use_the_stored_keys(result_of, odd_dir):
     stored = dict(ask(odd_dir, "SELECT product_id, min(id) FROM stored_products GROUP BY ALL"))
-    used = set(rows(JOBS["fact_hourly_views"](spark, odd_dir), "product_id", "product_key"))
+    used = set(rows(result_of("fact_hourly_views"), "product_id", "product_key"))
     known = {(product, key) for product, key in used if product is not None and product in stored}
     assert known and all(key == stored[product] for product, key in known)
 
 
-def test_previewed_keys_are_distinct_and_unused(spark, odd_dir):
-    result = JOBS["surrogate_keys"](spark, odd_dir)
+def test_previewed_keys_are_distinct_and_unused(result_of, odd_dir):
+    result = result_of("surrogate_keys")
     assert_matches_sql(result, odd_dir, sql.statement("except_new_members"))
-    stored = rows(JOBS["project_dimension_keys"](spark, odd_dir), "dimension", "key")
+    stored = rows(result_of("project_dimension_keys"), "dimension", "key")
     keys = stored + rows(result, "dimension", "key")
     assert len(set(keys)) == len(keys)

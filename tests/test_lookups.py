@@ -23,7 +23,7 @@ COMMON_AGENTS = [
     (f"{ANDROID} SamsungBrowser/23.0 Chrome/115.0 Mobile Safari/5", "Samsung Internet", "Android"),
     (f"{IPHONE} Version/17.1 Mobile/15E148 Safari/604.1", "Mobile Safari", "iOS"),
     (f"{IPHONE} CriOS/120.0 Mobile/15E148 Safari/604.1", "Chrome Mobile iOS", "iOS"),
-    ("Mozilla/5.0 (Macintosh; Intel Mac OS X 14_1) Version/17.0 Safari/605.1", "Safari", "Mac OS X"),
+    ("Mozilla/5.0 (Macintosh; Intel Mac OS X 14_1) Version/17.0 Safari/605", "Safari", "Mac OS X"),
     ("Mozilla/5.0 (X11; Ubuntu; Linux x86_64) Gecko/20100101 Firefox/121.0", "Firefox", "Ubuntu"),
     ("x" * 5_000 + " Firefox/121.0", "Firefox", "Other"),
     ("ExampleClient/1.0", "Other", "Other"),

@@ -23,7 +23,9 @@ def points():
     """Distinct keys and positions with a value each; positions are dense, sparse and negative."""
     rng = random.Random(1)
     keys = ["hot"] * 10 + [f"k{n}" for n in range(20)]
-    places = {(rng.choice(keys), rng.randrange(-300, 300) ** rng.choice([1, 1, 3])) for _ in range(900)}
+    places = {
+        (rng.choice(keys), rng.randrange(-300, 300) ** rng.choice([1, 1, 3])) for _ in range(900)
+    }
     return [(key, position, rng.randrange(1, 9)) for key, position in sorted(places)]
 
 
@@ -94,7 +96,8 @@ def test_overall_rank_spans_ranges(spark, points):
 
 @pytest.mark.parametrize("stretches", [[1], [7], [5, 64]])
 def test_next_row_crosses_stretches(spark, points, stretches):
-    result = sequences.with_next(points_frame(spark, points), "key", ["position"], stretches, ["value"])
+    table = points_frame(spark, points)
+    result = sequences.with_next(table, "key", ["position"], stretches, ["value"])
     following = [*points[1:], (None,)]
     expected = [
         (*p[:2], *(q[1:] if q[0] == p[0] else (None, None)))
@@ -106,24 +109,25 @@ def test_next_row_crosses_stretches(spark, points, stretches):
 def test_tied_rows_share_their_next(spark, points):
     tied = points + [(key, position, 0) for key, position, _ in points[::3]]
     result = sequences.with_next(points_frame(spark, tied), "key", ["position"], [7], ties=True)
-    expected = [
-        (key, position, value, min((p for k, p, _ in points if k == key and p > position), default=None))
-        for key, position, value in tied
-    ]
-    assert rows(result.selectExpr("key", "position", "value", "next.position p")) == in_order(expected)
+    expected = in_order(
+        (*p, min((q[1] for q in points if q[0] == p[0] and q[1] > p[1]), default=None))
+        for p in tied
+    )
+    assert rows(result.selectExpr("key", "position", "value", "next.position p")) == expected
 
 
 def test_latest_value_is_carried_over_empty_stretches(spark, points):
     sparse = [(key, position, value if value > 6 else None) for key, position, value in points]
-    wanted = F.col("position") % 2 == 0
-    result = sequences.with_latest(points_frame(spark, sparse), "key", "position", "value", wanted, 9)
+    table, wanted = points_frame(spark, sparse), F.col("position") % 2 == 0
+    result = sequences.with_latest(table, "key", "position", "value", wanted, 9)
     latest, expected = {}, []
     for key, position, value in sparse:
         if value is not None:
             latest[key] = (position, value)
         if position % 2 == 0:
             expected.append((key, position, *latest.get(key, (None, None))))
-    assert rows(result.selectExpr("key", "position", "latest.position p", "latest.value")) == expected
+    found = result.selectExpr("key", "position", "latest.position p", "latest.value")
+    assert rows(found) == expected
 
 
 def test_sum_ahead_crosses_stretches(spark, points):
@@ -159,7 +163,8 @@ def test_similar_sets_are_exact_however_elements_are_divided(spark, max_paired,
         )
         expected += [(item, n + 1, o, shared, -s) for n, (s, o, shared) in enumerate(scored[:3])]
     members = [(item, element) for item in items for element in sets[item]] * 2
-    result = most_similar_sets(frame(spark, members, "item STRING, element INT"), 3, min_shared, max_paired)
+    table = frame(spark, members, "item STRING, element INT")
+    result = most_similar_sets(table, 3, min_shared, max_paired)
     assert_same_rows(rows(result), expected)
 
 

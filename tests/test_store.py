@@ -66,6 +66,7 @@ def test_replacing_some_days_keeps_the_files_of_the_others(spark, store):
         transaction.replace(DATED, frame(spark, [(second, 5)], schema), [second])
         assert transaction.folders(DATED, [first]) == kept
     assert rows(store.read(DATED)) == [(first, 1), (second, 5)]
+    assert [Path(folder).name for folder in store.unused_folders(DATED)] == [f"day={second}"]
 
 
 def test_compaction_keeps_every_row_and_is_incremental(store):
@@ -84,11 +85,26 @@ def test_compaction_keeps_every_row_and_is_incremental(store):
     assert "PartitionFilters: [isnotnull(day" in final_plan(store.read(PLAIN).where("day = 2"))
 
 
+def test_compaction_leaves_large_folders_alone(spark, store):
+    load(store, 0, *((n, n) for n in range(5_000)))
+    large = store.manifest().tables["plain"]
+    load(store, 1, (1, 1))
+    load(store, 2, (2, 2))
+    compact(store, PLAIN, large_bytes=10_000)
+    folders = store.manifest().tables["plain"]
+    assert len(folders) == 2 and large[0] in folders and len(store.unused_folders(PLAIN)) == 2
+    assert store.read(PLAIN).count() == 5_002
+
+
 def test_compaction_that_loses_rows_changes_nothing(store, monkeypatch):
     load(store, 0, (1, 7), (1, 7))
     before = store.manifest()
     swap = Transaction.swap
-    monkeypatch.setattr(Transaction, "swap", lambda t, table, old, r: swap(t, table, old, r.distinct()))
+
+    def swap_without_repeats(transaction, table, old_folders, new_rows):
+        return swap(transaction, table, old_folders, new_rows.distinct())
+
+    monkeypatch.setattr(Transaction, "swap", swap_without_repeats)
     with pytest.raises(RuntimeError, match="1 rows for 2"):
         compact(store, PLAIN, "day")
     assert store.manifest() == before and rows(store.read(PLAIN)) == [(1, 7), (1, 7)]
@@ -116,9 +132,14 @@ def test_two_rewrites_of_the_same_files_conflict(store):
     assert rows(store.read(PLAIN)) == [(1, 1)]
 
 
-def test_a_store_is_found_again_by_another_spelling_of_its_path(spark, tmp_path):
-    load(TableStore(spark, str(tmp_path / "with space")), 0, (1, 1))
-    assert rows(TableStore(spark, f"file:{tmp_path}/with space/").read(PLAIN)) == [(1, 1)]
+def test_a_reader_follows_another_writer(spark, tmp_path):
+    writer = TableStore(spark, str(tmp_path / "with space"))
+    reader = TableStore(spark, f"file:{tmp_path}/with space/")
+    for number in range(2):
+        assert reader.read(PLAIN).count() == 2 * number
+        load(writer, 2 * number, (1, 1))
+        load(writer, 2 * number + 1, (1, 1))
+    assert reader.read(PLAIN).count() == 4
 
 
 def test_a_scope_removes_only_its_own_results(spark):

@@ -81,7 +81,8 @@ def test_a_new_checkpoint_is_a_new_writer(spark, tmp_path, store):
 
 def test_a_running_stream_follows_new_messages(spark, feed, store):
     every_moment = StreamSettings(str(feed.checkpoint), trigger_seconds=0.1)
-    query = reports.product_hours().start(folder_messages(spark, str(feed.topic)), every_moment, store)
+    stream = folder_messages(spark, str(feed.topic))
+    query = reports.product_hours().start(stream, every_moment, store)
     try:
         for offset in range(2):
             feed.send([at(offset, "28 10:00:00", product_id="p")])
@@ -155,7 +156,8 @@ def test_a_cart_add_may_arrive_before_its_view(spark, feed, tmp_path):
     feed.run(carts.start_cart_matching, path, messages=[*views, other])
     feed.forget_commit(1)
     feed.run(carts.start_cart_matching, path)
-    assert rows(carts.read_pairs(spark, path), "view_offset", "seconds_to_cart") == [(2, 1800), (3, 0)]
+    pairs = carts.read_pairs(spark, path)
+    assert rows(pairs, "view_offset", "seconds_to_cart") == [(2, 1800), (3, 0)]
 
 
 def test_the_archive_is_an_exact_copy(spark, odd_dir, tmp_path):

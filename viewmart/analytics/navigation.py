@@ -21,7 +21,7 @@ def moves(views: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     return (
         with_next(steps, "device_id", order, [gap])
         .where(F.col("next.second") - F.col("second") <= gap)
-        .select(F.col("product_id").alias("from_product"), F.col("next.product_id").alias("to_product"))
+        .selectExpr("product_id AS from_product", "next.product_id AS to_product")
         .where(F.col("from_product") != F.col("to_product"))
         .groupBy("from_product", "to_product")
         .agg(F.count("*").alias("moves"))

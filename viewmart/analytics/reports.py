@@ -91,7 +91,8 @@ def product_hourly(counts: DataFrame, product_id: str, day: Day = TODAY) -> Data
         days = own.groupBy("event_date").agg(F.array(*hours).alias("hours"))
     else:
         days = own.agg(_date(day).alias("event_date"), F.array(*hours).alias("hours"))
-    return days.select("event_date", F.posexplode("hours").alias("hour", "views")).fillna(0, "views")
+    by_hour = days.select("event_date", F.posexplode("hours").alias("hour", "views"))
+    return by_hour.fillna(0, "views")
 
 
 def browser_os_hourly(counts: DataFrame, day: Day = TODAY) -> DataFrame:

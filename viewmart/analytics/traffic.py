@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from viewmart.analytics.reports import counted, total_views
 from viewmart.enrichment.views import known_device, with_page_domain
 from viewmart.functions.urls import query_pieces, text_after, text_before, url_host
+from viewmart.operators.execution import shuffle_width
 from viewmart.operators.ranking import share_of_few
 from viewmart.operators.skew import frequent_keys
 
@@ -14,19 +15,23 @@ def rollup(views: DataFrame) -> DataFrame:
     """Views, devices and products by day, domain and store, with every subtotal.
 
     ``rolled_up`` adds 4 if days are summed over, 2 for domains and 1 for stores, which tells a
-    subtotal from a group whose value really is null. Devices and products are first reduced to
-    one row per finest group, so the eight subtotals don't multiply the views themselves.
+    subtotal from a group whose value really is null.
+
+    A cube with two distinct counts would shuffle each view 24 times. Here every device and
+    product is reduced to one row per finest group, and all its subtotals are made in one task.
     """
-    axes = ["event_date", "domain", "store_id"]
+    axes = {"event_date": 4, "domain": 2, "store_id": 1}
     marks = with_page_domain(views).select(
         *axes, F.posexplode(F.array(known_device(), "product_id")).alias("kind", "value")
     )
-    finest = total_views(counted(marks), *axes, "kind", "value")
-    subsets = [[a for bit, a in enumerate(axes) if not mask >> bit & 1] for mask in range(8)]
-    rolled_up = F.grouping(axes[0]) * 4 + F.grouping(axes[1]) * 2 + F.grouping(axes[2])
-    values = finest.groupingSets(
-        [[*subset, "kind", "value"] for subset in subsets], *axes, "kind", "value"
-    ).agg(rolled_up.cast("int").alias("rolled_up"), F.sum("views").alias("views"))
+    kept = {axis: F.expr(f"IF(rolled_up & {bit} = 0, {axis}, NULL)") for axis, bit in axes.items()}
+    subtotals = (
+        total_views(counted(marks), "kind", "value", *axes)
+        .repartition(shuffle_width(views), "kind", "value")
+        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(axes.values())))))
+        .withColumns(kept)
+    )
+    values = total_views(subtotals, "kind", "value", "rolled_up", *axes)
     is_device, is_known = F.col("kind") == 0, F.col("value").isNotNull()
     return values.groupBy("rolled_up", *axes).agg(
         F.sum(F.when(is_device, F.col("views"))).alias("views"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from viewmart.analytics.reports import counted, total_views
 from viewmart.enrichment.views import device_timeline, with_hosts, with_referrer_host
 from viewmart.functions.times import DAY_SECONDS, HOUR_SECONDS, clock_time
+from viewmart.operators.execution import with_costly_column
 from viewmart.operators.sequences import (
     stretch_of,
     with_chain_start,
@@ -46,12 +47,12 @@ def session_outcomes(views: DataFrame, entry: Column, gap: int = SESSION_GAP) ->
 
     ``entry`` describes a view. The session gets the least value among its first second's views.
     """
-    opening = F.struct("second", entry.alias("entry"))
     slots = session_slots(
-        device_timeline(views),
+        # Computed first, the entry replaces the long URLs and agents in the aggregation's sort.
+        with_costly_column(device_timeline(views), "entry", entry),
         F.count("*").alias("views"),
         F.count_if(_is(ADD_TO_CART)).alias("cart_adds"),
-        F.min(opening).alias("opening"),
+        F.min(F.struct("second", "entry")).alias("opening"),
         gap=gap,
     )
     return (

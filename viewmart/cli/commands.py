@@ -91,9 +91,10 @@ def stream_load(spark: SparkSession, args: Namespace) -> None:
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Load archived events or messages into the star schema, once."""
     loader = settings.loader(spark, args)
-    load = LoadId(f"backfill-{args.name or Folder(spark, args.events or args.messages).full_path()}")
+    name = args.name or Folder(spark, args.events or args.messages).full_path()
+    load = LoadId(f"backfill-{name}")
     if loader.warehouse.has_applied(load):
-        log.info("%s was loaded before; nothing to do", load.writer)
+        log.info("%s was loaded before; nothing to do", name)
     elif args.events:
         loader.load_events(read_parquet(spark, args.events, EVENT_COLUMNS), load)
     else:

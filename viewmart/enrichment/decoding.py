@@ -1,15 +1,15 @@
 """Turning the topic's messages into events, and setting unusable ones aside."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.enrichment.views import valid_views, with_event_time
 from viewmart.functions.payloads import parse_event, parse_integer
-from viewmart.operators.execution import with_costly_column
+from viewmart.operators.execution import run_together, with_costly_column
 from viewmart.schema import EVENT_COLUMNS, EVENT_FIELDS, MESSAGE_COLUMNS, MESSAGE_KEY
-from viewmart.storage.scratch import cached
 from viewmart.storage.store import LoadId, Table, TableStore
 
 ACCEPTED_EVENTS = Table(
@@ -59,12 +59,19 @@ def screen(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFra
 
 
 def quarantine(messages: DataFrame, store: TableStore, load: LoadId) -> None:
-    """Write every message to either ``ACCEPTED_EVENTS`` or ``REJECTED_MESSAGES``."""
+    """Write every message to either ``ACCEPTED_EVENTS`` or ``REJECTED_MESSAGES``.
+
+    The rejects are found by a second scan that decodes one field, which is cheaper than keeping
+    every decoded event for the sake of so few.
+    """
     if store.has_applied(load):
         return
-    with cached(screen(messages)) as screened, store.transaction(load) as transaction:
-        transaction.append(ACCEPTED_EVENTS, screened.where(F.col("reason").isNull()))
-        transaction.append(REJECTED_MESSAGES, screened.where(F.col("reason").isNotNull()))
+    outputs = {
+        ACCEPTED_EVENTS: screen(messages).where("reason IS NULL"),
+        REJECTED_MESSAGES: screen(messages, ["local_time"]).where("reason IS NOT NULL"),
+    }
+    with store.transaction(load) as transaction:
+        run_together(store.spark, [partial(transaction.append, *pair) for pair in outputs.items()])
 
 
 def flatten_options(events: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -1,6 +1,8 @@
 """Predicting from a session's first second whether it will add to the cart."""
 
 import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -22,9 +24,13 @@ PRIOR_PRECISION = 4.0
 def entry_features() -> dict[str, Column]:
     """What is known about a visitor on arrival, as categories."""
     agent = F.lower("user_agent")
+
+    def mentions(*words: str) -> Column:
+        return reduce(or_, (agent.contains(word) for word in words))
+
     device_kind = (
-        F.when(agent.rlike("bot|crawl|spider|headless"), "robot")
-        .when(agent.rlike("mobile|android|iphone|ipad"), "handheld")
+        F.when(mentions("bot", "crawl", "spider", "headless"), "robot")
+        .when(mentions("mobile", "android"), "handheld")
         .otherwise("desktop")
     )
     return {
@@ -45,7 +51,7 @@ def score_sessions(views: DataFrame, cutoff: datetime.date) -> DataFrame:
             "device_id", clock_time(F.col("first")).alias("session_start"), "carted", "entry.*"
         )
     )
-    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(features), outputCol="features")
+    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=[*features], outputCol="features")
     examples = hasher.transform(sessions).withColumn("label", F.col("carted").cast("double"))
     is_past = F.to_date("session_start") < cutoff
     return _with_probability(examples.where(is_past), examples.where(~is_past)).select(

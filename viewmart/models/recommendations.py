@@ -17,6 +17,7 @@ from viewmart.operators.execution import shuffle_width, union_all
 from viewmart.operators.joins import lookup_join
 from viewmart.operators.ranking import ranked, ranked_overall
 from viewmart.operators.sequences import stretch_of
+from viewmart.operators.skew import HotKeys
 from viewmart.storage.scratch import materialize
 
 # Products are related if a device sees them at most this many products apart in one sitting.
@@ -33,9 +34,10 @@ def suggest(views: DataFrame, cutoff: datetime.date, n: int = 10) -> DataFrame:
 
     The most popular unseen products get a small score too, which fills short lists.
     """
+    sitting = stretch_of(F.col("second"), SITTING_SECONDS).alias("sitting")
     sittings = materialize(
         device_timeline(product_rows(views).where(F.col("event_date") < cutoff))
-        .groupBy("device_id", stretch_of(F.col("second"), SITTING_SECONDS).alias("sitting"), "product_id")
+        .groupBy("device_id", sitting, "product_id")
         .agg(F.min("second").alias("second"))
     )
     seen = materialize(
@@ -48,17 +50,21 @@ def suggest(views: DataFrame, cutoff: datetime.date, n: int = 10) -> DataFrame:
     popular = materialize(ranked_overall(audiences, [F.desc("audience"), "product_id"], "audience"))
     model = materialize(related_products(sittings, popular))
 
-    from_history = lookup_join(seen, model, ["product_id"], "inner").select(
-        "device_id", F.col("related").alias("product_id"), "score"
+    from_history = lookup_join(seen, model, ["product_id"], "inner").selectExpr(
+        "device_id", "related AS product_id", "affinity"
     )
+    offers = union_all(
+        [from_history, _popular_offers(seen, popular, n), seen.withColumn("is_seen", F.lit(True))]
+    )
+    # Sums of doubles vary in their last digits with the order of the terms.
+    score = F.expr("double(float(coalesce(sum(affinity), 0) + coalesce(max(popularity), 0)))")
     scores = (
-        # A seen product comes without a score, and that mark rules it out.
-        union_all([from_history, _popular_offers(seen, popular, n), seen])
-        .groupBy("device_id", "product_id")
-        .agg(F.sum("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("is_seen"))
-        .where(~F.col("is_seen"))
-        # Sums of doubles vary in their last digits with the order of the terms.
-        .withColumn("score", F.col("score").cast("float").cast("double"))
+        # An ordinary device's offers meet in one task, which can then cut them to the best few.
+        offers.withColumn("lane", HotKeys(seen, ["device_id"]).lane_by("product_id"))
+        .repartition("device_id", "lane")
+        .groupBy("device_id", "lane", "product_id")
+        .agg(score.alias("score"), F.max("is_seen").alias("is_seen"))
+        .where("is_seen IS NULL")
     )
     return ranked(scores, ["device_id"], [F.desc("score"), "product_id"], n).select(
         "device_id", "rank", "product_id", "score"
@@ -66,7 +72,7 @@ def suggest(views: DataFrame, cutoff: datetime.date, n: int = 10) -> DataFrame:
 
 
 def related_products(sittings: DataFrame, audiences: DataFrame) -> DataFrame:
-    """Each product's most ``related`` others, scored by how often they accompany it."""
+    """Each product's most ``related`` others, and their ``affinity`` to it."""
     in_order = Window.partitionBy("device_id", "sitting").orderBy("second", "product_id")
     following = F.array(*(F.lead("product_id", k + 1).over(in_order) for k in range(CONTEXT)))
     both_ways = F.stack(F.lit(2), "product_id", "next", "next", "product_id")
@@ -79,9 +85,9 @@ def related_products(sittings: DataFrame, audiences: DataFrame) -> DataFrame:
         .count()
     )
     closest = ranked(together, ["product_id"], [F.desc("count"), "related"], RELATED_PER_PRODUCT)
-    return closest.join(audiences.select("product_id", "audience"), "product_id").select(
-        "product_id", "related", (F.col("count") / (F.col("audience") + SHRINKAGE)).alias("score")
-    )
+    affinity = (F.col("count") / (F.col("audience") + SHRINKAGE)).alias("affinity")
+    sized = closest.join(audiences.select("product_id", "audience"), "product_id")
+    return sized.select("product_id", "related", affinity)
 
 
 def _popular_offers(seen: DataFrame, popular: DataFrame, n: int) -> DataFrame:
@@ -92,13 +98,10 @@ def _popular_offers(seen: DataFrame, popular: DataFrame, n: int) -> DataFrame:
     """
     devices = materialize(seen.groupBy("device_id").agg((F.count("*") + n).alias("depth")))
     seen_ranks = lookup_join(seen, popular.select("product_id", "rank"), ["product_id"], "inner")
-    starts = union_all(
-        [
-            devices.withColumn("rank", F.lit(0).cast("bigint")),
-            lookup_join(seen_ranks, devices, ["device_id"], "inner").where("rank < depth"),
-        ]
-    )
+    near_top = lookup_join(seen_ranks, devices, ["device_id"], "inner").where("rank < depth")
+    above_top = devices.withColumn("rank", F.lit(0))
+    starts = materialize(above_top.unionByName(near_top.drop("product_id")))
     ranks = F.sequence(F.col("rank") + 1, F.least(F.col("rank") + n, F.col("depth")))
-    offers = starts.select("device_id", F.explode(ranks).alias("rank")).distinct()
-    shares = popular.select("rank", "product_id", (F.col("audience") / F.col("total")).alias("score"))
+    offers = starts.select("device_id", F.explode(ranks).alias("rank"))
+    shares = popular.selectExpr("rank", "product_id", "audience / total AS popularity")
     return lookup_join(offers, shares, ["rank"], "inner").drop("rank")

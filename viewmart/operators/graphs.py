@@ -181,5 +181,5 @@ def _composed(contractions: Sequence[DataFrame]) -> DataFrame:
     final = contractions[-1]
     for earlier in reversed(contractions[:-1]):
         found = lookup_join(earlier, final.toDF("component", "final"), ["component"])
-        final = materialize(found.select("node", F.coalesce("final", "component").alias("component")))
+        final = materialize(found.selectExpr("node", "coalesce(final, component) AS component"))
     return final

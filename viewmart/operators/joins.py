@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.operators.execution import shuffle_width
@@ -40,11 +40,11 @@ def lookup_join(
         raise ValueError(f"a {how} join would repeat the lookup's copied rows")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    lanes = (hot or HotKeys(rows, keys)).lanes
-    if lanes is None:
+    hot = hot or HotKeys(rows, keys)
+    if not hot.any:
         return rows.join(lookup, list(keys), how)
-    copied = _copied(lookup, rows, keys, lanes)
-    return _dealt(rows, lanes).join(copied, [*keys, "_lane"], how).drop("_lane")
+    copied = _copied(lookup, rows, keys, hot)
+    return _dealt(rows, hot).join(copied, [*keys, "_lane"], how).drop("_lane")
 
 
 class RepeatedJoin:
@@ -71,23 +71,21 @@ class RepeatedJoin:
         """Join a lookup. ``sized_like`` is a stored table with its rows, to check the size on."""
         if fits_broadcast(lookup if sized_like is None else sized_like):
             return self._rows.join(F.broadcast(lookup), self._key)
-        lanes = F.lit(1) if self._hot.lanes is None else self._hot.lanes
         keys = [self._key, "_lane"]
         if self._shuffled is None:
-            dealt = _dealt(self._rows, lanes).repartition(shuffle_width(self._rows), *keys)
+            dealt = _dealt(self._rows, self._hot).repartition(shuffle_width(self._rows), *keys)
             self._shuffled = dealt.sortWithinPartitions(*keys).persist()
-        copied = _copied(lookup, self._rows, [self._key], lanes)
+        copied = _copied(lookup, self._rows, [self._key], self._hot)
         return self._shuffled.join(copied.hint("merge"), keys).drop("_lane")
 
 
-def _dealt(rows: DataFrame, lanes: Column) -> DataFrame:
+def _dealt(rows: DataFrame, hot: HotKeys) -> DataFrame:
     # A row's content and input partition, unlike a random number, are the same when a lost
     # task runs again. The partition spreads rows that are exact copies of each other.
-    salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    return rows.withColumn("_lane", F.pmod(salt, lanes).cast("int"))
+    return rows.withColumn("_lane", hot.lane_by(F.spark_partition_id(), *rows.columns))
 
 
-def _copied(lookup: DataFrame, rows: DataFrame, keys: Sequence[str], lanes: Column) -> DataFrame:
+def _copied(lookup: DataFrame, rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
     # Equal keys hash alike only if they have the same type.
     same_types = lookup.withColumns({k: F.col(k).cast(rows.schema[k].dataType) for k in keys})
-    return same_types.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return same_types.withColumn("_lane", F.explode(F.sequence(F.lit(0), hot.lanes - 1)))

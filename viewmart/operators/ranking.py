@@ -12,7 +12,9 @@ from viewmart.storage.scratch import materialize
 Order = Sequence[Column | str]
 
 
-def ranked(rows: DataFrame, group: Sequence[str], order: Order, top: int | None = None) -> DataFrame:
+def ranked(
+    rows: DataFrame, group: Sequence[str], order: Order, top: int | None = None
+) -> DataFrame:
     """Add ``rank`` 1, 2, ... within each group, keeping the first ``top`` rows if given.
 
     With ``top``, Spark cuts every task's rows to the first of each group before the shuffle,

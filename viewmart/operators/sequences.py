@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewmart.operators.execution import union_all
+from viewmart.storage.scratch import materialize
 
 
 def stretch_of(position: Column, length: int) -> Column:
@@ -35,10 +36,10 @@ def with_next(
     answered = []
     pending = rows.withColumn("_waiting", F.lit(True))
     waiting, following = F.col("_waiting"), F.col("next")
+    window = Window.partitionBy(key, "_stretch").orderBy(*order)
     for length in (*stretches, None):
-        stretch = [stretch_of(F.col(order[0]), length)] if length else []
-        window = Window.partitionBy(key, *stretch).orderBy(*order)
-        seen = pending.withColumns(
+        stretch = stretch_of(F.col(order[0]), length) if length else F.lit(0)
+        seen = pending.withColumn("_stretch", stretch).withColumns(
             {
                 "next": F.lead(F.struct(*order, *carry)).over(window),
                 "_first": F.lag(order[0]).over(window).isNull(),
@@ -52,7 +53,7 @@ def with_next(
             .where(F.col("_first") | waiting)
             .drop("next", "_first")
         )
-    return union_all(answered).drop("_waiting", "_first")
+    return union_all(answered).drop("_waiting", "_stretch", "_first")
 
 
 def with_latest(
@@ -67,11 +68,10 @@ def with_latest(
     within = Window.partitionBy(key, "_stretch").orderBy(position)
     across = Window.partitionBy(key).orderBy("_stretch")
     known = F.when(F.col(value).isNotNull(), F.struct(position, value))
-    local = rows.withColumns(
-        {
-            "latest": F.last(known, ignorenulls=True).over(within),
-            "_closes": F.lead(position).over(within).isNull(),
-        }
+    local = materialize(
+        rows.withColumn("latest", F.last(known, ignorenulls=True).over(within))
+        .withColumn("_closes", F.lead(position).over(within).isNull())
+        .where(wanted | F.col("_closes"))
     )
     inherited = local.where("_closes").select(
         key,

@@ -11,7 +11,8 @@ from viewmart.operators.execution import shuffle_width
 
 # An average bucket holds this fraction of the share that makes a bucket heavy.
 _BUCKET_FILL = 1 / 32
-# A hot key is cut into lanes of this fraction of a shuffle partition.
+# A key is hot if it fills the first fraction of a shuffle partition, and its lanes the second.
+_HOT_FILL = 1 / 2
 _LANE_FILL = 1 / 8
 
 
@@ -58,14 +59,25 @@ class HotKeys:
         self._rows = rows
         self._keys = keys
 
+    @property
+    def any(self) -> bool:
+        """Whether some key needs more than one task."""
+        return bool(self._heavy.sizes)
+
+    @cached_property
+    def lanes(self) -> Column:
+        """The number of lanes for the key of a row."""
+        if not self.any:
+            return F.lit(1)
+        lane_rows = self._heavy.total / shuffle_width(self._rows) * _LANE_FILL
+        lanes = [math.ceil(size / lane_rows) for size in self._heavy.sizes.values()]
+        by_bucket = F.map_from_arrays(F.lit(list(self._heavy.sizes)), F.lit(lanes))
+        return F.coalesce(F.try_element_at(by_bucket, self._heavy.bucket), F.lit(1))
+
+    def lane_by(self, *salt: Column | str) -> Column:
+        """One of the lanes of a row's key, chosen by other values of the row."""
+        return F.pmod(F.xxhash64(*salt), self.lanes).cast("int")
+
     @cached_property
-    def lanes(self) -> Column | None:
-        """The number of lanes for the key of a row; ``None`` if no key needs more than one."""
-        width = shuffle_width(self._rows)
-        heavy = HeavyBuckets(self._rows, self._keys, share=1 / (2 * width))
-        if not heavy.sizes:
-            return None
-        lane_rows = heavy.total / width * _LANE_FILL
-        lanes = [math.ceil(size / lane_rows) for size in heavy.sizes.values()]
-        by_bucket = F.map_from_arrays(F.lit(list(heavy.sizes)), F.lit(lanes))
-        return F.coalesce(F.try_element_at(by_bucket, heavy.bucket), F.lit(1))
+    def _heavy(self) -> HeavyBuckets:
+        return HeavyBuckets(self._rows, self._keys, _HOT_FILL / shuffle_width(self._rows))

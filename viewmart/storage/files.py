@@ -21,9 +21,13 @@ class Folder:
         """The path with its file system, the same however it was spelled."""
         return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
 
-    def exists(self) -> bool:
-        """Whether anything lies at the folder's path."""
-        return self._fs.exists(self._hadoop_path(self.path))
+    def exists(self, name: str = "") -> bool:
+        """Whether the folder, or an entry in it, exists."""
+        return self._fs.exists(self._hadoop_path(self / name))
+
+    def size(self, name: str) -> int:
+        """The bytes in a subfolder."""
+        return self._fs.getContentSummary(self._hadoop_path(self / name)).getLength()
 
     def names(self, pattern: str) -> list[str]:
         """The last path segments of the entries that match a glob, in ascending order."""

@@ -25,7 +25,9 @@ FIRST_EVENTS = Table("first_events", ACCEPTED_EVENTS.columns)
 CORRECTIONS = Table("corrections", {c: FIRST_EVENTS.columns[c] for c in ("id", *_POSITION)})
 
 
-def start_dedupe(messages: DataFrame, settings: StreamSettings, store: TableStore) -> StreamingQuery:
+def start_dedupe(
+    messages: DataFrame, settings: StreamSettings, store: TableStore
+) -> StreamingQuery:
     """Write the first event of each id, and every event without one, however far apart they are.
 
     The state grows with the number of ids, so run this with Spark's RocksDB state store.
@@ -48,7 +50,8 @@ def start_dedupe(messages: DataFrame, settings: StreamSettings, store: TableStor
         with cached(batch), store.transaction(load) as transaction:
             batch.count()
             positions = batch.where(~is_event).select(*MESSAGE_KEY, "seen_before")
-            marked = batch.where(is_event).drop("seen_before").join(positions, [*MESSAGE_KEY], "left")
+            arrived = batch.where(is_event).drop("seen_before")
+            marked = arrived.join(positions, [*MESSAGE_KEY], "left")
             has_no_id = F.coalesce("id", F.lit("")) == ""
             transaction.append(FIRST_EVENTS, marked.where(has_no_id | ~is_event))
             corrections = marked.where("seen_before")

@@ -33,7 +33,13 @@ BOARD_ITEMS = Table(
 )
 DAILY_RANKINGS = Table(
     "daily_rankings",
-    {"event_date": "DATE", "board": "STRING", "rank": "BIGINT", "item": "STRING", "views": "BIGINT"},
+    {
+        "event_date": "DATE",
+        "board": "STRING",
+        "rank": "BIGINT",
+        "item": "STRING",
+        "views": "BIGINT",
+    },
     split_by="event_date",
 )
 STORE_RANKINGS = Table(

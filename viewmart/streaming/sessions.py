@@ -37,7 +37,10 @@ def session_pieces() -> LiveTable:
         slots = session_slots(timeline, F.count("*").alias("views"))
         return slots.withColumn("event_date", F.to_date(clock_time(F.col("first"))))
 
-    return LiveTable(SESSION_PIECES, slots_of, lambda rows: _joined(rows, "device_id", "event_date"))
+    def merge(pieces: DataFrame) -> DataFrame:
+        return _joined(pieces, "device_id", "event_date")
+
+    return LiveTable(SESSION_PIECES, slots_of, merge)
 
 
 def read_sessions(store: TableStore) -> DataFrame:

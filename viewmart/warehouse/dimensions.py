@@ -52,7 +52,10 @@ def stored_members(tables: Tables | Load, dimensions: Sequence[Dimension]) -> Da
 
 
 def needed_members(
-    views: DataFrame, dimensions: Sequence[Dimension], stored: DataFrame, countries: DataFrame | None
+    views: DataFrame,
+    dimensions: Sequence[Dimension],
+    stored: DataFrame,
+    countries: DataFrame | None,
 ) -> DataFrame:
     """Every member that the views lead to, once; ``is_new`` and without a key if not stored.
 

@@ -20,7 +20,9 @@ def key_lookup(dimension: Dimension, members: DataFrame, whole_day: bool = False
     return members.select(*matched, dimension.key)
 
 
-def with_keys(views: DataFrame, lookups: Sequence[DataFrame], keep: Sequence[str] = ()) -> DataFrame:
+def with_keys(
+    views: DataFrame, lookups: Sequence[DataFrame], keep: Sequence[str] = ()
+) -> DataFrame:
     """Add the key of each ``key_lookup``; null for a null value or one without a member.
 
     Of the views' other columns, only the matched ones and ``keep`` go through the joins.

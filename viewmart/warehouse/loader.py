@@ -38,7 +38,14 @@ from viewmart.warehouse.model import (
 )
 
 # The event fields that the warehouse is built from. None of them is personal.
-LOADED_FIELDS = ("local_time", "product_id", "store_id", "current_url", "referrer_url", "user_agent")
+LOADED_FIELDS = (
+    "local_time",
+    "product_id",
+    "store_id",
+    "current_url",
+    "referrer_url",
+    "user_agent",
+)
 
 
 def natural_keys(
@@ -51,7 +58,8 @@ def natural_keys(
     rows = with_referrer_host(with_page_domain(views)).withColumns(calendar_parts("event_time"))
     if USER_AGENT in dimensions:
         rows = agents.label(rows)
-    return rows.select(*keep, *(c for d in dimensions for c in d.natural_key if c != "country_name"))
+    matched = [c for dimension in dimensions for c in dimension.natural_key if c != "country_name"]
+    return rows.select(*keep, *matched)
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,7 @@
 """Upkeep of a Parquet warehouse: compacting small files and merging duplicate members."""
 
 import dataclasses
+from collections import defaultdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,26 +9,38 @@ from pyspark.sql import functions as F
 from viewmart.functions.urls import canonical_host
 from viewmart.operators.joins import lookup_join
 from viewmart.storage.scratch import materialize
-from viewmart.storage.store import LoadId, Table, TableStore, partitions_of, split_column
+from viewmart.storage.store import (
+    LoadId,
+    Table,
+    TableStore,
+    Transaction,
+    partitions_of,
+    split_column,
+)
 from viewmart.warehouse.model import DAILY_VIEWS, REFERRER, Tables
 
+# A folder of this size is worth no further merging.
+LARGE_FOLDER_BYTES = 256 * 2**20
 
-def compact(store: TableStore, table: Table, split_by: str | None = None) -> None:
+
+def compact(
+    store: TableStore,
+    table: Table,
+    split_by: str | None = None,
+    large_bytes: int = LARGE_FOLDER_BYTES,
+) -> None:
     """Rewrite the small files that many loads left as few large ones, keeping every row.
 
-    With ``split_by``, the rows loaded since the last compaction are merged into one folder per
-    value, and folders that gain nothing are left alone. Readers switch to the new files only
-    after their rows were counted, so a job that stops midway changes nothing. A stream may go
-    on loading meanwhile.
+    With ``split_by``, rows go to one folder per value of that column. Folders that are large or
+    gain nothing are left alone, so the work follows what was loaded since the last time. Readers
+    switch to the new files only after their rows were counted, so a job that stops midway
+    changes nothing. A stream may go on loading meanwhile.
     """
     target = dataclasses.replace(table, split_by=split_by or table.split_by)
     with store.transaction() as transaction:
-        old = _scattered(transaction.folders(target), target.split_by)
+        old = _worth_rewriting(store, transaction, target, large_bytes)
         if not old:
             return
-        if target.split_by:
-            touched = partitions_of(store.scan(target, old), target.split_by)
-            old = sorted({*old, *transaction.folders(target, touched)})
         rows = store.scan(target, old)
         # Unlike a repartition, a rebalance splits a value with many rows over several tasks.
         packed = rows.hint("rebalance", *filter(None, [target.split_by]))
@@ -81,13 +94,17 @@ def merge_referrers(source: Tables, store: TableStore, load: LoadId) -> DataFram
     return survivors
 
 
-def _scattered(folders: list[str], split_by: str | None) -> list[str]:
-    """The folders that aren't yet the only one for their value of the split column."""
-    homes: dict[str | None, list[str]] = {}
-    misplaced = []
-    for folder in folders:
-        if split_column(folder) == split_by:
-            homes.setdefault(split_by and folder.rpartition("/")[2], []).append(folder)
-        else:
-            misplaced.append(folder)
-    return misplaced + [folder for same in homes.values() if len(same) > 1 for folder in same]
+def _worth_rewriting(
+    store: TableStore, transaction: Transaction, table: Table, large_bytes: int
+) -> list[str]:
+    """The folders that aren't split as they should be, and the small ones with company."""
+    folders = transaction.folders(table)
+    misplaced = [folder for folder in folders if split_column(folder) != table.split_by]
+    by_value = defaultdict(list)
+    for folder in set(folders) - set(misplaced):
+        by_value[folder.rpartition("/")[2] if table.split_by else None].append(folder)
+    crowded = {folder for same in by_value.values() if len(same) > 1 for folder in same}
+    if misplaced and table.split_by:
+        arriving = partitions_of(store.scan(table, misplaced), table.split_by)
+        crowded.update(transaction.folders(table, arriving))
+    return misplaced + sorted(f for f in crowded if store.root.size(f) < large_bytes)
