@@ -40,7 +40,9 @@ class Feed:
         if messages:
             self.send(messages)
         stream = folder_messages(self.spark, str(self.topic))
-        start(stream, StreamSettings(str(self.checkpoint), drain=True), *targets).awaitTermination()
+        query = start(stream, StreamSettings(str(self.checkpoint), drain=True), *targets)
+        query.awaitTermination()
+        return query
 
     def forget_commit(self, batch):
         """Leave the checkpoint as a crash just after the batch's writes would."""
@@ -50,7 +52,8 @@ class Feed:
 
 @pytest.fixture
 def feed(spark, tmp_path):
-    return Feed(spark, tmp_path)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield Feed(spark, tmp_path)
 
 
 def at(offset, clock, **fields):
@@ -160,6 +163,17 @@ def test_a_cart_add_may_arrive_before_its_view(spark, feed, tmp_path):
     assert rows(pairs, "view_offset", "seconds_to_cart") == [(2, 1800), (3, 0)]
 
 
+def test_a_limited_wait_lets_cart_matching_forget(spark, feed, tmp_path):
+    def step(offset, collection="view_product_detail", product="p"):
+        return at(offset, "28 12:40:00", collection=collection, product_id=product)
+
+    job = (carts.start_cart_matching, str(tmp_path / "pairs"), "1 hour")
+    feed.run(*job, messages=[step(0)])
+    query = feed.run(*job, messages=[step(1, "add_to_cart"), step(86_400, product="q")])
+    assert rows(carts.read_pairs(spark, job[1]), "view_offset", "cart_offset") == [(0, 1)]
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+
+
 def test_the_archive_is_an_exact_copy(spark, odd_dir, tmp_path):
     messages, path = tables.messages(spark, odd_dir), str(tmp_path / "archive")
     replay(messages, str(tmp_path), lambda stream, how: archive.start_archive(stream, how, path))

@@ -74,6 +74,7 @@ def stores_by_country(counts: DataFrame, country: str | None = None) -> DataFram
     counts = counts.dropna(subset=["country_name", "store_id"])
     if country is not None:
         counts = counts.where(F.col("country_name") == country)
+    # After this sum a country has one row per store, however much traffic it has.
     stores = total_views(counts, "country_name", "store_id")
     return ranked(stores, ["country_name"], [F.desc("views"), "store_id"]).select(
         "country_name", "rank", "store_id", "views"

@@ -12,6 +12,7 @@ from viewmart.enrichment.agents import AgentLabeller, AgentRules
 from viewmart.sources.jdbc import DEFAULT_CONNECTIONS, Database
 from viewmart.sources.lookups import read_agent_rules, read_country_lookup
 from viewmart.sources.topic import folder_messages, kafka_messages
+from viewmart.storage.scratch import materialize
 from viewmart.storage.store import TableStore
 from viewmart.streaming.runner import StreamSettings
 from viewmart.warehouse.database import DatabaseWarehouse
@@ -64,10 +65,10 @@ def loader(spark: SparkSession, args: Namespace) -> StarLoader:
 
 
 def countries(spark: SparkSession, args: Namespace) -> DataFrame:
-    """The country lookup."""
+    """The country lookup as it is now, so that editing the list can't upset a running job."""
     if not args.countries:
         raise SystemExit("this job needs --countries")
-    return read_country_lookup(spark, args.countries)
+    return materialize(read_country_lookup(spark, args.countries))
 
 
 def agents(spark: SparkSession, args: Namespace) -> AgentLabeller:

@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         seed = F.lit(len(contractions))
         own, peer = (F.struct(F.xxhash64(seed, c), F.col(c).alias("id")) for c in ("node", "peer"))
         leader = F.min(F.least(own, peer))["id"].alias("component")
-        contractions.append(materialize(edges.groupBy("node").agg(leader)))
+        contractions.append(edges.groupBy("node").agg(leader))
         edges = materialize(_without_loops(_contracted(edges, contractions[-1])).distinct())
     return _composed(contractions) if contractions else edges.toDF("node", "component")
 

@@ -18,13 +18,18 @@ from viewmart.storage.files import TemporaryFolder
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in one process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The session's shared folder. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="viewmart-"))
     return context.getCheckpointDir()

@@ -8,7 +8,7 @@ from viewmart.enrichment.decoding import decode_views
 from viewmart.enrichment.views import device_timeline
 from viewmart.operators.sequences import stretch_of
 from viewmart.operators.skew import hash_bucket
-from viewmart.schema import ADD_TO_CART, MESSAGE_KEY, PRODUCT_PAGE
+from viewmart.schema import ADD_TO_CART, PRODUCT_PAGE
 from viewmart.sources.tables import read_parquet
 from viewmart.streaming.runner import StreamSettings
 
@@ -27,14 +27,22 @@ _PAIR_COLUMNS = {
 
 
 def view_cart_pairs(
-    messages: DataFrame, max_seconds: int = MAX_SECONDS_TO_CART, lanes: int = DEFAULT_LANES
+    messages: DataFrame,
+    max_seconds: int = MAX_SECONDS_TO_CART,
+    lanes: int = DEFAULT_LANES,
+    max_wait: str | None = None,
 ) -> DataFrame:
     """Pair each product page view with its device's cart adds of that product soon after.
 
     Works on a stream or a table. The join key includes a stretch of time, so a device that keeps
     polling one product meets only the cart adds nearby. Views are also dealt into ``lanes``, and
     the much rarer cart adds copied to each, which splits a flood of one resent view.
+
+    By default a message waits for partners without end. A ``max_wait`` such as ``"7 days"``
+    pairs only messages received that close together, and lets a stream forget older ones.
     """
+    if max_wait:
+        messages = messages.withWatermark("received_at", max_wait)
     steps = device_timeline(decode_views(messages, ["device_id", "product_id", "collection"]))
     second, stretch = F.col("second"), 4 * max_seconds
 
@@ -43,7 +51,9 @@ def view_cart_pairs(
             "device_id",
             "product_id",
             "second",
-            *(F.col(c).alias(f"{name}_{c.removesuffix('_no')}") for c in MESSAGE_KEY),
+            F.col("partition_no").alias(f"{name}_partition"),
+            F.col("offset_no").alias(f"{name}_offset"),
+            F.col("received_at").alias(f"{name}_received"),
         )
 
     views = side(PRODUCT_PAGE, "view").withColumns(
@@ -56,20 +66,26 @@ def view_cart_pairs(
         .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
         .withColumnRenamed("second", "cart_second")
     )
+    pairs = views.join(carts, ["device_id", "product_id", "stretch", "lane"])
+    if max_wait:
+        received, wait = F.col("view_received"), F.expr(f"INTERVAL {max_wait}")
+        pairs = pairs.where(F.col("cart_received").between(received - wait, received + wait))
     return (
-        views.join(carts, ["device_id", "product_id", "stretch", "lane"])
-        .withColumn("seconds_to_cart", F.col("cart_second") - second)
+        pairs.withColumn("seconds_to_cart", F.col("cart_second") - second)
         .where(F.col("seconds_to_cart").between(0, max_seconds))
         .select(*_PAIR_COLUMNS)
     )
 
 
-def start_cart_matching(messages: DataFrame, settings: StreamSettings, path: str) -> StreamingQuery:
-    """Write each pair once, whichever of its messages arrives first and however late.
+def start_cart_matching(
+    messages: DataFrame, settings: StreamSettings, path: str, max_wait: str | None = None
+) -> StreamingQuery:
+    """Write each pair once, whichever of its messages arrives first.
 
-    No watermark ends the wait for a partner, so run this with Spark's RocksDB state store.
+    Waiting messages are held in Spark's state, so run this with the RocksDB state store.
     """
-    return settings.writer(view_cart_pairs(messages)).format("parquet").start(path)
+    pairs = view_cart_pairs(messages, max_wait=max_wait)
+    return settings.writer(pairs).format("parquet").start(path)
 
 
 def read_pairs(spark: SparkSession, path: str) -> DataFrame:

@@ -50,7 +50,7 @@ class _CrashingLoad:
     def __init__(self, load: Load):
         self._load = load
         self._facts_allowed = threading.Semaphore(1)
-        self.read = load.read
+        self.read_together = load.read_together
 
     def append(self, table: Table, rows: DataFrame) -> None:
         if isinstance(table, Fact) and not self._facts_allowed.acquire(blocking=False):

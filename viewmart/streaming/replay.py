@@ -28,12 +28,13 @@ def replay(archive: DataFrame, workspace: str, start_job: StartJob, batches: int
     received = F.unix_micros("received_at")
     total, cut = archive.agg(F.count("*"), F.percentile_approx(received, 1 / batches, 100)).first()
     is_early = F.col("received_at") <= F.timestamp_micros(F.lit(cut or 0))
+    is_later = ~is_early | F.col("received_at").isNull()
 
     topic = TemporaryFolder(spark, scratch_root(spark))
     settings = StreamSettings(f"{workspace}/checkpoint", drain=True)
     file_messages = _file_messages(total / batches, spark.sparkContext.defaultParallelism)
     delivered = 0
-    for part, part_batches in ((is_early, 1), (~is_early, max(batches - 1, 1))):
+    for part, part_batches in ((is_early, 1), (is_later, max(batches - 1, 1))):
         writer = archive.where(part).write.option("maxRecordsPerFile", file_messages)
         writer.mode("append").parquet(topic.path)
         new_files = topic.count("part-*") - delivered

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from viewmart.operators.execution import union_all
 from viewmart.operators.joins import lookup_join
 from viewmart.operators.skew import hash_bucket
-from viewmart.warehouse.model import COUNTRY, DATE, WHOLE_DAY, Dimension, Load, Tables
+from viewmart.warehouse.model import COUNTRY, DATE, WHOLE_DAY, Dimension
 
 # New members are numbered in this many independent lanes, and so by up to as many tasks.
 KEY_LANES = 16_384
@@ -43,11 +43,13 @@ def wanted_members(
     return seen
 
 
-def stored_members(tables: Tables | Load, dimensions: Sequence[Dimension]) -> DataFrame:
-    """The members that the dimensions hold."""
-    return union_all(
-        tables.read(d).selectExpr(f"'{d.name}' AS dimension", f"{d.key} AS key", *d.natural_key)
-        for d in dimensions
+def stored_members(rows: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+    """The members in the combined rows of the dimensions' tables."""
+    name = " ".join(f"WHEN {d.key} IS NOT NULL THEN '{d.name}'" for d in dimensions)
+    return rows.selectExpr(
+        f"CASE {name} END AS dimension",
+        f"coalesce({', '.join(d.key for d in dimensions)}) AS key",
+        *(column for dimension in dimensions for column in dimension.natural_key),
     )
 
 
@@ -61,37 +63,34 @@ def needed_members(
 
     Null equals null, so it becomes a member only once. Should a member be stored twice, its
     oldest key is used, so that no view counts twice. A day with any stored slot gains no more.
+
+    Each member also gets a ``serial`` of its own, without a shared counter: members are dealt
+    into lanes by hash, and lane ``i`` of ``n`` hands out ``i``, ``i + n`` and so on.
     """
-    value = ["dimension", *_seen_columns(dimensions)]
-    seen = seen_values(views, dimensions)
-    # Structs are equal if their nulls agree. A semi-join would be repeated for each dimension.
-    packed = F.expr(f"struct({', '.join(value)}) AS value")
-    known = stored.select("*", packed).join(seen.select(packed), "value").drop("value")
+    # Two structs are equal even if they hold nulls, as long as those are in the same places.
+    value = f"struct(dimension, {', '.join(_seen_columns(dimensions))}) AS value"
+    seen = seen_values(views, dimensions).selectExpr("*", value)
+    known = stored.selectExpr("*", value).join(seen.select("value"), "value")
+    in_lane = Window.partitionBy("lane").orderBy("value")
+    same_value = in_lane.rangeBetween(Window.currentRow, Window.currentRow)
+    serial = (F.row_number().over(in_lane) - 1).cast("bigint") * KEY_LANES + F.col("lane")
     return (
         union_all([known, wanted_members(seen, dimensions, countries)])
-        .withColumn("lane", hash_bucket(value, KEY_LANES))
-        # This one shuffle serves the grouping, the window, and the numbering of new members.
+        .withColumn("lane", hash_bucket(["value"], KEY_LANES))
+        # This one shuffle serves both the grouping and the windows.
         .repartition("lane")
-        .groupBy("lane", *stored.drop("key").columns)
+        .groupBy("lane", "value", *stored.drop("key").columns)
         .agg(F.min("key").alias("key"))
-        .withColumn("stored_peers", F.count("key").over(Window.partitionBy("lane", *value)))
+        .withColumns({"stored_peers": F.count("key").over(same_value), "serial": serial})
         .where(f"key IS NOT NULL OR stored_peers = 0 OR dimension != '{DATE.name}'")
-        .selectExpr("lane", *stored.columns, "key IS NULL AS is_new")
+        .selectExpr(*stored.columns, "key IS NULL AS is_new", "serial")
     )
 
 
 def with_surrogate_keys(members: DataFrame, stored: DataFrame) -> DataFrame:
-    """Give the new ones of ``needed_members`` keys above all stored keys, without a counter.
-
-    Lane ``i`` of ``n`` hands out ``i``, ``i + n`` and so on. Keys have gaps, can't collide, and
-    are the same if a task runs again.
-    """
+    """Give the new ones of ``needed_members`` keys above all stored keys. Keys have gaps."""
     highest = stored.agg(F.coalesce(F.max("key"), F.lit(0))).scalar()
-    natural_key = stored.drop("key", "dimension").columns
-    in_lane = Window.partitionBy("lane", "dimension", "is_new").orderBy(*natural_key)
-    turn = F.row_number().over(in_lane).cast("bigint") - 1
-    fresh = highest + 1 + turn * KEY_LANES + F.col("lane")
-    return members.withColumn("key", F.coalesce("key", fresh))
+    return members.withColumn("key", F.coalesce("key", highest + 1 + F.col("serial")))
 
 
 def rows_of(dimension: Dimension, members: DataFrame) -> DataFrame:

@@ -82,7 +82,8 @@ class StarLoader:
         if self.warehouse.has_applied(load_id):
             return
         with scratch_scope(), self.warehouse.transaction(load_id) as load:
-            batch = self._prepare(screen(messages, LOADED_FIELDS), keep=REJECTED_MESSAGES.columns)
+            screened, keep = screen(messages, LOADED_FIELDS), REJECTED_MESSAGES.columns
+            batch = materialize(natural_keys(screened, self.dimensions, self.agents, keep))
             rejected = {REJECTED_MESSAGES: batch.where("reason IS NOT NULL")}
             self._write(load, batch.where("reason IS NULL"), rejected)
 
@@ -97,10 +98,9 @@ class StarLoader:
         if self.warehouse.has_applied(load_id):
             return
         with scratch_scope(), self.warehouse.transaction(load_id) as load:
-            self._write(load, self._prepare(views), rejected or {})
-
-    def _prepare(self, views: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        return materialize(natural_keys(views, self.dimensions, self.agents, keep))
+            batch = natural_keys(views, self.dimensions, self.agents)
+            # The dimensions alone read the batch only once.
+            self._write(load, materialize(batch) if self.facts else batch, rejected or {})
 
     def _write(self, load: Load, views: DataFrame, rejected: dict[Table, DataFrame]) -> None:
         needed = self._extend_dimensions(load, views)
@@ -132,7 +132,7 @@ class StarLoader:
 
     def _find_members(self, load: Load, views: DataFrame) -> tuple[DataFrame, list[Dimension]]:
         """The members that the views need, and the dimensions that lack some of them."""
-        stored = stored_members(load, self.dimensions)
+        stored = stored_members(load.read_together(self.dimensions), self.dimensions)
         members = needed_members(views, self.dimensions, stored, self.countries)
         if not self.warehouse.assigns_keys:
             members = with_surrogate_keys(members, stored)

@@ -98,8 +98,8 @@ class Tables(Protocol):
 class Load(Protocol):
     """A load in progress."""
 
-    def read(self, table: Table) -> DataFrame:
-        """A dimension, including the members that this load has added."""
+    def read_together(self, tables: Sequence[Table]) -> DataFrame:
+        """The rows of some dimensions, including the members that this load has added."""
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""
