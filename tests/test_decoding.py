@@ -1,5 +1,8 @@
 """Decoding and screening messages. The broken payloads are made up for the tests."""
 
+import json
+import random
+
 from tests.support import frame, message, messages_frame, rows
 from viewmart.enrichment import decoding
 from viewmart.schema import MESSAGE_COLUMNS
@@ -44,6 +47,26 @@ def test_anything_but_one_whole_object_gives_no_field(spark):
     assert set(decoded(spark, [None, b"", *NOT_ONE_OBJECT], "is_object", "id")) == {(False, None)}
 
 
+def test_randomly_damaged_payloads_decode_as_a_strict_parser_has_them(spark):
+    rng = random.Random(5)
+    whole = {"id": "aé\n", "extra": {"k": [1.5e3, None]}, "option": [{"value_id": 7}], "ip": "b"}
+    payloads, expected = [], []
+    for _ in range(5_000):
+        damaged = bytearray(json.dumps(whole, ensure_ascii=False).encode())
+        for _ in range(rng.randint(1, 2)):
+            at = rng.randrange(len(damaged) + 1)
+            noise = rng.sample(b'{}[]",:\\ 0e-\xff', rng.randint(0, 2))
+            damaged[at : at + rng.choice([0, 1, 9])] = noise
+        try:
+            parsed = json.loads(damaged.decode())
+        except ValueError:
+            parsed = None
+        payloads.append(bytes(damaged))
+        expected.append((True, parsed.get("ip")) if isinstance(parsed, dict) else (False, None))
+    for got, wanted in zip(decoded(spark, payloads, "is_object", "ip"), expected, strict=True):
+        assert got == wanted if isinstance(wanted[1], str | None) else got[0]
+
+
 def test_scalars_read_as_text(spark):
     payloads = [
         b' {\n"id": "a\\u00e9\\n"}\n',

@@ -187,6 +187,8 @@ def test_replay_delivers_several_batches_over_a_restart(spark, shop_dir, store,
         runs.append([])
         return start_batches(stream, store, how, lambda batch, _: runs[-1].append(batch.count()))
 
-    replay(messages, str(tmp_path), start, batches=4)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        replay(messages, str(tmp_path), start, batches=4)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
     assert len(runs) == 2 and len(runs[0]) == 1 and len(runs[1]) > 1
     assert sum(map(sum, runs)) == messages.count()

@@ -32,6 +32,23 @@ AUDITS = {
     "days": checks.reconcile_facts,
 }
 
+# The tables that a warehouse or the target of a streaming job can hold.
+STORED_TABLES = (
+    *model.STAR_TABLES,
+    model.REJECTED_EVENTS,
+    REJECTED_MESSAGES,
+    dedupe.FIRST_EVENTS,
+    dedupe.CORRECTIONS,
+    monitors.STORE_WINDOWS,
+    monitors.ARRIVAL_DELAYS,
+    reports.PRODUCT_HOURS,
+    reports.AGENT_HOURS,
+    reports.BOARD_ITEMS,
+    reports.DAILY_RANKINGS,
+    reports.STORE_RANKINGS,
+    sessions.SESSION_PIECES,
+)
+
 
 class StreamJob(NamedTuple):
     """How to start a streaming job on a target folder, and how to read what it wrote there."""
@@ -123,10 +140,11 @@ def audit(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the warehouse's small files, and print the folders that are no longer used."""
+    """Merge the small files that loads left, and print the folders that are no longer used."""
     store = TableStore(spark, args.warehouse)
-    for table in (*model.STAR_TABLES, REJECTED_MESSAGES, model.REJECTED_EVENTS):
-        maintenance.compact(store, table, model.DATE.key if table == model.DAILY_VIEWS else None)
+    for table in STORED_TABLES:
+        is_dated_fact = isinstance(table, model.Fact) and model.DATE in table.dimensions
+        maintenance.compact(store, table, model.DATE.key if is_dated_fact else None)
         for folder in store.unused_folders(table):
             print(folder)
 

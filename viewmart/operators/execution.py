@@ -1,7 +1,8 @@
 """Small helpers that steer how Spark evaluates a job."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from functools import reduce
 from typing import TypeVar
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row, however often it is used afterwards.
@@ -29,7 +32,21 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def shuffle_width(rows: DataFrame) -> int:
     """The number of partitions that a shuffle of these rows will have."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(rows.sparkSession.conf.get(_SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def narrowed_shuffle(spark: SparkSession, width: int) -> Iterator[None]:
+    """Use at most ``width`` shuffle partitions in the block. A stream started in it keeps that."""
+    usual = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    if usual <= width:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_PARTITIONS, width)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -7,22 +7,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from viewmart.operators.execution import narrowed_shuffle
 from viewmart.sources.topic import folder_messages
-from viewmart.storage.files import TemporaryFolder
+from viewmart.storage.files import Folder, TemporaryFolder
 from viewmart.storage.scratch import scratch_root
 from viewmart.streaming.runner import StreamSettings
 
 StartJob = Callable[[DataFrame, StreamSettings], StreamingQuery]
 
-_MIN_FILE_MESSAGES = 2_500
+# A task is worth starting for the first number of messages, and busy enough with the second.
+_MIN_TASK_MESSAGES = 2_500
+_MAX_TASK_MESSAGES = 250_000
 
 
 def replay(archive: DataFrame, workspace: str, start_job: StartJob, batches: int = 3) -> None:
     """Feed archived messages to a job in about ``batches`` batches, with a restart on the way.
 
-    The oldest messages make the first batch. The job is then stopped, as a deployment would
-    stop it, and started again from its checkpoint for the rest. The checkpoint is kept
-    under ``workspace``; the copy of the messages that the job follows is temporary.
+    The oldest messages make the first batch. The job is then stopped with the others unread, as
+    a deployment would stop it, and started again from its checkpoint under ``workspace``. The
+    copy of the messages that the job follows is temporary.
     """
     spark = archive.sparkSession
     received = F.unix_micros("received_at")
@@ -30,17 +33,19 @@ def replay(archive: DataFrame, workspace: str, start_job: StartJob, batches: int
     is_early = F.col("received_at") <= F.timestamp_micros(F.lit(cut or 0))
     is_later = ~is_early | F.col("received_at").isNull()
 
+    cores = spark.sparkContext.defaultParallelism
+    batch_files = min(max(total // batches // _MIN_TASK_MESSAGES, 1), cores)
+    file_messages = max(math.ceil(total / batches / batch_files), 1)
+    # Every shuffle partition of a stateful job saves files in every batch, even an empty one.
+    state_partitions = max(cores, total // _MAX_TASK_MESSAGES)
+
     topic = TemporaryFolder(spark, scratch_root(spark))
     settings = StreamSettings(f"{workspace}/checkpoint", drain=True)
-    file_messages = _file_messages(total / batches, spark.sparkContext.defaultParallelism)
-    delivered = 0
     for part, part_batches in ((is_early, 1), (is_later, max(batches - 1, 1))):
-        writer = archive.where(part).write.option("maxRecordsPerFile", file_messages)
-        writer.mode("append").parquet(topic.path)
-        new_files = topic.count("part-*") - delivered
-        delivered += new_files
+        new_files = _deliver(archive.where(part), topic, file_messages)
         pace = {"maxFilesPerTrigger": str(max(math.ceil(new_files / part_batches), 1))}
-        query = start_job(folder_messages(spark, topic.path, pace), settings)
+        with narrowed_shuffle(spark, state_partitions):
+            query = start_job(folder_messages(spark, topic.path, pace), settings)
         try:
             query.awaitTermination()
         finally:
@@ -48,7 +53,8 @@ def replay(archive: DataFrame, workspace: str, start_job: StartJob, batches: int
     topic.remove()
 
 
-def _file_messages(batch_messages: float, cores: int) -> int:
-    """A file size that gives every core a share of each batch, unless batches are tiny."""
-    files = min(max(batch_messages // _MIN_FILE_MESSAGES, 1), cores)
-    return max(math.ceil(batch_messages / files), 1)
+def _deliver(messages: DataFrame, topic: Folder, file_messages: int) -> int:
+    """Add messages to the topic's folder, and return how many files they fill."""
+    before = topic.count("part-*")
+    messages.write.option("maxRecordsPerFile", file_messages).parquet(topic.path, "append")
+    return topic.count("part-*") - before

@@ -1,5 +1,7 @@
 """Starting a stream whose batches are applied exactly once."""
 
+import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
@@ -9,6 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from viewmart.storage.store import LoadId
 
+log = logging.getLogger(__name__)
+
 DEFAULT_TRIGGER_SECONDS = 60
 
 
@@ -57,7 +61,10 @@ def start_batches(
         if target.has_applied(load):
             # Stateful operators save their state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
+            log.info("batch %d was committed before, and is skipped", number)
         else:
+            started = time.monotonic()
             apply(batch, load)
+            log.info("batch %d committed in %.1f s", number, time.monotonic() - started)
 
     return settings.writer(stream).outputMode(output_mode).foreachBatch(deliver).start()

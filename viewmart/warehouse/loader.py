@@ -37,7 +37,7 @@ from viewmart.warehouse.model import (
     Warehouse,
 )
 
-# The event fields that the warehouse is built from. None of them is personal.
+# The event fields that the warehouse is built from. IP address, e-mail and device stay out.
 LOADED_FIELDS = (
     "local_time",
     "product_id",
