@@ -48,6 +48,7 @@ AGENTS = ["Safari/1 Mobile/2 iPad", "a.b*c Windows", "aXbbc", "chrome/1 linux",
 COLLECTIONS = ["view_product_detail"] * 3 + ["add_to_cart", "checkout", "CHECKOUT", None]
 STONE = {"option_label": "stone", "option_id": "1", "value_label": "星", "value_id": "2"}
 OPTIONS = [[STONE], [STONE, None, STONE], [{**STONE, "value_label": None}], [None], [], None]
+# Corrupted on purpose, and made up for the tests.
 BROKEN_PAYLOADS = [
     None,
     b"",
@@ -122,6 +123,7 @@ def _events(rng: random.Random) -> list[dict]:
                 "local_time": rng.choice([str(time)] * 90 + BAD_TIMES + FAR_TIMES),
                 "current_url": rng.choice(URLS),
                 "referrer_url": rng.choice(URLS),
+                # These addresses are made up for the tests.
                 "email_address": rng.choice([f" P{visit // 3}@Mail.example", " ", *[None] * 9]),
                 "collection": rng.choice(COLLECTIONS),
                 "product_id": rng.choice(PRODUCTS),

@@ -1,10 +1,11 @@
 """The commands, run as an operator would run them."""
 
 import pytest
+from pyspark.sql.streaming import DataStreamReader
 
 from tests import shop
-from tests.support import events_frame, messages_frame, rows
-from viewmart.cli import main
+from tests.support import events_frame, frame, messages_frame, rows
+from viewmart.cli import main, streams
 from viewmart.cli.arguments import build_parser
 from viewmart.cli.settings import read_options
 from viewmart.sources.jdbc import embedded_database
@@ -58,13 +59,42 @@ def test_from_a_database_to_a_parquet_warehouse(spark, run, tmp_path):
     assert shop.sizes(TableStore(spark, str(tmp_path / "warehouse"))) == shop.SIZES[1]
 
 
-@pytest.mark.parametrize(
-    ("job", "expected"), [("archive", 7), ("agent-hours", 5), ("store-rankings", 4)]
-)
-def test_streaming_jobs_can_be_run_and_shown(spark, run, tmp_path, job, expected):
+STREAM_RESULT_ROWS = {
+    "archive": 7,
+    "daily-rankings": 12,
+    "store-rankings": 4,
+    "product-hours": 4,
+    "agent-hours": 5,
+    "store-windows": 16,
+    "arrival-delays": 1,
+    "sessions": 0,
+    "dedupe": 6,
+    "cart-pairs": 0,
+}
+
+
+@pytest.mark.parametrize("job", streams.JOBS)
+def test_streaming_jobs_can_be_run_and_shown(spark, run, tmp_path, job):
     run(f"stream {job} {TOPIC} --target @target {LOOKUPS}")
     run(f"show {job} --target @target --output @shown")
-    assert spark.read.parquet(str(tmp_path / "shown")).count() == expected
+    assert spark.read.parquet(str(tmp_path / "shown")).count() == STREAM_RESULT_ROWS[job]
+
+
+def test_kafka_options_reach_the_source(spark, run, tmp_path, monkeypatch):
+    layout = "partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY"
+    frame(spark, shop.MESSAGES, layout).write.parquet(str(tmp_path / "records"))
+    opened = []
+
+    def files_in_place_of_a_broker(reader, **options):
+        opened.append(options)
+        return reader.schema(layout).parquet(str(tmp_path / "records"))
+
+    monkeypatch.setattr(DataStreamReader, "load", files_in_place_of_a_broker)
+    (tmp_path / "kafka.conf").write_text("subscribe=views\n")
+    run("stream archive --kafka @kafka.conf --checkpoint @checkpoint --drain --target @archive")
+    assert opened == [{"format": "kafka", "subscribe": "views", "startingOffsets": "earliest"}]
+    archived = spark.read.parquet(str(tmp_path / "archive")).drop("received_date")
+    assert rows(archived) == shop.MESSAGES
 
 
 def test_a_named_job_takes_settings(spark, shop_dir, capsys):

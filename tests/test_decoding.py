@@ -3,13 +3,12 @@
 import json
 import random
 
-from tests.support import frame, message, messages_frame, rows
+from tests.support import message, messages_frame, rows
 from viewmart.enrichment import decoding
-from viewmart.schema import MESSAGE_COLUMNS
-from viewmart.sources.topic import from_kafka_records
 from viewmart.storage.store import LoadId
 
 TIME = "2024-05-28 08:31:22"
+# Corrupted on purpose, and made up for the tests.
 NOT_ONE_OBJECT = [
     b" ",
     b"null",
@@ -111,15 +110,3 @@ def test_quarantine_accounts_for_every_message_once(spark, store):
         (4, "bad_local_time", b"{}"),
         (5, "bad_local_time", b'{"local_time": 5}'),
     ]
-
-
-def test_kafka_records_become_messages(spark):
-    partition, offset, received, payload = message(9, b"{}", partition=2)
-    records = frame(
-        spark,
-        [(None, payload, "views", partition, offset, received)],
-        "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP",
-    )
-    messages = from_kafka_records(records)
-    assert messages.columns == list(MESSAGE_COLUMNS)
-    assert rows(messages) == [(partition, offset, received, payload)]

@@ -163,6 +163,13 @@ def test_a_cart_add_may_arrive_before_its_view(spark, feed, tmp_path):
     assert rows(pairs, "view_offset", "seconds_to_cart") == [(2, 1800), (3, 0)]
 
 
+def test_an_escaped_collection_still_pairs(spark):
+    view = at(0, "28 12:00:00", collection="view_product_detail", product_id="p")
+    escaped = view[3].replace(b"view_product_detail", rb"add\u005fto\u005Fcart")
+    pairs = carts.view_cart_pairs(messages_frame(spark, [view, message(1, escaped)]))
+    assert rows(pairs, "view_offset", "cart_offset") == [(0, 1)]
+
+
 def test_a_limited_wait_lets_cart_matching_forget(spark, feed, tmp_path):
     def step(offset, collection="view_product_detail", product="p"):
         return at(offset, "28 12:40:00", collection=collection, product_id=product)

@@ -13,13 +13,16 @@ from viewmart.operators.ranking import with_share
 from viewmart.operators.sequences import with_next
 from viewmart.storage.scratch import materialize
 
+# A device can name many products in one second, so its steps are sorted in short stretches.
+_STRETCH_SECONDS = 300
+
 
 def moves(views: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """How often a device went from one product straight to another within ``gap`` seconds."""
     order = ["second", "product_id"]
     steps = device_timeline(product_rows(views)).select("device_id", *order).distinct()
     return (
-        with_next(steps, "device_id", order, [gap])
+        with_next(steps, "device_id", order, [_STRETCH_SECONDS])
         .where(F.col("next.second") - F.col("second") <= gap)
         .selectExpr("product_id AS from_product", "next.product_id AS to_product")
         .where(F.col("from_product") != F.col("to_product"))

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from viewmart.cli.arguments import build_parser
+from viewmart.cli.settings import Settings
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -13,4 +14,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("viewmart").setLevel(logging.INFO)
-    args.command(SparkSession.builder.appName("viewmart").getOrCreate(), args)
+    args.command(Settings(SparkSession.builder.appName("viewmart").getOrCreate(), args))

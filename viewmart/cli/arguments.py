@@ -5,13 +5,13 @@ from argparse import ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Callable
 
 from viewmart.analytics.reports import TODAY
-from viewmart.cli import commands
+from viewmart.cli import commands, streams
 from viewmart.plans.catalog import named_jobs
 from viewmart.streaming.runner import DEFAULT_TRIGGER_SECONDS
 
 
 def build_parser() -> ArgumentParser:
-    """A parser whose result has ``command``, a function of the session and the arguments."""
+    """A parser whose result has ``command``, the function to call with the ``Settings``."""
     parser = ArgumentParser(prog="viewmart", description="Clickstream analytics on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -38,12 +38,13 @@ def build_parser() -> ArgumentParser:
     publish.add_argument("--country", help="country for the store list (default: all)")
 
     stream = add("stream", commands.stream, _topic, _agents)
-    stream.add_argument("job", choices=commands.STREAM_JOBS)
+    stream.add_argument("job", choices=streams.JOBS)
     stream.add_argument("--target", required=True, help="folder for the job's tables")
+    stream.add_argument("--max-wait", help="how long cart-pairs waits, such as '7 days'")
     _countries(stream, required=False)
 
     show = add("show", commands.show, _result)
-    show.add_argument("job", choices=commands.STREAM_JOBS)
+    show.add_argument("job", choices=streams.JOBS)
     show.add_argument("--target", required=True, help="folder of the job's tables")
 
     add("audit", commands.audit, _warehouse, _result).add_argument("check", choices=commands.AUDITS)

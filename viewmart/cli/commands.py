@@ -3,23 +3,19 @@
 import datetime
 import logging
 import uuid
-from argparse import Namespace
-from collections.abc import Callable
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame
 
 from viewmart.analytics.star_reports import publish_reports
-from viewmart.cli import settings
+from viewmart.cli import streams
+from viewmart.cli.settings import Settings
 from viewmart.enrichment.decoding import REJECTED_MESSAGES
 from viewmart.plans.catalog import named_jobs
 from viewmart.quality import warehouse as checks
 from viewmart.schema import EVENT_COLUMNS, MESSAGE_COLUMNS
 from viewmart.sources.tables import read_parquet
 from viewmart.storage.files import Folder
-from viewmart.storage.store import LoadId, Table, TableStore
-from viewmart.streaming import archive, carts, dedupe, monitors, reports, sessions
+from viewmart.storage.store import LoadId
 from viewmart.streaming.star_load import start_star_load
 from viewmart.warehouse import maintenance, model
 from viewmart.warehouse.relational import ExportedWarehouse, import_tables
@@ -32,82 +28,15 @@ AUDITS = {
     "days": checks.reconcile_facts,
 }
 
-# The tables that a warehouse or the target of a streaming job can hold.
-STORED_TABLES = (
-    *model.STAR_TABLES,
-    model.REJECTED_EVENTS,
-    REJECTED_MESSAGES,
-    dedupe.FIRST_EVENTS,
-    dedupe.CORRECTIONS,
-    monitors.STORE_WINDOWS,
-    monitors.ARRIVAL_DELAYS,
-    reports.PRODUCT_HOURS,
-    reports.AGENT_HOURS,
-    reports.BOARD_ITEMS,
-    reports.DAILY_RANKINGS,
-    reports.STORE_RANKINGS,
-    sessions.SESSION_PIECES,
-)
 
-
-class StreamJob(NamedTuple):
-    """How to start a streaming job on a target folder, and how to read what it wrote there."""
-
-    start: Callable[[TableStore, Namespace], StreamingQuery]
-    read: Callable[[TableStore], DataFrame]
-
-
-def _live(make: Callable, read: Table | Callable, *lookups: Callable) -> StreamJob:
-    def start(store: TableStore, args: Namespace) -> StreamingQuery:
-        table = make(*(lookup(store.spark, args) for lookup in lookups))
-        return table.start(*settings.topic(store.spark, args), store)
-
-    return StreamJob(start, _reader(read))
-
-
-def _stateful(begin: Callable, read: Table | Callable, *lookups: Callable) -> StreamJob:
-    def start(store: TableStore, args: Namespace) -> StreamingQuery:
-        extras = (lookup(store.spark, args) for lookup in lookups)
-        return begin(*settings.topic(store.spark, args), store, *extras)
-
-    return StreamJob(start, _reader(read))
-
-
-def _to_files(begin: Callable, read: Callable) -> StreamJob:
-    return StreamJob(
-        lambda store, args: begin(*settings.topic(store.spark, args), store.root.path),
-        lambda store: read(store.spark, store.root.path),
-    )
-
-
-def _reader(source: Table | Callable) -> Callable[[TableStore], DataFrame]:
-    return (lambda store: store.read(source)) if isinstance(source, Table) else source
-
-
-STREAM_JOBS = {
-    "archive": _to_files(archive.start_archive, archive.read_archive),
-    "daily-rankings": _live(reports.daily_rankings, reports.DAILY_RANKINGS, settings.countries),
-    "store-rankings": _stateful(
-        reports.start_store_rankings, reports.STORE_RANKINGS, settings.countries
-    ),
-    "product-hours": _live(reports.product_hours, reports.PRODUCT_HOURS),
-    "agent-hours": _live(reports.agent_hours, reports.AGENT_HOURS, settings.agents),
-    "store-windows": _live(monitors.store_windows, monitors.STORE_WINDOWS),
-    "arrival-delays": _live(monitors.arrival_delays, monitors.ARRIVAL_DELAYS),
-    "sessions": _live(sessions.session_pieces, sessions.read_sessions),
-    "dedupe": _stateful(dedupe.start_dedupe, dedupe.read_first_events),
-    "cart-pairs": _to_files(carts.start_cart_matching, carts.read_pairs),
-}
-
-
-def stream_load(spark: SparkSession, args: Namespace) -> None:
+def stream_load(settings: Settings) -> None:
     """Keep the star schema current from the topic."""
-    start_star_load(*settings.topic(spark, args), settings.loader(spark, args)).awaitTermination()
+    start_star_load(*settings.topic(), settings.loader()).awaitTermination()
 
 
-def backfill(spark: SparkSession, args: Namespace) -> None:
+def backfill(settings: Settings) -> None:
     """Load archived events or messages into the star schema, once."""
-    loader = settings.loader(spark, args)
+    spark, args, loader = settings.spark, settings.args, settings.loader()
     name = args.name or Folder(spark, args.events or args.messages).full_path()
     load = LoadId(f"backfill-{name}")
     if loader.warehouse.has_applied(load):
@@ -118,63 +47,64 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
         loader.load_messages(read_parquet(spark, args.messages, MESSAGE_COLUMNS), load)
 
 
-def publish(spark: SparkSession, args: Namespace) -> None:
+def publish(settings: Settings) -> None:
     """Write the six standard reports for a day from the star schema."""
-    tables = settings.warehouse(spark, args)
-    publish_reports(tables, args.output, args.product, args.day, args.country)
+    args = settings.args
+    publish_reports(settings.warehouse(), args.output, args.product, args.day, args.country)
 
 
-def stream(spark: SparkSession, args: Namespace) -> None:
+def stream(settings: Settings) -> None:
     """Run one of the other streaming jobs on the topic."""
-    STREAM_JOBS[args.job].start(TableStore(spark, args.target), args).awaitTermination()
+    streams.JOBS[settings.args.job].start(settings).awaitTermination()
 
 
-def show(spark: SparkSession, args: Namespace) -> None:
+def show(settings: Settings) -> None:
     """Read the current result of a streaming job."""
-    _deliver(STREAM_JOBS[args.job].read(TableStore(spark, args.target)), args)
+    _deliver(streams.JOBS[settings.args.job].read(settings), settings)
 
 
-def audit(spark: SparkSession, args: Namespace) -> None:
+def audit(settings: Settings) -> None:
     """Check the star schema's tables, its keys, or whether its facts agree on each day."""
-    _deliver(AUDITS[args.check](settings.warehouse(spark, args)), args)
+    _deliver(AUDITS[settings.args.check](settings.warehouse()), settings)
 
 
-def compact(spark: SparkSession, args: Namespace) -> None:
+def compact(settings: Settings) -> None:
     """Merge the small files that loads left, and print the folders that are no longer used."""
-    store = TableStore(spark, args.warehouse)
-    for table in STORED_TABLES:
+    store = settings.store()
+    for table in (*model.STAR_TABLES, model.REJECTED_EVENTS, REJECTED_MESSAGES, *streams.TABLES):
         is_dated_fact = isinstance(table, model.Fact) and model.DATE in table.dimensions
         maintenance.compact(store, table, model.DATE.key if is_dated_fact else None)
         for folder in store.unused_folders(table):
             print(folder)
 
 
-def merge_referrers(spark: SparkSession, args: Namespace) -> None:
+def merge_referrers(settings: Settings) -> None:
     """Merge the referrer members that are spellings of one host."""
-    store = TableStore(spark, args.warehouse)
+    store = settings.store()
     maintenance.merge_referrers(store, store, LoadId(f"merge-referrers-{uuid.uuid4().hex}"))
 
 
-def export(spark: SparkSession, args: Namespace) -> None:
+def export(settings: Settings) -> None:
     """Copy a relational warehouse to a data folder."""
-    settings.database_warehouse(spark, args).export(args.data)
+    settings.database().export(settings.args.data)
 
 
-def import_export(spark: SparkSession, args: Namespace) -> None:
+def import_export(settings: Settings) -> None:
     """Start a Parquet warehouse from an exported one, keeping its keys."""
-    import_tables(ExportedWarehouse(spark, args.data), TableStore(spark, args.warehouse))
+    import_tables(ExportedWarehouse(settings.spark, settings.args.data), settings.store())
 
 
-def run(spark: SparkSession, args: Namespace) -> None:
+def run(settings: Settings) -> None:
     """Run a named job on a data folder."""
-    options = dict(setting.split("=", 1) for setting in args.set)
+    options = dict(option.split("=", 1) for option in settings.args.set)
     if "cutoff" in options:
         options["cutoff"] = datetime.date.fromisoformat(options["cutoff"])
-    _deliver(named_jobs()[args.job](spark, args.data, **options), args)
+    job = named_jobs()[settings.args.job]
+    _deliver(job(settings.spark, settings.args.data, **options), settings)
 
 
-def _deliver(result: DataFrame, args: Namespace) -> None:
-    if args.output:
-        result.write.parquet(args.output)
+def _deliver(result: DataFrame, settings: Settings) -> None:
+    if settings.args.output:
+        result.write.parquet(settings.args.output)
     else:
         result.show(50, truncate=60)

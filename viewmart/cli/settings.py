@@ -3,6 +3,7 @@
 import os
 import re
 from argparse import Namespace
+from dataclasses import dataclass
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,46 +34,60 @@ def read_options(path: str) -> dict[str, str]:
     return {k.strip(): re.sub(r"\$\{(\w+)}", from_environment, v.strip()) for k, _, v in pairs}
 
 
-def topic(spark: SparkSession, args: Namespace) -> tuple[DataFrame, StreamSettings]:
-    """The stream of messages, and how to run over it."""
-    settings = StreamSettings(args.checkpoint, args.trigger_seconds, args.drain)
-    if args.kafka:
-        return kafka_messages(spark, read_options(args.kafka)), settings
-    return folder_messages(spark, args.folder), settings
-
-
-def warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    """The Parquet or relational warehouse."""
-    return database_warehouse(spark, args) if args.database else TableStore(spark, args.warehouse)
-
-
-def database_warehouse(spark: SparkSession, args: Namespace) -> DatabaseWarehouse:
-    """The file gives ``url``, and may give ``connections``, ``table.<name>`` and JDBC options."""
-    options = read_options(args.database)
-    url = options.pop("url")
-    connections = int(options.pop("connections", DEFAULT_CONNECTIONS))
-    renamed = [name for name in options if name.startswith("table.")]
-    table_names = {name.removeprefix("table."): options.pop(name) for name in renamed}
-    return DatabaseWarehouse(Database(spark, url, options, connections), table_names)
-
-
-def loader(spark: SparkSession, args: Namespace) -> StarLoader:
-    """A loader for the warehouse, whose tables are created if they are missing."""
-    target = warehouse(spark, args)
-    if isinstance(target, DatabaseWarehouse):
-        target.create_tables()
-    return StarLoader(target, countries(spark, args), agents(spark, args))
-
-
-def countries(spark: SparkSession, args: Namespace) -> DataFrame:
-    """The country lookup as it is now, so that editing the list can't upset a running job."""
-    if not args.countries:
-        raise SystemExit("this job needs --countries")
-    return materialize(read_country_lookup(spark, args.countries))
-
-
-def agents(spark: SparkSession, args: Namespace) -> AgentLabeller:
-    """The chosen way to label user agents."""
-    if args.agent_rules:
-        return AgentRules(read_agent_rules(spark, args.agent_rules))
-    return AgentCatalog.from_file(args.agent_catalog) if args.agent_catalog else AgentCatalog()
+@dataclass(frozen=True)
+class Settings:
+    """A command's arguments, and the session in which to open what they name."""
+
+    spark: SparkSession
+    args: Namespace
+
+    def topic(self) -> tuple[DataFrame, StreamSettings]:
+        """The stream of messages, and how to run over it."""
+        how = StreamSettings(self.args.checkpoint, self.args.trigger_seconds, self.args.drain)
+        if self.args.kafka:
+            return kafka_messages(self.spark, read_options(self.args.kafka)), how
+        return folder_messages(self.spark, self.args.folder), how
+
+    def target(self) -> TableStore:
+        """The tables of a streaming job."""
+        return TableStore(self.spark, self.args.target)
+
+    def warehouse(self) -> Warehouse:
+        """The warehouse, of whichever kind."""
+        return self.database() if self.args.database else self.store()
+
+    def store(self) -> TableStore:
+        """The Parquet warehouse."""
+        return TableStore(self.spark, self.args.warehouse)
+
+    def database(self) -> DatabaseWarehouse:
+        """The relational warehouse: ``url``, ``connections``, ``table.<name>`` and JDBC options."""
+        options = read_options(self.args.database)
+        if "url" not in options:
+            raise SystemExit(f"{self.args.database} needs a url")
+        url = options.pop("url")
+        connections = int(options.pop("connections", DEFAULT_CONNECTIONS))
+        renamed = [name for name in options if name.startswith("table.")]
+        table_names = {name.removeprefix("table."): options.pop(name) for name in renamed}
+        return DatabaseWarehouse(Database(self.spark, url, options, connections), table_names)
+
+    def loader(self) -> StarLoader:
+        """A loader for the warehouse, whose tables are created if they are missing."""
+        warehouse = self.warehouse()
+        if isinstance(warehouse, DatabaseWarehouse):
+            warehouse.create_tables()
+        return StarLoader(warehouse, self.countries(), self.agents())
+
+    def countries(self) -> DataFrame:
+        """The country lookup as it is now, so that editing the list can't upset a running job."""
+        if not self.args.countries:
+            raise SystemExit("this job needs --countries")
+        return materialize(read_country_lookup(self.spark, self.args.countries))
+
+    def agents(self) -> AgentLabeller:
+        """The chosen way to label user agents."""
+        if self.args.agent_rules:
+            return AgentRules(read_agent_rules(self.spark, self.args.agent_rules))
+        if self.args.agent_catalog:
+            return AgentCatalog.from_file(self.args.agent_catalog)
+        return AgentCatalog()

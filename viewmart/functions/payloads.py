@@ -53,6 +53,15 @@ def parse_event(payload: Column, fields: Sequence[str]) -> Column:
     return F.coalesce(nested, _with_null_option(plain, option_type))
 
 
+def may_hold(payload: Column, word: str) -> Column:
+    """False only if no string in the payload can hold a word of ASCII letters and underscores.
+
+    This costs far less than parsing. JSON may write any letter as an escape, so those pass too.
+    """
+    text = payload.cast("string")
+    return text.contains(word) | text.contains("\\u00")
+
+
 def parse_integer(text: Column) -> Column:
     """A 64-bit integer from its decimal text; null for fractions, padding and overflow."""
     return F.when(text.rlike(_INTEGER_SHAPE), text.try_cast("bigint"))

@@ -30,6 +30,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def size_in_bytes(rows: DataFrame) -> int:
+    """The rows' size as the optimizer derives it from the files or the cache beneath them.
+
+    Where Spark knows none, as for a database table, this is the largest possible size.
+    """
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def shuffle_width(rows: DataFrame) -> int:
     """The number of partitions that a shuffle of these rows will have."""
     return int(rows.sparkSession.conf.get(_SHUFFLE_PARTITIONS))

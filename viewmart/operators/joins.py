@@ -5,18 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewmart.operators.execution import shuffle_width
+from viewmart.operators.execution import shuffle_width, size_in_bytes
 from viewmart.operators.skew import HotKeys
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows' size is within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    The size comes from the files or the cache beneath the plan. Where Spark knows none, as for
-    a database table, it reports the largest possible size and the answer is no.
-    """
+    """Whether the rows' size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return size_in_bytes(rows) <= limit
 
 
 def lookup_join(

@@ -39,7 +39,7 @@ def audit_agent_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types that each sender version really sends."""
-    return topic.payload_fields(tables.messages(spark, data_dir))
+    return topic.payload_fields(tables.on_all_cores(tables.messages(spark, data_dir)))
 
 
 def audit_topic_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def audit_topic_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_event_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The completeness, variety and skew of each event field."""
-    return events.field_profile(tables.events(spark, data_dir))
+    return events.field_profile(tables.on_all_cores(tables.events(spark, data_dir)))
 
 
 def store_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:

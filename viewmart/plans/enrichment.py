@@ -16,7 +16,8 @@ def enrich_views(spark: SparkSession, data_dir: str) -> DataFrame:
     agents = AgentRules(tables.agent_rules(spark, data_dir))
     workspace = new_workspace(spark, "views")
     views.untimed_events(events).write.parquet(f"{workspace}/rejected_events")
-    enriched = views.enriched_views(events, tables.countries(spark, data_dir), agents)
+    countries = tables.countries(spark, data_dir)
+    enriched = views.enriched_views(tables.on_all_cores(events), countries, agents)
     return tables.write_parquet(enriched, f"{workspace}/views", split_by="event_date")
 
 

@@ -25,7 +25,7 @@ def source_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every message as a decoded event, and list them with the length of their options."""
-    events = decoding.decode(tables.messages(spark, data_dir))
+    events = decoding.decode(_messages(spark, data_dir))
     written = tables.write_parquet(
         events.select(*MESSAGE_KEY, "is_object", *EVENT_FIELDS), new_workspace(spark, "events")
     )
@@ -34,14 +34,14 @@ def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_event_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode only the six fields that the warehouse is built from, for each JSON object."""
-    events = decoding.decode(tables.messages(spark, data_dir), LOADED_FIELDS)
+    events = decoding.decode(_messages(spark, data_dir), LOADED_FIELDS)
     return events.where("is_object").select(*MESSAGE_KEY, *LOADED_FIELDS)
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write loadable events and rejected messages apart, and list the rejected ones."""
     store = TableStore(spark, new_workspace(spark, "quarantine"))
-    decoding.quarantine(tables.messages(spark, data_dir), store, LoadId("quarantine"))
+    decoding.quarantine(_messages(spark, data_dir), store, LoadId("quarantine"))
     return store.read(decoding.REJECTED_MESSAGES).select(
         *MESSAGE_KEY, "reason", F.octet_length("payload").cast("bigint").alias("payload_bytes")
     )
@@ -49,7 +49,11 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_event_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chosen options of all messages as a flat child table."""
-    events = decoding.decode(tables.messages(spark, data_dir), ["product_id", "option"])
+    events = decoding.decode(_messages(spark, data_dir), ["product_id", "option"])
     return decoding.flatten_options(events, [*MESSAGE_KEY, "product_id"]).select(
         *MESSAGE_KEY, "position", "product_id", *OPTION_FIELDS
     )
+
+
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.on_all_cores(tables.messages(spark, data_dir))

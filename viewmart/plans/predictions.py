@@ -23,7 +23,8 @@ def cart_propensity(
     spark: SparkSession, data_dir: str, cutoff: datetime.date = CUTOFF
 ) -> DataFrame:
     """For each later visit, the probability at its start that it will add to the cart."""
-    return propensity.score_sessions(valid_views(tables.events(spark, data_dir)), cutoff)
+    events = tables.on_all_cores(tables.events(spark, data_dir))
+    return propensity.score_sessions(valid_views(events), cutoff)
 
 
 def forecast_hourly_views(

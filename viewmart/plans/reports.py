@@ -51,7 +51,8 @@ def report_product_hourly(
 def report_browser_os_hourly(spark: SparkSession, data_dir: str, day: Day = EVERY_DAY) -> DataFrame:
     """Hourly views per browser, per operating system and per pair of them."""
     agents = AgentRules(tables.agent_rules(spark, data_dir))
-    return reports.browser_os_hourly(agents.label(_views(spark, data_dir)), day)
+    views = valid_views(tables.on_all_cores(tables.events(spark, data_dir)))
+    return reports.browser_os_hourly(counted(agents.label(views)), day)
 
 
 def star_daily_rankings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ def kafka_messages(spark: SparkSession, options: Mapping[str, str]) -> DataFrame
     A new checkpoint starts at the earliest offsets unless the options say otherwise, so that
     nothing the broker still holds is skipped.
     """
-    reader = spark.readStream.format("kafka").option("startingOffsets", "earliest")
-    return from_kafka_records(reader.options(**options).load())
+    options = {"startingOffsets": "earliest", **options}
+    return from_kafka_records(spark.readStream.load(format="kafka", **options))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -82,3 +82,11 @@ class TemporaryFolder(Folder):
         """Remove it early."""
         self._fs.cancelDeleteOnExit(self._made)
         self._fs.delete(self._made, True)
+
+
+def row_groups(spark: SparkSession, uri: str) -> int:
+    """The number of row groups in a Parquet file."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(spark._jvm.java.net.URI(uri))
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    return reader.readFooter(settings, path).getBlocks().size()

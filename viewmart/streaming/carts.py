@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewmart.enrichment.decoding import decode_views
 from viewmart.enrichment.views import device_timeline
+from viewmart.functions.payloads import may_hold
 from viewmart.operators.sequences import stretch_of
 from viewmart.operators.skew import hash_bucket
 from viewmart.schema import ADD_TO_CART, PRODUCT_PAGE
@@ -43,10 +44,11 @@ def view_cart_pairs(
     """
     if max_wait:
         messages = messages.withWatermark("received_at", max_wait)
-    steps = device_timeline(decode_views(messages, ["device_id", "product_id", "collection"]))
     second, stretch = F.col("second"), 4 * max_seconds
 
     def side(collection: str, name: str) -> DataFrame:
+        likely = messages.where(may_hold(F.col("payload"), collection))
+        steps = device_timeline(decode_views(likely, ["device_id", "product_id", "collection"]))
         return steps.where(F.col("collection") == collection).select(
             "device_id",
             "product_id",

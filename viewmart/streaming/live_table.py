@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from viewmart.storage.scratch import cached
+from viewmart.storage.scratch import cached, scratch_scope
 from viewmart.storage.store import LoadId, Table, TableStore, partitions_of
 from viewmart.streaming.runner import StreamSettings, start_batches
 
@@ -41,9 +41,11 @@ class LiveTable:
 
     def upsert(self, store: TableStore, messages: DataFrame, load: LoadId) -> None:
         """Merge one batch into the table, unless that load was applied before."""
-        if store.has_applied(load):
-            return
-        changes = self.table.conform(self.summarise(messages))
+        if not store.has_applied(load):
+            with scratch_scope():
+                self._merge_into(store, self.table.conform(self.summarise(messages)), load)
+
+    def _merge_into(self, store: TableStore, changes: DataFrame, load: LoadId) -> None:
         with cached(changes), store.transaction(load) as transaction:
             days = partitions_of(changes, self.table.split_by)
             if not days:
