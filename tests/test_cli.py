@@ -10,6 +10,7 @@ from viewmart.cli.arguments import build_parser
 from viewmart.cli.settings import read_options
 from viewmart.sources.jdbc import embedded_database
 from viewmart.storage.store import TableStore
+from viewmart.warehouse.model import USER_AGENT
 
 
 @pytest.fixture
@@ -80,6 +81,12 @@ def test_streaming_jobs_can_be_run_and_shown(spark, run, tmp_path, job):
     assert spark.read.parquet(str(tmp_path / "shown")).count() == STREAM_RESULT_ROWS[job]
 
 
+def test_without_rules_the_built_in_catalogue_labels_agents(spark, run, tmp_path):
+    run("backfill --messages @topic --warehouse @warehouse --countries @countries.csv")
+    agents = TableStore(spark, str(tmp_path / "warehouse")).read(USER_AGENT)
+    assert rows(agents, "os", "browser") == [("Linux", "Other"), ("Other", "Other")]
+
+
 def test_kafka_options_reach_the_source(spark, run, tmp_path, monkeypatch):
     layout = "partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY"
     frame(spark, shop.MESSAGES, layout).write.parquet(str(tmp_path / "records"))

@@ -31,6 +31,7 @@ class AgentCatalog:
 
     browsers: Sequence[Pattern] = agent_patterns.BROWSERS
     systems: Sequence[Pattern] = agent_patterns.SYSTEMS
+    scans_twice = True
 
     @classmethod
     def from_file(cls, path: str) -> "AgentCatalog":

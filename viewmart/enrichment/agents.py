@@ -16,7 +16,12 @@ _ANCHOR_LENGTH = 3
 
 
 class AgentLabeller(Protocol):
-    """Anything that can name browser and operating system families."""
+    """Anything that can name browser and operating system families.
+
+    One that ``scans_twice`` first looks for the distinct agents, and then joins their labels.
+    """
+
+    scans_twice: bool
 
     def label(self, events: DataFrame) -> DataFrame:
         """Add ``browser`` and ``os`` by ``user_agent``; ``Other`` where it isn't recognised."""
@@ -34,6 +39,7 @@ class AgentRules:
         self.rules = rules
         first = rules.orderBy("rule_no").take(max_inline + 1)
         self._inline = first if len(first) <= max_inline else None
+        self.scans_twice = self._inline is None
 
     def label(self, events: DataFrame) -> DataFrame:
         """Add ``browser`` and ``os`` by ``user_agent``; ``Other`` where no rule matches."""

@@ -7,14 +7,15 @@ No step gathers a node's edges, so hubs may have any number of them.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewmart.operators.execution import union_all
 from viewmart.operators.joins import RepeatedJoin, lookup_join
-from viewmart.operators.skew import HotKeys
+from viewmart.operators.skew import HotKeys, hash_bucket
 from viewmart.storage.scratch import ScratchTable, materialize
 
+_NUMBERING_LANES = 16_384
 _LEVELS_BETWEEN_PRUNING = 4
 # The share of nodes that may change community in a sweep. If all could, pairs would swap forever.
 _MOVING_PERCENT = 70
@@ -75,14 +76,13 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     is thus a weighted sum of an even spread moved 0, 1, 2, ... steps. The loop only makes those
     moves, with no total to wait for in between, and the top-ups are worked out afterwards.
     """
-    edges = materialize(edges)
+    names, edges = _numbered(edges)
     outflow = edges.groupBy("node").agg(F.sum("weight").alias("outflow"))
     passed_on = (damping * F.col("weight") / F.col("outflow")).alias("share")
     shares = materialize(lookup_join(edges, outflow, ["node"]).select("node", "peer", passed_on))
 
     walks = ScratchTable(edges.sparkSession)
-    nodes = edges.select(F.explode(F.array("node", "peer")).alias("node")).distinct()
-    spread = walks.add(nodes.select("node", F.lit(0).alias("steps"), F.lit(1.0).alias("mass")))
+    spread = walks.add(names.select("node", F.lit(0).alias("steps"), F.lit(1.0).alias("mass")))
     arrivals = [F.col("peer").alias("node"), (F.col("steps") + 1).alias("steps")]
     mass = F.sum(F.col("mass") * F.col("share")).alias("mass")
     with RepeatedJoin(shares, "node") as graph:
@@ -90,10 +90,9 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
             spread = walks.add(graph.join(spread).groupBy(*arrivals).agg(mass))
 
     totals = dict(walks.read().groupBy("steps").sum("mass").collect())
-    weights = F.lit(_top_ups(totals, iterations))
-    return walks.read().groupBy("node").agg(
-        F.sum(F.col("mass") * weights[F.col("steps")]).alias("score")
-    )
+    top_up = F.lit(_top_ups(totals, iterations))[F.col("steps")]
+    scores = walks.read().groupBy("node").agg(F.sum(F.col("mass") * top_up).alias("score"))
+    return scores.join(names, "node").selectExpr("name AS node", "score")
 
 
 def communities(edges: DataFrame, sweeps: Sequence[int] = (6, 3, 3)) -> DataFrame:
@@ -104,17 +103,36 @@ def communities(edges: DataFrame, sweeps: Sequence[int] = (6, 3, 3)) -> DataFram
     then communities become the nodes of the next level. ``sweeps`` gives the passes per level.
     Modularity discounts ties that popularity alone explains, so a hub doesn't absorb the graph.
     """
+    names, edges = _numbered(edges)
     edges = _both_directions(edges)
     levels = []
     for level_sweeps in sweeps:
         edges = _contracted(edges, levels[-1]) if levels else edges
         edges = materialize(edges.groupBy("node", "peer").agg(F.sum("weight").alias("weight")))
         levels.append(_raise_modularity(edges, level_sweeps))
-    members = _composed(levels)
+    members = materialize(_composed(levels).join(names, "node"))
     groups = members.groupBy("component").agg(
-        F.min("node").alias("community"), F.count("*").alias("size")
+        F.min("name").alias("community"), F.count("*").alias("size")
+    )
+    named = lookup_join(members, groups, ["component"])
+    return named.selectExpr("name AS node", "community", "size")
+
+
+def _numbered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``name`` with an integer ``node``, and the edges between those.
+
+    Integers make every later pass cheaper to shuffle and to aggregate. The numbering depends
+    only on the names, so results don't change with the size of the cluster.
+    """
+    edges = materialize(edges)
+    lane = hash_bucket(["name"], _NUMBERING_LANES)
+    turn = F.row_number().over(Window.partitionBy(lane).orderBy("name")).cast("bigint")
+    names = materialize(
+        edges.select(F.explode(F.array("node", "peer")).alias("name"))
+        .distinct()
+        .withColumn("node", turn * _NUMBERING_LANES + lane)
     )
-    return lookup_join(members, groups, ["component"]).select("node", "community", "size")
+    return names, materialize(_contracted(edges, names))
 
 
 def _top_ups(totals: dict[int, float], iterations: int) -> list[float]:
@@ -137,7 +155,9 @@ def _raise_modularity(edges: DataFrame, sweeps: int) -> DataFrame:
     stays, degree = F.col("stays"), F.col("degree")
     others_volume = F.col("volume") - F.when(stays, degree).otherwise(0)
     gain = F.col("weight") - degree * others_volume / total
-    best = F.max(F.struct(gain, "stays", "component"))["component"].alias("component")
+    # Among equal gains a node stays where it is, or else lets a hash decide.
+    nudge = F.when(stays, 1e-6).otherwise(hash_bucket(["component"], 10**6) * 1e-12)
+    best = F.max_by("component", gain + nudge).alias("component")
     with RepeatedJoin(ties, "node") as graph:
         for sweep in range(sweeps):
             volumes = state.groupBy("component").agg(F.sum("degree").alias("volume"))
@@ -166,7 +186,7 @@ def _without_loops(edges: DataFrame) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, groups: DataFrame) -> DataFrame:
-    """The edges with both ends replaced by their node's ``component``."""
+    """The edges with both ends replaced by the second column of their row in ``groups``."""
     contracted = edges
     for end in ("node", "peer"):
         found = lookup_join(

@@ -83,6 +83,8 @@ class StarLoader:
             return
         with scratch_scope(), self.warehouse.transaction(load_id) as load:
             screened, keep = screen(messages, LOADED_FIELDS), REJECTED_MESSAGES.columns
+            if self.agents and self.agents.scans_twice:
+                screened = materialize(screened)
             batch = materialize(natural_keys(screened, self.dimensions, self.agents, keep))
             rejected = {REJECTED_MESSAGES: batch.where("reason IS NOT NULL")}
             self._write(load, batch.where("reason IS NULL"), rejected)
