@@ -41,7 +41,15 @@ BAD_TIMES = [
     "",
     None,
 ]
-FAR_TIMES = ["1969-12-31 23:59:59", "1970-1-1 0:00:00", "2036-02-07 06:28:16", "2024-3-10 2:30:00"]
+FAR_TIMES = [
+    "0001-01-01 00:00:00",
+    "1582-10-10 12:00:00",
+    "1969-12-31 23:59:59",
+    "1970-1-1 0:00:00",
+    "2024-3-10 2:30:00",
+    "2036-02-07 06:28:16",
+    "9999-12-31 23:59:59",
+]
 STEPS = [0, 0, 0, 1, 1, 2, 5, 59, 60, 1799, 1800, 1801, 3600, 86_400, 604_800]
 PRODUCTS = ["70001", "70001", "7", "10", " 7", "", "undefined", "é", "￮", "😀", None]
 AGENTS = ["Safari/1 Mobile/2 iPad", "a.b*c Windows", "aXbbc", "chrome/1 linux", "-", "", None]

@@ -2,8 +2,8 @@
 
 Each file is the plainest statement of a result, with no regard for scale, and the tests compare
 the Spark job with it. ``_shared.sql`` defines the terms that they have in common. Surrogate keys
-of new members are a job's own choice, so the files whose names end in ``_members`` or ``_rows``
-state a result without them.
+of new members are a job's own choice, so a file named after a job plus ``_members`` or ``_rows``
+states its result without them.
 """
 
 from importlib.resources import files
