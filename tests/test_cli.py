@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql.streaming import DataStreamReader
 
 from tests import shop
-from tests.support import events_frame, frame, messages_frame, rows
+from tests.support import events_frame, frame, messages_frame, rows, settings
 from viewmart.cli import main, streams
 from viewmart.cli.arguments import build_parser
 from viewmart.cli.settings import read_options
@@ -76,7 +76,8 @@ STREAM_RESULT_ROWS = {
 
 @pytest.mark.parametrize("job", streams.JOBS)
 def test_streaming_jobs_can_be_run_and_shown(spark, run, tmp_path, job):
-    run(f"stream {job} {TOPIC} --target @target {LOOKUPS}")
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        run(f"stream {job} {TOPIC} --target @target {LOOKUPS}")
     run(f"show {job} --target @target --output @shown")
     assert spark.read.parquet(str(tmp_path / "shown")).count() == STREAM_RESULT_ROWS[job]
 

@@ -1,5 +1,6 @@
 """Streaming jobs across restarts, redelivered batches and messages that arrive out of order."""
 
+import dataclasses
 import datetime
 import time
 
@@ -9,6 +10,7 @@ from tests import shop
 from tests.support import message, messages_frame, rows, settings
 from viewmart.sources import tables
 from viewmart.sources.topic import folder_messages
+from viewmart.storage.store import LoadId
 from viewmart.streaming import archive, carts, dedupe, reports, sessions
 from viewmart.streaming.drill import start_with_crash
 from viewmart.streaming.replay import replay
@@ -82,6 +84,21 @@ def test_a_new_checkpoint_is_a_new_writer(spark, tmp_path, store):
     assert not any(str(tmp_path) in writer for writer in store.manifest().loads)
 
 
+def test_a_batch_that_loses_its_commit_is_applied_again(feed, store):
+    hours, upkeep = reports.product_hours(), LoadId("upkeep")
+
+    def merge_while_another_job_commits(pieces):
+        if not store.has_applied(upkeep):
+            with store.transaction(upkeep):
+                pass
+        return hours.merge(pieces)
+
+    disturbed = dataclasses.replace(hours, merge=merge_while_another_job_commits)
+    feed.run(disturbed.start, store, messages=[at(0, "28 10:00:00", product_id="p")])
+    assert rows(store.read(reports.PRODUCT_HOURS)) == [("p", DAY, 10, 1)]
+    assert len(store.unused_folders(reports.PRODUCT_HOURS)) == 1
+
+
 def test_a_running_stream_follows_new_messages(spark, feed, store):
     every_moment = StreamSettings(str(feed.checkpoint), trigger_seconds=0.1)
     stream = folder_messages(spark, str(feed.topic))

@@ -52,7 +52,7 @@ def hop_distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
     while True:
         closed = union_all(recent).select(F.col("node").alias("peer"))
         edges = materialize(lookup_join(edges, closed, ["peer"], "anti").distinct())
-        recent = [frontier.limit(0)]
+        recent = []
         with RepeatedJoin(edges, "node") as open_edges:
             for _ in range(_LEVELS_BETWEEN_PRUNING):
                 hops += 1

@@ -9,7 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from viewmart.storage.store import LoadId
+from viewmart.storage.store import ConflictError, LoadId
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +52,8 @@ def start_batches(
     """Call ``apply`` for every batch that the target hasn't committed yet.
 
     Batch numbers start again with each new checkpoint, so a load is named by the query's id,
-    which lasts exactly as long as its checkpoint, together with the number.
+    which lasts exactly as long as its checkpoint, together with the number. A batch that loses
+    its commit to another writer, such as an upkeep job, gets a second try.
     """
 
     def deliver(batch: DataFrame, number: int) -> None:
@@ -62,9 +63,13 @@ def start_batches(
             # Stateful operators save their state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             log.info("batch %d was committed before, and is skipped", number)
-        else:
-            started = time.monotonic()
+            return
+        started = time.monotonic()
+        try:
             apply(batch, load)
-            log.info("batch %d committed in %.1f s", number, time.monotonic() - started)
+        except ConflictError as conflict:
+            log.warning("batch %d is applied again: %s", number, conflict)
+            apply(batch, load)
+        log.info("batch %d committed in %.1f s", number, time.monotonic() - started)
 
     return settings.writer(stream).outputMode(output_mode).foreachBatch(deliver).start()
