@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from viewmart.enrichment.agents import AgentLabeller
 from viewmart.enrichment.decoding import REJECTED_MESSAGES, screen
@@ -82,10 +83,10 @@ class StarLoader:
         if self.warehouse.has_applied(load_id):
             return
         with scratch_scope(), self.warehouse.transaction(load_id) as load:
-            screened, keep = screen(messages, LOADED_FIELDS), REJECTED_MESSAGES.columns
+            screened = screen(messages, LOADED_FIELDS)
             if self.agents and self.agents.scans_twice:
                 screened = materialize(screened)
-            batch = materialize(natural_keys(screened, self.dimensions, self.agents, keep))
+            batch = materialize(self._natural_keys(screened, keep=REJECTED_MESSAGES.columns))
             rejected = {REJECTED_MESSAGES: batch.where("reason IS NOT NULL")}
             self._write(load, batch.where("reason IS NULL"), rejected)
 
@@ -100,10 +101,17 @@ class StarLoader:
         if self.warehouse.has_applied(load_id):
             return
         with scratch_scope(), self.warehouse.transaction(load_id) as load:
-            batch = natural_keys(views, self.dimensions, self.agents)
+            batch = self._natural_keys(views)
             # The dimensions alone read the batch only once.
             self._write(load, materialize(batch) if self.facts else batch, rejected or {})
 
+    def _natural_keys(self, views: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        if self.warehouse.refuses_nul:
+            # PostgreSQL can't store this character, and one event with it would stop the stream.
+            texts = ("product_id", "current_url", "referrer_url", "user_agent")
+            views = views.withColumns({c: F.translate(c, "\0", "\ufffd") for c in texts})
+        return natural_keys(views, self.dimensions, self.agents, keep)
+
     def _write(self, load: Load, views: DataFrame, rejected: dict[Table, DataFrame]) -> None:
         needed = self._extend_dimensions(load, views)
         members = {dimension: rows_of(dimension, needed) for dimension in self.dimensions}

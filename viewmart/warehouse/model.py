@@ -109,6 +109,7 @@ class Warehouse(Tables, Protocol):
     """A place that can be loaded: a ``TableStore`` or a ``DatabaseWarehouse``."""
 
     assigns_keys: bool
+    refuses_nul: bool
 
     def has_applied(self, load: LoadId) -> bool:
         """Whether the load was committed before."""
