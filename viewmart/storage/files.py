@@ -50,12 +50,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_once(self, name: str, text: str) -> bool:
+    def create_once(self, name: str, content: str | bytes) -> bool:
         """Create a file that appears whole or not at all; false if the name is taken."""
         draft = self._hadoop_path(self / f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         target = self._hadoop_path(self / name)
