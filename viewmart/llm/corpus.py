@@ -53,6 +53,16 @@ def keep_where(rows: DataFrame, verdicts: DataFrame, kept: Column) -> DataFrame:
     return attach(rows, materialize(verdicts.where(rarer).select("key")), how)
 
 
+def narrow(rows: DataFrame) -> DataFrame:
+    """Have a few tasks per core finish a table of ids and counts, so that it isn't all tiny files."""
+    return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Write a table of ids and counts to shared storage, and return it without its lineage."""
+    return materialize(narrow(rows))
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Write the rows to shared storage, and let Spark free the large shuffles that made them.
 

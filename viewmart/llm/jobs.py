@@ -4,14 +4,29 @@ A data folder holds ``documents.parquet``, ``pages.parquet`` and ``benchmark.par
 report counts and digests; call the operators for the cleaned texts, spans and token ids.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewmart.llm import identifiers
 from viewmart.llm.corpus import Corpus
 from viewmart.llm.decontamination import find_contamination
+from viewmart.llm.html_extraction import extract_main_text, labelled_blocks, train_block_classifier
 from viewmart.llm.line_dedup import remove_repeated_lines
+from viewmart.llm.near_duplicates import near_duplicate_components
+from viewmart.llm.packing import cut_into_pieces, pack_pieces
+from viewmart.llm.personal_data import find_personal_data
 from viewmart.llm.quality import score_quality
+from viewmart.llm.substring_dedup import remove_repeated_substrings
+from viewmart.llm.token_counts import CountCache, count_tokens
+from viewmart.llm.tokenizer import TokenizerFile
 from viewmart.sources.tables import table_path
+from viewmart.storage.scratch import new_workspace
+
+COUNTING_TOKENIZER = "byte_bpe_50k.json"
+TOKEN_LIMIT = 1024
+PACKING_TOKENIZER = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT = 1
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,6 +48,59 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "text", "n_lines", n_removed)
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of exact and near copies, named by its first member."""
+    return near_duplicate_components(_documents(spark, data_dir)).drop("key")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has personal data, and how many checked identifiers of each kind."""
+
+    def count(kind: str) -> Column:
+        own = F.filter("base_spans", lambda span: span["kind"] == kind)
+        return F.size(own).cast("bigint").alias(f"n_{kind}")
+
+    def listed(spans: str) -> Column:
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.concat_ws(",", spelled)
+
+    return find_personal_data(_documents(spark, data_dir)).documents.select(
+        "doc_id",
+        *map(count, identifiers.KINDS),
+        F.sha2(listed("base_spans"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def token_counts(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
+    """Each document's size in bytes and tokens. Name a ``cache_dir`` to reuse counts between runs."""
+    cache = CountCache(spark, cache_dir or new_workspace(spark, "token-counts"))
+    counts = count_tokens(_documents(spark, data_dir), TokenizerFile.read(COUNTING_TOKENIZER), cache)
+    return counts.drop("key").withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every repeat of a 100-byte string is removed."""
+    return remove_repeated_substrings(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which piece of which document goes where in the training sequences."""
+    return packing_manifest(_documents(spark, data_dir))
+
+
+def packing_manifest(corpus: Corpus) -> DataFrame:
+    """Each piece with its place, and with a checksum instead of its token ids."""
+    pieces = cut_into_pieces(corpus, TokenizerFile.read(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS).drop("key")
+
+
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document come from the benchmark, and from which items."""
     found = find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
@@ -47,5 +115,12 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    tree = train_block_classifier(labelled_blocks(spark))
+    texts = extract_main_text(read_table(spark, data_dir, "pages"), tree)
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> Corpus:
     return Corpus(read_table(spark, data_dir, "documents"))
