@@ -19,7 +19,27 @@ Tree = Split | bool
 
 
 def fit_tree(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int) -> Tree:
-    """Grow a tree by the splits that lower Gini impurity most; of equal ones, the first feature's."""
+    """A tree that branches on each value of the first feature, and below on any of them.
+
+    The first feature names a row's kind, so that what holds for one kind isn't assumed of another.
+    """
+    is_low = features[:, 0] == features[:, 0].min()
+    low = _grow(features[is_low], labels[is_low], max_depth, min_leaf)
+    if is_low.all():
+        return low
+    high = fit_tree(features[~is_low], labels[~is_low], max_depth, min_leaf)
+    return Split(0, float(features[:, 0].min()), low, high)
+
+
+def predict(tree: Tree, row: tuple[float, ...]) -> bool:
+    """The label of the leaf that a row of features reaches."""
+    while isinstance(tree, Split):
+        tree = tree.low if row[tree.feature] <= tree.threshold else tree.high
+    return tree
+
+
+def _grow(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int) -> Tree:
+    """Take the splits that lower Gini impurity most; of equal ones, the first feature's."""
     majority = bool(2 * labels.sum() >= len(labels))
     if max_depth == 0 or labels.all() or not labels.any():
         return majority
@@ -29,18 +49,15 @@ def fit_tree(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf:
     if impurity == np.inf:
         return majority
     is_low = features[:, feature] <= threshold
-    low, high = (fit_tree(features[side], labels[side], max_depth - 1, min_leaf) for side in (is_low, ~is_low))
+    low, high = (
+        _grow(features[side], labels[side], max_depth - 1, min_leaf) for side in (is_low, ~is_low)
+    )
     return low if low == high else Split(feature, threshold, low, high)
 
 
-def predict(tree: Tree, row: tuple[float, ...]) -> bool:
-    """The label of the leaf that a row of features reaches."""
-    while isinstance(tree, Split):
-        tree = tree.low if row[tree.feature] <= tree.threshold else tree.high
-    return tree
-
-
-def _best_cut(values: np.ndarray, labels: np.ndarray, min_leaf: int, feature: int) -> tuple[float, int, float]:
+def _best_cut(
+    values: np.ndarray, labels: np.ndarray, min_leaf: int, feature: int
+) -> tuple[float, int, float]:
     order = np.argsort(values)
     values, true_low = values[order], np.cumsum(labels[order])[:-1]
     low = np.arange(1, len(values))

@@ -23,7 +23,8 @@ RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea tit
 NOT_TEXT = frozenset("audio button canvas datalist object select svg template video".split())
 ENDED_BY_SIBLING = frozenset("a dd dt li p td th tr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-FURNITURE = frozenset("aside dialog footer form header menu nav".split())
+FURNITURE = frozenset("aside dialog footer header menu nav".split())
+_WITHIN_BLOCK = INLINE | NOT_TEXT
 
 # Words in the class, id or role of the main text's container, and of the page furniture.
 MAIN_WORDS = frozenset("article articlebody content entry main post story".split())
@@ -57,6 +58,7 @@ class Setting(NamedTuple):
     article: bool = False
     main: bool = False
     furniture: bool = False
+    form: bool = False
 
 
 class Block(NamedTuple):
@@ -103,7 +105,7 @@ def _visible_text(html: str) -> Iterator[tuple[str, Setting] | None]:
         elif tag:
             was_hidden = elements.setting.hidden
             elements.close(tag) if closing else elements.open(tag, attributes)
-            if tag not in INLINE and not was_hidden and not elements.setting.hidden:
+            if tag not in _WITHIN_BLOCK and not (was_hidden and elements.setting.hidden):
                 yield None
     yield None
 
@@ -128,7 +130,9 @@ class _OpenElements:
         if tag in VOID or attributes.endswith(('"/', "'/", " /")) or attributes == "/":
             return
         innermost = self._stack[-1][0] if self._stack else None
-        if (tag == innermost and tag in ENDED_BY_SIBLING) or (innermost == "p" and tag not in INLINE | NOT_TEXT):
+        if (tag == innermost and tag in ENDED_BY_SIBLING) or (
+            innermost == "p" and tag not in _WITHIN_BLOCK
+        ):
             self.close(innermost)
         self._stack.append((tag, self.setting))
         self._counts[tag] += 1
@@ -147,20 +151,27 @@ def _setting_inside(outer: Setting, tag: str, attributes: str) -> Setting:
     if tag in ("html", "body"):
         return outer
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    words = _name_words(" ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")))
+    words = _name_words(
+        " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
+    )
     signs = (words & FURNITURE_WORDS) | ({tag} & FURNITURE)
-    # An article's own header holds its title, and some sites wrap a whole page in a form.
+    # An article's own header holds its title.
     if outer.article or (outer.main and words & MAIN_WORDS):
         signs -= {"header"}
     restarts = tag == "main" or values.get("role") == "main"
-    invisible = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower()
+    is_main = tag in ("article", "main") or bool(words & MAIN_WORDS)
+    invisible = (
+        "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower()
+    )
     return Setting(
         hidden=outer.hidden or invisible or tag in NOT_TEXT,
         link=outer.link or (tag == "a" and "href" in values),
         heading=tag in HEADINGS or (outer.heading and tag in INLINE),
         article=outer.article or tag == "article",
-        main=outer.main or tag in ("article", "main") or bool(words & MAIN_WORDS),
+        main=outer.main or is_main,
         furniture=bool(signs) or (outer.furniture and not restarts),
+        # Some sites wrap a whole page in a form.
+        form=tag == "form" or (outer.form and not is_main),
     )
 
 

@@ -37,12 +37,17 @@ _SLICE_BYTES = 4 << 20
 
 def block_features(blocks: Sequence[Block]) -> list[tuple[float, ...]]:
     """The ``FEATURES`` of each block of a page."""
-    open_settings = [block.setting for block in blocks if not block.setting.furniture and block.link_density < 0.5]
-    has_article = any(setting.article for setting in open_settings)
-    has_main = any(setting.main for setting in open_settings)
+    is_wrapped = all(block.setting.form for block in blocks)
+
+    def is_furniture(block: Block) -> bool:
+        return block.setting.furniture or (block.setting.form and not is_wrapped)
+
+    prose = [block for block in blocks if block.link_density < 0.5 and not is_furniture(block)]
+    has_article = any(block.setting.article for block in prose)
+    has_main = any(block.setting.main for block in prose)
 
     def hint(block: Block) -> int:
-        if block.setting.furniture:
+        if is_furniture(block):
             return IN_FURNITURE
         if has_article:
             return IN_ARTICLE if block.setting.article else BESIDE_MAIN
@@ -58,7 +63,7 @@ def block_features(blocks: Sequence[Block]) -> list[tuple[float, ...]]:
 
 
 def labelled_blocks(spark: SparkSession) -> DataFrame:
-    """The built-in training table: the ``FEATURES`` of some blocks, and whether each ``is_main``."""
+    """The built-in training table: some blocks' ``FEATURES``, and whether each ``is_main``."""
     rows = [
         {**dict(zip(FEATURES, map(float, features), strict=True)), "is_main": is_main}
         for blocks, labels in labelled_pages()
@@ -67,8 +72,10 @@ def labelled_blocks(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
-def train_block_classifier(labelled: DataFrame, max_rows: int = 100_000, max_depth: int = 7, min_leaf: int = 4) -> Tree:
-    """Fit the tree on at most ``max_rows`` rows, chosen by hash, of a table like the built-in one."""
+def train_block_classifier(
+    labelled: DataFrame, max_rows: int = 100_000, max_depth: int = 4, min_leaf: int = 4
+) -> Tree:
+    """Fit the tree on at most ``max_rows`` rows, chosen by hash, of a labelled table."""
     rows = labelled.select(*FEATURES, "is_main").dropna()
     table = np.array(rows.orderBy(F.xxhash64(*FEATURES)).take(max_rows), float)
     if not len(table):
@@ -90,7 +97,9 @@ def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:
     length and depth are read whole. Every row is answered by itself, with null and repeated ids
     and URLs as they are. An empty table gives no rows, and extra columns are ignored.
     """
-    rows = pages.select("page_id", "url", F.coalesce(F.col("html").cast("string"), F.lit("")).alias("text"))
+    rows = pages.select(
+        "page_id", "url", F.coalesce(F.col("html").cast("string"), F.lit("")).alias("text")
+    )
     return map_batches(rows, partial(_extract, tree), rows.schema)
 
 

@@ -21,14 +21,16 @@ LAYOUTS = {
         F1/1 F2 F1 U9/2
     """,
     "recipe": """
-        F1/1 F1/1 F2/2 M5/4 +Mh4 +M38 +Mh1 +M3 +M4 +M2 +M5 +Mh1 +M24 +M31 +M19 +M1 M3/3 F16 F6/6 U12/3
+        F1/1 F1/1 F2/2 M5/4 +Mh4 +M38 +Mh1 +M3 +M4 +M2 +M5 +Mh1 +M24 +M31 +M19 +M1 M3/3 F16 F6/6
+        U12/3
     """,
     "manual page": """
-        U2/2 F1/1 F3/3 F2/2 F2/2 F4/4 +Mh2 +M33/2 +M7 +M26/6 +Mh3 +M49 +M11 +M17/5 +M22 M3/3 M2/2 U14/4
+        U2/2 F1/1 F3/3 F2/2 F2/2 F4/4 +Mh2 +M33/2 +M7 +M26/6 +Mh3 +M49 +M11 +M17/5 +M22 M3/3 M2/2
+        U14/4
     """,
     "encyclopedia entry": """
-        F2/2 F1/1 F2/2 F1 +Mh2 +M86/19 +M64/15 +Mh1 +M118/21 +M45/14 +Mh2 +M77/11 M2/2 M3/3 M1/1 U31/6
-        U2/2 U1/1
+        F2/2 F1/1 F2/2 F1 +Mh2 +M86/19 +M64/15 +Mh1 +M118/21 +M45/14 +Mh2 +M77/11 M2/2 M3/3 M1/1
+        U31/6 U2/2 U1/1
     """,
     "short notice": "F1/1 F1/1 F1/1 F9 +Ah7 +A14 +A2 F12",
     "one-line post": "F2/2 F1/1 U5 +Ah1 +A4 U17 F3/3 F8",
@@ -48,6 +50,12 @@ LAYOUTS = {
         U1/1 U1/1 U2/2 U1/1 U2/2 +Uh5 +U43 +U67/4 +U9 +U51 +U18 U3/3 U8/7 U7
     """,
     "plain letter": "U5/4 +Uh3 +U34 +U80 +U27 +U56/2 +U23 U6/6 U2/2 U9/1",
+    "bare text": "+Uh4 +U60 +U35 +U8 +U48",
+    "single paragraph": "+U75",
+    "two paragraphs": "+U31 +U44",
+    "note above a footer": "+U52 +U19 +U66 U4/4 U6",
+    "text below a menu": "U1/1 U1/1 U2/2 +U39 +U91 +U28",
+    "commented reading list": "F1/1 F2/2 +Ah3 +A26 +A14/7 +A11/6 +A19/8 +A5/3 A4/4 F7",
     "list of links": "F1/1 F1/1 Mh2 M6/6 M3 M8/8 M3 M5/5 M3 M9/9 M3 M4/3 F9",
     "sign-in page": "F2/2 F1/1 Fh2 F2 F1 F3/3 F6/2 U4 U1/1 U1/1",
 }
@@ -67,5 +75,7 @@ def labelled_pages() -> Iterator[tuple[list[Block], list[bool]]]:
 
 
 def _block(place: str, heading: str, words: str, linked: str) -> Block:
-    setting = Setting(heading=bool(heading), article=place == "A", main=place in "AM", furniture=place == "F")
+    setting = Setting(
+        heading=bool(heading), article=place == "A", main=place in "AM", furniture=place == "F"
+    )
     return Block(" ".join(["word"] * int(words)), int(linked or 0) / int(words), setting)
