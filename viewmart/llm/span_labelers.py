@@ -14,17 +14,17 @@ GIVEN_NAMES = frozenset(
     """
     ahmed alice ana andrew anna anne antonio barbara bob carlos carmen charles chloé daniel david
     elena elizabeth emily emma fatima françois george hans james jane javier jean jennifer john josé
-    juan julia jürgen karen klaus laura linda lucas luis maria maría marie mark mary michael mohammed
-    olivia patricia paul peter pierre priya richard robert sabine sarah sophie stefan susan thomas
-    wei william
+    juan julia jürgen karen klaus laura linda lucas luis maria maría marie mark mary michael
+    mohammed olivia patricia paul peter pierre priya richard robert sabine sarah sophie stefan susan
+    thomas wei william
     """.split()
 )
 FAMILY_NAMES = frozenset(
     """
-    anderson becker bernard brown chen davis doe dubois dupont durand fernández fischer garcia garcía
-    gonzález jackson johnson jones khan kim lee li lopez lópez martin martínez meyer miller moore
-    moreau müller nguyen patel rodríguez sánchez schmidt schneider singh smith taylor thompson wagner
-    wang weber williams wilson
+    anderson becker bernard brown chen davis doe dubois dupont durand fernández fischer garcia
+    garcía gonzález jackson johnson jones khan kim lee li lopez lópez martin martínez meyer miller
+    moore moreau müller nguyen patel rodríguez sánchez schmidt schneider singh smith taylor thompson
+    wagner wang weber williams wilson
     """.split()
 )
 IMPERSONAL_WORDS = frozenset(
@@ -40,18 +40,30 @@ STREET_WORDS = frozenset("ave avenue boulevard court drive lane rd road st stree
 CUES = {
     "secret": frozenset("auth bearer credential key passwd password secret token".split()),
     "address": frozenset("address deliver home lives resides ship".split()),
-    "number": frozenset("account birth born call card fax iban mobile passport phone ssn tel".split()),
-    "name": frozenset("contact dear dr frau herr madame mme mr mrs ms name patient señor signed".split()),
+    "number": frozenset(
+        "account birth born call card fax iban mobile passport phone ssn tel".split()
+    ),
+    "name": frozenset(
+        "contact dear dr frau herr madame mme mr mrs ms name patient señor signed".split()
+    ),
 }
 COUNTER_CUES = frozenset(
-    "build checksum commit doi hash invoice isbn md5 order page population sha sha1 sha256 total version".split()
+    """
+    build checksum commit doi hash invoice isbn md5 order page population sha sha1 sha256 total
+    version
+    """.split()
 )
 
-_CANDIDATE_START = re.compile(r"[0-9A-ZÀ-Þ](?:(?<=[0-9])[0-9]*|[a-zß-ÿ]+(?: [A-ZÀ-Þ][a-zß-ÿ]+){1,2}\b)")
-_ADDRESS = re.compile(rf"[0-9]{{1,5}}(?: [A-Z][a-z]+){{1,3}} (?i:{'|'.join(sorted(STREET_WORDS))})\b")
+_CANDIDATE_START = re.compile(
+    r"[0-9A-ZÀ-Þ](?:(?<=[0-9])[0-9]*|[a-zß-ÿ]+(?: [A-ZÀ-Þ][a-zß-ÿ]+){1,2}\b)"
+)
+_ADDRESS = re.compile(
+    rf"[0-9]{{1,5}}(?: [A-Z][a-z]+){{1,3}} (?i:{'|'.join(sorted(STREET_WORDS))})\b"
+)
 _NUMBER = re.compile(r"\(?[0-9]+(?:(?:[ ./-]|\) ?)[0-9]+)*")
 _KEY_CHARS = re.compile(r"[A-Za-z0-9_]*")
-_CONTEXT_WORD = re.compile(r"[^\W_]+")
+# A word, or the last part of a name such as "api_key".
+_CONTEXT_WORD = re.compile(r"[^\W_]+\b")
 _PERSONAL_FORMAT = re.compile(
     r"""
       [0-9]{3}-[0-9]{2}-[0-9]{4}                        # social security number
@@ -150,7 +162,9 @@ def by_last_word(candidate: Candidate) -> int:
         return ABSTAIN
     if candidate.words[-1] in known:
         return YES
-    return NO if GIVEN_NAMES.isdisjoint(candidate.words) and by_context(candidate) != YES else ABSTAIN
+    return (
+        NO if GIVEN_NAMES.isdisjoint(candidate.words) and by_context(candidate) != YES else ABSTAIN
+    )
 
 
 def by_context(candidate: Candidate) -> int:
@@ -160,7 +174,13 @@ def by_context(candidate: Candidate) -> int:
     return ABSTAIN if COUNTER_CUES.isdisjoint(candidate.before) else NO
 
 
-LABELERS: tuple[Callable[[Candidate], int], ...] = (by_format, by_randomness, by_given_name, by_last_word, by_context)
+LABELERS: tuple[Callable[[Candidate], int], ...] = (
+    by_format,
+    by_randomness,
+    by_given_name,
+    by_last_word,
+    by_context,
+)
 
 
 def traits(candidate: Candidate, text: str) -> list[str]:
