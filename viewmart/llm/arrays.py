@@ -13,7 +13,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def indices(count: Column) -> Column:
     """The integers from 0 to ``count - 1``; none if the count is zero or less."""
-    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(
+        F.array().cast("array<int>")
+    )
 
 
 def flat_map(values: Column | str, function: Callable[[Column], Column]) -> Column:

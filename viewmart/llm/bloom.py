@@ -21,8 +21,12 @@ class BlockedBloomFilter:
     More values than that size is meant for cause more false positives, but never a false negative.
     """
 
-    def __init__(self, rows: DataFrame, column: str, bits_per_value: int = 16, max_blocks: int = 1 << 20):
-        self._n_blocks = min(max(math.ceil(rows.count() * bits_per_value / _BLOCK_BITS), 1), max_blocks)
+    def __init__(
+        self, rows: DataFrame, column: str, bits_per_value: int = 16, max_blocks: int = 1 << 20
+    ):
+        self._n_blocks = min(
+            max(math.ceil(rows.count() * bits_per_value / _BLOCK_BITS), 1), max_blocks
+        )
         words = (F.bit_or(bit).alias(word) for word, bit in self._bits(column).items())
         self._blocks = materialize(rows.groupBy(self._block(column).alias("_block")).agg(*words))
 
@@ -44,6 +48,8 @@ class BlockedBloomFilter:
     def _bits(column: str) -> dict[str, Column]:
         """The bit that a value sets in each word, chosen by six bits of a second hash."""
         return {
-            word: F.expr(f"shiftleft(1L, int(shiftright(xxhash64(1, `{column}`), {6 * number}) & 63))")
+            word: F.expr(
+                f"shiftleft(1L, int(shiftright(xxhash64(1, `{column}`), {6 * number}) & 63))"
+            )
             for number, word in enumerate(_WORDS)
         }

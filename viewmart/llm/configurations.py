@@ -12,7 +12,9 @@ _ZERO = 1e-9
 _OPTIMALITY_GAP = 1e-4
 
 
-def best_configurations(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def best_configurations(
+    sizes: np.ndarray, counts: np.ndarray, capacity: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Configurations as rows, and the fractional number of bins of each, that hold all items."""
     basis = np.diag(capacity // sizes)
     inverse = np.diag(1 / (capacity // sizes))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.llm.arrays import flat_map, indices, part_of
-from viewmart.llm.corpus import Corpus, attach
+from viewmart.llm.corpus import Corpus
 from viewmart.operators.execution import with_costly_column
 from viewmart.operators.joins import lookup_join
 from viewmart.storage.scratch import materialize
@@ -64,7 +64,9 @@ def find_contamination(
 
 def _with_words(rows: DataFrame) -> DataFrame:
     spaced = F.translate(
-        "text", string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS)
+        "text",
+        string.ascii_uppercase + _SEPARATORS,
+        string.ascii_lowercase + " " * len(_SEPARATORS),
     )
     return with_costly_column(rows, "words", F.array_remove(F.split(spaced, " "), ""))
 
@@ -86,7 +88,11 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
         lambda start: F.concat_ws(" ", part_of("words", start, length)),
     )
     items = _with_words(benchmark.select("item_id", F.col("text").cast("string")))
-    return items.where(F.size("words") > 0).select("item_id", F.explode(windows).alias("window")).distinct()
+    return (
+        items.where(F.size("words") > 0)
+        .select("item_id", F.explode(windows).alias("window"))
+        .distinct()
+    )
 
 
 def _window_shingles(windows: DataFrame, shingle_words: int) -> DataFrame:
@@ -94,7 +100,9 @@ def _window_shingles(windows: DataFrame, shingle_words: int) -> DataFrame:
     rows = with_costly_column(windows.select("window").distinct(), "words", F.split("window", " "))
     rows = rows.withColumn("width", F.least(F.size("words"), F.lit(shingle_words)))
     shingles = F.posexplode(_shingles_by_width(range(1, shingle_words + 1)))
-    return rows.select("window", F.size("words").alias("length"), "width", shingles.alias("offset", "shingle"))
+    return rows.select(
+        "window", F.size("words").alias("length"), "width", shingles.alias("offset", "shingle")
+    )
 
 
 def _shingles_by_width(widths: Sequence[int]) -> Column:
@@ -113,7 +121,9 @@ def _scan(texts: DataFrame, shingles: DataFrame) -> DataFrame:
         .select("key", "doc_id", "n_words", "width", placed)
     )
     opens = (F.col("width") == widths[0]) & (F.coalesce("position", F.lit(0)) == 0)
-    return lookup_join(every, listed, ["shingle"]).withColumn("opens", opens).where("opens OR listed")
+    return (
+        lookup_join(every, listed, ["shingle"]).withColumn("opens", opens).where("opens OR listed")
+    )
 
 
 def _prefixes(shingles: DataFrame, postings: DataFrame) -> DataFrame:
@@ -140,8 +150,9 @@ def _candidates(postings: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 
 def _verified(texts: DataFrame, candidates: DataFrame) -> DataFrame:
-    suspects = attach(texts, materialize(candidates.select("key")), "semi")
+    suspects = lookup_join(texts, materialize(candidates.select("key")), ["key"], "semi")
     matches = F.filter(
-        "matches", lambda m: F.concat_ws(" ", part_of("words", m["start"], m["length"])) == m["window"]
+        "matches",
+        lambda m: F.concat_ws(" ", part_of("words", m["start"], m["length"])) == m["window"],
     )
     return _with_words(suspects.join(candidates, "key")).select("key", matches.alias("matches"))

@@ -61,7 +61,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(own).cast("bigint").alias(f"n_{kind}")
 
     def listed(spans: str) -> Column:
-        spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        spelled = F.transform(
+            spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])
+        )
         return F.concat_ws(",", spelled)
 
     return find_personal_data(_documents(spark, data_dir)).documents.select(
@@ -73,9 +75,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
-    """Each document's size in bytes and tokens. Name a ``cache_dir`` to reuse counts between runs."""
+    """Each document's size in bytes and tokens. A ``cache_dir`` keeps counts between runs."""
     cache = CountCache(spark, cache_dir or new_workspace(spark, "token-counts"))
-    counts = count_tokens(_documents(spark, data_dir), TokenizerFile.read(COUNTING_TOKENIZER), cache)
+    counts = count_tokens(
+        _documents(spark, data_dir), TokenizerFile.read(COUNTING_TOKENIZER), cache
+    )
     return counts.drop("key").withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
@@ -97,13 +101,19 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_manifest(corpus: Corpus) -> DataFrame:
     """Each piece with its place, and with a checksum instead of its token ids."""
-    pieces = cut_into_pieces(corpus, TokenizerFile.read(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS).drop("key")
+    pieces = cut_into_pieces(
+        corpus, TokenizerFile.read(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT
+    )
+    return pack_pieces(
+        pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS
+    ).drop("key")
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document come from the benchmark, and from which items."""
-    found = find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    found = find_contamination(
+        _documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
+    )
     items = F.concat_ws(",", F.sort_array(F.col("item_ids").cast("array<string>")))
     return found.select(
         "doc_id",

@@ -43,7 +43,9 @@ class LabelModel:
         """The same posterior as a column expression."""
         log_odds = F.lit(self._prior_log_odds())
         for vote, for_yes, for_no in zip(votes, *self._weights(), strict=True):
-            log_odds += F.when(vote == YES, float(for_yes)).when(vote == NO, float(for_no)).otherwise(0.0)
+            log_odds += (
+                F.when(vote == YES, float(for_yes)).when(vote == NO, float(for_no)).otherwise(0.0)
+            )
         return 1 / (1 + F.exp(-log_odds))
 
     def fitted(self, patterns: Mapping[tuple[int, ...], int], belief: float = 20.0) -> "LabelModel":

@@ -63,7 +63,8 @@ def _counts(start: Column, length: int, min_lines: int, min_chars: int) -> Colum
     exists = (start >= 0) & (start + length <= F.size(lines))
     if length >= min_lines:
         return exists
-    return exists & (sum(F.get(lines, start + step)["chars"] for step in range(length)) >= min_chars)
+    chars = sum(F.get(lines, start + step)["chars"] for step in range(length))
+    return exists & (chars >= min_chars)
 
 
 def _fingerprints(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
@@ -75,16 +76,21 @@ def _fingerprints(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame
         hashes = part_of("lines", start, length)["hash"]
         return start + let(hashes, lambda h: F.array_position(h, F.array_min(h))).cast("int") - 1
 
-    chosen = F.array_distinct(F.array_compact(F.transform(indices(F.size("lines")), least_of_window)))
+    chosen = F.array_distinct(
+        F.array_compact(F.transform(indices(F.size("lines")), least_of_window))
+    )
     marks = F.transform(
-        chosen, lambda at: F.struct(at.alias("position"), F.col("lines")[at]["hash"].alias("fingerprint"))
+        chosen,
+        lambda at: F.struct(at.alias("position"), F.col("lines")[at]["hash"].alias("fingerprint")),
     )
     return materialize(lines.select("key", F.inline(marks)))
 
 
 def _matching_positions(fingerprints: DataFrame) -> DataFrame:
     """Each document's ``positions`` whose fingerprint was also chosen somewhere else."""
-    shared = materialize(fingerprints.groupBy("fingerprint").count().where("count > 1").drop("count"))
+    shared = materialize(
+        fingerprints.groupBy("fingerprint").count().where("count > 1").drop("count")
+    )
     matched = lookup_join(fingerprints, shared, ["fingerprint"], "semi")
     return matched.groupBy("key").agg(F.collect_list("position").alias("positions"))
 
@@ -112,7 +118,9 @@ def _extensions(matched: DataFrame, min_lines: int, min_chars: int) -> DataFrame
 def _later_lines(runs: DataFrame) -> DataFrame:
     """Each document's ``removed_lines``: those of runs that aren't the first of their kind."""
     place = F.struct("key", F.col("numbers")[0].alias("number"))
-    kinds = runs.groupBy("hash", "check").agg(F.min(place).alias("first"), F.count("*").alias("count"))
+    kinds = runs.groupBy("hash", "check").agg(
+        F.min(place).alias("first"), F.count("*").alias("count")
+    )
     repeated = materialize(kinds.where("count > 1").drop("count"))
     later = lookup_join(runs, repeated, ["hash", "check"], "inner").where(place != F.col("first"))
     numbers = F.sort_array(F.array_distinct(F.flatten(F.collect_list("numbers"))))
@@ -121,10 +129,16 @@ def _later_lines(runs: DataFrame) -> DataFrame:
 
 def _without_lines(rows: DataFrame) -> DataFrame:
     lines, removed = F.col("_lines"), F.col("removed_lines")
-    left = F.transform(F.array_except(indices(F.size(lines)), removed), lambda number: lines[number])
+    left = F.transform(
+        F.array_except(indices(F.size(lines)), removed), lambda number: lines[number]
+    )
     cleaned = {
         "text": F.when(removed.isNull(), F.col("text")).otherwise(F.concat_ws("\n", left)),
         "n_lines": F.when(F.col("text") != "", F.size(lines)).otherwise(0).cast("bigint"),
         "removed_lines": F.coalesce(removed, F.array().cast("array<int>")),
     }
-    return with_costly_column(rows, "_lines", F.split("text", "\n")).withColumns(cleaned).drop("_lines")
+    return (
+        with_costly_column(rows, "_lines", F.split("text", "\n"))
+        .withColumns(cleaned)
+        .drop("_lines")
+    )

@@ -37,7 +37,9 @@ def substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
     if len(data) < length:
         return np.empty(0, np.uint64)
     covered = max(size for size in (1, 2, 4, 8) if size <= length)
-    hashes = np.ndarray(len(data) - covered + 1, f"<u{covered}", data, strides=(1,)).astype(np.uint64)
+    hashes = np.ndarray(
+        len(data) - covered + 1, f"<u{covered}", data, strides=(1,)
+    ).astype(np.uint64)
     while covered < length:
         step = min(covered, length - covered)
         left = hashes[:-step] * _MULTIPLIER
@@ -73,7 +75,9 @@ def cut_pieces(data: np.ndarray, bounds: np.ndarray, window: int, anchor_bytes:
     run = np.repeat(np.arange(len(parts)), parts)
     starts = starts[run] + MAX_PIECE_WINDOWS * ranges(np.zeros_like(parts), parts)
     lengths = np.minimum(ends[run] - starts, MAX_PIECE_WINDOWS) + window - 1
-    before, through = np.searchsorted(np.concatenate(recurrences), [starts, starts + lengths - window + 1])
+    before, through = np.searchsorted(
+        np.concatenate(recurrences), [starts, starts + lengths - window + 1]
+    )
     return Pieces(rows[run], starts, lengths, mix(anchors[run]), through > before)
 
 

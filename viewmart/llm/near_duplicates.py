@@ -73,7 +73,9 @@ def _linkable_sets(index: SharedTokens, threshold: Threshold) -> DataFrame:
             "key",
             "size",
             ranked["token"].alias("tokens"),
-            F.aggregate(prefix, F.lit(0).cast("bigint"), lambda total, n: total + n).alias("scan_cost"),
+            F.aggregate(
+                prefix, F.lit(0).cast("bigint"), lambda total, n: total + n
+            ).alias("scan_cost"),
             F.xxhash64(*identity).alias("digest"),
             F.xxhash64(F.lit(1), *identity).alias("check"),
         )

@@ -23,12 +23,23 @@ from viewmart.storage.scratch import materialize
 
 _SLICE_BYTES = 4 << 20
 _PIECES = pa.schema(
-    {"key": "int64", "doc_id": "int64", "piece": "int32", "start": "int64", "length": "int64", "ids": "binary"}
+    {
+        "key": "int64",
+        "doc_id": "int64",
+        "piece": "int32",
+        "start": "int64",
+        "length": "int64",
+        "ids": "binary",
+    }
+)
+_PLACES = pa.schema(
+    dict.fromkeys(["length", "_from", "_to", "_each", "_sequence", "_offset"], "int64")
 )
-_PLACES = pa.schema(dict.fromkeys(["length", "_from", "_to", "_each", "_sequence", "_offset"], "int64"))
 
 
-def cut_into_pieces(corpus: Corpus, tokenizer: TokenizerFile, capacity: int, end_id: int) -> DataFrame:
+def cut_into_pieces(
+    corpus: Corpus, tokenizer: TokenizerFile, capacity: int, end_id: int
+) -> DataFrame:
     """Each document's token ids, followed by ``end_id``, in pieces of at most ``capacity``.
 
     Only a longer document is cut, and only its last piece may be shorter. A row has ``piece``,
@@ -69,7 +80,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .agg(parts)
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate(
+                "parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)
+            ).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )
@@ -94,7 +107,7 @@ def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
 
 
 def _places(plan: list[Bins]) -> Iterator[tuple[int, ...]]:
-    """For a range of ranks of one length: how many go to each sequence, from where, at what offset."""
+    """Ranges of one length's ranks, with the pieces per sequence, first sequence and offset."""
     placed: Counter[int] = Counter()
     sequence = 0
     for lengths, copies in plan:
@@ -110,8 +123,16 @@ def _places(plan: list[Bins]) -> Iterator[tuple[int, ...]]:
 def _ranked_by_length(pieces: DataFrame) -> DataFrame:
     """Add ``_rank``, from 0 within each length. A common length is ranked in several lanes."""
     laned = pieces.withColumn("_lane", HotKeys(pieces, ["length"]).lane_by("key", "piece"))
-    earlier_lanes = F.sum("count").over(Window.partitionBy("length").orderBy("_lane")) - F.col("count")
-    before = laned.groupBy("length", "_lane").count().select("length", "_lane", earlier_lanes.alias("_before"))
+    earlier_lanes = F.sum("count").over(
+        Window.partitionBy("length").orderBy("_lane")
+    ) - F.col("count")
+    before = (
+        laned.groupBy("length", "_lane")
+        .count()
+        .select("length", "_lane", earlier_lanes.alias("_before"))
+    )
     turn = F.row_number().over(Window.partitionBy("length", "_lane").orderBy("key", "piece"))
-    ranked = laned.join(before, ["length", "_lane"]).withColumn("_rank", F.col("_before") + turn - 1)
+    ranked = laned.join(before, ["length", "_lane"]).withColumn(
+        "_rank", F.col("_before") + turn - 1
+    )
     return ranked.drop("_lane", "_before")

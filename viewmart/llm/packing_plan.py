@@ -29,13 +29,17 @@ class Bins(NamedTuple):
     copies: int
 
 
-def plan_packing(counts: Mapping[int, int], capacity: int, groups: int = 64, small_share: float = 1 / 8) -> list[Bins]:
+def plan_packing(
+    counts: Mapping[int, int], capacity: int, groups: int = 64, small_share: float = 1 / 8
+) -> list[Bins]:
     """Bins for all items. An item is small if it fills at most ``small_share`` of a bin."""
     if not all(0 < length <= capacity for length in counts):
         raise ValueError(f"lengths must be between 1 and {capacity}")
     full = [Bins((capacity,), counts[capacity])] if capacity in counts else []
     small = {length: n for length, n in counts.items() if length <= small_share * capacity}
-    large = _Stock({length: n for length, n in counts.items() if small_share * capacity < length < capacity})
+    large = _Stock(
+        {length: n for length, n in counts.items() if small_share * capacity < length < capacity}
+    )
     rounded = _pack_rounded(*_linear_groups(large.counts, groups), capacity) if large.counts else []
     actual = [bins for slots in rounded for bins in _substitute(slots, large, capacity)]
     return full + _best_fit(actual, large.counts | small, capacity)
@@ -58,7 +62,9 @@ class _Stock:
 
     def take(self, lengths: list[int], at_most: int) -> int:
         """Take items of these lengths as many times as possible, and say how many that was."""
-        times = min([at_most, *(self.counts[length] // lengths.count(length) for length in lengths)])
+        times = min(
+            [at_most, *(self.counts[length] // lengths.count(length) for length in lengths)]
+        )
         for length in lengths:
             self.counts[length] -= times
             if not self.counts[length]:

@@ -86,7 +86,9 @@ def _scan(batches: Batches) -> Batches:
     for batch in slices(batches, "text", _SLICE_BYTES):
         texts = batch["text"].to_pylist()
         base = [identifiers.find_identifiers(text) for text in texts]
-        candidates = [_voted_candidates(text, spans) for text, spans in zip(texts, base, strict=True)]
+        candidates = [
+            _voted_candidates(text, spans) for text, spans in zip(texts, base, strict=True)
+        ]
         yield pa.record_batch([batch["key"], batch["doc_id"], base, candidates], schema=_SCANNED)
 
 
@@ -98,7 +100,9 @@ def _voted_candidates(text: str, base_spans: list[tuple[str, int, int]]) -> list
     for candidate in span_labelers.find_candidates(text):
         if not any(taken[candidate.start : candidate.end]):
             votes = [labeler(candidate) for labeler in LABELERS]
-            cast = [f"{by.__name__} {vote:+}" for by, vote in zip(LABELERS, votes) if vote != ABSTAIN]
+            cast = [
+                f"{by.__name__} {vote:+}" for by, vote in zip(LABELERS, votes) if vote != ABSTAIN
+            ]
             features = ["any", *cast, *span_labelers.traits(candidate, text)]
             voted.append((candidate.kind, candidate.start, candidate.end, votes, features))
     return voted
@@ -111,7 +115,9 @@ def _learn_reliabilities(patterns: Sequence[Row]) -> LabelModel:
     # Labelers often vote alone, and then the data can't tell a wrong labeler from a rare class.
     # So the expectation keeps a share of the evidence however large the corpus is.
     belief = 20 + counts.total() / 2
-    return LabelModel.uniform(len(LABELERS), prior=0.3, on_yes=0.9, on_no=0.9).fitted(counts, belief)
+    return LabelModel.uniform(len(LABELERS), prior=0.3, on_yes=0.9, on_no=0.9).fitted(
+        counts, belief
+    )
 
 
 def _train_classifier(patterns: Sequence[Row], labelers: LabelModel) -> dict[str, float]:
@@ -142,7 +148,9 @@ def _log_odds(features: Column, weights: dict[str, float]) -> Column:
 def _mask(batches: Batches) -> Batches:
     for batch in slices(batches, "text", _SLICE_BYTES):
         texts = map(_masked, batch["text"].to_pylist(), batch["spans"].to_pylist())
-        yield pa.record_batch({"key": batch["key"], "doc_id": batch["doc_id"], "text": pa.array(texts, pa.string())})
+        yield pa.record_batch(
+            {"key": batch["key"], "doc_id": batch["doc_id"], "text": pa.array(texts, pa.string())}
+        )
 
 
 def _masked(text: str, spans: list[dict] | None) -> str:

@@ -38,19 +38,27 @@ class Rule:
 
 PROSE_RULES = (
     Rule("length", "n_words >= 100", "n_words < 50"),
-    Rule("word_length", "word_chars BETWEEN 3.5 * n_words AND 8 * n_words",
-         "word_chars NOT BETWEEN 3 * n_words AND 10 * n_words"),
+    Rule(
+        "word_length",
+        "word_chars BETWEEN 3.5 * n_words AND 8 * n_words",
+        "word_chars NOT BETWEEN 3 * n_words AND 10 * n_words",
+    ),
     Rule("symbols", "n_symbols < 0.02 * n_words", "n_symbols > 0.1 * n_words"),
     Rule("letters", "n_non_letters < 0.1 * word_chars", "n_non_letters > 0.2 * word_chars"),
     Rule("separators", "n_lone_symbols < 0.02 * n_words", "n_lone_symbols > 0.2 * n_words"),
     Rule("capitals", "n_capitals < 0.1 * word_chars", "n_capitals > 0.4 * word_chars"),
     Rule("mark_runs", "n_mark_runs < 0.01 * n_words", "n_mark_runs > 0.1 * n_words"),
     Rule("stop_words", "n_stop_words > 0.12 * n_words", "n_stop_words < 0.05 * n_words"),
-    Rule("line_ends", "n_ended_lines > 0.7 * n_lines", "n_lines >= 4 AND n_ended_lines < 0.2 * n_lines"),
+    Rule(
+        "line_ends",
+        "n_ended_lines > 0.7 * n_lines",
+        "n_lines >= 4 AND n_ended_lines < 0.2 * n_lines",
+    ),
     Rule("repeated_lines", "n_dup_lines < 0.1 * n_lines", "n_dup_lines > 0.3 * n_lines"),
     Rule("repeated_phrases", "n_repeat_words < 0.15 * n_words", "n_repeat_words > 0.3 * n_words"),
-    Rule("vocabulary", "n_distinct_words > 5 * sqrt(n_words)",
-         "n_distinct_words < 3 * sqrt(n_words)"),
+    Rule(
+        "vocabulary", "n_distinct_words > 5 * sqrt(n_words)", "n_distinct_words < 3 * sqrt(n_words)"
+    ),
 )
 
 TONE_RULES = (
@@ -91,7 +99,11 @@ def score_quality(
         quality *= model.probability([rule.vote for rule in rules])
     objections = [F.when(F.expr(rule.bad), rule.name) for rules in panels for rule in rules]
     scored = signals.withColumns(
-        {"base_failed": F.expr(BASE_FAILED), "quality": quality, "objections": F.concat_ws(",", *objections)}
+        {
+            "base_failed": F.expr(BASE_FAILED),
+            "quality": quality,
+            "objections": F.concat_ws(",", *objections),
+        }
     )
     kept = ~F.col("base_failed") & (F.col("quality") >= threshold)
     return QualityScores(scored.withColumn("kept", kept), models)

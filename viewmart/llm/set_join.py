@@ -92,14 +92,17 @@ def _entries(sets: DataFrame, threshold: Threshold, boundary: int) -> DataFrame:
 
     def subsets_ending_at(last: Column) -> Column:
         reach = F.size(tokens) - last + 1
-        return F.transform(indices(last), lambda first: entry(F.xxhash64(tokens[first], tokens[last]), reach))
+        return F.transform(
+            indices(last), lambda first: entry(F.xxhash64(tokens[first], tokens[last]), reach)
+        )
 
     subsets = flat_map(indices(F.least(prefix + 1, F.size(tokens))), subsets_ending_at)
     singles = F.transform(indices(prefix), lambda at: entry(tokens[at], F.size(tokens) - at))
     # A small set is listed by token too if it is big enough to resemble a large one.
     listed = size >= threshold.least_overlap(F.lit(boundary + 1).cast("bigint"))
     signatures = F.concat(
-        F.when(size <= boundary, subsets).otherwise(F.array()), F.when(listed, singles).otherwise(F.array())
+        F.when(size <= boundary, subsets).otherwise(F.array()),
+        F.when(listed, singles).otherwise(F.array()),
     )
     return sets.select("key", "size", "scan_cost", F.inline(signatures))
 
@@ -156,7 +159,9 @@ def _pairs_between_groups(
     )
     entries = store(lookup_join(entries, mixed, ["signature"], "inner"))
     involved = attach(sets, store(entries.select("key").distinct()), "semi")
-    bitmaps = store(involved.select("key", F.size("tokens").alias("shared"), _bitmap().alias("bits")))
+    bitmaps = store(
+        involved.select("key", F.size("tokens").alias("shared"), _bitmap().alias("bits"))
+    )
     member = F.struct("key", "group", "size", "reach", "shared", "bits")
     members = attach(entries, bitmaps, "inner").select("signature", "largest", member.alias("one"))
     # Only sets outside a list's largest group scan it, so that group is never paired in itself.
@@ -164,9 +169,12 @@ def _pairs_between_groups(
 
     one, two = F.col("one"), F.col("two")
     differing = sum(
-        F.bit_count(one["bits"][word].bitwiseXOR(two["bits"][word])) for word in range(_BITMAP_WORDS)
+        F.bit_count(one["bits"][word].bitwiseXOR(two["bits"][word]))
+        for word in range(_BITMAP_WORDS)
+    )
+    most_overlap = F.least(
+        one["reach"], two["reach"], (one["shared"] + two["shared"] - differing) / 2
     )
-    most_overlap = F.least(one["reach"], two["reach"], (one["shared"] + two["shared"] - differing) / 2)
     pairs = (
         lookup_join(members, outsiders, ["signature"], "inner")
         .where("one.group = largest OR one.group < two.group")
@@ -185,7 +193,9 @@ def _bitmap() -> Column:
     def word(number: int) -> Column:
         own = F.filter("tokens", lambda token: F.shiftright(token, 6) % _BITMAP_WORDS == number)
         one = F.lit(1).cast("bigint")
-        flips = F.transform(own, lambda token: F.call_function("shiftleft", one, (token % 64).cast("int")))
+        flips = F.transform(
+            own, lambda token: F.call_function("shiftleft", one, (token % 64).cast("int"))
+        )
         return F.aggregate(flips, F.lit(0).cast("bigint"), lambda bits, flip: bits.bitwiseXOR(flip))
 
     return F.array(*map(word, range(_BITMAP_WORDS)))

@@ -19,7 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.llm.corpus import settle
-from viewmart.llm.tasks import Batches, joined_bytes, map_batches, map_groups, offsets, runs, slices, split_bytes
+from viewmart.llm.tasks import (
+    Batches,
+    joined_bytes,
+    map_batches,
+    map_groups,
+    offsets,
+    runs,
+    slices,
+    split_bytes,
+)
 
 # From texts to the row that each token belongs to, in ascending order, and its 64-bit hash.
 Tokenise = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -33,7 +42,9 @@ _BEFORE_OVERFLOW = 16
 
 _LONGS = pa.list_(pa.int64())
 _LISTS = pa.schema({"token": pa.int64(), "spread": pa.int64(), "keys": _LONGS, "sizes": _LONGS})
-_BLOCKS = pa.schema([*_LISTS, ("bucket", pa.int32()), ("packed", pa.binary()), ("steps", pa.binary())])
+_BLOCKS = pa.schema(
+    [*_LISTS, ("bucket", pa.int32()), ("packed", pa.binary()), ("steps", pa.binary())]
+)
 
 
 @dataclass(frozen=True)
@@ -61,9 +72,13 @@ def shared_tokens(texts: DataFrame, tokenise: Tokenise, expected_tokens: int) ->
 
     overflow = lists.where("token IS NOT NULL AND spread IS NULL").select("token", "keys")
     spreads = lists.where(F.col("spread") >= _BEFORE_OVERFLOW).select("token", "spread")
-    counted = lists.where("spread IS NOT NULL").drop("sizes").unionByName(overflow.join(spreads, "token"))
+    counted = (
+        lists.where("spread IS NOT NULL").drop("sizes").unionByName(overflow.join(spreads, "token"))
+    )
     return SharedTokens(
-        lists.where("token IS NULL").select(F.inline(F.arrays_zip("keys", "sizes"))).toDF("key", "size"),
+        lists.where("token IS NULL").select(
+            F.inline(F.arrays_zip("keys", "sizes"))
+        ).toDF("key", "size"),
         counted.select(F.explode("keys").alias("key"), "token", "spread"),
         bits + 8 * _PACKED_BYTES,
     )
@@ -135,8 +150,12 @@ def _gather(bucket: pa.Table) -> pa.Table:
     order = np.argsort(tokens)
     starts, spreads = runs(tokens[order])
     shared = spreads > 1
-    holders = pa.ListArray.from_arrays(offsets(spreads[shared]), keys[order[np.repeat(shared, spreads)]])
-    lists = _batch(_LISTS, token=tokens[order[starts[shared]]], spread=spreads[shared], keys=holders)
+    holders = pa.ListArray.from_arrays(
+        offsets(spreads[shared]), keys[order[np.repeat(shared, spreads)]]
+    )
+    lists = _batch(
+        _LISTS, token=tokens[order[starts[shared]]], spread=spreads[shared], keys=holders
+    )
     return pa.concat_tables([passing, pa.Table.from_batches([lists])])
 
 
@@ -144,7 +163,9 @@ def _batch(schema: pa.Schema, **columns) -> pa.RecordBatch:
     """A batch with these columns, and with nulls in the schema's others."""
     length = len(next(iter(columns.values())))
     arrays = [
-        pa.array(columns[field.name], field.type) if field.name in columns else pa.nulls(length, field.type)
+        pa.array(columns[field.name], field.type) if field.name in columns else pa.nulls(
+            length, field.type
+        )
         for field in schema
     ]
     return pa.RecordBatch.from_arrays(arrays, schema=schema)

@@ -4,9 +4,10 @@ No task could hold the suffix array of a corpus, so it is split by content. Text
 pieces such that equal windows have the same anchor, and all pieces of an anchor go to the same
 shard. In a shard's suffix array equal windows lie side by side, and all but the earliest go.
 
-Three exact shortcuts keep shards small. A piece whose anchor occurs once can't repeat. Of
-identical pieces only the earliest is sorted, since the others go entirely. And an anchor with too
-many different pieces is cut again with longer anchors, in the end as long as the window itself.
+Exact shortcuts keep shards small. A piece whose anchor occurs once can't repeat, and nor can a
+window whose hash does. Of identical pieces only the earliest is sorted, since the others go
+entirely. And an anchor with too many different pieces is cut again with longer anchors, in the end
+as long as the window itself.
 """
 
 import math
@@ -31,10 +32,20 @@ _SLICE_BYTES = 1 << 20
 _SHARD_PIECES = 1024
 _PIECES = "key BIGINT, start BIGINT, anchor BIGINT, periodic BOOLEAN, bytes BINARY"
 _SPANS = "key BIGINT, start BIGINT, end BIGINT"
-_CLEANED = "key BIGINT, doc_id BIGINT, n_bytes BIGINT, kept BINARY, spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
-
-
-def remove_repeated_substrings(corpus: Corpus, window: int = 100, max_variants: int = 4096) -> DataFrame:
+_CLEANED = pa.schema(
+    {
+        "key": "int64",
+        "doc_id": "int64",
+        "n_bytes": "int64",
+        "kept": "binary",
+        "spans": pa.list_(pa.struct({"start": "int64", "end": "int64"})),
+    }
+)
+
+
+def remove_repeated_substrings(
+    corpus: Corpus, window: int = 100, max_variants: int = 4096
+) -> DataFrame:
     """Each document's ``n_bytes``, the bytes that are ``kept``, and the ``spans`` that aren't.
 
     A byte of a text's UTF-8 goes if it lies in a string of ``window`` bytes that also starts
@@ -65,7 +76,9 @@ def remove_repeated_substrings(corpus: Corpus, window: int = 100, max_variants:
         pending = pieces.where(crowded).select("key", "start", "bytes")
         anchor_bytes = min(window, anchor_bytes + math.ceil(window / 3))
 
-    lists = (F.collect_list(F.col(bound).cast("int")).alias(f"{bound}s") for bound in ("start", "end"))
+    lists = (
+        F.collect_list(F.col(bound).cast("int")).alias(f"{bound}s") for bound in ("start", "end")
+    )
     removals = settle(narrow(union_all(spans).repartition("key").groupBy("key").agg(*lists)))
     return map_batches(attach(corpus.texts, removals), _remove, _CLEANED)
 
@@ -73,7 +86,9 @@ def remove_repeated_substrings(corpus: Corpus, window: int = 100, max_variants:
 def _texts_with_shared_anchors(corpus: Corpus, window: int, anchor_bytes: int) -> DataFrame:
     """The texts that have anchors which occur more than once, with those as ``wanted``."""
     anchors_of = partial(_anchors, window=window, anchor_bytes=anchor_bytes)
-    index = shared_tokens(corpus.texts, anchors_of, 2 * corpus.n_bytes // (window - anchor_bytes + 2))
+    index = shared_tokens(
+        corpus.texts, anchors_of, 2 * corpus.n_bytes // (window - anchor_bytes + 2)
+    )
     wanted = F.collect_list(F.shiftleft("token", 64 - index.token_bits)).alias("wanted")
     shared = settle(narrow(index.postings.repartition("key").groupBy("key").agg(wanted)))
     return attach(corpus.texts, shared, "inner").select(
@@ -87,7 +102,8 @@ def _texts_with_shared_anchors(corpus: Corpus, window: int, anchor_bytes: int) -
 
 def _anchors(texts: pa.Array, window: int, anchor_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     pieces = cut_pieces(*joined_bytes(texts), window, anchor_bytes)
-    return np.repeat(pieces.rows, 1 + pieces.periodic), np.repeat(pieces.anchors, 1 + pieces.periodic)
+    occurrences = 1 + pieces.periodic
+    return np.repeat(pieces.rows, occurrences), np.repeat(pieces.anchors, occurrences)
 
 
 def _cut(batches: Batches, window: int, anchor_bytes: int) -> Batches:
@@ -103,7 +119,9 @@ def _cut(batches: Batches, window: int, anchor_bytes: int) -> Batches:
             chosen = wanted.take(np.searchsorted(wanted, tokens), mode="clip") == tokens
         rows, starts, lengths = pieces.rows[chosen], pieces.starts[chosen], pieces.lengths[chosen]
         text = data.tobytes()
-        parts = [text[start:end] for start, end in zip(starts.tolist(), (starts + lengths).tolist())]
+        parts = [
+            text[start:end] for start, end in zip(starts.tolist(), (starts + lengths).tolist())
+        ]
         yield pa.record_batch(
             {
                 "key": batch["key"].to_numpy()[rows],
@@ -137,7 +155,10 @@ def _compared(pieces: DataFrame) -> DataFrame:
             "key",
             "start",
             (F.col("start") + F.length("bytes")).alias("end"),
-            *(F.when(is_first, F.col(name)).alias(name) for name in ("anchor", "variants", "bytes")),
+            *(
+                F.when(is_first, F.col(name)).alias(name)
+                for name in ("anchor", "variants", "bytes")
+            ),
         )
     )
 
@@ -145,8 +166,12 @@ def _compared(pieces: DataFrame) -> DataFrame:
 def _repeats_in_shards(pieces: DataFrame, count: int, window: int) -> DataFrame:
     shard = F.pmod("anchor", F.lit(math.ceil(count / _SHARD_PIECES))).alias("shard")
     # A fixed width keeps Spark from merging partitions that are small but slow to sort.
-    shards = pieces.select(shard, "key", "start", "bytes").repartition(shuffle_width(pieces), "shard")
-    return materialize(map_groups(shards, "shard", partial(_repeats_in_shard, window=window), _SPANS))
+    shards = pieces.select(shard, "key", "start", "bytes").repartition(
+        shuffle_width(pieces), "shard"
+    )
+    return materialize(
+        map_groups(shards, "shard", partial(_repeats_in_shard, window=window), _SPANS)
+    )
 
 
 def _repeats_in_shard(pieces: pa.Table, window: int) -> pa.Table:
@@ -166,10 +191,14 @@ def _repeats_in_shard(pieces: pa.Table, window: int) -> pa.Table:
     firsts, sizes = runs(sliding_window_view(data, window)[ordered].view(f"S{window}").ravel())
     later = np.sort(ordered[ordered != np.repeat(np.minimum.reduceat(ordered, firsts), sizes)])
 
-    firsts, sizes = runs(later - np.arange(len(later)) + np.searchsorted(bounds, later, side="right"))
-    rows = np.searchsorted(bounds, later[firsts], side="right") - 1
+    # Neighbouring windows of one piece make one span.
+    rows = np.searchsorted(bounds, later, side="right") - 1
+    firsts, sizes = runs(later - np.arange(len(later)) + rows)
+    rows = rows[firsts]
     starts = pieces["start"].to_numpy()[rows] + later[firsts] - bounds[rows]
-    return pa.table({"key": pieces["key"].to_numpy()[rows], "start": starts, "end": starts + sizes + window - 1})
+    return pa.table(
+        {"key": pieces["key"].to_numpy()[rows], "start": starts, "end": starts + sizes + window - 1}
+    )
 
 
 def _possible_repeats(data: np.ndarray, bounds: np.ndarray, window: int) -> np.ndarray:
@@ -188,7 +217,6 @@ def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _remove(batches: Batches) -> Batches:
-    span_type = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
     for batch in slices(batches, "text", _SLICE_BYTES):
         texts = batch["text"].cast(pa.large_binary()).to_pylist()
         kept, spans = list(texts), [[] for _ in texts]
@@ -196,13 +224,8 @@ def _remove(batches: Batches) -> Batches:
             bounds = (np.sort(batch[name][row].values.to_numpy()) for name in ("starts", "ends"))
             starts, ends = (merged.tolist() for merged in _merged(*bounds))
             spans[row] = list(zip(starts, ends))
-            kept[row] = b"".join(texts[row][end:start] for end, start in zip([0, *ends], [*starts, None]))
-        yield pa.record_batch(
-            {
-                "key": batch["key"],
-                "doc_id": batch["doc_id"],
-                "n_bytes": pa.array(map(len, texts), pa.int64()),
-                "kept": pa.array(kept, pa.binary()),
-                "spans": pa.array(spans, span_type),
-            }
-        )
+            kept[row] = b"".join(
+                texts[row][end:start] for end, start in zip([0, *ends], [*starts, None])
+            )
+        columns = [batch["key"], batch["doc_id"], list(map(len, texts)), kept, spans]
+        yield pa.record_batch(columns, schema=_CLEANED)

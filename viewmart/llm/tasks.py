@@ -21,13 +21,17 @@ Batches = Iterator[pa.RecordBatch]
 Schema = pa.Schema | StructType | str
 
 
-def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: Schema) -> DataFrame:
+def map_batches(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: Schema
+) -> DataFrame:
     """``mapInArrow``, on executors that needn't have the library installed."""
     _ship_library(rows.sparkSession)
     return rows.mapInArrow(function, _for_spark(schema))
 
 
-def map_groups(rows: DataFrame, group: str, function: Callable[[pa.Table], pa.Table], schema: Schema) -> DataFrame:
+def map_groups(
+    rows: DataFrame, group: str, function: Callable[[pa.Table], pa.Table], schema: Schema
+) -> DataFrame:
     """``applyInArrow`` likewise. The caller must bound the size of a group."""
     _ship_library(rows.sparkSession)
     return rows.groupBy(group).applyInArrow(lambda table: function(table), _for_spark(schema))

@@ -39,7 +39,9 @@ def with_text_signals(texts: DataFrame) -> DataFrame:
     * ``n_insults``, ``n_distinct_insults``
     """
     text, words, lines, marks, insults = map(F.col, ("text", "words", "lines", "marks", "insults"))
-    spaced = reduce(lambda left, space: F.replace(left, F.lit(space), F.lit(" ")), "\t\n\x0b\x0c\r", text)
+    spaced = reduce(
+        lambda left, space: F.replace(left, F.lit(space), F.lit(" ")), "\t\n\x0b\x0c\r", text
+    )
     parts = {
         "words": F.array_remove(F.split(spaced, " "), ""),
         "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
@@ -119,6 +121,8 @@ def _recurring(ordered: Column, leading_part: Callable[[Column], Column]) -> Col
     """The entries of a sorted array that share the part by which they sort with a neighbour."""
 
     def has_equal(entry: Column, at: Column) -> Column:
-        return leading_part(entry).isin(*(leading_part(F.get(ordered, at + step)) for step in (-1, 1)))
+        return leading_part(entry).isin(
+            *(leading_part(F.get(ordered, at + step)) for step in (-1, 1))
+        )
 
     return F.filter(ordered, has_equal)

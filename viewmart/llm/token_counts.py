@@ -31,8 +31,14 @@ class CountCache:
         """The stored counts of a tokenizer, one per content."""
         if not self._folder.exists():
             return self._spark.sql("SELECT X'' AS content_digest, 0L AS n_tokens LIMIT 0")
-        stored = self._spark.read.schema(f"{_COUNTS}, tokenizer_digest STRING").parquet(self._folder.path)
-        return stored.where(F.col("tokenizer_digest") == tokenizer.version).drop("tokenizer_digest").distinct()
+        stored = self._spark.read.schema(f"{_COUNTS}, tokenizer_digest STRING").parquet(
+            self._folder.path
+        )
+        return (
+            stored.where(F.col("tokenizer_digest") == tokenizer.version)
+            .drop("tokenizer_digest")
+            .distinct()
+        )
 
     def append(self, tokenizer: TokenizerFile, counts: DataFrame) -> None:
         """Store more counts of a tokenizer."""
@@ -57,7 +63,10 @@ def count_tokens(corpus: Corpus, tokenizer: TokenizerFile, cache: CountCache) ->
     contents = digests.groupBy("content_digest").agg(F.min("key").alias("key"))
     misses = contents.join(cache.read(tokenizer), "content_digest", "anti")
     uncounted = attach(corpus.texts, misses.select("key"), "semi")
-    cache.append(tokenizer, map_batches(uncounted.select(digest, "text"), partial(_count, tokenizer), _COUNTS))
+    cache.append(
+        tokenizer,
+        map_batches(uncounted.select(digest, "text"), partial(_count, tokenizer), _COUNTS),
+    )
 
     counted = lookup_join(digests, cache.read(tokenizer), ["content_digest"])
     return counted.select("key", "doc_id", "n_bytes", "n_tokens")
@@ -67,4 +76,6 @@ def _count(tokenizer: TokenizerFile, batches: Batches) -> Batches:
     for batch in batches:
         encode = tokenizer.encoder()
         counts = [len(encode(text.as_py())) // ID_TYPE.itemsize for text in batch["text"]]
-        yield pa.record_batch({"content_digest": batch["content_digest"], "n_tokens": pa.array(counts, pa.int64())})
+        yield pa.record_batch(
+            {"content_digest": batch["content_digest"], "n_tokens": pa.array(counts, pa.int64())}
+        )

@@ -34,7 +34,7 @@ _MAX_REMEMBERED_CHARS = 32
 
 @dataclass(frozen=True)
 class TokenizerFile:
-    """The content of a vocabulary file, which travels to the tasks, and the library that reads it."""
+    """A vocabulary file's content, which travels to the tasks, and the library that reads it."""
 
     library: str
     content: bytes
@@ -50,7 +50,9 @@ class TokenizerFile:
     @cached_property
     def version(self) -> str:
         """A digest that changes with the vocabulary and with the library's release."""
-        return hashlib.sha256(f"{self.library} {version(self.library)}".encode() + self.content).hexdigest()
+        return hashlib.sha256(
+            f"{self.library} {version(self.library)}".encode() + self.content
+        ).hexdigest()
 
     def normalised(self, text: Column) -> Column:
         """The text without differences that this tokenizer is sure to ignore. Null is empty."""
@@ -78,7 +80,11 @@ def _encoder(file: TokenizerFile) -> Callable[[str], bytes]:
         return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
 
     settings = json.loads(file.content)
-    return _WordMemory(encode).encode if _splits_at_spaces(settings) or _drops_white_space(settings) else encode
+    return (
+        _WordMemory(encode).encode
+        if _splits_at_spaces(settings) or _drops_white_space(settings)
+        else encode
+    )
 
 
 class _WordMemory(dict):
@@ -110,19 +116,30 @@ def _packed(ids: Sequence[int]) -> bytes:
 
 
 def _splits_at_spaces(settings: dict) -> bool:
-    """Whether this is a plain byte-level tokenizer, which starts a token at a space after a word."""
+    """Whether this is a plain byte-level tokenizer, whose tokens end where a word meets a space."""
     split = settings["pre_tokenizer"] or {}
     is_byte_level = split.get("type") == "ByteLevel" and split.get("use_regex", True)
-    return is_byte_level and not (split["add_prefix_space"] or settings["normalizer"]) and _is_plain(settings)
+    return (
+        is_byte_level
+        and not (split["add_prefix_space"] or settings["normalizer"])
+        and _is_plain(settings)
+    )
 
 
 def _drops_white_space(settings: dict) -> bool:
     """Whether the tokenizer treats each word by itself and gives white space no token."""
     normalizer, split = settings["normalizer"] or {}, settings["pre_tokenizer"] or {}
-    into_words = {"type": "Split", "pattern": {"Regex": _WORD_END_PATTERN}, "behavior": "Removed", "invert": True}
+    into_words = {
+        "type": "Split",
+        "pattern": {"Regex": _WORD_END_PATTERN},
+        "behavior": "Removed",
+        "invert": True,
+    }
     return (
         split.get("pretokenizers", [split])[:1] == [into_words]
-        and all(step in _WORDWISE_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
+        and all(
+            step in _WORDWISE_NORMALIZERS for step in normalizer.get("normalizers", [normalizer])
+        )
         and _is_plain(settings)
     )
 
@@ -130,5 +147,6 @@ def _drops_white_space(settings: dict) -> bool:
 def _is_plain(settings: dict) -> bool:
     """Whether encoding is repeatable, and no special token holds or swallows white space."""
     return not settings["model"].get("dropout") and not any(
-        token["lstrip"] or token["rstrip"] or re.search(r"\s", token["content"]) for token in settings["added_tokens"]
+        token["lstrip"] or token["rstrip"] or re.search(r"\s", token["content"])
+        for token in settings["added_tokens"]
     )

@@ -56,7 +56,7 @@ def canonical_url(url: Column) -> Column:
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], blocklist: DataFrame) -> DataFrame:
-    """Each page's ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and whether it is ``listed``.
+    """Each page's ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``listed`` flag.
 
     The longest rule that fits decides, and of equally long ones the first given. Where none fits,
     a page is blocked if its canonical URL is that of a ``url`` in ``blocklist``. A Bloom filter of
@@ -67,7 +67,9 @@ def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], blocklist: DataFrame
     in the list count once. Empty tables are fine, and extra columns are ignored.
     """
     url = F.col("url").cast("string")
-    listed = materialize(blocklist.select(canonical_url(url).alias("canonical")).distinct()).dropna()
+    listed = materialize(
+        blocklist.select(canonical_url(url).alias("canonical")).distinct()
+    ).dropna()
     parts = pages.select("page_id", url, url_host(url).alias("host"), _part(url, 2).alias("path"))
     spelled = with_costly_column(parts, "canonical", canonical_url(url)).drop("url")
     probed = BlockedBloomFilter(listed, "canonical").probe(spelled, "canonical", "possible")
@@ -83,8 +85,12 @@ def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], blocklist: DataFrame
         "page_id",
         "host",
         "path",
-        F.coalesce(*(F.when(fits, rule.name) for fits, rule in fitting), F.lit(None).cast("string")).alias("rule"),
-        F.coalesce(*(F.when(fits, rule.verdict) for fits, rule in fitting), by_list).alias("verdict"),
+        F.coalesce(
+            *(F.when(fits, rule.name) for fits, rule in fitting), F.lit(None).cast("string")
+        ).alias("rule"),
+        F.coalesce(
+            *(F.when(fits, rule.verdict) for fits, rule in fitting), by_list
+        ).alias("verdict"),
         F.col("listed").isNotNull().alias("listed"),
     )
 
