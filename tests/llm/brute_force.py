@@ -22,7 +22,9 @@ def text_counts(text):
     words = WORD.findall(text)
     lines = [line for line in text.split("\n") if WORD.search(line)]
     seen = Counter(triples := windows(words, 3))
-    repeated = {at + step for at, triple in enumerate(triples) if seen[triple] > 1 for step in range(3)}
+    repeated = {
+        at + step for at, triple in enumerate(triples) if seen[triple] > 1 for step in range(3)
+    }
     symbols = sum(map(text.count, "#*$%&|<>"))
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -98,7 +100,9 @@ def base_spans(text):
         return [int(char) for char in found if char.isdigit()]
 
     def is_card(found):
-        doubled = (sum(divmod(d * (1 + at % 2), 10)) for at, d in enumerate(reversed(digits(found))))
+        doubled = (
+            sum(divmod(d * (1 + at % 2), 10)) for at, d in enumerate(reversed(digits(found)))
+        )
         return 12 <= len(digits(found)) <= 19 and sum(doubled) % 10 == 0
 
     kinds = [
