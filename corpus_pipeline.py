@@ -36,7 +36,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     changed = F.size("removed_lines") > 0
     cleaned = remove_repeated_lines(corpus).where(~changed | F.col("text").rlike(r"\S"))
     if "n_chars" in cleaned.columns:
-        cleaned = cleaned.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))
+        cleaned = cleaned.withColumn(
+            "n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
+        )
     return cleaned.select(*corpus.rows.columns).drop("key")
 
 
@@ -70,7 +72,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents, writing each result to shared storage as Parquet."""
+    """Apply the stages to a folder's documents, writing each result as shared Parquet files."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
