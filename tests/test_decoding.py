@@ -23,6 +23,7 @@ NOT_ONE_OBJECT = [
     b'{"id": "a"},"other":{"id": "b"}',
     b'{"id": "a"}}',
     b'{"id": "a"}}}',
+    b'{"id":"a","local_time":"2024-03-14 10:00:00"},"end_of_payload":null}} junk',
     b'{"id": "a",}',
     b"{'id': 'a'}",
     b'{"id": NaN}',

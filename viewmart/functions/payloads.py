@@ -1,5 +1,6 @@
 """Strict parsing of JSON message payloads."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -12,6 +13,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unparsed",
 }
+# A sender that knew this key could close the envelope of ``parse_object`` itself.
+_CLOSING_KEY = secrets.token_hex(12)
 _INTEGER_SHAPE = r"\A-?\d+\z"
 
 
@@ -24,14 +27,14 @@ def parse_object(payload: Column, data_type: str) -> Column:
     enveloped = F.concat(
         F.lit('{"envelope":{"payload":'),
         F.try_validate_utf8(payload.cast("string")),
-        F.lit(',"end_of_payload":null}}'),
+        F.lit(f',"{_CLOSING_KEY}":null}}}}'),
     )
     parsed = F.from_json(
         enveloped, f"envelope MAP<STRING, {data_type}>, unparsed STRING", _STRICT_JSON
     )
 
     def unwrap(result: Column) -> Column:
-        is_whole = F.map_keys(result["envelope"]) == F.lit(["payload", "end_of_payload"])
+        is_whole = F.map_keys(result["envelope"]) == F.lit(["payload", _CLOSING_KEY])
         return F.when(result["unparsed"].isNull() & is_whole, result["envelope"]["payload"])
 
     # Going through a lambda lets three checks share a single parse.
