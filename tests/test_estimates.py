@@ -101,6 +101,21 @@ def test_lists_are_full_even_for_a_device_that_saw_nearly_everything(spark):
     assert [len(products - {"p99"}) for products in offers.values()] == [10] * 40
 
 
+def test_every_learnt_pair_can_be_suggested(spark):
+    def view(device, product, time):
+        return {"device_id": device, "product_id": product, "local_time": f"2024-03-{time}"}
+
+    # Each visitor goes from the hub to another product across noon. The regular knows 25 of those.
+    events = [view(f"d{n}", "hub", "1 11:59:00") for n in range(30)]
+    events += [view(f"d{n}", f"p{n:02}", "1 12:00:00") for n in range(30)]
+    events += [view("regular", f"p{n:02}", "3 1:00:00") for n in range(25)]
+    events += [view("regular", "hub", "5 1:00:00")]
+    events += [view(f"other{n}", f"hit{n % 10}", "1 1:00:00") for n in range(30)]
+    result = recommendations.suggest(valid_views(events_frame(spark, events)), CUTOFF)
+    first_five = result.where("device_id = 'regular' AND rank <= 5")
+    assert rows(first_five, "product_id") == [(f"p{n}",) for n in range(25, 30)]
+
+
 def test_cart_propensity_ranks_and_is_calibrated(spark, shop_dir):
     result = rows(predictions.cart_propensity(spark, shop_dir))
     sessions = f"""SELECT device_id, min(t), count(*) FILTER (collection = 'add_to_cart') > 0
@@ -136,6 +151,17 @@ def test_forecast_beats_last_week_and_a_flat_mean(spark, data_root):
     assert errors[0] < 0.9 * errors[1] and errors[0] < errors[2]
 
 
+def test_forecast_learns_from_old_history_and_keeps_a_sharp_peak(spark):
+    views = spark.range(6_000).selectExpr(
+        "1 AS store_id",
+        "DATE'2023-01-02' + int(id % 7) AS event_date",
+        "CASE WHEN id % 2 = 0 THEN 20 ELSE id DIV 10 % 24 END AS hour",
+    )
+    predicted = dict(rows(forecast.hourly_forecast(views, CUTOFF, days=1), "hour", "forecast"))
+    assert min(predicted.values()) > 0 and predicted[20] > 20 * predicted[3]
+    assert math.isclose(sum(predicted.values()), 6_000 / 7, rel_tol=0.02)
+
+
 def test_forecast_ignores_later_views(spark, odd_dir):
     views = valid_views(tables.events(spark, odd_dir))
     past = views.where(F.col("event_date") < CUTOFF)

@@ -18,30 +18,28 @@ from viewmart.storage.scratch import materialize
 PATTERN_PRIOR_VIEWS = 3_000
 # Weekday factors are drawn towards one as if each weekday had had this many more views.
 WEEKDAY_PRIOR_VIEWS = 200
-# In training, an hour counts for at most this many times the store's mean active hour.
-SPIKE_FACTOR = 6
+# A training day of this age counts half as much as the latest. No day ever counts for nothing.
+HALF_WEIGHT_DAYS = 56
 
 
-def hourly_forecast(
-    views: DataFrame, cutoff: datetime.date, days: int = 7, history_days: int = 28
-) -> DataFrame:
+def hourly_forecast(views: DataFrame, cutoff: datetime.date, days: int = 7) -> DataFrame:
     """A ``forecast`` for every hour of the ``days`` from ``cutoff``, beside the true ``views``.
 
-    It covers each store with a view before ``cutoff``, and uses no later view.
+    It covers each store with a view before ``cutoff``, learns from all those views, and uses no
+    later one.
     """
     counts = materialize(store_hours(views))
-    past = counts.where(F.col("event_date") < cutoff)
-    ceiling = SPIKE_FACTOR * F.avg("views").over(Window.partitionBy("store_id"))
-    recent = materialize(
-        past.where(F.col("event_date") >= cutoff - datetime.timedelta(history_days)).withColumn(
-            "views", F.least("views", ceiling)
-        )
+    age = F.datediff(F.lit(cutoff), "event_date")
+    past = (
+        counts.where(age > 0)
+        .withColumn("weight", 1 / (1 + (age / HALF_WEIGHT_DAYS) ** 2))
+        .withColumn("views", F.col("views") * F.col("weight"))
     )
-    weekday_factor, ordinary_days = _weekday_pattern(recent)
+    weekday_factor, ordinary_days = _weekday_pattern(past)
 
-    own_hours = recent.groupBy("store_id", "hour").agg(F.sum("views").alias("own"))
+    own_hours = past.groupBy("store_id", "hour").agg(F.sum("views").alias("own"))
     own_total = F.sum("own").over(Window.partitionBy("store_id"))
-    blended = F.col("own") + PATTERN_PRIOR_VIEWS * _hour_shares(recent)
+    blended = F.col("own") + PATTERN_PRIOR_VIEWS * _hour_shares(past)
     hour_share = blended / (own_total + PATTERN_PRIOR_VIEWS)
     dates = [cutoff + datetime.timedelta(day) for day in range(days)]
     return (
@@ -59,20 +57,25 @@ def hourly_forecast(
     )
 
 
-def _weekday_pattern(recent: DataFrame) -> tuple[Column, float]:
+def _weekday_pattern(past: DataFrame) -> tuple[Column, float]:
     """The factor for the weekday of ``event_date``, and the history's length in average days."""
-    daily = dict(recent.groupBy("event_date").sum("views").collect())
-    mean = sum(daily.values()) / max(len(daily), 1)
-    factors = []
-    for weekday in range(7):
-        same = [views for date, views in daily.items() if date.weekday() == weekday]
-        factors.append((sum(same) + WEEKDAY_PRIOR_VIEWS) / (mean * len(same) + WEEKDAY_PRIOR_VIEWS))
-    ordinary_days = sum(factors[date.weekday()] for date in daily) or 1.0
+    daily = past.groupBy("event_date", "weight").agg(F.sum("views").alias("views"))
+    views, days = [0.0] * 7, [0.0] * 7
+    for weekday, *sums in daily.groupBy(F.weekday("event_date")).sum("views", "weight").collect():
+        views[weekday], days[weekday] = sums
+    mean = sum(views) / (sum(days) or 1.0)
+    factors = [
+        (seen + WEEKDAY_PRIOR_VIEWS) / (mean * weight + WEEKDAY_PRIOR_VIEWS)
+        for seen, weight in zip(views, days, strict=True)
+    ]
+    ordinary_days = (
+        sum(factor * weight for factor, weight in zip(factors, days, strict=True)) or 1.0
+    )
     return F.lit(factors)[F.weekday("event_date")], ordinary_days
 
 
-def _hour_shares(recent: DataFrame) -> Column:
+def _hour_shares(past: DataFrame) -> Column:
     """The share of the shop's views that falls in ``hour``."""
-    hourly = dict(recent.groupBy("hour").sum("views").collect())
+    hourly = dict(past.groupBy("hour").sum("views").collect())
     total = sum(hourly.values()) or 1.0
     return F.lit([hourly.get(hour, 0.0) / total for hour in range(24)])[F.col("hour")]

@@ -20,6 +20,8 @@ HASHED_FEATURES = 2**14
 # The precision of the prior on each weight. It keeps rare values near the average.
 PRIOR_PRECISION = 4.0
 
+_MAX_ITERATIONS = 1_000
+
 
 def entry_features() -> dict[str, Column]:
     """What is known about a visitor on arrival, as categories."""
@@ -65,7 +67,12 @@ def _with_probability(training: DataFrame, later: DataFrame) -> DataFrame:
         # With only one outcome there is nothing to tell apart, so all get the smoothed rate.
         return later.withColumn("probability", F.lit((carted + 1) / (sessions + 2)))
     learner = LogisticRegression(
-        regParam=PRIOR_PRECISION / sessions, standardization=False, maxIter=30, tol=1e-4
+        regParam=PRIOR_PRECISION / sessions,
+        standardization=False,
+        maxIter=_MAX_ITERATIONS,
+        tol=1e-4,
     )
-    scored = learner.fit(training).transform(later)
-    return scored.withColumn("probability", vector_to_array("probability")[1])
+    model = learner.fit(training)
+    if model.summary.totalIterations >= _MAX_ITERATIONS:
+        raise ArithmeticError("the cart model did not converge")
+    return model.transform(later).withColumn("probability", vector_to_array("probability")[1])

@@ -1,13 +1,14 @@
 """Suggesting products to a device from the products that it has seen.
 
-The model is item to item: for each product it keeps the few that visitors most often look at
-shortly before or after it. Scoring a device is then a join on its own products. A factor model
-would have to score every device against the whole catalogue.
+The model is item to item: it learns how many devices look at one product shortly before or after
+another. A product's score for a device is its best affinity to any product that the device has
+seen. Every learnt pair can count, yet a device needs only the top of each list: below its own
+products and ``n`` more, a pair is beaten by ``n`` unseen ones and can't change the result.
 """
 
 import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.analytics.products import product_rows
@@ -16,54 +17,52 @@ from viewmart.functions.times import HOUR_SECONDS
 from viewmart.operators.execution import shuffle_width, union_all
 from viewmart.operators.joins import lookup_join
 from viewmart.operators.ranking import ranked, ranked_overall
-from viewmart.operators.sequences import stretch_of
+from viewmart.operators.sequences import neighbour_pairs
 from viewmart.operators.skew import HotKeys
 from viewmart.storage.scratch import materialize
 
-# Products are related if a device sees them at most this many products apart in one sitting.
-CONTEXT = 5
-SITTING_SECONDS = 4 * HOUR_SECONDS
-# The size of the model: related products per product.
-RELATED_PER_PRODUCT = 20
 # Added to a product's audience, so that a rarely seen product makes only weak suggestions.
 SHRINKAGE = 5
 
 
-def suggest(views: DataFrame, cutoff: datetime.date, n: int = 10) -> DataFrame:
+def suggest(
+    views: DataFrame,
+    cutoff: datetime.date,
+    n: int = 10,
+    context_steps: int = 10,
+    context_seconds: int = 4 * HOUR_SECONDS,
+) -> DataFrame:
     """For each device, ``n`` products that it hasn't seen, learnt from views before ``cutoff``.
 
-    The most popular unseen products get a small score too, which fills short lists.
+    The context says what "shortly" means: two views of a device are related if they are at most
+    ``context_steps`` views and ``context_seconds`` apart. A product's share of all audiences is
+    added to its score, which breaks ties and fills short lists.
     """
-    sitting = stretch_of(F.col("second"), SITTING_SECONDS).alias("sitting")
-    sittings = materialize(
-        device_timeline(product_rows(views).where(F.col("event_date") < cutoff))
-        .groupBy("device_id", sitting, "product_id")
-        .agg(F.min("second").alias("second"))
-    )
+    past = device_timeline(product_rows(views).where(F.col("event_date") < cutoff))
+    steps = materialize(past.select("device_id", "second", "product_id").distinct())
     seen = materialize(
         # Scoring multiplies these rows, so they are spread over all tasks however few they are.
-        sittings.select("device_id", "product_id")
+        steps.select("device_id", "product_id")
         .repartition(shuffle_width(views), "device_id", "product_id")
         .distinct()
     )
+    devices = materialize(seen.groupBy("device_id").agg((F.count("*") + n).alias("depth")))
     audiences = seen.groupBy("product_id").agg(F.count("*").alias("audience"))
-    popular = materialize(ranked_overall(audiences, [F.desc("audience"), "product_id"], "audience"))
-    model = materialize(related_products(sittings, popular))
-
-    from_history = lookup_join(seen, model, ["product_id"], "inner").selectExpr(
-        "device_id", "related AS product_id", "affinity"
+    popular = materialize(
+        ranked_overall(audiences, [F.desc("audience"), "product_id"], "audience").selectExpr(
+            "rank", "product_id", "audience", "audience / total AS score"
+        )
     )
-    offers = union_all(
-        [from_history, _popular_offers(seen, popular, n), seen.withColumn("is_seen", F.lit(True))]
-    )
-    # Sums of doubles vary in their last digits with the order of the terms.
-    score = F.expr("double(float(coalesce(sum(affinity), 0) + coalesce(max(popularity), 0)))")
+    model = materialize(related_products(steps, popular, context_steps, context_seconds))
+
+    offers = [_related_offers(seen, devices, model), _popular_offers(seen, devices, popular, n)]
     scores = (
+        union_all([*offers, seen.withColumn("is_seen", F.lit(True))])
         # An ordinary device's offers meet in one task, which can then cut them to the best few.
-        offers.withColumn("lane", HotKeys(seen, ["device_id"]).lane_by("product_id"))
+        .withColumn("lane", HotKeys(seen, ["device_id"]).lane_by("product_id"))
         .repartition("device_id", "lane")
         .groupBy("device_id", "lane", "product_id")
-        .agg(score.alias("score"), F.max("is_seen").alias("is_seen"))
+        .agg(F.max("score").alias("score"), F.max("is_seen").alias("is_seen"))
         .where("is_seen IS NULL")
     )
     return ranked(scores, ["device_id"], [F.desc("score"), "product_id"], n).select(
@@ -71,37 +70,53 @@ def suggest(views: DataFrame, cutoff: datetime.date, n: int = 10) -> DataFrame:
     )
 
 
-def related_products(sittings: DataFrame, audiences: DataFrame) -> DataFrame:
-    """Each product's most ``related`` others, and their ``affinity`` to it."""
-    in_order = Window.partitionBy("device_id", "sitting").orderBy("second", "product_id")
-    following = F.array(*(F.lead("product_id", k + 1).over(in_order) for k in range(CONTEXT)))
-    both_ways = F.stack(F.lit(2), "product_id", "next", "next", "product_id")
-    together = (
-        sittings.select("product_id", following.alias("following"))
-        .select("product_id", F.explode("following").alias("next"))
-        .dropna()
-        .select(both_ways.alias("product_id", "related"))
+def related_products(
+    steps: DataFrame, popular: DataFrame, context_steps: int, context_seconds: int
+) -> DataFrame:
+    """All the products that are ``related`` to each product, with their ``score`` and ``rank``."""
+    both_ways = F.stack(F.lit(2), "product_id", "next.product_id", "next.product_id", "product_id")
+    together = materialize(
+        neighbour_pairs(steps, "device_id", ["second", "product_id"], context_steps, HOUR_SECONDS)
+        .where(F.col("next.second") - F.col("second") <= context_seconds)
+        .where("product_id != next.product_id")
+        .select("device_id", both_ways.alias("product_id", "related"))
         .groupBy("product_id", "related")
-        .count()
+        .agg(F.count_distinct("device_id").alias("devices"))
     )
-    closest = ranked(together, ["product_id"], [F.desc("count"), "related"], RELATED_PER_PRODUCT)
-    affinity = (F.col("count") / (F.col("audience") + SHRINKAGE)).alias("affinity")
-    sized = closest.join(audiences.select("product_id", "audience"), "product_id")
-    return sized.select("product_id", "related", affinity)
+    sized = lookup_join(together, popular.select("product_id", "audience"), ["product_id"])
+    shares = popular.selectExpr("product_id AS related", "score AS share")
+    score = F.col("devices") / (F.col("audience") + SHRINKAGE) + F.col("share")
+    scored = lookup_join(sized, shares, ["related"], hot=HotKeys(together, ["related"]))
+    pairs = scored.select("product_id", "related", score.alias("score"))
+    return ranked(pairs, ["product_id"], [F.desc("score"), "related"])
+
 
+def _related_offers(seen: DataFrame, devices: DataFrame, model: DataFrame) -> DataFrame:
+    """The list of each product that a device has seen, down to the device's ``depth``."""
 
-def _popular_offers(seen: DataFrame, popular: DataFrame, n: int) -> DataFrame:
+    def tier(rank: str) -> Column:
+        # Joining by tiers that double in length keeps a device from meeting the rest of a list.
+        return F.length(F.bin(F.shiftright(rank, 3)))
+
+    wanted = lookup_join(seen, devices, ["device_id"], "inner")
+    wanted = wanted.withColumn("tier", F.explode(F.sequence(F.lit(1), tier("depth"))))
+    return (
+        lookup_join(wanted, model.withColumn("tier", tier("rank")), ["product_id", "tier"], "inner")
+        .where("rank <= depth")
+        .selectExpr("device_id", "related AS product_id", "score")
+    )
+
+
+def _popular_offers(seen: DataFrame, devices: DataFrame, popular: DataFrame, n: int) -> DataFrame:
     """Offers that are sure to include each device's ``n`` most popular unseen products.
 
     Each of those lies at most ``n`` ranks after the top or after a product that the device has
     seen, and no further down than ``n`` plus the number of products that it has seen.
     """
-    devices = materialize(seen.groupBy("device_id").agg((F.count("*") + n).alias("depth")))
     seen_ranks = lookup_join(seen, popular.select("product_id", "rank"), ["product_id"], "inner")
     near_top = lookup_join(seen_ranks, devices, ["device_id"], "inner").where("rank < depth")
     above_top = devices.withColumn("rank", F.lit(0))
     starts = materialize(above_top.unionByName(near_top.drop("product_id")))
     ranks = F.sequence(F.col("rank") + 1, F.least(F.col("rank") + n, F.col("depth")))
     offers = starts.select("device_id", F.explode(ranks).alias("rank"))
-    shares = popular.selectExpr("rank", "product_id", "audience / total AS popularity")
-    return lookup_join(offers, shares, ["rank"], "inner").drop("rank")
+    return lookup_join(offers, popular.drop("audience"), ["rank"], "inner").drop("rank")

@@ -7,7 +7,7 @@ a row or two from each.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from viewmart.operators.execution import union_all
@@ -56,6 +56,31 @@ def with_next(
     return union_all(answered).drop("_waiting", "_stretch", "_first")
 
 
+def neighbour_pairs(
+    rows: DataFrame, key: str, order: Sequence[str], reach: int, stretch: int
+) -> DataFrame:
+    """Each row once for each of the key's next ``reach`` rows, whose ``order`` is in ``next``.
+
+    ``order`` starts with an integer position and has no ties. Only the first and last ``reach``
+    rows of each stretch can have a neighbour outside it, and only they meet in one task.
+    """
+
+    def with_following(some: DataFrame, window: WindowSpec) -> DataFrame:
+        leads = (F.lead(F.struct(*order), step + 1).over(window) for step in range(reach))
+        return some.withColumn("_following", F.array_compact(F.array(*leads)))
+
+    own_stretch = stretch_of(F.col(order[0]), stretch)
+    within = Window.partitionBy(key, own_stretch).orderBy(*order)
+    local = materialize(
+        with_following(rows, within).withColumn("_turn", F.row_number().over(within))
+    )
+    ends = local.where((F.col("_turn") <= reach) | (F.size("_following") < reach))
+    pair = [*rows.columns, F.explode("_following").alias("next")]
+    across = with_following(ends, Window.partitionBy(key).orderBy(*order)).select(*pair)
+    crosses = own_stretch != stretch_of(F.col("next")[order[0]], stretch)
+    return local.select(*pair).unionByName(across.where(crosses))
+
+
 def with_latest(
     rows: DataFrame, key: str, position: str, value: str, wanted: Column, stretch: int
 ) -> DataFrame:
