@@ -59,6 +59,45 @@ def test_hops_follow_the_shortest_way(spark, either_join):
     assert found == {"n0": 0, "alone": 0, **{f"n{n}": 1 + n // 2 for n in range(1, 21)}}
 
 
+def test_a_long_chain_of_pages_takes_few_jobs(spark):
+    forward = [(f"n{n}", f"n{n + 1}") for n in range(1_000)]
+    edges = [*forward, *((b, a) for a, b in forward[:500]), *((a, "home") for a, _ in forward)]
+    edges += [("ring1", "ring2"), ("ring2", "ring3"), ("ring3", "ring1"), ("ring3", "n700")]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "chain")
+    found = graphs.hop_distances(frame(spark, edges, EDGES), frame(spark, [("n0",)], "node STRING"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert dict(rows(found)) == {"home": 1, **{f"n{n}": n for n in range(1_001)}}
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("chain")) < 100
+
+
+def test_a_way_over_more_junctions_can_be_the_shorter(spark):
+    rng = random.Random(4)
+    edges = [(f"n{n}", f"n{n + 1}") for n in range(120)]
+    edges += [(f"n{rng.randrange(120)}", f"n{rng.randrange(120)}") for _ in range(12)]
+    expected, level = {}, {"n0"}
+    for hops in range(121):
+        expected |= dict.fromkeys(level, hops)
+        level = {peer for node, peer in edges if node in level} - expected.keys()
+    found = graphs.hop_distances(frame(spark, edges, EDGES), frame(spark, [("n0",)], "node STRING"))
+    assert dict(rows(found)) == expected
+
+
+def test_communities_stop_when_modularity_does(spark, monkeypatch):
+    gains, raise_modularity = [], graphs._raise_modularity
+
+    def recorded(edges, tolerance):
+        level, gain = raise_modularity(edges, tolerance)
+        gains.append(gain)
+        return level, gain
+
+    monkeypatch.setattr(graphs, "_raise_modularity", recorded)
+    edges = [(f"{side}{n}", f"{side}{(n + 1) % 3}", 1) for side in "ab" for n in range(3)]
+    found = graphs.communities(frame(spark, edges, f"{EDGES}, weight INT"))
+    assert set(rows(found, "community", "size")) == {("a0", 3), ("b0", 3)}
+    # Two triangles have a modularity of 1/2, and their six nodes by themselves one of -1/6.
+    assert sum(gains) == pytest.approx(2 / 3) and gains[-1] == 0
+
+
 @pytest.mark.parametrize(
     "edges",
     [

@@ -5,6 +5,8 @@ Each pass is written to the shared scratch folder, so a lost executor costs one
 No step gathers a node's edges, so hubs may have any number of them.
 """
 
+import itertools
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -16,9 +18,10 @@ from viewmart.operators.skew import HotKeys, hash_bucket
 from viewmart.storage.scratch import ScratchTable, materialize
 
 _NUMBERING_LANES = 16_384
-_LEVELS_BETWEEN_PRUNING = 4
 # The share of nodes that may change community in a sweep. If all could, pairs would swap forever.
 _MOVING_PERCENT = 70
+# One sweep may gain nothing just because of who was allowed to move.
+_FRUITLESS_SWEEPS = 2
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -42,28 +45,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def hop_distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` that can be reached from the source nodes, with its fewest ``hops``.
 
-    A breadth-first search of any depth. Edges into reached nodes are dropped every few levels,
-    so the long thin end of a search doesn't scan the whole graph.
+    There is no limit on the depth. Chains are first made single long edges, so the search takes a
+    pass for each junction on its way and not for each hop.
     """
     reached = ScratchTable(edges.sparkSession)
-    hops = 0
-    frontier = reached.add(sources.select("node").distinct().withColumn("hops", F.lit(hops)))
-    recent = [frontier]
-    while True:
-        closed = union_all(recent).select(F.col("node").alias("peer"))
-        edges = materialize(lookup_join(edges, closed, ["peer"], "anti").distinct())
-        recent = []
-        with RepeatedJoin(edges, "node") as open_edges:
-            for _ in range(_LEVELS_BETWEEN_PRUNING):
-                hops += 1
-                offered = open_edges.join(frontier.select("node")).select(
-                    F.col("peer").alias("node"), F.lit(hops).alias("hops")
-                )
-                nearest = union_all([offered, *recent]).groupBy("node").agg(F.min("hops"))
-                frontier = reached.add(nearest.toDF("node", "hops").where(F.col("hops") == hops))
-                if frontier.isEmpty():
-                    return reached.read()
-                recent.append(frontier)
+    frontier = reached.add(sources.select("node").distinct().withColumn("hops", F.lit(0)))
+    inward = lookup_join(
+        _without_loops(edges), frontier.selectExpr("node AS peer"), ["peer"], "anti"
+    )
+    with RepeatedJoin(_shortcuts(materialize(inward.distinct())), "node") as graph:
+        while not frontier.isEmpty():
+            offers = graph.join(frontier).selectExpr("peer AS node", "hops + length AS offer")
+            frontier = reached.add(
+                union_all([offers, reached.read()])
+                .groupBy("node")
+                .agg(F.min("offer").alias("offer"), F.min("hops").alias("known"))
+                .where("offer < known OR known IS NULL")
+                .selectExpr("node", "offer AS hops")
+            )
+    return reached.read().groupBy("node").agg(F.min("hops").alias("hops"))
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -95,21 +95,23 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     return scores.join(names, "node").selectExpr("name AS node", "score")
 
 
-def communities(edges: DataFrame, sweeps: Sequence[int] = (6, 3, 3)) -> DataFrame:
+def communities(edges: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """Each ``node`` with its ``community``, named by the least member, and that one's ``size``.
 
     The method of Blondel et al., "Fast unfolding of communities in large networks" (2008), with
     directions ignored. Nodes move to the neighbouring community that raises modularity most, and
-    then communities become the nodes of the next level. ``sweeps`` gives the passes per level.
-    Modularity discounts ties that popularity alone explains, so a hub doesn't absorb the graph.
+    then communities become the nodes of the next level. Sweeps and levels go on for as long as
+    they raise modularity by more than ``tolerance``. Modularity discounts ties that popularity
+    alone explains, so a hub doesn't absorb the graph.
     """
     names, edges = _numbered(edges)
     edges = _both_directions(edges)
-    levels = []
-    for level_sweeps in sweeps:
+    levels, gain = [], math.inf
+    while gain > tolerance:
         edges = _contracted(edges, levels[-1]) if levels else edges
         edges = materialize(edges.groupBy("node", "peer").agg(F.sum("weight").alias("weight")))
-        levels.append(_raise_modularity(edges, level_sweeps))
+        level, gain = _raise_modularity(edges, tolerance)
+        levels.append(level)
     members = materialize(_composed(levels).join(names, "node"))
     groups = members.groupBy("component").agg(
         F.min("name").alias("community"), F.count("*").alias("size")
@@ -118,6 +120,39 @@ def communities(edges: DataFrame, sweeps: Sequence[int] = (6, 3, 3)) -> DataFram
     return named.selectExpr("name AS node", "community", "size")
 
 
+def _shortcuts(edges: DataFrame) -> DataFrame:
+    """Each edge extended back to the nearest junction, with the ``length`` of that way.
+
+    A shortest way never turns straight back. So if a node has one way in, besides the reverse of
+    an edge that leaves it, every use of that edge comes by that way. This holds along one-way and
+    two-way chains and in trees, and pointer doubling follows it in logarithmically many passes.
+    """
+    ways_in = edges.groupBy(F.col("peer").alias("node")).agg(
+        F.count("*").alias("ways"),
+        F.array_distinct(F.array(F.min("node"), F.max("node"))).alias("sides"),
+    )
+    others = F.array_remove("sides", F.col("peer"))
+    only_way = F.when((F.col("ways") <= 2) & (F.size(others) == 1), F.array(others[0], "node"))
+    ways = lookup_join(edges, ways_in, ["node"]).select(
+        F.array("node", "peer").alias("edge"),
+        "node",
+        F.lit(1).alias("length"),
+        only_way.alias("before"),
+    )
+    open_before = math.inf
+    while True:
+        ways = materialize(ways)
+        unfinished, finished = ways.where("before IS NOT NULL"), ways.where("before IS NULL")
+        # Ways that no pass finishes lead out of a ring that nothing leads into.
+        if (still_open := unfinished.count()) in (0, open_before):
+            ends = finished.groupBy("node", F.col("edge")[1].alias("peer"))
+            return materialize(ends.agg(F.min("length").alias("length")))
+        open_before = still_open
+        earlier = ways.toDF("before", "start", "more", "further")
+        doubled = lookup_join(unfinished, earlier, ["before"], "inner")
+        ways = finished.union(doubled.selectExpr("edge", "start", "length + more", "further"))
+
+
 def _numbered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each ``name`` with an integer ``node``, and the edges between those.
 
@@ -144,8 +179,8 @@ def _top_ups(totals: dict[int, float], iterations: int) -> list[float]:
     return top_ups
 
 
-def _raise_modularity(edges: DataFrame, sweeps: int) -> DataFrame:
-    """Each node's ``component`` after some sweeps that start with every node by itself."""
+def _raise_modularity(edges: DataFrame, tolerance: float) -> tuple[DataFrame, float]:
+    """Each node's ``component`` once sweeps stop helping, and the gain over nodes by themselves."""
     degrees = edges.groupBy("node").agg(F.sum("weight").cast("double").alias("degree"))
     state = materialize(degrees.withColumn("component", F.col("node")))
     total = state.agg(F.sum("degree")).first()[0] or 1.0
@@ -158,8 +193,11 @@ def _raise_modularity(edges: DataFrame, sweeps: int) -> DataFrame:
     # Among equal gains a node stays where it is, or else lets a hash decide.
     nudge = F.when(stays, 1e-6).otherwise(hash_bucket(["component"], 10**6) * 1e-12)
     best = F.max_by("component", gain + nudge).alias("component")
+    # Summed over the nodes, this is the modularity before the sweep, but for a constant.
+    standing = (F.max(F.when(stays, gain)) / total).alias("standing")
+    best_state, best_gain, fruitless = state, 0.0, 0
     with RepeatedJoin(ties, "node") as graph:
-        for sweep in range(sweeps):
+        for sweep in itertools.count():
             volumes = state.groupBy("component").agg(F.sum("degree").alias("volume"))
             placed = lookup_join(state, volumes, ["component"])
             offers = graph.join(placed.drop("degree"), sized_like=state).drop("node")
@@ -172,8 +210,15 @@ def _raise_modularity(edges: DataFrame, sweeps: int) -> DataFrame:
                     F.bool_or(F.col("weight").isNull()).alias("stays"),
                 )
             )
-            state = materialize(choices.groupBy("node", "degree").agg(best))
-    return state.select("node", "component")
+            moved = materialize(choices.groupBy("node", "degree").agg(best, standing))
+            if sweep:
+                gained = moved.agg(F.sum("standing")).first()[0] or 0.0
+                fruitless = 0 if gained > best_gain + tolerance else fruitless + 1
+                if gained > best_gain:
+                    best_state, best_gain = state, gained
+                if fruitless == _FRUITLESS_SWEEPS:
+                    return best_state.select("node", "component"), best_gain
+            state = moved.drop("standing")
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:
