@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, final_plan, frame, in_order, rows, settings
-from viewmart.operators import ranking, sequences
-from viewmart.operators.execution import run_together
+from viewmart.operators import ranking, sequences, similarity
+from viewmart.operators.execution import run_together, union_all
 from viewmart.operators.joins import RepeatedJoin, lookup_join
 from viewmart.operators.similarity import most_similar_sets
 from viewmart.operators.skew import frequent_keys
@@ -116,6 +116,15 @@ def test_tied_rows_share_their_next(spark, points):
     assert rows(result.selectExpr("key", "position", "value", "next.position p")) == expected
 
 
+@pytest.mark.parametrize("stretch", [2, 25])
+def test_neighbours_are_paired_once_across_stretches(spark, points, stretch):
+    pairs = sequences.neighbour_pairs(points_frame(spark, points), "key", ["position"], 3, stretch)
+    expected = [
+        (*p[:2], q[1]) for n, p in enumerate(points) for q in points[n + 1 : n + 4] if q[0] == p[0]
+    ]
+    assert rows(pairs.selectExpr("key", "position", "next.position p")) == expected
+
+
 def test_latest_value_is_carried_over_empty_stretches(spark, points):
     sparse = [(key, position, value if value > 6 else None) for key, position, value in points]
     table, wanted = points_frame(spark, sparse), F.col("position") % 2 == 0
@@ -146,14 +155,7 @@ def test_a_long_span_holds_a_chain_together(spark):
     assert [row[-1] for row in rows(chained)] == [0, 0, 0, 111, 113]
 
 
-@pytest.mark.parametrize(("max_paired", "min_shared"), [(1_000, 2), (8, 2), (1, 2), (8, 1), (8, 3)])
-def test_similar_sets_are_exact_however_elements_are_divided(spark, max_paired, min_shared):
-    rng = random.Random(max_paired)
-    items = [f"i{n}" for n in range(70)]
-    sets = {item: set() for item in items}
-    for element, size in enumerate([70, 70, 40, 30, 12] + [rng.randint(1, 7) for _ in range(60)]):
-        for item in rng.sample(items if size > 7 else items[:45], size):
-            sets[item].add(element)
+def three_most_similar(sets, min_shared):
     expected = []
     for item, own in sets.items():
         scored = sorted(
@@ -162,10 +164,41 @@ def test_similar_sets_are_exact_however_elements_are_divided(spark, max_paired,
             if other != item and len(own & theirs) >= min_shared
         )
         expected += [(item, n + 1, o, shared, -s) for n, (s, o, shared) in enumerate(scored[:3])]
+    return expected
+
+
+@pytest.mark.parametrize(("max_paired", "min_shared"), [(1_000, 2), (8, 2), (1, 2), (8, 1), (8, 3)])
+def test_similar_sets_are_exact_however_elements_are_divided(spark, max_paired, min_shared):
+    rng = random.Random(max_paired)
+    items = [f"i{n}" for n in range(70)]
+    sets = {item: set() for item in items}
+    for element, size in enumerate([70, 70, 40, 30, 12] + [rng.randint(1, 7) for _ in range(60)]):
+        for item in rng.sample(items if size > 7 else items[:45], size):
+            sets[item].add(element)
     members = [(item, element) for item in items for element in sets[item]] * 2
     table = frame(spark, members, "item STRING, element INT")
     result = most_similar_sets(table, 3, min_shared, max_paired)
-    assert_same_rows(rows(result), expected)
+    assert_same_rows(rows(result), three_most_similar(sets, min_shared))
+
+
+def test_crawlers_of_half_the_catalogue_make_few_pairs(spark, monkeypatch):
+    rng = random.Random(5)
+    items = [f"i{n}" for n in range(1_400)]
+    sets = {item: set() for item in items}
+    for element, size in enumerate([700] * 20 + [rng.randint(1, 5) for _ in range(700)]):
+        for item in rng.sample(items, size):
+            sets[item].add(element)
+    scored, best = [], similarity._best
+
+    def counting(candidates, *more):
+        scored.append(union_all(candidates).select("item", "other").distinct().count())
+        return best(candidates, *more)
+
+    monkeypatch.setattr(similarity, "_best", counting)
+    members = [(item, element) for item in items for element in sets[item]]
+    result = most_similar_sets(frame(spark, members, "item STRING, element INT"), 3, 2)
+    assert_same_rows(rows(result), three_most_similar(sets, 2))
+    assert sum(scored) < 0.03 * len(items) ** 2
 
 
 def test_all_steps_finish_before_a_failure_is_raised(spark):
