@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from tests.agent_strings import LABELLED_AGENTS
 from tests.support import frame, in_order, rows
 from viewmart.enrichment.agent_catalog import AgentCatalog
 from viewmart.enrichment.agents import AgentRules
@@ -97,7 +98,7 @@ def test_rule_coverage_is_the_same_for_a_long_table(spark, odd_dir):
 
 
 def test_built_in_catalogue(spark):
-    cases = COMMON_AGENTS + RARER_AGENTS
+    cases = COMMON_AGENTS + RARER_AGENTS + LABELLED_AGENTS
     assert labelled(spark, AgentCatalog(), cases) == in_order(cases)
 
 
