@@ -9,6 +9,7 @@ from viewmart.functions.urls import query_pieces, text_after, text_before, url_h
 from viewmart.operators.execution import shuffle_width
 from viewmart.operators.ranking import share_of_few
 from viewmart.operators.skew import frequent_keys
+from viewmart.storage.scratch import materialize
 
 
 def rollup(views: DataFrame) -> DataFrame:
@@ -64,13 +65,14 @@ def channel_mix(views: DataFrame) -> DataFrame:
     A sister site is any host that some view was shown on. Hosts compare in lower case.
     """
     page, referrer = F.lower(url_host("current_url")), F.lower(url_host("referrer_url"))
-    sites = views.select(page.alias("host"), F.lit(True).alias("is_ours")).distinct()
-    hosts = views.select("event_date", "store_id", page.alias("page"), referrer.alias("host"))
+    pairs = views.select("event_date", "store_id", page.alias("page"), referrer.alias("host"))
+    hosts = materialize(total_views(counted(pairs), *pairs.columns))
+    sites = hosts.select(F.col("page").alias("host"), F.lit(True).alias("is_ours")).distinct()
     plain = F.when(F.coalesce("host", F.lit("")) == "", "direct").when(
         F.col("host") == F.col("page"), "same_site"
     )
     # Summed like this, even the busiest host has just one row per day, store and channel.
-    per_host = total_views(counted(hosts), "event_date", "store_id", "host", plain.alias("plain"))
+    per_host = total_views(hosts, "event_date", "store_id", "host", plain.alias("plain"))
     channel = F.coalesce("plain", F.when(F.col("is_ours"), "sister_site"), F.lit("external"))
     channels = total_views(
         per_host.join(sites, "host", "left"), "event_date", "store_id", channel.alias("channel")

@@ -20,6 +20,7 @@ from viewmart.operators.sequences import (
     with_sum_ahead,
 )
 from viewmart.schema import ADD_TO_CART, CHECKOUT, PRODUCT_PAGE
+from viewmart.storage.scratch import materialize
 
 # A session ends when its device's next view is more than this many seconds later.
 SESSION_GAP = 1_800
@@ -69,15 +70,22 @@ def session_outcomes(views: DataFrame, entry: Column, gap: int = SESSION_GAP) ->
 
 def sessions(views: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Each device's sessions, with their views, distinct products and cart adds."""
-    slot_products = (
+    slot_products = materialize(
         device_timeline(views)
         .groupBy("device_id", stretch_of(F.col("second"), gap).alias("slot"), "product_id")
-        .agg(F.count("*").alias("views"), F.count_if(_is(ADD_TO_CART)).alias("cart_adds"))
+        .agg(
+            F.min("second").alias("first"),
+            F.max("second").alias("last"),
+            F.count("*").alias("views"),
+            F.count_if(_is(ADD_TO_CART)).alias("cart_adds"),
+        )
     )
-    slots = with_session(session_slots(device_timeline(views), gap=gap), gap)
+    span = [F.min("first").alias("first"), F.max("last").alias("last")]
+    slots = with_session(slot_products.groupBy("device_id", "slot").agg(*span), gap)
     totals = [F.max("last").alias("last"), *(F.sum(c).alias(c) for c in ("views", "cart_adds"))]
     return (
-        slot_products.join(slots, ["device_id", "slot"])
+        slot_products.drop("first", "last")
+        .join(slots, ["device_id", "slot"])
         .groupBy("device_id", "chain_start")
         .agg(*totals, F.count_distinct("product_id").alias("products"))
         .select(
@@ -154,8 +162,9 @@ def last_touch(views: DataFrame, lookback: int = 7 * DAY_SECONDS) -> DataFrame:
 
 def rapid_fire(views: DataFrame, min_views: int = 10, within_seconds: int = 60) -> DataFrame:
     """The devices that ever sent ``min_views`` within ``within_seconds``, as scrapers do."""
-    timeline = device_timeline(views)
-    seconds = total_views(counted(timeline), "device_id", "second")
+    timeline = counted(device_timeline(views))
+    steps = materialize(timeline.select("device_id", "second", "product_id", "views"))
+    seconds = total_views(steps, "device_id", "second")
     peaks = (
         with_sum_ahead(seconds, "device_id", "second", "views", within_seconds - 1, _STRETCH)
         .where(F.col("sum_ahead") >= min_views)
@@ -167,7 +176,7 @@ def rapid_fire(views: DataFrame, min_views: int = 10, within_seconds: int = 60)
             ),
         )
     )
-    totals = timeline.groupBy("device_id").agg(
+    totals = steps.groupBy("device_id").agg(
         F.count("*").alias("views"), F.count_distinct("product_id").alias("products")
     )
     return peaks.join(totals, "device_id")
