@@ -88,7 +88,7 @@ MISTYPED_FIELDS = [
 TABLES = (
     "product_views view_messages country_tlds agent_rules stored_products stored_referrers"
     " stored_countries stored_dates stored_agents stored_stores stored_hourly_facts"
-    " stored_daily_facts"
+    " stored_daily_facts stored_store_facts mended_messages"
 ).split()
 
 
@@ -178,6 +178,8 @@ def _stored_rows() -> dict[str, list[tuple]]:
         "stored_dates": [(far + hour, 2024, 3, 14, hour) for hour in (0, 1, 2)],
         "stored_agents": [(far, "Other", "Other")],
         "stored_stores": [(far, None)],
+        "stored_store_facts": [(far, far), (None, far), (1, far), (1, None), (-1, -1)] * 2,
+        "mended_messages": [(far, 40, -1, None), (far + 1, 99, 0, b"{}")],
         "stored_hourly_facts": [(far, far, far), (far + 1, None, far), (None, -1, -1)] * 2,
         "stored_daily_facts": [(far, far + n % 2, far + n, 25) for n in range(5)] + [(None,) * 4],
     }

@@ -13,7 +13,7 @@ from viewmart.warehouse.relational import ExportedWarehouse
 
 JOBS = named_jobs()
 DIMENSIONS = {dimension.name: dimension for dimension in model.DIMENSIONS}
-# Their results are estimates or a model's choice, and have tests of their own.
+# Estimates, a model's choices and results of several steps, which have tests of their own.
 OPEN_RESULTS = {
     "approx_product_reach",
     "approx_rolling_reach",
@@ -23,6 +23,7 @@ OPEN_RESULTS = {
     "product_communities",
     "product_rank",
     "recommend_products",
+    "reload_rejected_messages",
     "segment_devices",
     "surrogate_keys",
 }

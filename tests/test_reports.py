@@ -3,9 +3,6 @@
 import datetime
 import re
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from tests.support import events_frame, final_plan, rows, settings
@@ -69,16 +66,6 @@ def test_a_payload_is_parsed_once(spark, shop_dir):
     assert final_plan(views.where("product_id = '1' AND store_id > 0")).count("from_json") == 1
 
 
-def test_only_a_table_with_too_few_row_groups_is_dealt_out(spark, tmp_path):
-    noise = pa.table({"n": np.random.default_rng(0).integers(2**62, size=200_000)})
-    cores = spark.sparkContext.defaultParallelism
-    for group_rows, is_dealt in ((len(noise), cores >= 4), (len(noise) // cores, False)):
-        path = str(tmp_path / f"groups of {group_rows}.parquet")
-        pq.write_table(noise, path, row_group_size=group_rows)
-        table = spark.read.parquet(path)
-        assert (tables.on_all_cores(table) is not table) == is_dealt
-
-
 def test_labelling_agents_needs_no_shuffle(spark, shop_dir):
     assert "Exchange" not in final_plan(enrichment.enrich_user_agent(spark, shop_dir))
 

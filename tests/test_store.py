@@ -96,6 +96,26 @@ def test_compaction_leaves_large_folders_alone(spark, store):
     assert store.read(PLAIN).count() == 5_002
 
 
+def test_one_folder_of_many_small_files_is_compacted_once(spark, store):
+    with store.transaction(LoadId("feed")) as transaction:
+        transaction.append(PLAIN, spark.range(0, 400, 1, 40).selectExpr("id day", "id value"))
+    compact(store, PLAIN)
+    compacted = store.manifest().tables
+    compact(store, PLAIN)
+    assert len(store.read(PLAIN).inputFiles()) == 1 and store.manifest().tables == compacted
+
+
+def test_only_a_store_that_wrote_a_replaced_folder_releases_it(spark, store):
+    load(TableStore(spark, store.root.path), 0, (1, 1))
+    foreign = [store.root / folder for folder in store.manifest().tables["plain"]]
+    load(store, 1, (2, 2))
+    compact(store, PLAIN)
+    store.release(retention_seconds=3_600)
+    assert len(store.unused_folders(PLAIN)) == 2
+    store.release(retention_seconds=0)
+    assert store.unused_folders(PLAIN) == foreign and rows(store.read(PLAIN)) == [(1, 1), (2, 2)]
+
+
 def test_compaction_that_loses_rows_changes_nothing(store, monkeypatch):
     load(store, 0, (1, 7), (1, 7))
     before = store.manifest()

@@ -3,12 +3,17 @@
 import dataclasses
 import datetime
 import time
+from collections import Counter
+from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import shop
 from tests.support import message, messages_frame, rows, settings
 from viewmart.sources import tables
+from viewmart.sources.lookups import read_country_lookup
 from viewmart.sources.topic import folder_messages
 from viewmart.storage.store import LoadId
 from viewmart.streaming import archive, carts, dedupe, reports, sessions
@@ -17,13 +22,10 @@ from viewmart.streaming.replay import replay
 from viewmart.streaming.runner import StreamSettings, start_batches
 from viewmart.streaming.star_load import start_star_load
 from viewmart.warehouse import model
+from viewmart.warehouse.loader import StarLoader
+from viewmart.warehouse.star import count_views
 
 DAY = datetime.date(2024, 5, 28)
-ROCKSDB = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    )
-}
 
 
 class Feed:
@@ -38,11 +40,11 @@ class Feed:
     def send(self, messages):
         messages_frame(self.spark, messages).coalesce(1).write.parquet(str(self.topic), "append")
 
-    def run(self, start, *targets, messages=()):
+    def run(self, start, *targets, messages=(), **how):
         if messages:
             self.send(messages)
         stream = folder_messages(self.spark, str(self.topic))
-        query = start(stream, StreamSettings(str(self.checkpoint), drain=True), *targets)
+        query = start(stream, StreamSettings(str(self.checkpoint), drain=True, **how), *targets)
         query.awaitTermination()
         return query
 
@@ -75,30 +77,69 @@ def test_star_load_survives_a_crash_and_idle_restarts(feed, store):
     assert store.manifest() == loaded and shop.sizes(store) == shop.SIZES[1]
 
 
-def test_a_new_checkpoint_is_a_new_writer(spark, tmp_path, store):
-    hours = reports.product_hours()
-    for name in ("old", "new"):
-        view = at(0, "28 10:00:00", product_id="p")
-        Feed(spark, tmp_path / name).run(hours.start, store, messages=[view])
-    assert rows(store.read(reports.PRODUCT_HOURS)) == [("p", DAY, 10, 2)]
-    assert not any(str(tmp_path) in writer for writer in store.manifest().loads)
+def test_a_new_checkpoint_loads_a_used_target_only_with_consent(spark, tmp_path, store):
+    hours, view = reports.product_hours(), at(0, "28 10:00:00", product_id="p")
+    old, new = Feed(spark, tmp_path / "old"), Feed(spark, tmp_path / "new")
+    old.run(hours.start, store, messages=[view])
+    with pytest.raises(StreamingQueryException, match="another stream"):
+        new.run(hours.start, store, messages=[view])
+    assert rows(hours.read(store)) == [("p", DAY, 10, 1)]
+
+    new.run(hours.start, store, share_target=True)
+    assert rows(hours.read(store)) == [("p", DAY, 10, 2)]
+    assert not any(str(tmp_path) in writer for writer in store.writers())
 
 
 def test_a_batch_that_loses_its_commit_is_applied_again(feed, store):
     hours, upkeep = reports.product_hours(), LoadId("upkeep")
 
-    def merge_while_another_job_commits(pieces):
+    def summarise_while_another_job_commits(messages):
         if not store.has_applied(upkeep):
             with store.transaction(upkeep):
                 pass
-        return hours.merge(pieces)
+        return hours.summarise(messages)
 
-    disturbed = dataclasses.replace(hours, merge=merge_while_another_job_commits)
+    disturbed = dataclasses.replace(hours, summarise=summarise_while_another_job_commits)
     feed.run(disturbed.start, store, messages=[at(0, "28 10:00:00", product_id="p")])
-    assert rows(store.read(reports.PRODUCT_HOURS)) == [("p", DAY, 10, 1)]
+    assert rows(hours.read(store)) == [("p", DAY, 10, 1)]
     assert len(store.unused_folders(reports.PRODUCT_HOURS)) == 1
 
 
+def test_a_late_message_writes_one_row_and_folding_frees_the_rest(spark, store):
+    hours = dataclasses.replace(reports.product_hours(), fold_every=3, retention_seconds=0)
+    day = messages_frame(spark, [at(n, "28 10:00:00", product_id=f"p{n}") for n in range(500)])
+    late = messages_frame(spark, [at(500, "28 10:30:00", product_id="p0")])
+    hours.upsert(store, day, LoadId("feed", 0))
+    before = set(store.manifest().tables[hours.table.name])
+    for _ in range(2):
+        hours.upsert(store, late, LoadId("feed", 1))
+    added = set(store.manifest().tables[hours.table.name]) ^ before
+    assert rows(store.scan(hours.table, added)) == [("p0", DAY, 10, 1)]
+
+    hours.upsert(store, late, LoadId("feed", 2))
+    stored = rows(store.read(hours.table))
+    assert len(stored) == 500 and stored[0] == ("p0", DAY, 10, 3)
+    assert store.unused_folders(hours.table) == []
+
+
+def test_a_domain_listed_mid_stream_gets_its_country_at_once(spark, feed, store, tmp_path):
+    listed = tmp_path / "countries.csv"
+    countries = partial(read_country_lookup, spark, str(listed))
+    fact = model.STORE_VIEWS
+    loader = StarLoader(store, countries, dimensions=fact.dimensions, facts=[fact])
+    every_moment = StreamSettings(str(feed.checkpoint), trigger_seconds=0.1)
+    query = start_star_load(folder_messages(spark, str(feed.topic)), every_moment, loader)
+    try:
+        for offset, line in enumerate(['"Italy", .it', '"Chile", .cl']):
+            listed.write_text(f"country, tld\n{line}\n")
+            feed.send([message(offset, shop.EVENTS[0])])
+            while store.manifest().version <= offset:
+                query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows(count_views(store, fact), "country_name", "views") == [("Chile", 1), (None, 1)]
+
+
 def test_a_running_stream_follows_new_messages(spark, feed, store):
     every_moment = StreamSettings(str(feed.checkpoint), trigger_seconds=0.1)
     stream = folder_messages(spark, str(feed.topic))
@@ -109,7 +150,7 @@ def test_a_running_stream_follows_new_messages(spark, feed, store):
             deadline = time.monotonic() + 120
             while store.manifest().version <= offset and time.monotonic() < deadline:
                 time.sleep(0.1)
-            assert rows(store.read(reports.PRODUCT_HOURS)) == [("p", DAY, 10, offset + 1)]
+            assert rows(reports.product_hours().read(store)) == [("p", DAY, 10, offset + 1)]
     finally:
         query.stop()
 
@@ -151,17 +192,33 @@ def test_a_late_view_joins_sessions_across_midnight(feed, store):
     assert spans() == [(clocks[0], clocks[1], 3), (clocks[2], clocks[2], 1)]
 
 
+def keeps_state_on_disk(query):
+    return "rocksdbSstFileSize" in query.lastProgress["stateOperators"][0]["customMetrics"]
+
+
 def test_the_earliest_copy_wins_whenever_it_arrives(spark, feed, store):
     def deliver(*sent):
-        feed.run(dedupe.start_dedupe, store, messages=[message(n, {"id": i}) for n, i in sent])
+        messages = [message(n, {"id": i}) for n, i in sent]
+        assert keeps_state_on_disk(feed.run(dedupe.start_dedupe, store, messages=messages))
         return rows(dedupe.read_first_events(store), "offset_no", "id")
 
-    with settings(spark, ROCKSDB):
-        assert deliver((5, "a"), (6, "a"), (7, "b"), (8, "")) == [(5, "a"), (7, "b"), (8, "")]
-        feed.forget_commit(0)
-        expected = [(5, "a"), (7, "b"), (8, ""), (10, ""), (11, None)]
-        assert deliver((9, "b"), (10, ""), (11, None)) == expected
-        assert deliver((1, "a")) == [(1, "a"), *expected[1:]]
+    assert deliver((5, "a"), (6, "a"), (7, "b"), (8, "")) == [(5, "a"), (7, "b"), (8, "")]
+    feed.forget_commit(0)
+    expected = [(5, "a"), (7, "b"), (8, ""), (10, ""), (11, None)]
+    assert deliver((9, "b"), (10, ""), (11, None)) == expected
+    assert deliver((1, "a")) == [(1, "a"), *expected[1:]]
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+@pytest.mark.parametrize("flood", ["add_to_cart", "view_product_detail"])
+def test_a_flood_of_one_message_is_split_over_tasks(spark, flood, no_broadcast):
+    kinds = ["add_to_cart", "view_product_detail", *[flood] * 599]
+    steps = [at(n, "28 12:40:00", collection=kind, product_id="p") for n, kind in enumerate(kinds)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        pairs = carts.view_cart_pairs(messages_frame(spark, steps), width=400)
+        found = rows(pairs, "view_offset", "cart_offset", F.spark_partition_id())
+    assert len(found) == len({pair[:2] for pair in found}) == 600
+    assert max(Counter(task for *_, task in found).values()) < 400
 
 
 def test_a_cart_add_may_arrive_before_its_view(spark, feed, tmp_path):
@@ -173,7 +230,9 @@ def test_a_cart_add_may_arrive_before_its_view(spark, feed, tmp_path):
     clocks = ["28 11:39:59", "28 11:40:00", "28 12:10:00", "28 12:10:01"]
     views = [step(n, clock, "view_product_detail") for n, clock in enumerate(clocks, 1)]
     other = step(5, "28 12:00:00", "view_product_detail", "q")
-    feed.run(carts.start_cart_matching, path, messages=[*views, other])
+    with settings(spark, {"spark.sql.shuffle.partitions": "50"}):
+        query = feed.run(carts.start_cart_matching, path, messages=[*views, other])
+    assert keeps_state_on_disk(query)
     feed.forget_commit(1)
     feed.run(carts.start_cart_matching, path)
     pairs = carts.read_pairs(spark, path)
@@ -216,3 +275,13 @@ def test_replay_delivers_several_batches_over_a_restart(spark, shop_dir, store,
         assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
     assert len(runs) == 2 and len(runs[0]) == 1 and len(runs[1]) > 1
     assert sum(map(sum, runs)) == messages.count()
+
+
+def test_a_large_archive_takes_many_bounded_batches(spark, shop_dir, store, tmp_path):
+    messages, sizes = tables.messages(spark, shop_dir), []
+
+    def start(stream, how):
+        return start_batches(stream, store, how, lambda batch, _: sizes.append(batch.count()))
+
+    replay(messages, str(tmp_path), start, max_batch_messages=400)
+    assert max(sizes) <= 400 and sum(sizes) == messages.count()

@@ -1,26 +1,54 @@
 """Reports that are answered from the warehouse instead of from events."""
 
 import datetime
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.analytics import reports
-from viewmart.analytics.reports import board_items, counted, top_of_boards, total_views
+from viewmart.analytics.reports import EVERY_DAY, Day, board_items, top_of_boards, total_views
 from viewmart.operators.execution import run_together, union_all
 from viewmart.operators.joins import lookup_join
 from viewmart.operators.ranking import share_of_few
 from viewmart.sources.tables import write_parquet
 from viewmart.warehouse import model
 from viewmart.warehouse.model import DAY_COLUMNS
-from viewmart.warehouse.star import count_views
+from viewmart.warehouse.star import count_views, fact_views
 
 _BOARDS = {
     "product": (model.PRODUCT, "product_id"),
     "country": (model.COUNTRY, "country_name"),
     "referrer": (model.REFERRER, "referrer_host"),
 }
+_TOP_LISTS = {"top_products": "product", "top_countries": "country", "top_referrers": "referrer"}
+REPORT_NAMES = (*_TOP_LISTS, "stores_by_country", "product_hourly", "browser_os_hourly")
+
+
+def requested_report(
+    tables: model.Tables,
+    report: str,
+    day: Day = reports.TODAY,
+    product_id: str | None = None,
+    country: str | None = None,
+) -> DataFrame:
+    """One of ``REPORT_NAMES``, from one fact and, but for the store list, from one day of it.
+
+    All three top lists count the daily fact, as ``daily_rankings`` does.
+    """
+    if report in _TOP_LISTS:
+        return daily_rankings(tables, day, [_TOP_LISTS[report]]).select("rank", "item", "views")
+    if report == "stores_by_country":
+        return country_stores(tables, country)
+    if report == "browser_os_hourly":
+        return agent_hour_shares(tables, day).drop(*DAY_COLUMNS)
+    if report != "product_hourly":
+        raise ValueError(f"there is no report {report}; choose from {', '.join(REPORT_NAMES)}")
+    if product_id is None:
+        raise ValueError("product_hourly needs a product")
+    hours = reports.product_hourly(_hour_slots(tables, model.PRODUCT, day), product_id, day)
+    return hours.select(F.lit(product_id).alias("product_id"), "hour", "views")
 
 
 def standard_reports(
@@ -33,12 +61,11 @@ def standard_reports(
     hourly = partial(count_views, tables, model.HOURLY_VIEWS, day=day)
     daily = partial(count_views, tables, model.DAILY_VIEWS, day=day)
     products = hourly([model.PRODUCT, model.DATE])
-    stores = count_views(tables, model.STORE_VIEWS)
     return {
         "top_products": reports.top_products(products, day),
         "top_countries": reports.top_countries(daily([model.COUNTRY, model.DATE]), day),
         "top_referrers": reports.top_referrers(daily([model.REFERRER, model.DATE]), day),
-        "stores_by_country": reports.stores_by_country(stores, country),
+        "stores_by_country": country_stores(tables, country),
         "product_hourly": reports.product_hourly(products, product_id, day),
         "browser_os_hourly": reports.browser_os_hourly(hourly([model.USER_AGENT, model.DATE]), day),
     }
@@ -48,7 +75,7 @@ def publish_reports(
     tables: model.Tables,
     output: str,
     product_id: str,
-    day: reports.Day = reports.TODAY,
+    day: Day = reports.TODAY,
     country: str | None = None,
 ) -> dict[str, DataFrame]:
     """Write each standard report to a new folder under ``output``, and return them read back."""
@@ -58,37 +85,47 @@ def publish_reports(
     return dict(zip(named, run_together(tables.spark, writes), strict=True))
 
 
-def daily_rankings(tables: model.Tables) -> DataFrame:
-    """Every day's top products, countries and referrers, from one scan of the daily fact."""
+def country_stores(tables: model.Tables, country: str | None = None) -> DataFrame:
+    """All stores of one country, or of each, ranked by their rows in the store fact."""
+    return reports.stores_by_country(count_views(tables, model.STORE_VIEWS), country)
+
+
+def daily_rankings(
+    tables: model.Tables, day: Day = EVERY_DAY, boards: Collection[str] = tuple(_BOARDS)
+) -> DataFrame:
+    """A day's top products, countries and referrers, from one scan of the daily fact."""
     days = tables.read(model.DATE).where(F.col("hour") == model.WHOLE_DAY).drop("hour")
-    facts = lookup_join(tables.read(model.DAILY_VIEWS), days, [model.DATE.key], "inner")
-    keys = {board: dimension.key for board, (dimension, _) in _BOARDS.items()}
-    members = board_items(counted(facts), keys, DAY_COLUMNS).withColumnRenamed("item", "key")
+    rows = fact_views(tables, model.DAILY_VIEWS, reports.resolve_day(tables.spark, day))
+    facts = lookup_join(rows, days, [model.DATE.key], "inner")
+    keys = {board: _BOARDS[board][0].key for board in boards}
+    members = board_items(facts, keys, DAY_COLUMNS).withColumnRenamed("item", "key")
     names = union_all(
         tables.read(dimension).select(
             F.lit(board).alias("board"), F.col(dimension.key).alias("key"), F.col(c).alias("item")
         )
         for board, (dimension, c) in _BOARDS.items()
+        if board in boards
     )
     named = members.join(names.where(F.col("item").isNotNull()), ["board", "key"])
     return top_of_boards(total_views(named, *DAY_COLUMNS, "board", "item"), DAY_COLUMNS)
 
 
-def product_hour_shares(tables: model.Tables) -> DataFrame:
+def product_hour_shares(tables: model.Tables, day: Day = EVERY_DAY) -> DataFrame:
     """Every product's views per hour, with the hour's ``day_share`` of that product's day."""
-    counts = _hour_slots(tables, model.PRODUCT).where(F.col("product_id").isNotNull())
+    counts = _hour_slots(tables, model.PRODUCT, day).where(F.col("product_id").isNotNull())
     product_day = ["product_id", *DAY_COLUMNS]
     hours = total_views(counts.repartition(*product_day), *product_day, "hour")
     return hours.withColumn("day_share", share_of_few("views", product_day))
 
 
-def agent_hour_shares(tables: model.Tables) -> DataFrame:
+def agent_hour_shares(tables: model.Tables, day: Day = EVERY_DAY) -> DataFrame:
     """Views per hour, browser and system, with the pair's ``hour_share`` of that hour."""
     slot = [*DAY_COLUMNS, "hour"]
-    pairs = total_views(_hour_slots(tables, model.USER_AGENT), *slot, "browser", "os")
+    pairs = total_views(_hour_slots(tables, model.USER_AGENT, day), *slot, "browser", "os")
     return pairs.withColumn("hour_share", share_of_few("views", slot))
 
 
-def _hour_slots(tables: model.Tables, dimension: model.Dimension) -> DataFrame:
-    counts = count_views(tables, model.HOURLY_VIEWS, [model.DATE, dimension])
+def _hour_slots(tables: model.Tables, dimension: model.Dimension, day: Day) -> DataFrame:
+    date = reports.resolve_day(tables.spark, day)
+    counts = count_views(tables, model.HOURLY_VIEWS, [model.DATE, dimension], date)
     return counts.where(F.col("hour").between(0, 23))

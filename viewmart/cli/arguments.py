@@ -1,10 +1,12 @@
 """The commands and their settings."""
 
+import datetime
 import inspect
 from argparse import ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Callable
 
 from viewmart.analytics.reports import TODAY
+from viewmart.analytics.star_reports import REPORT_NAMES
 from viewmart.cli import commands, streams
 from viewmart.plans.catalog import named_jobs
 from viewmart.streaming.runner import DEFAULT_TRIGGER_SECONDS
@@ -33,9 +35,10 @@ def build_parser() -> ArgumentParser:
 
     publish = add("publish", commands.publish, _warehouse)
     publish.add_argument("--output", required=True, help="new folder for the six reports")
-    publish.add_argument("--product", required=True, help="product for the hourly report")
-    publish.add_argument("--day", default=TODAY, help="YYYY-MM-DD (default: today)")
-    publish.add_argument("--country", help="country for the store list (default: all)")
+    _request(publish, needs_product=True)
+
+    report = add("report", commands.report, _warehouse, _request, _result)
+    report.add_argument("report", choices=REPORT_NAMES)
 
     stream = add("stream", commands.stream, _topic, _agents)
     stream.add_argument("job", choices=streams.JOBS)
@@ -50,6 +53,16 @@ def build_parser() -> ArgumentParser:
     add("audit", commands.audit, _warehouse, _result).add_argument("check", choices=commands.AUDITS)
     add("compact", commands.compact, _store)
     add("merge-referrers", commands.merge_referrers, _store)
+    reload = add("reload", commands.reload, _store, _countries, _agents)
+    reload.add_argument("--mends", required=True, metavar="PATH", help="new payloads in Parquet")
+    rebuild = add("rebuild", commands.rebuild, _store, _countries, _agents, _result)
+    rebuild.add_argument("--events", required=True, metavar="PATH", help="archived events")
+    add("expire", commands.expire, _store).add_argument(
+        "--before",
+        required=True,
+        type=datetime.date.fromisoformat,
+        help="first day to keep in full",
+    )
     add("import", commands.import_export, _store, _data_folder)
     export = add("export", commands.export, _data_folder)
     export.add_argument("--database", required=True, metavar="FILE", help="JDBC settings")
@@ -81,6 +94,17 @@ def _topic(parser: ArgumentParser) -> None:
         help="time between batches (default: %(default)s)",
     )
     parser.add_argument("--drain", action="store_true", help="stop when no message is left")
+    parser.add_argument(
+        "--share-target",
+        action="store_true",
+        help="add to a target that another stream has loaded with other messages",
+    )
+
+
+def _request(parser: ArgumentParser, needs_product: bool = False) -> None:
+    parser.add_argument("--product", required=needs_product, help="product for the hourly report")
+    parser.add_argument("--day", default=TODAY, help="YYYY-MM-DD (default: today)")
+    parser.add_argument("--country", help="country for the store list (default: all)")
 
 
 def _warehouse(parser: ArgumentParser) -> None:

@@ -2,22 +2,22 @@
 
 import datetime
 import logging
-import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from viewmart.analytics.star_reports import publish_reports
+from viewmart.analytics.star_reports import publish_reports, requested_report
 from viewmart.cli import streams
 from viewmart.cli.settings import Settings
 from viewmart.enrichment.decoding import REJECTED_MESSAGES
 from viewmart.plans.catalog import named_jobs
 from viewmart.quality import warehouse as checks
-from viewmart.schema import EVENT_COLUMNS, MESSAGE_COLUMNS
+from viewmart.schema import EVENT_COLUMNS, MEND_COLUMNS, MESSAGE_COLUMNS
 from viewmart.sources.tables import read_parquet
 from viewmart.storage.files import Folder
-from viewmart.storage.store import LoadId
+from viewmart.storage.store import LoadId, Table, TableStore
 from viewmart.streaming.star_load import start_star_load
-from viewmart.warehouse import maintenance, model
+from viewmart.warehouse import maintenance, model, repair, retention
 from viewmart.warehouse.relational import ExportedWarehouse, import_tables
 
 log = logging.getLogger(__name__)
@@ -53,6 +53,15 @@ def publish(settings: Settings) -> None:
     publish_reports(settings.warehouse(), args.output, args.product, args.day, args.country)
 
 
+def report(settings: Settings) -> None:
+    """Answer one of the standard reports from the star schema."""
+    args = settings.args
+    _deliver(
+        requested_report(settings.warehouse(), args.report, args.day, args.product, args.country),
+        settings,
+    )
+
+
 def stream(settings: Settings) -> None:
     """Run one of the other streaming jobs on the topic."""
     streams.JOBS[settings.args.job].start(settings).awaitTermination()
@@ -71,17 +80,44 @@ def audit(settings: Settings) -> None:
 def compact(settings: Settings) -> None:
     """Merge the small files that loads left, and print the folders that are no longer used."""
     store = settings.store()
-    for table in (*model.STAR_TABLES, model.REJECTED_EVENTS, REJECTED_MESSAGES, *streams.TABLES):
-        is_dated_fact = isinstance(table, model.Fact) and model.DATE in table.dimensions
-        maintenance.compact(store, table, model.DATE.key if is_dated_fact else None)
-        for folder in store.unused_folders(table):
-            print(folder)
+    expired = [fact.expired for fact in model.DATED_FACTS]
+    tables = [
+        *model.STAR_TABLES,
+        *expired,
+        model.REJECTED_EVENTS,
+        REJECTED_MESSAGES,
+        *streams.TABLES,
+    ]
+    for table in tables:
+        maintenance.compact(store, table)
+    for live in streams.LIVE_TABLES:
+        live.fold(store)
+    _print_unused(store, [*tables, *(live.table for live in streams.LIVE_TABLES)])
+
+
+def expire(settings: Settings) -> None:
+    """Fold old fact rows into counts, and print the folders that are no longer used."""
+    store = settings.store()
+    retention.expire_facts(store, settings.args.before)
+    _print_unused(store, model.DATED_FACTS)
+
+
+def reload(settings: Settings) -> None:
+    """Load rejected messages for which a usable mend has been offered."""
+    mends = read_parquet(settings.spark, settings.args.mends, MEND_COLUMNS)
+    repair.reload_mended(settings.loader(), mends)
+
+
+def rebuild(settings: Settings) -> None:
+    """Load again from the archive the days on which the facts disagree."""
+    archive = read_parquet(settings.spark, settings.args.events, EVENT_COLUMNS)
+    _deliver(repair.rebuild_days(settings.loader(), archive), settings)
 
 
 def merge_referrers(settings: Settings) -> None:
     """Merge the referrer members that are spellings of one host."""
     store = settings.store()
-    maintenance.merge_referrers(store, store, LoadId(f"merge-referrers-{uuid.uuid4().hex}"))
+    maintenance.merge_referrers(store, store, store.next_load("merge-referrers"))
 
 
 def export(settings: Settings) -> None:
@@ -103,6 +139,12 @@ def run(settings: Settings) -> None:
     _deliver(job(settings.spark, settings.args.data, **options), settings)
 
 
+def _print_unused(store: TableStore, tables: Iterable[Table]) -> None:
+    for table in tables:
+        for folder in store.unused_folders(table):
+            print(folder)
+
+
 def _deliver(result: DataFrame, settings: Settings) -> None:
     if settings.args.output:
         result.write.parquet(settings.args.output)

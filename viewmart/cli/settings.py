@@ -4,6 +4,7 @@ import os
 import re
 from argparse import Namespace
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +44,8 @@ class Settings:
 
     def topic(self) -> tuple[DataFrame, StreamSettings]:
         """The stream of messages, and how to run over it."""
-        how = StreamSettings(self.args.checkpoint, self.args.trigger_seconds, self.args.drain)
+        args = self.args
+        how = StreamSettings(args.checkpoint, args.trigger_seconds, args.drain, args.share_target)
         if self.args.kafka:
             return kafka_messages(self.spark, read_options(self.args.kafka)), how
         return folder_messages(self.spark, self.args.folder), how
@@ -54,7 +56,7 @@ class Settings:
 
     def warehouse(self) -> Warehouse:
         """The warehouse, of whichever kind."""
-        return self.database() if self.args.database else self.store()
+        return self.database() if getattr(self.args, "database", None) else self.store()
 
     def store(self) -> TableStore:
         """The Parquet warehouse."""
@@ -72,11 +74,15 @@ class Settings:
         return DatabaseWarehouse(Database(self.spark, url, options, connections), table_names)
 
     def loader(self) -> StarLoader:
-        """A loader for the warehouse, whose tables are created if they are missing."""
+        """A loader for the warehouse, whose tables are created if they are missing.
+
+        It reads the country list anew for each batch.
+        """
         warehouse = self.warehouse()
         if isinstance(warehouse, DatabaseWarehouse):
             warehouse.create_tables()
-        return StarLoader(warehouse, self.countries(), self.agents())
+        countries = partial(read_country_lookup, self.spark, self.args.countries)
+        return StarLoader(warehouse, countries, self.agents())
 
     def countries(self) -> DataFrame:
         """The country lookup as it is now, so that editing the list can't upset a running job."""

@@ -32,19 +32,19 @@ JOBS = {
     ),
     "product-hours": StreamJob(
         lambda s: reports.product_hours().start(*s.topic(), s.target()),
-        lambda s: s.target().read(reports.PRODUCT_HOURS),
+        lambda s: reports.product_hours().read(s.target()),
     ),
     "agent-hours": StreamJob(
         lambda s: reports.agent_hours(s.agents()).start(*s.topic(), s.target()),
-        lambda s: s.target().read(reports.AGENT_HOURS),
+        lambda s: reports.agent_hours().read(s.target()),
     ),
     "store-windows": StreamJob(
         lambda s: monitors.store_windows().start(*s.topic(), s.target()),
-        lambda s: s.target().read(monitors.STORE_WINDOWS),
+        lambda s: monitors.store_windows().read(s.target()),
     ),
     "arrival-delays": StreamJob(
         lambda s: monitors.arrival_delays().start(*s.topic(), s.target()),
-        lambda s: s.target().read(monitors.ARRIVAL_DELAYS),
+        lambda s: monitors.arrival_delays().read(s.target()),
     ),
     "sessions": StreamJob(
         lambda s: sessions.session_pieces().start(*s.topic(), s.target()),
@@ -60,15 +60,12 @@ JOBS = {
     ),
 }
 
-TABLES = (
-    dedupe.FIRST_EVENTS,
-    dedupe.CORRECTIONS,
-    monitors.STORE_WINDOWS,
-    monitors.ARRIVAL_DELAYS,
-    reports.PRODUCT_HOURS,
-    reports.AGENT_HOURS,
-    reports.BOARD_ITEMS,
-    reports.DAILY_RANKINGS,
-    reports.STORE_RANKINGS,
-    sessions.SESSION_PIECES,
+TABLES = (dedupe.FIRST_EVENTS, dedupe.CORRECTIONS, reports.DAILY_RANKINGS, reports.STORE_RANKINGS)
+LIVE_TABLES = (
+    monitors.store_windows(),
+    monitors.arrival_delays(),
+    reports.product_hours(),
+    reports.agent_hours(),
+    reports.daily_rankings(),
+    sessions.session_pieces(),
 )

@@ -1,8 +1,8 @@
 """Small helpers that steer how Spark evaluates a job."""
 
-from collections.abc import Callable, Iterable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from contextvars import copy_context
 from functools import reduce
 from typing import TypeVar
@@ -43,18 +43,26 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(_SHUFFLE_PARTITIONS))
 
 
-@contextmanager
-def narrowed_shuffle(spark: SparkSession, width: int) -> Iterator[None]:
-    """Use at most ``width`` shuffle partitions in the block. A stream started in it keeps that."""
-    usual = int(spark.conf.get(_SHUFFLE_PARTITIONS))
-    if usual <= width:
-        yield
-        return
-    spark.conf.set(_SHUFFLE_PARTITIONS, width)
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same table or stream in a session of its own, so that settings touch no other job."""
+    spark = rows.sparkSession
+    if all(spark.conf.get(name) == value for name, value in settings.items()):
+        return rows
+    own = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if own.conf.get(name, None) != value:
+            own.conf.set(name, value)
+    view = f"handover_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
     try:
-        yield
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+        spark.catalog.dropGlobalTempView(view)
+
+
+def with_shuffle_width(rows: DataFrame, at_most: int) -> DataFrame:
+    """The same rows, with no more shuffle partitions than this."""
+    return with_settings(rows, {_SHUFFLE_PARTITIONS: str(min(at_most, shuffle_width(rows)))})
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:

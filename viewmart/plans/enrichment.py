@@ -17,7 +17,7 @@ def enrich_views(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = new_workspace(spark, "views")
     views.untimed_events(events).write.parquet(f"{workspace}/rejected_events")
     countries = tables.countries(spark, data_dir)
-    enriched = views.enriched_views(tables.on_all_cores(events), countries, agents)
+    enriched = views.enriched_views(events, countries, agents)
     return tables.write_parquet(enriched, f"{workspace}/views", split_by="event_date")
 
 

@@ -3,16 +3,35 @@
 An archive lies in the past, so these jobs report on every day unless one is chosen.
 """
 
+import datetime
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewmart.analytics import reports, star_reports
 from viewmart.analytics.reports import EVERY_DAY, Day, by_country, counted
 from viewmart.enrichment.agents import AgentRules
 from viewmart.enrichment.views import valid_views, with_page_domain, with_referrer_host
+from viewmart.operators.execution import union_all
 from viewmart.sources import tables
-from viewmart.warehouse.relational import ExportedWarehouse
+from viewmart.storage.scratch import new_workspace
+from viewmart.storage.store import TableStore
+from viewmart.warehouse.model import COUNTRY
+from viewmart.warehouse.relational import ExportedWarehouse, import_tables
 
 FEATURED_PRODUCT = "70001"
+FEATURED_DOMAIN = "xc"
+REQUESTED_DAY = datetime.date(2024, 3, 7)
+
+_REPORT_ITEMS = {
+    "product_id": "item",
+    "country_name": "item",
+    "referrer_host": "item",
+    "browser": "item",
+    "store_id": "sub_item",
+    "os": "sub_item",
+}
 
 
 def report_top_products(spark: SparkSession, data_dir: str, day: Day = EVERY_DAY) -> DataFrame:
@@ -51,23 +70,73 @@ def report_product_hourly(
 def report_browser_os_hourly(spark: SparkSession, data_dir: str, day: Day = EVERY_DAY) -> DataFrame:
     """Hourly views per browser, per operating system and per pair of them."""
     agents = AgentRules(tables.agent_rules(spark, data_dir))
-    views = valid_views(tables.on_all_cores(tables.events(spark, data_dir)))
+    views = valid_views(tables.events(spark, data_dir))
     return reports.browser_os_hourly(counted(agents.label(views)), day)
 
 
-def star_daily_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_daily_rankings(spark: SparkSession, data_dir: str, day: Day = EVERY_DAY) -> DataFrame:
     """Each day's top products, countries and referrers in the stored daily fact."""
-    return star_reports.daily_rankings(ExportedWarehouse(spark, data_dir))
+    return star_reports.daily_rankings(ExportedWarehouse(spark, data_dir), day)
 
 
-def star_product_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How every product's views spread over the day in the stored hourly fact."""
-    return star_reports.product_hour_shares(ExportedWarehouse(spark, data_dir))
+def star_product_hourly(
+    spark: SparkSession, data_dir: str, product_id: str | None = None, day: Day = EVERY_DAY
+) -> DataFrame:
+    """How every product's views, or one's, spread over the day in the stored hourly fact."""
+    shares = star_reports.product_hour_shares(ExportedWarehouse(spark, data_dir), day)
+    return shares if product_id is None else shares.where(F.col("product_id") == product_id)
 
 
-def star_browser_os_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_browser_os_hourly(spark: SparkSession, data_dir: str, day: Day = EVERY_DAY) -> DataFrame:
     """The hourly views and share of each browser and system in the stored hourly fact."""
-    return star_reports.agent_hour_shares(ExportedWarehouse(spark, data_dir))
+    return star_reports.agent_hour_shares(ExportedWarehouse(spark, data_dir), day)
+
+
+def star_stores_by_country(
+    spark: SparkSession, data_dir: str, country: str | None = None
+) -> DataFrame:
+    """Each country's stores by their views in the stored store fact."""
+    return star_reports.country_stores(ExportedWarehouse(spark, data_dir), country)
+
+
+def star_reports_on_request(
+    spark: SparkSession,
+    data_dir: str,
+    day: Day = REQUESTED_DAY,
+    product_id: str = FEATURED_PRODUCT,
+    country: str | None = None,
+) -> DataFrame:
+    """Ask a copy of the stored warehouse for each of the six reports by itself.
+
+    The country is by default the first of the featured domain, if there is one.
+    """
+    store = TableStore(spark, new_workspace(spark, "requests"))
+    import_tables(ExportedWarehouse(spark, data_dir), store)
+    if country is None:
+        featured = store.read(COUNTRY).where(F.col("domain") == FEATURED_DOMAIN)
+        country = featured.agg(F.min("country_name")).first()[0]
+    names = [
+        n for n in star_reports.REPORT_NAMES if country is not None or n != "stores_by_country"
+    ]
+    return in_one_table(
+        {
+            name: star_reports.requested_report(store, name, day, product_id, country)
+            for name in names
+        }
+    )
+
+
+def in_one_table(named: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of the standard reports under common column names."""
+
+    def common(report: DataFrame) -> DataFrame:
+        items = (name for name in report.columns if name in _REPORT_ITEMS)
+        return report.withColumns({_REPORT_ITEMS[c]: F.col(c).cast("string") for c in items})
+
+    rows = union_all(
+        common(report).withColumn("report", F.lit(name)) for name, report in named.items()
+    )
+    return rows.select("report", "item", "sub_item", "hour", "rank", "views")
 
 
 def _views(spark: SparkSession, data_dir: str) -> DataFrame:

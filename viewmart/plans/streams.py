@@ -11,6 +11,7 @@ from viewmart.sources import tables
 from viewmart.storage.scratch import new_workspace
 from viewmart.storage.store import TableStore
 from viewmart.streaming import carts, dedupe, monitors, reports, sessions
+from viewmart.streaming.live_table import LiveTable
 from viewmart.streaming.replay import replay
 
 
@@ -28,25 +29,23 @@ def stream_stores_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_product_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every product's hourly views current, with late events correcting past hours."""
-    return _replayed(spark, data_dir, reports.product_hours().start).read(reports.PRODUCT_HOURS)
+    return _final_rows(spark, data_dir, reports.product_hours())
 
 
 def stream_browser_os_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly views per browser and operating system current."""
     hours = reports.agent_hours(AgentRules(tables.agent_rules(spark, data_dir)))
-    return _replayed(spark, data_dir, hours.start).read(reports.AGENT_HOURS)
+    return _final_rows(spark, data_dir, hours)
 
 
 def stream_sliding_store_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each store's views and cart adds of the last hour, every 15 minutes."""
-    store = _replayed(spark, data_dir, monitors.store_windows().start)
-    return store.read(monitors.STORE_WINDOWS).drop("window_date")
+    return _final_rows(spark, data_dir, monitors.store_windows()).drop("window_date")
 
 
 def stream_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly counts of how late events reach the topic."""
-    store = _replayed(spark, data_dir, monitors.arrival_delays().start)
-    return store.read(monitors.ARRIVAL_DELAYS)
+    return _final_rows(spark, data_dir, monitors.arrival_delays())
 
 
 def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +68,10 @@ def stream_view_to_cart(spark: SparkSession, data_dir: str) -> DataFrame:
     return carts.read_pairs(spark, path)
 
 
+def _final_rows(spark: SparkSession, data_dir: str, table: LiveTable) -> DataFrame:
+    return table.read(_replayed(spark, data_dir, table.start))
+
+
 def _replayed(
     spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery]
 ) -> TableStore:

@@ -34,6 +34,12 @@ MESSAGE_COLUMNS: Columns = {
     "received_at": "TIMESTAMP_LTZ",
     "payload": "BINARY",
 }
+MEND_COLUMNS = {
+    "mend_no": "BIGINT",
+    "partition_no": "BIGINT",
+    "offset_no": "BIGINT",
+    "payload": "BINARY",
+}
 MESSAGE_KEY = ("partition_no", "offset_no")
 
 # The values of an event's ``collection`` that mark the steps of a purchase.

@@ -2,12 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewmart.operators.execution import size_in_bytes
-from viewmart.schema import EVENT_COLUMNS, MESSAGE_COLUMNS, Columns, ddl
+from viewmart.schema import EVENT_COLUMNS, MEND_COLUMNS, MESSAGE_COLUMNS, Columns, ddl
 from viewmart.sources.lookups import read_agent_rules, read_country_lookup
-from viewmart.storage.files import row_groups
-
-_WORTH_DEALING_BYTES = range(2**20, 2**28)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,20 +16,6 @@ def read_parquet(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     return spark.read.schema(ddl(columns)).parquet(path)
 
 
-def on_all_cores(table: DataFrame) -> DataFrame:
-    """Deal a small Parquet table over the cores, ahead of work that is costly for each row.
-
-    One task reads a whole row group, so a table with very few leaves most cores idle. Any other
-    table is returned as it is.
-    """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    if size_in_bytes(table) not in _WORTH_DEALING_BYTES:
-        return table
-    files = table.inputFiles()[:cores]
-    busy_cores = sum(row_groups(table.sparkSession, file) for file in files)
-    return table.repartition(cores) if 4 * busy_cores <= cores else table
-
-
 def write_parquet(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
     """Write a new table and return it, read back. An existing path is an error.
 
@@ -56,6 +38,11 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, "view_messages"), MESSAGE_COLUMNS)
 
 
+def mends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New payloads that senders offered for messages of the topic."""
+    return read_parquet(spark, table_path(data_dir, "mended_messages"), MEND_COLUMNS)
+
+
 def countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries of each top-level domain."""
     return read_country_lookup(spark, table_path(data_dir, "country_tlds"))

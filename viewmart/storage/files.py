@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers don't offer."""
 
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
@@ -25,9 +26,10 @@ class Folder:
         """Whether the folder, or an entry in it, exists."""
         return self._fs.exists(self._hadoop_path(self / name))
 
-    def size(self, name: str) -> int:
-        """The bytes in a subfolder."""
-        return self._fs.getContentSummary(self._hadoop_path(self / name)).getLength()
+    def data_files(self, name: str) -> tuple[int, int]:
+        """The number of data files in a subfolder, and the subfolder's size in bytes."""
+        size = self._fs.getContentSummary(self._hadoop_path(self / name)).getLength()
+        return self.count(f"{name}/part-*"), size
 
     def names(self, pattern: str) -> list[str]:
         """The last path segments of the entries that match a glob, in ascending order."""
@@ -69,24 +71,30 @@ class Folder:
         return self._fs.globStatus(self._hadoop_path(f"{literal_root}/{pattern}")) or []
 
 
-class TemporaryFolder(Folder):
-    """A folder with a fresh name, made under ``parent``, that lasts until the application ends."""
+class FreshFolder(Folder):
+    """A folder under a random name that this process chose. Only such folders are ever removed."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/viewmart-temporary-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
         self._made = self._hadoop_path(self.path)
-        self._fs.mkdirs(self._made)
-        self._fs.deleteOnExit(self._made)
 
     def remove(self) -> None:
-        """Remove it early."""
+        """Remove it with all that it holds."""
         self._fs.cancelDeleteOnExit(self._made)
         self._fs.delete(self._made, True)
 
+    def remove_parts(self, names: Collection[str]) -> None:
+        """Remove those of its subfolders that have one of these names."""
+        for entry in self._matches("*=*"):
+            if entry.getPath().getName() in names:
+                self._fs.delete(entry.getPath(), True)
+
 
-def row_groups(spark: SparkSession, uri: str) -> int:
-    """The number of row groups in a Parquet file."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(spark._jvm.java.net.URI(uri))
-    settings = spark._jsparkSession.sessionState().newHadoopConf()
-    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    return reader.readFooter(settings, path).getBlocks().size()
+class TemporaryFolder(FreshFolder):
+    """A fresh folder under ``parent`` that lasts at most until the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent, "viewmart-temporary-")
+        self._fs.mkdirs(self._made)
+        self._fs.deleteOnExit(self._made)

@@ -5,11 +5,11 @@ optimizer its true size. It is removed when its ``scratch_scope`` or the applica
 """
 
 import re
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,15 +24,18 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The session's shared folder. Only a single-machine session may leave it unset."""
+    """The session's shared folder.
+
+    Only a single-machine session may leave it unset. It then works in a temporary folder under
+    ``spark.sql.warehouse.dir``, and its settings stay as they are.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="viewmart-"))
-    return context.getCheckpointDir()
+    return _local_root(context.applicationId)
 
 
 def new_workspace(spark: SparkSession, purpose: str) -> str:
@@ -90,3 +93,9 @@ def _new_folder(spark: SparkSession) -> TemporaryFolder:
     if (scope := _SCOPE.get()) is not None:
         scope.callback(folder.remove)
     return folder
+
+
+@lru_cache(maxsize=1)
+def _local_root(_application_id: str) -> str:
+    spark = SparkSession.active()
+    return TemporaryFolder(spark, spark.conf.get("spark.sql.warehouse.dir")).path

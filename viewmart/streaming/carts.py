@@ -1,5 +1,7 @@
 """Matching product page views with the cart adds that follow them."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,15 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from viewmart.enrichment.decoding import decode_views
 from viewmart.enrichment.views import device_timeline
 from viewmart.functions.payloads import may_hold
+from viewmart.operators.execution import shuffle_width
 from viewmart.operators.sequences import stretch_of
 from viewmart.operators.skew import hash_bucket
 from viewmart.schema import ADD_TO_CART, PRODUCT_PAGE
 from viewmart.sources.tables import read_parquet
-from viewmart.streaming.runner import StreamSettings
+from viewmart.storage.files import Folder
+from viewmart.streaming.runner import StreamSettings, with_state_on_disk
 
 MAX_SECONDS_TO_CART = 1_800
-DEFAULT_LANES = 8
 
+_WIDTH_FILE = "join-width"
 _PAIR_COLUMNS = {
     "view_partition": "BIGINT",
     "view_offset": "BIGINT",
@@ -30,14 +34,15 @@ _PAIR_COLUMNS = {
 def view_cart_pairs(
     messages: DataFrame,
     max_seconds: int = MAX_SECONDS_TO_CART,
-    lanes: int = DEFAULT_LANES,
+    width: int | None = None,
     max_wait: str | None = None,
 ) -> DataFrame:
     """Pair each product page view with its device's cart adds of that product soon after.
 
     Works on a stream or a table. The join key includes a stretch of time, so a device that keeps
-    polling one product meets only the cart adds nearby. Views are also dealt into ``lanes``, and
-    the much rarer cart adds copied to each, which splits a flood of one resent view.
+    polling one product meets only the cart adds nearby. Each key is also spread over a grid that
+    grows with ``width``, by default that of a shuffle: a view fills one row of it and a cart add
+    one column. They meet exactly once, and a flood of either is split.
 
     By default a message waits for partners without end. A ``max_wait`` such as ``"7 days"``
     pairs only messages received that close together, and lets a stream forget older ones.
@@ -45,8 +50,11 @@ def view_cart_pairs(
     if max_wait:
         messages = messages.withWatermark("received_at", max_wait)
     second, stretch = F.col("second"), 4 * max_seconds
+    # Views are far the more common, so they get more lanes and fewer copies.
+    view_lanes = max(math.ceil(math.sqrt(width or shuffle_width(messages))), 2)
+    lanes = {"view": view_lanes, "cart": view_lanes.bit_length()}
 
-    def side(collection: str, name: str) -> DataFrame:
+    def side(collection: str, name: str, other: str) -> DataFrame:
         likely = messages.where(may_hold(F.col("payload"), collection))
         steps = device_timeline(decode_views(likely, ["device_id", "product_id", "collection"]))
         return steps.where(F.col("collection") == collection).select(
@@ -56,19 +64,18 @@ def view_cart_pairs(
             F.col("partition_no").alias(f"{name}_partition"),
             F.col("offset_no").alias(f"{name}_offset"),
             F.col("received_at").alias(f"{name}_received"),
+            hash_bucket(["partition_no", "offset_no"], lanes[name]).alias(f"{name}_lane"),
+            F.explode(F.sequence(F.lit(0), F.lit(lanes[other] - 1))).alias(f"{other}_lane"),
         )
 
-    views = side(PRODUCT_PAGE, "view").withColumns(
-        {"stretch": stretch_of(second, stretch), "lane": hash_bucket(["view_offset"], lanes)}
-    )
+    views = side(PRODUCT_PAGE, "view", "cart").withColumn("stretch", stretch_of(second, stretch))
     reach = F.sequence(stretch_of(second - max_seconds, stretch), stretch_of(second, stretch))
     carts = (
-        side(ADD_TO_CART, "cart")
+        side(ADD_TO_CART, "cart", "view")
         .withColumn("stretch", F.explode(reach))
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
         .withColumnRenamed("second", "cart_second")
     )
-    pairs = views.join(carts, ["device_id", "product_id", "stretch", "lane"])
+    pairs = views.join(carts, ["device_id", "product_id", "stretch", "view_lane", "cart_lane"])
     if max_wait:
         received, wait = F.col("view_received"), F.expr(f"INTERVAL {max_wait}")
         pairs = pairs.where(F.col("cart_received").between(received - wait, received + wait))
@@ -84,10 +91,15 @@ def start_cart_matching(
 ) -> StreamingQuery:
     """Write each pair once, whichever of its messages arrives first.
 
-    Waiting messages are held in Spark's state, so run this with the RocksDB state store.
+    Waiting messages are held in Spark's state, on disk.
     """
-    pairs = view_cart_pairs(messages, max_wait=max_wait)
-    return settings.writer(pairs).format("parquet").start(path)
+    # The state is keyed by lane, so a restart on another cluster must keep the first width.
+    checkpoint = Folder(messages.sparkSession, settings.checkpoint)
+    checkpoint.create_once(_WIDTH_FILE, str(shuffle_width(messages)))
+    pairs = view_cart_pairs(
+        messages, width=int(checkpoint.read_text(_WIDTH_FILE)), max_wait=max_wait
+    )
+    return settings.writer(with_state_on_disk(pairs)).format("parquet").start(path)
 
 
 def read_pairs(spark: SparkSession, path: str) -> DataFrame:

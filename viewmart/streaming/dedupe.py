@@ -16,7 +16,7 @@ from viewmart.operators.joins import lookup_join
 from viewmart.schema import MESSAGE_KEY
 from viewmart.storage.scratch import cached
 from viewmart.storage.store import LoadId, Table, TableStore
-from viewmart.streaming.runner import StreamSettings, start_batches
+from viewmart.streaming.runner import StreamSettings, start_batches, with_state_on_disk
 
 _POSITION = ("received_at", *MESSAGE_KEY)
 
@@ -30,7 +30,7 @@ def start_dedupe(
 ) -> StreamingQuery:
     """Write the first event of each id, and every event without one, however far apart they are.
 
-    The state grows with the number of ids, so run this with Spark's RocksDB state store.
+    The state grows with the number of ids, so it is kept on disk.
     """
     firsts = (
         decode(messages, ["id"])
@@ -58,7 +58,8 @@ def start_dedupe(
             if not corrections.isEmpty():
                 transaction.append(CORRECTIONS, corrections)
 
-    return start_batches(union_all([firsts, events]), store, settings, keep_firsts, "update")
+    stream = with_state_on_disk(union_all([firsts, events]))
+    return start_batches(stream, store, settings, keep_firsts, "update")
 
 
 def read_first_events(store: TableStore) -> DataFrame:

@@ -51,6 +51,7 @@ class _CrashingLoad:
         self._load = load
         self._facts_allowed = threading.Semaphore(1)
         self.read_together = load.read_together
+        self.highest_keys = load.highest_keys
 
     def append(self, table: Table, rows: DataFrame) -> None:
         if isinstance(table, Fact) and not self._facts_allowed.acquire(blocking=False):

@@ -1,37 +1,47 @@
 """Tables that a stream keeps current, however late its events are.
 
 A streaming aggregation must either drop events behind a watermark or hold every past day in its
-state. Here the written table is the state: each batch is summarised and merged into just the
-days that it touches, and the days that it doesn't touch cost nothing.
+state. Here the written table is the state. A batch appends only its own changes, readers merge
+them with the older rows, and now and then the rows of each changed day are folded into one set.
 """
 
+import logging
+from collections import Counter
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from viewmart.storage.scratch import cached, scratch_scope
-from viewmart.storage.store import LoadId, Table, TableStore, partitions_of
+from viewmart.storage.scratch import scratch_scope
+from viewmart.storage.store import ConflictError, LoadId, Table, TableStore, Transaction
 from viewmart.streaming.runner import StreamSettings, start_batches
 
+log = logging.getLogger(__name__)
+
 Step = Callable[[DataFrame], DataFrame]
+Derive = Callable[[Transaction, DataFrame], None]
 
 
 @dataclass(frozen=True)
 class LiveTable:
     """A table split by day, and how messages change it.
 
-    ``summarise`` turns a batch of messages into rows of the table. ``merge`` combines those with
-    the stored rows of the same days, and must give the same result for any split into batches.
-    Each ``derived`` table is recomputed from the changed days, in the same commit.
+    ``summarise`` turns a batch of messages into changes. ``merge`` combines rows of the same days,
+    and must give the same result for any split into batches. ``derive`` is given the changes, to
+    update other tables in the same commit.
+
+    A stream folds the table after every ``fold_every`` batches, and then frees the folders that it
+    replaced at least ``retention_seconds`` before.
     """
 
     table: Table
     summarise: Step
     merge: Step
-    derived: Mapping[Table, Step] = field(default_factory=dict)
+    derive: Derive | None = None
+    fold_every: int = 60
+    retention_seconds: float = 3_600
 
     def start(
         self, messages: DataFrame, settings: StreamSettings, store: TableStore
@@ -39,28 +49,40 @@ class LiveTable:
         """Upsert every batch of the stream into the store."""
         return start_batches(messages, store, settings, partial(self.upsert, store))
 
+    def read(self, store: TableStore) -> DataFrame:
+        """The table with all changes so far. A filter on the day skips the other days' files."""
+        return self.table.conform(self.merge(store.read(self.table)))
+
     def upsert(self, store: TableStore, messages: DataFrame, load: LoadId) -> None:
-        """Merge one batch into the table, unless that load was applied before."""
-        if not store.has_applied(load):
-            with scratch_scope():
-                self._merge_into(store, self.table.conform(self.summarise(messages)), load)
-
-    def _merge_into(self, store: TableStore, changes: DataFrame, load: LoadId) -> None:
-        with cached(changes), store.transaction(load) as transaction:
-            days = partitions_of(changes, self.table.split_by)
-            if not days:
-                return
-            merged = self.merge(transaction.read(self.table, days).unionByName(changes))
-            transaction.replace(self.table, merged, days)
-            for table, derive in self.derived.items():
-                transaction.replace(table, derive(transaction.read(self.table, days)), days)
+        """Add one batch's changes to the table, unless that load was applied before."""
+        if store.has_applied(load):
+            return
+        with scratch_scope(), store.transaction(load) as transaction:
+            written = transaction.swap(self.table, [], self.summarise(messages))
+            if written and self.derive:
+                self.derive(transaction, store.scan(self.table, written))
+        if (load.number + 1) % self.fold_every == 0:
+            try:
+                self.fold(store)
+            except ConflictError as conflict:
+                log.info("%s is folded next time: %s", self.table.name, conflict)
+            store.release(self.retention_seconds)
+
+    def fold(self, store: TableStore) -> None:
+        """Merge the stored rows of each day that has changed. A stream may go on meanwhile."""
+        with store.transaction() as transaction:
+            days = {folder: folder.rpartition("/")[2] for folder in transaction.folders(self.table)}
+            writes = Counter(days.values())
+            if old := [folder for folder, day in days.items() if writes[day] > 1]:
+                merged = self.merge(store.scan(self.table, old))
+                transaction.swap(self.table, old, merged.hint("rebalance", self.table.split_by))
 
 
 def running_totals(
     table: Table,
     rows_of: Step,
     measures: Mapping[str, Callable[[str], Column]],
-    derived: Mapping[Table, Step] | None = None,
+    derive: Derive | None = None,
 ) -> LiveTable:
     """A live table of measures such as sums and maxima, grouped by all its other columns."""
 
@@ -68,4 +90,4 @@ def running_totals(
         groups = rows.groupBy(*(column for column in table.columns if column not in measures))
         return groups.agg(*(aggregate(name).alias(name) for name, aggregate in measures.items()))
 
-    return LiveTable(table, lambda messages: combine(rows_of(messages)), combine, derived or {})
+    return LiveTable(table, lambda messages: combine(rows_of(messages)), combine, derive)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewmart.operators.execution import narrowed_shuffle
+from viewmart.operators.execution import with_shuffle_width
 from viewmart.sources.topic import folder_messages
 from viewmart.storage.files import Folder, TemporaryFolder
 from viewmart.storage.scratch import scratch_root
@@ -20,10 +20,19 @@ _MIN_TASK_MESSAGES = 2_500
 _MAX_TASK_MESSAGES = 250_000
 
 
-def replay(archive: DataFrame, workspace: str, start_job: StartJob, batches: int = 3) -> None:
-    """Feed archived messages to a job in about ``batches`` batches, with a restart on the way.
+def replay(
+    archive: DataFrame,
+    workspace: str,
+    start_job: StartJob,
+    batches: int = 3,
+    max_batch_messages: int | None = None,
+) -> None:
+    """Feed all archived messages to a job in about ``batches`` batches, with a restart on the way.
 
-    The oldest messages make the first batch. The job is then stopped with the others unread, as
+    A large archive takes more batches, since none holds over ``max_batch_messages``: by default
+    what the cluster's cores take on in one wave of tasks.
+
+    The oldest messages come first. The job is then stopped with the others unread, as
     a deployment would stop it, and started again from its checkpoint under ``workspace``. The
     copy of the messages that the job follows is temporary.
     """
@@ -34,8 +43,10 @@ def replay(archive: DataFrame, workspace: str, start_job: StartJob, batches: int
     is_later = ~is_early | F.col("received_at").isNull()
 
     cores = spark.sparkContext.defaultParallelism
-    batch_files = min(max(total // batches // _MIN_TASK_MESSAGES, 1), cores)
-    file_messages = max(math.ceil(total / batches / batch_files), 1)
+    max_batch_messages = max_batch_messages or cores * _MAX_TASK_MESSAGES
+    batch_messages = min(math.ceil(total / batches), max_batch_messages)
+    batch_files = min(max(batch_messages // _MIN_TASK_MESSAGES, 1), cores)
+    file_messages = max(math.ceil(batch_messages / batch_files), 1)
     # Every shuffle partition of a stateful job saves files in every batch, even an empty one.
     state_partitions = max(cores, total // _MAX_TASK_MESSAGES)
 
@@ -43,9 +54,9 @@ def replay(archive: DataFrame, workspace: str, start_job: StartJob, batches: int
     settings = StreamSettings(f"{workspace}/checkpoint", drain=True)
     for part, part_batches in ((is_early, 1), (is_later, max(batches - 1, 1))):
         new_files = _deliver(archive.where(part), topic, file_messages)
-        pace = {"maxFilesPerTrigger": str(max(math.ceil(new_files / part_batches), 1))}
-        with narrowed_shuffle(spark, state_partitions):
-            query = start_job(folder_messages(spark, topic.path, pace), settings)
+        files = min(math.ceil(new_files / part_batches), max_batch_messages // file_messages)
+        stream = folder_messages(spark, topic.path, {"maxFilesPerTrigger": str(max(files, 1))})
+        query = start_job(with_shuffle_width(stream, state_partitions), settings)
         try:
             query.awaitTermination()
         finally:

@@ -1,7 +1,5 @@
 """The standard reports, kept current straight from the topic."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,8 +9,9 @@ from viewmart.analytics.reports import counted, total_views
 from viewmart.enrichment.agents import AgentLabeller
 from viewmart.enrichment.decoding import decode_views
 from viewmart.enrichment.views import with_hosts, with_page_domain
+from viewmart.operators.joins import lookup_join
 from viewmart.storage.scratch import cached
-from viewmart.storage.store import LoadId, Table, TableStore
+from viewmart.storage.store import LoadId, Table, TableStore, Transaction, partitions_of
 from viewmart.streaming.live_table import LiveTable, running_totals
 from viewmart.streaming.runner import StreamSettings, start_batches
 
@@ -57,8 +56,8 @@ def product_hours() -> LiveTable:
     return running_totals(PRODUCT_HOURS, rows_of, {"views": F.sum})
 
 
-def agent_hours(agents: AgentLabeller) -> LiveTable:
-    """Hourly views per browser and operating system."""
+def agent_hours(agents: AgentLabeller | None = None) -> LiveTable:
+    """Hourly views per browser and operating system. Only writing needs ``agents``."""
 
     def rows_of(messages: DataFrame) -> DataFrame:
         return counted(agents.label(decode_views(messages, ["user_agent"])))
@@ -66,17 +65,16 @@ def agent_hours(agents: AgentLabeller) -> LiveTable:
     return running_totals(AGENT_HOURS, rows_of, {"views": F.sum})
 
 
-def daily_rankings(countries: DataFrame) -> LiveTable:
+def daily_rankings(countries: DataFrame | None = None) -> LiveTable:
     """Each day's top products, countries and referrers, written to ``DAILY_RANKINGS``.
 
     The counts of all items are kept beside the lists, since any item may still climb into one.
+    Only writing needs ``countries``.
     """
     items = {"product": "product_id", "country": "domain", "referrer": "referrer_host"}
-    names = countries.select(
-        F.lit("country").alias("board"), F.col("domain").alias("item"), "country_name"
-    )
 
     def rows_of(messages: DataFrame) -> DataFrame:
+        names = countries.selectExpr("'country' AS board", "domain AS item", "country_name")
         views = with_hosts(decode_views(messages, ["product_id", "current_url", "referrer_url"]))
         item = F.when(F.col("board") == "country", F.col("country_name")).otherwise(F.col("item"))
         return (
@@ -86,8 +84,20 @@ def daily_rankings(countries: DataFrame) -> LiveTable:
             .dropna(subset="item")
         )
 
-    top_lists = partial(reports.top_of_boards, day_columns=["event_date"])
-    return running_totals(BOARD_ITEMS, rows_of, {"views": F.sum}, {DAILY_RANKINGS: top_lists})
+    return running_totals(BOARD_ITEMS, rows_of, {"views": F.sum}, _update_rankings)
+
+
+def _update_rankings(transaction: Transaction, changes: DataFrame) -> None:
+    """Rank the old leaders with the changed items. Counts only rise, so no other can get in."""
+    days, key = partitions_of(changes, "event_date"), ["event_date", "board", "item"]
+    changed = lookup_join(transaction.read(BOARD_ITEMS, days), changes.select(*key), key, "semi")
+    contenders = (
+        total_views(changed, *key)
+        .unionByName(transaction.read(DAILY_RANKINGS, days).drop("rank"))
+        .groupBy(*key)
+        .agg(F.max("views").alias("views"))
+    )
+    transaction.replace(DAILY_RANKINGS, reports.top_of_boards(contenders, ["event_date"]), days)
 
 
 def start_store_rankings(

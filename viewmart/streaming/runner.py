@@ -9,23 +9,36 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from viewmart.operators.execution import with_settings
 from viewmart.storage.store import ConflictError, LoadId
 
 log = logging.getLogger(__name__)
 
 DEFAULT_TRIGGER_SECONDS = 60
 
+_STREAM_WRITER = "stream-"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamSettings:
     """Where a stream records its progress, and how often it runs.
 
     With ``drain``, it works through the messages that are there and then stops by itself.
+
+    A stream with a new checkpoint reads the topic from its start. It therefore refuses a target
+    that another stream has loaded, unless ``share_target`` promises that their messages differ.
     """
 
     checkpoint: str
     trigger_seconds: float = DEFAULT_TRIGGER_SECONDS
     drain: bool = False
+    share_target: bool = False
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """A writer for the stream with these settings."""
@@ -41,6 +54,14 @@ class Target(Protocol):
     def has_applied(self, load: LoadId) -> bool:
         """Whether the load was committed before."""
 
+    def writers(self) -> set[str]:
+        """The writers that have committed a load."""
+
+
+def with_state_on_disk(stream: DataFrame) -> DataFrame:
+    """Have a stream keep its state in RocksDB, where it may outgrow the executors' memory."""
+    return with_settings(stream, _STATE_ON_DISK)
+
 
 def start_batches(
     stream: DataFrame,
@@ -58,12 +79,14 @@ def start_batches(
 
     def deliver(batch: DataFrame, number: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        load = LoadId(f"stream-{query_id or settings.checkpoint}", number)
+        load = LoadId(f"{_STREAM_WRITER}{query_id or settings.checkpoint}", number)
         if target.has_applied(load):
             # Stateful operators save their state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             log.info("batch %d was committed before, and is skipped", number)
             return
+        if number == 0 and not settings.share_target:
+            _refuse_other_streams(target)
         started = time.monotonic()
         try:
             apply(batch, load)
@@ -73,3 +96,11 @@ def start_batches(
         log.info("batch %d committed in %.1f s", number, time.monotonic() - started)
 
     return settings.writer(stream).outputMode(output_mode).foreachBatch(deliver).start()
+
+
+def _refuse_other_streams(target: Target) -> None:
+    if any(writer.startswith(_STREAM_WRITER) for writer in target.writers()):
+        raise RuntimeError(
+            "another stream has loaded this target, so messages could count twice; restore its"
+            " checkpoint, or start after its last offsets and choose to share the target"
+        )

@@ -44,8 +44,8 @@ def session_pieces() -> LiveTable:
 
 
 def read_sessions(store: TableStore) -> DataFrame:
-    """Every session so far, open ones included. Only pieces near midnight are shuffled."""
-    pieces = store.read(SESSION_PIECES).drop("event_date")
+    """Every session so far, open ones included."""
+    pieces = session_pieces().read(store).drop("event_date")
     earliest_day = stretch_of(F.col("first") - SESSION_GAP, DAY_SECONDS)
     near_midnight = earliest_day != stretch_of(F.col("last") + SESSION_GAP, DAY_SECONDS)
     whole = pieces.where(~near_midnight).unionByName(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewmart.operators.execution import union_all
-from viewmart.operators.joins import lookup_join
+from viewmart.operators.joins import fits_broadcast, lookup_join
 from viewmart.operators.skew import hash_bucket
 from viewmart.warehouse.model import COUNTRY, DATE, WHOLE_DAY, Dimension
 
@@ -54,12 +54,14 @@ def stored_members(rows: DataFrame, dimensions: Sequence[Dimension]) -> DataFram
 
 
 def needed_members(
-    views: DataFrame,
+    seen: DataFrame,
     dimensions: Sequence[Dimension],
     stored: DataFrame,
     countries: DataFrame | None,
 ) -> DataFrame:
-    """Every member that the views lead to, once; ``is_new`` and without a key if not stored.
+    """Every member that ``seen_values`` lead to, once; ``is_new`` and without a key if not stored.
+
+    Pass the values as a written table. If that is small, no stored member is shuffled in vain.
 
     Null equals null, so it becomes a member only once. Should a member be stored twice, its
     oldest key is used, so that no view counts twice. A day with any stored slot gains no more.
@@ -69,8 +71,9 @@ def needed_members(
     """
     # Two structs are equal even if they hold nulls, as long as those are in the same places.
     value = f"struct(dimension, {', '.join(_seen_columns(dimensions))}) AS value"
-    seen = seen_values(views, dimensions).selectExpr("*", value)
-    known = stored.selectExpr("*", value).join(seen.select("value"), "value")
+    wanted = F.broadcast(seen) if fits_broadcast(seen) else seen
+    seen, stored_values = seen.selectExpr("*", value), stored.selectExpr("*", value)
+    known = stored_values.join(wanted.selectExpr(value), "value", "semi")
     in_lane = Window.partitionBy("lane").orderBy("value")
     same_value = in_lane.rangeBetween(Window.currentRow, Window.currentRow)
     serial = (F.row_number().over(in_lane) - 1).cast("bigint") * KEY_LANES + F.col("lane")
@@ -87,10 +90,14 @@ def needed_members(
     )
 
 
-def with_surrogate_keys(members: DataFrame, stored: DataFrame) -> DataFrame:
-    """Give the new ones of ``needed_members`` keys above all stored keys. Keys have gaps."""
-    highest = stored.agg(F.coalesce(F.max("key"), F.lit(0))).scalar()
-    return members.withColumn("key", F.coalesce("key", highest + 1 + F.col("serial")))
+def highest_key(members: DataFrame) -> int:
+    """The highest key of some members, or 0 if there are none."""
+    return members.agg(F.max("key")).first()[0] or 0
+
+
+def with_surrogate_keys(members: DataFrame, highest: int) -> DataFrame:
+    """Give the new ones of ``needed_members`` keys above the highest stored. Keys have gaps."""
+    return members.withColumn("key", F.coalesce("key", F.col("serial") + 1 + highest))
 
 
 def rows_of(dimension: Dimension, members: DataFrame) -> DataFrame:

@@ -2,11 +2,20 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from viewmart.operators.joins import lookup_join
 from viewmart.operators.skew import HotKeys
-from viewmart.warehouse.model import COUNTRY, DATE, WHOLE_DAY, Dimension, Fact
+from viewmart.warehouse.model import (
+    COUNTRY,
+    DATE,
+    DAY_COLUMNS,
+    DAY_FOLDER,
+    WHOLE_DAY,
+    Dimension,
+    Fact,
+)
 
 
 def key_lookup(dimension: Dimension, members: DataFrame, whole_day: bool = False) -> DataFrame:
@@ -37,4 +46,19 @@ def with_keys(
 def fact_rows(fact: Fact, views: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
     """The rows that the views add to a fact, given the distinct members that they need."""
     lookups = [key_lookup(d, members[d], fact.whole_day) for d in fact.dimensions]
-    return with_keys(views, lookups).select(*fact.columns)
+    rows = with_keys(views, lookups)
+    if not fact.split_by:
+        return rows.select(*fact.columns)
+    folder = F.when(F.col(DATE.key).isNotNull(), day_name()).alias(DAY_FOLDER)
+    return rows.select(*fact.columns, folder).hint("rebalance", DAY_FOLDER)
+
+
+def day_name() -> Column:
+    """The name of the folder for a row's ``year``, ``month`` and ``day``."""
+    return F.concat_ws("-", *DAY_COLUMNS)
+
+
+def in_day_folders(rows: DataFrame, dates: DataFrame) -> DataFrame:
+    """Stored fact rows, ready to be written again: a quiet day to one file, a busy day to many."""
+    folders = dates.select(DATE.key, day_name().alias(DAY_FOLDER))
+    return lookup_join(rows, folders, [DATE.key]).hint("rebalance", DAY_FOLDER)

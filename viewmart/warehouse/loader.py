@@ -1,6 +1,6 @@
 """Loading a batch of messages or events into the star schema."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,10 +19,12 @@ from viewmart.functions.times import calendar_parts
 from viewmart.operators.execution import run_together
 from viewmart.operators.joins import fits_broadcast
 from viewmart.storage.scratch import materialize, scratch_scope
-from viewmart.storage.store import LoadId, Table, partitions_of
+from viewmart.storage.store import LoadId, Table
 from viewmart.warehouse.dimensions import (
+    highest_key,
     needed_members,
     rows_of,
+    seen_values,
     stored_members,
     with_surrogate_keys,
 )
@@ -69,11 +71,12 @@ class StarLoader:
 
     A batch is decoded and labelled a single time and shared by all its writes. ``dimensions``
     and ``facts`` narrow a load to part of the schema; ``countries`` and ``agents`` are needed
-    only if their dimensions are among those loaded.
+    only if their dimensions are among those loaded. If ``countries`` is a function, it is asked for
+    the list once in each load, so that a stream picks up edits without a restart.
     """
 
     warehouse: Warehouse
-    countries: DataFrame | None = None
+    countries: DataFrame | Callable[[], DataFrame] | None = None
     agents: AgentLabeller | None = None
     dimensions: Sequence[Dimension] = DIMENSIONS
     facts: Sequence[Fact] = FACTS
@@ -101,9 +104,15 @@ class StarLoader:
         if self.warehouse.has_applied(load_id):
             return
         with scratch_scope(), self.warehouse.transaction(load_id) as load:
-            batch = self._natural_keys(views)
-            # The dimensions alone read the batch only once.
-            self._write(load, materialize(batch) if self.facts else batch, rejected or {})
+            self.add_views(load, views, rejected)
+
+    def add_views(
+        self, load: Load, views: DataFrame, rejected: dict[Table, DataFrame] | None = None
+    ) -> None:
+        """Add views to a load in progress, which the caller commits with its other changes."""
+        batch = self._natural_keys(views)
+        # The dimensions alone read the batch only once.
+        self._write(load, materialize(batch) if self.facts else batch, rejected or {})
 
     def _natural_keys(self, views: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         if self.warehouse.refuses_nul:
@@ -131,21 +140,29 @@ class StarLoader:
 
     def _extend_dimensions(self, load: Load, views: DataFrame) -> DataFrame:
         """Append the unseen members, and return all those that the views need, with keys."""
-        members, growing = self._find_members(load, views)
+        seen = materialize(seen_values(views, self.dimensions))
+        countries = materialize(self.countries()) if callable(self.countries) else self.countries
+        members, growing, highest = self._find_members(load, seen, countries)
         appends = [partial(load.append, d, rows_of(d, members.where("is_new"))) for d in growing]
         run_together(self.warehouse.spark, appends)
+        load.highest_keys.update({dimension.name: highest for dimension in self.dimensions})
         if growing and self.warehouse.assigns_keys:
-            members, missing = self._find_members(load, views)
+            members, missing, _ = self._find_members(load, seen, countries)
             if missing:
                 raise RuntimeError(f"the database altered the new members of {missing[0].name}")
         return members
 
-    def _find_members(self, load: Load, views: DataFrame) -> tuple[DataFrame, list[Dimension]]:
-        """The members that the views need, and the dimensions that lack some of them."""
-        stored = stored_members(load.read_together(self.dimensions), self.dimensions)
-        members = needed_members(views, self.dimensions, stored, self.countries)
+    def _find_members(
+        self, load: Load, seen: DataFrame, countries: DataFrame | None
+    ) -> tuple[DataFrame, list[Dimension], int]:
+        """The members for the seen values, the dimensions that lack some, and the highest key."""
+        stored = stored_members(load.read_together(self.dimensions, seen), self.dimensions)
+        members, highest = needed_members(seen, self.dimensions, stored, countries), 0
         if not self.warehouse.assigns_keys:
-            members = with_surrogate_keys(members, stored)
+            noted = [load.highest_keys.get(dimension.name) for dimension in self.dimensions]
+            highest = highest_key(stored) if None in noted else max(noted)
+            members = with_surrogate_keys(members, highest)
         members = materialize(members)
-        lacking = partitions_of(members.where("is_new"), "dimension")
-        return members, [d for d in self.dimensions if d.name in lacking]
+        added = dict(members.where("is_new").groupBy("dimension").max("key").collect())
+        growing = [dimension for dimension in self.dimensions if dimension.name in added]
+        return members, growing, max([highest, *(key or 0 for key in added.values())])

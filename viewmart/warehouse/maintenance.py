@@ -9,47 +9,53 @@ from pyspark.sql import functions as F
 from viewmart.functions.urls import canonical_host
 from viewmart.operators.joins import lookup_join
 from viewmart.storage.scratch import materialize
-from viewmart.storage.store import (
-    LoadId,
-    Table,
-    TableStore,
-    Transaction,
-    partitions_of,
-    split_column,
-)
-from viewmart.warehouse.model import DAILY_VIEWS, REFERRER, Tables
+from viewmart.storage.store import LoadId, Table, TableStore, partitions_of, split_column
+from viewmart.warehouse.facts import in_day_folders
+from viewmart.warehouse.model import DAILY_VIEWS, DATE, DATED_FACTS, DAY_FOLDER, REFERRER, Tables
 
-# A folder of this size is worth no further merging.
-LARGE_FOLDER_BYTES = 256 * 2**20
+# Files of this mean size are worth no further merging.
+LARGE_FILE_BYTES = 8 * 2**20
 
 
 def compact(
     store: TableStore,
     table: Table,
     split_by: str | None = None,
-    large_bytes: int = LARGE_FOLDER_BYTES,
+    large_bytes: int = LARGE_FILE_BYTES,
 ) -> None:
     """Rewrite the small files that many loads left as few large ones, keeping every row.
 
-    With ``split_by``, rows go to one folder per value of that column. Folders that are large or
-    gain nothing are left alone, so the work follows what was loaded since the last time. Readers
+    With ``split_by``, rows go to one folder per value of that column. Large files, and a file
+    with no other to join, stay, so the work follows what was loaded since the last time. Readers
     switch to the new files only after their rows were counted, so a job that stops midway
     changes nothing. A stream may go on loading meanwhile.
     """
     target = dataclasses.replace(table, split_by=split_by or table.split_by)
     with store.transaction() as transaction:
-        old = _worth_rewriting(store, transaction, target, large_bytes)
+        folders = transaction.folders(target)
+        misplaced = [folder for folder in folders if split_column(folder) != target.split_by]
+        joined = []
+        if misplaced and target.split_by:
+            arriving = _packed(store, target, store.scan(target, misplaced))
+            joined = transaction.folders(target, partitions_of(arriving, target.split_by))
+        placed = sorted(set(folders) - set(misplaced))
+        old = misplaced + _with_small_files(store, placed, joined, large_bytes)
         if not old:
             return
         rows = store.scan(target, old)
-        # Unlike a repartition, a rebalance splits a value with many rows over several tasks.
-        packed = rows.hint("rebalance", *filter(None, [target.split_by]))
-        new = transaction.swap(target, old, packed)
+        new = transaction.swap(target, old, _packed(store, target, rows))
         expected, written = rows.count(), store.scan(target, new).count()
         if written != expected:
             raise RuntimeError(f"compacting {table.name} wrote {written} rows for {expected}")
 
 
+def ensure_day_folders(store: TableStore) -> None:
+    """Move any fact rows that were written without a folder per day into such folders."""
+    for fact in DATED_FACTS:
+        if any(split_column(f) != DAY_FOLDER for f in store.manifest().tables.get(fact.name, [])):
+            compact(store, fact)
+
+
 def files_per_value(rows: DataFrame, column: str) -> DataFrame:
     """How many data ``files`` of a stored table hold rows with each value of a column."""
     return (
@@ -86,25 +92,34 @@ def merge_referrers(source: Tables, store: TableStore, load: LoadId) -> DataFram
             F.nullif("host", F.lit("")).alias("referrer_host"),
             "members",
         )
-        facts = lookup_join(tables.read(DAILY_VIEWS), moves, [REFERRER.key])
         transaction.replace(REFERRER, survivors)
-        transaction.replace(
-            DAILY_VIEWS, facts.withColumn(REFERRER.key, F.coalesce("survivor", REFERRER.key))
-        )
+        has_expired = source is store and transaction.folders(DAILY_VIEWS.expired)
+        for fact in (DAILY_VIEWS, DAILY_VIEWS.expired) if has_expired else (DAILY_VIEWS,):
+            rows = lookup_join(tables.read(fact), moves, [REFERRER.key])
+            moved = rows.withColumn(REFERRER.key, F.coalesce("survivor", REFERRER.key))
+            transaction.replace(fact, in_day_folders(moved, tables.read(DATE)))
     return survivors
 
 
-def _worth_rewriting(
-    store: TableStore, transaction: Transaction, table: Table, large_bytes: int
+def _packed(store: TableStore, table: Table, rows: DataFrame) -> DataFrame:
+    if table.split_by == DAY_FOLDER and DAY_FOLDER not in table.columns:
+        return in_day_folders(rows, store.read(DATE))
+    # Unlike a repartition, a rebalance splits a value with many rows over several tasks.
+    return rows.hint("rebalance", *filter(None, [table.split_by]))
+
+
+def _with_small_files(
+    store: TableStore, folders: list[str], joined: list[str], large_bytes: int
 ) -> list[str]:
-    """The folders that aren't split as they should be, and the small ones with company."""
-    folders = transaction.folders(table)
-    misplaced = [folder for folder in folders if split_column(folder) != table.split_by]
-    by_value = defaultdict(list)
-    for folder in set(folders) - set(misplaced):
-        by_value[folder.rpartition("/")[2] if table.split_by else None].append(folder)
-    crowded = {folder for same in by_value.values() if len(same) > 1 for folder in same}
-    if misplaced and table.split_by:
-        arriving = partitions_of(store.scan(table, misplaced), table.split_by)
-        crowded.update(transaction.folders(table, arriving))
-    return misplaced + sorted(f for f in crowded if store.root.size(f) < large_bytes)
+    """The folders of small files that have company, or will be ``joined`` by misplaced rows."""
+    by_value: dict[str | None, dict[str, int]] = defaultdict(dict)
+    for folder in folders:
+        files, size = store.root.data_files(folder)
+        if size < files * large_bytes:
+            by_value[split_column(folder) and folder.rpartition("/")[2]][folder] = files
+    return [
+        folder
+        for small in by_value.values()
+        for folder in small
+        if sum(small.values()) > 1 or folder in joined
+    ]

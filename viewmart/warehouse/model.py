@@ -17,6 +17,8 @@ from viewmart.storage.store import LoadId, Table
 # Each day has a slot for every hour from 0 to 23, and this one for the day as a whole.
 WHOLE_DAY = 24
 DAY_COLUMNS = ["year", "month", "day"]
+# Facts with a date have a folder per day. Its name is text, as old loads left impossible days.
+DAY_FOLDER = "day_name"
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,13 @@ class Fact(Table):
     def of(cls, name: str, dimensions: Sequence[Dimension], whole_day: bool = False) -> "Fact":
         """A fact with one key column per dimension."""
         columns = {dimension.key: "BIGINT" for dimension in dimensions}
-        return cls(name, columns, dimensions=tuple(dimensions), whole_day=whole_day)
+        split_by = DAY_FOLDER if DATE in dimensions else None
+        return cls(name, columns, split_by, tuple(dimensions), whole_day)
+
+    @property
+    def expired(self) -> Table:
+        """The table in which the fact's old rows live on as counts."""
+        return Table(f"{self.name}_expired", {**self.columns, "views": "BIGINT"}, self.split_by)
 
 
 PRODUCT = Dimension("dim_product", {"product_key": "BIGINT", "product_id": "STRING"})
@@ -80,6 +88,7 @@ STORE_VIEWS = Fact.of("fact_store_views", [STORE, COUNTRY])
 HOURLY_VIEWS = Fact.of("fact_hourly_views", [PRODUCT, USER_AGENT, DATE])
 DAILY_VIEWS = Fact.of("fact_daily_views", [DATE, COUNTRY, PRODUCT, REFERRER], whole_day=True)
 FACTS = (STORE_VIEWS, HOURLY_VIEWS, DAILY_VIEWS)
+DATED_FACTS = (HOURLY_VIEWS, DAILY_VIEWS)
 
 STAR_TABLES = (*DIMENSIONS, *FACTS)
 
@@ -98,8 +107,10 @@ class Tables(Protocol):
 class Load(Protocol):
     """A load in progress."""
 
-    def read_together(self, tables: Sequence[Table]) -> DataFrame:
-        """The rows of some dimensions, including the members that this load has added."""
+    highest_keys: dict[str, int]
+
+    def read_together(self, tables: Sequence[Dimension], seen: DataFrame) -> DataFrame:
+        """At least the members with the ``seen`` values, including those that this load added."""
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""
@@ -114,5 +125,8 @@ class Warehouse(Tables, Protocol):
     def has_applied(self, load: LoadId) -> bool:
         """Whether the load was committed before."""
 
+    def writers(self) -> set[str]:
+        """The writers that have committed a load."""
+
     def transaction(self, load: LoadId) -> AbstractContextManager[Load]:
         """Publish the block's facts together, and record the load with them."""

@@ -15,6 +15,7 @@ from viewmart.sources.tables import read_parquet, table_path
 from viewmart.storage.files import Folder
 from viewmart.storage.store import LoadId, Table, TableStore
 from viewmart.warehouse import model
+from viewmart.warehouse.facts import in_day_folders
 
 _FACT_COLUMNS = {
     "product_key": "product_id",
@@ -53,16 +54,21 @@ def from_relational(table: Table, rows: DataFrame) -> DataFrame:
 
 
 class ExportedWarehouse:
-    """A relational warehouse that was exported to the ``stored_...`` tables of a data folder."""
+    """A relational warehouse that was exported to the ``stored_...`` tables of a data folder.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    Tables that are ``left_out`` count as empty, and so does the store fact if the export lacks it.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, left_out: Sequence[Table] = ()):
         self.spark = spark
         self._data_dir = data_dir
+        self._left_out = left_out
 
     def read(self, table: Table) -> DataFrame:
-        """The table's rows. An export may lack the store fact, which then has none."""
+        """The table's rows."""
         path = table_path(self._data_dir, EXPORT_NAMES[table])
-        if table == model.STORE_VIEWS and not Folder(self.spark, path).exists():
+        is_lacking = table == model.STORE_VIEWS and not Folder(self.spark, path).exists()
+        if is_lacking or table in self._left_out:
             return table.empty(self.spark)
         columns = {name: table.columns[c] for c, name in relational_names(table).items()}
         return read_parquet(self.spark, path, columns).toDF(*table.columns)
@@ -78,5 +84,9 @@ def import_tables(
     if any(store.manifest().tables.get(table.name) for table in tables):
         raise ValueError(f"{store.root.path} already holds rows whose keys could clash")
 
+    def rows_of(table: Table) -> DataFrame:
+        rows = source.read(table)
+        return in_day_folders(rows, source.read(model.DATE)) if table.split_by else rows
+
     with store.transaction(load) as transaction:
-        run_together(store.spark, [partial(transaction.append, t, source.read(t)) for t in tables])
+        run_together(store.spark, [partial(transaction.append, t, rows_of(t)) for t in tables])

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.operators.execution import union_all
-from viewmart.operators.joins import lookup_join
+from viewmart.operators.joins import fits_broadcast, lookup_join
 from viewmart.operators.skew import HotKeys
-from viewmart.storage.store import Table
+from viewmart.storage.scratch import materialize
+from viewmart.storage.store import Table, TableStore
 from viewmart.warehouse.model import (
     DAILY_VIEWS,
     DATE,
@@ -21,6 +22,21 @@ from viewmart.warehouse.model import (
 )
 
 
+def fact_views(tables: Tables, fact: Fact, day: datetime.date | None = None) -> DataFrame:
+    """A fact's keys with their ``views``: one for each row, and the counts of expired rows.
+
+    A ``day`` chooses a store's folders, and reaches any scan as a filter on its slots' keys.
+    """
+    one_view = F.lit(1).cast("bigint")
+    if isinstance(tables, TableStore) and fact.split_by:
+        folders = day and [f"{day.year}-{day.month}-{day.day}"]
+        rows = tables.read(fact, folders).withColumn("views", one_view)
+        rows = rows.unionByName(tables.read(fact.expired, folders))
+    else:
+        rows = tables.read(fact).withColumn("views", one_view)
+    return rows.where(F.col(DATE.key).isin(_slot_keys(tables, day))) if day else rows
+
+
 def count_views(
     tables: Tables,
     fact: Fact,
@@ -31,16 +47,17 @@ def count_views(
 
     The result has each dimension's key and natural key, and ``event_date`` with the date
     dimension; they are null where a row has no member. Rows are counted on their keys before
-    any name is joined. A ``day`` reaches the scan as a filter on its slots' keys.
+    any name is joined.
     """
     by = by or fact.dimensions
-    rows = tables.read(fact)
-    if day is not None:
-        rows = rows.where(F.col(DATE.key).isin(_slot_keys(tables, day)))
-    counts = rows.groupBy(*(d.key for d in by)).agg(F.count("*").alias("views"))
-    for dimension in by:
-        keys = [dimension.key]
-        counts = lookup_join(counts, tables.read(dimension), keys, hot=HotKeys(rows, keys))
+    members = {dimension.key: tables.read(dimension) for dimension in by}
+    keyed = fact_views(tables, fact, day).groupBy(*members).agg(F.sum("views").alias("views"))
+    if not all(map(fits_broadcast, members.values())):
+        # Hot keys are then measured on the counts, and the fact is still read only once.
+        keyed = materialize(keyed)
+    counts = keyed
+    for key, rows in members.items():
+        counts = lookup_join(counts, rows, [key], hot=HotKeys(keyed, [key]))
     return counts.withColumn("event_date", slot_date()) if DATE in by else counts
 
 
