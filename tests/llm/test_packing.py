@@ -11,9 +11,9 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import BLANK_TEXTS, corpus, in_key_order, prose
 from tests.support import rows
-from viewmart.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
+from viewmart.llm.packing import ID_TYPE, assemble_sequences, cut_into_pieces, pack_pieces
 from viewmart.llm.packing_plan import plan_packing
-from viewmart.llm.tokenizer import ID_TYPE, TokenizerFile
+from viewmart.llm.tokenizer import TokenizerFile
 
 
 def bins_used(counts, capacity):

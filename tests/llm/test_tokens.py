@@ -2,7 +2,7 @@
 
 import hashlib
 
-import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,11 +12,11 @@ from tokenizers import Tokenizer
 from tests.llm.support import BLANK_TEXTS, by_key, corpus, in_key_order, plain_corpus, prose
 from tests.support import frame
 from viewmart.llm.token_counts import CountCache, count_tokens
-from viewmart.llm.tokenizer import ID_TYPE, TokenizerFile
+from viewmart.llm.tokenizer import TokenizerFile
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
 FRAGMENTS = [
-    *" \n\t\r\xa0\x85\x1c\u2028\u3000\u0301\0Σİ😀.1",
+    *" \n\t\r\xa0\x85\x1c\u2028\u3000\u0301\0Σİ😀.1,!ßÉÿ×",
     " ",
     " ",
     "the",
@@ -37,12 +37,13 @@ def library_encoder(file):
 @pytest.mark.parametrize("name", FILES)
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name):
     file = TokenizerFile.read(name)
-    ours, theirs = file.encoder(), library_encoder(file)
+    encode = library_encoder(file)
+    any_text = st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)
 
-    @settings(max_examples=500, deadline=None, database=None)
-    @given(st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join))
-    def check(text):
-        assert np.frombuffer(ours(text), ID_TYPE).tolist() == theirs(text)
+    @settings(max_examples=200, deadline=None, database=None)
+    @given(st.lists(any_text, min_size=1))
+    def check(texts):
+        assert file.encode(pa.array(texts)).to_pylist() == list(map(encode, texts))
 
     check()
 

@@ -9,18 +9,21 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewmart.llm.corpus import Corpus, store
 from viewmart.llm.packing_plan import Bins, plan_packing
-from viewmart.llm.tasks import Batches, map_batches, slices
-from viewmart.llm.tokenizer import ID_TYPE, TokenizerFile
+from viewmart.llm.tasks import Batches, map_batches, offsets, ranges, slices, split_bytes
+from viewmart.llm.tokenizer import TokenizerFile
 from viewmart.operators.joins import lookup_join
 from viewmart.operators.skew import HotKeys
 from viewmart.storage.scratch import materialize
 
+ID_TYPE = np.dtype("<u4")
+
 _SLICE_BYTES = 4 << 20
 _PIECES = pa.schema(
     {
@@ -63,7 +66,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     pieces = materialize(pieces)
     plan = plan_packing(dict(pieces.groupBy("length").count().take(capacity + 1)), capacity)
-    places = pieces.sparkSession.createDataFrame(_table(list(_places(plan)), _PLACES))
+    places = pa.Table.from_struct_array(pa.array(list(_places(plan)), pa.struct(_PLACES)))
+    places = pieces.sparkSession.createDataFrame(places)
     placed = lookup_join(store(_ranked_by_length(pieces)), store(places), ["length"], "inner")
     return placed.where("_rank >= _from AND _rank < _to").select(
         *pieces.drop("sequence_id", "offset").columns,
@@ -90,20 +94,16 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _cut(tokenizer: TokenizerFile, capacity: int, end_id: int, batches: Batches) -> Batches:
-    width = ID_TYPE.itemsize
-    end = end_id.to_bytes(width, "little")
     for batch in slices(batches, "text", _SLICE_BYTES):
-        encode, rows = tokenizer.encoder(), []
-        for key, doc_id, text in zip(*batch.to_pydict().values(), strict=True):
-            ids = encode(text) + end
-            for piece, start in enumerate(range(0, len(ids) // width, capacity)):
-                part = ids[start * width : (start + capacity) * width]
-                rows.append((key, doc_id, piece, start, len(part) // width, part))
-        yield from _table(rows, _PIECES).to_batches()
-
-
-def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
-    return pa.Table.from_struct_array(pa.array(rows, pa.struct(schema)))
+        encoded = tokenizer.encode(batch["text"])
+        ids = np.insert(encoded.values.to_numpy(), encoded.offsets[1:], end_id).astype(ID_TYPE)
+        sizes = encoded.value_lengths().to_numpy() + 1
+        counts = -(-sizes // capacity)
+        rows, piece = np.repeat(np.arange(len(sizes)), counts), ranges(0 * counts, counts)
+        lengths = np.minimum(sizes[rows] - piece * capacity, capacity)
+        parts = split_bytes(ids, offsets(lengths) * ID_TYPE.itemsize)
+        owners = batch.select(["key", "doc_id"]).take(rows).columns
+        yield pa.record_batch([*owners, piece, piece * capacity, lengths, parts], schema=_PIECES)
 
 
 def _places(plan: list[Bins]) -> Iterator[tuple[int, ...]]:

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmart.llm.corpus import Corpus, attach
-from viewmart.llm.tasks import Batches, map_batches
-from viewmart.llm.tokenizer import ID_TYPE, TokenizerFile
+from viewmart.llm.tasks import Batches, map_batches, slices
+from viewmart.llm.tokenizer import TokenizerFile
 from viewmart.operators.joins import lookup_join
 from viewmart.storage.files import Folder
 from viewmart.storage.scratch import materialize
 
+_SLICE_BYTES = 4 << 20
 _COUNTS = "content_digest BINARY, n_tokens BIGINT"
 
 
@@ -73,9 +74,6 @@ def count_tokens(corpus: Corpus, tokenizer: TokenizerFile, cache: CountCache) ->
 
 
 def _count(tokenizer: TokenizerFile, batches: Batches) -> Batches:
-    for batch in batches:
-        encode = tokenizer.encoder()
-        counts = [len(encode(text.as_py())) // ID_TYPE.itemsize for text in batch["text"]]
-        yield pa.record_batch(
-            {"content_digest": batch["content_digest"], "n_tokens": pa.array(counts, pa.int64())}
-        )
+    for batch in slices(batches, "text", _SLICE_BYTES):
+        counts = tokenizer.encode(batch["text"]).value_lengths().cast(pa.int64())
+        yield pa.record_batch({"content_digest": batch["content_digest"], "n_tokens": counts})

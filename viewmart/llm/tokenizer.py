@@ -4,32 +4,33 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
 from importlib.metadata import version
 from pathlib import Path
 
-import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-# Token ids travel as little-endian unsigned 32-bit integers, laid end to end.
-ID_TYPE = np.dtype("<u4")
+from viewmart.llm.word_encoder import LETTERS, MARKS, WordEncoder
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
-# The split pattern of the published tokenizers that drop white space and mark word ends.
-_WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# How the published tokenizers that drop white space and mark word ends split a text.
+_INTO_WORDS = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
 _WORDWISE_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
-_SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
-_MAX_REMEMBERED_WORDS = 800_000
-_MAX_REMEMBERED_CHARS = 32
 
 
 @dataclass(frozen=True)
@@ -61,92 +62,61 @@ class TokenizerFile:
             return F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]+", " "))
         return text
 
-    def encoder(self) -> Callable[[str], bytes]:
-        """A function from a whole text to its ids, without added tokens, truncation or padding."""
-        return _encoder(self)
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of whole, non-null texts, without added tokens, truncation or padding."""
+        return _encoder(self)(texts)
 
 
 @lru_cache(maxsize=1)
-def _encoder(file: TokenizerFile) -> Callable[[str], bytes]:
+def _encoder(file: TokenizerFile) -> Callable[[pa.Array], pa.ListArray]:
     if file.library == "sentencepiece":
-        processor = SentencePieceProcessor(model_proto=file.content)
-        return lambda text: _packed(processor.encode(text))
-
+        return partial(_one_by_one, SentencePieceProcessor(model_proto=file.content).encode)
     tokenizer = Tokenizer.from_buffer(file.content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode(text: str) -> bytes:
-        return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
-
     settings = json.loads(file.content)
-    return (
-        _WordMemory(encode).encode
-        if _splits_at_spaces(settings) or _drops_white_space(settings)
-        else encode
-    )
-
-
-class _WordMemory(dict):
-    """Encodes word by word and remembers recent words, which is many times faster.
-
-    The ids are the library's own, provided that no token reaches from a word into the next space.
-    """
-
-    def __init__(self, encode: Callable[[str], bytes]):
-        super().__init__()
-        self._encode = encode
+    if _splits_at_spaces(settings) or _drops_white_space(settings):
+        return WordEncoder(tokenizer, settings["model"]).encode
+    return partial(_one_by_one, lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self._encode(" " + word)
-        if len(word) <= _MAX_REMEMBERED_CHARS:
-            if len(self) >= _MAX_REMEMBERED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text."""
-        words = iter(_SPACE_AFTER_WORD.split(text))
-        return self._encode(next(words)) + b"".join(map(self.__getitem__, words))
-
-
-def _packed(ids: Sequence[int]) -> bytes:
-    return np.array(ids, ID_TYPE).tobytes()
+def _one_by_one(encode: Callable[[str], list[int]], texts: pa.Array) -> pa.ListArray:
+    return pa.array([encode(text) for text in texts.to_pylist()], pa.list_(pa.uint32()))
 
 
 def _splits_at_spaces(settings: dict) -> bool:
     """Whether this is a plain byte-level tokenizer, whose tokens end where a word meets a space."""
-    split = settings["pre_tokenizer"] or {}
-    is_byte_level = split.get("type") == "ByteLevel" and split.get("use_regex", True)
-    return (
-        is_byte_level
-        and not (split["add_prefix_space"] or settings["normalizer"])
-        and _is_plain(settings)
-    )
+    is_plain = _has_plain_merges(settings) and not settings["normalizer"]
+    return is_plain and _is_byte_level(settings["pre_tokenizer"] or {}, splits=True)
 
 
 def _drops_white_space(settings: dict) -> bool:
     """Whether the tokenizer treats each word by itself and gives white space no token."""
-    normalizer, split = settings["normalizer"] or {}, settings["pre_tokenizer"] or {}
-    into_words = {
-        "type": "Split",
-        "pattern": {"Regex": _WORD_END_PATTERN},
-        "behavior": "Removed",
-        "invert": True,
-    }
+    normalizer = settings["normalizer"] or {}
+    steps = (settings["pre_tokenizer"] or {}).get("pretokenizers", [])
     return (
-        split.get("pretokenizers", [split])[:1] == [into_words]
-        and all(
-            step in _WORDWISE_NORMALIZERS for step in normalizer.get("normalizers", [normalizer])
-        )
-        and _is_plain(settings)
+        _has_plain_merges(settings)
+        and steps[:-1] == [_INTO_WORDS]
+        and _is_byte_level(steps[-1], splits=False)
+        and all(s in _WORDWISE_NORMALIZERS for s in normalizer.get("normalizers", [normalizer]))
     )
 
 
-def _is_plain(settings: dict) -> bool:
-    """Whether encoding is repeatable, and no special token holds or swallows white space."""
-    return not settings["model"].get("dropout") and not any(
-        token["lstrip"] or token["rstrip"] or re.search(r"\s", token["content"])
-        for token in settings["added_tokens"]
+def _is_byte_level(step: dict, splits: bool) -> bool:
+    is_unprefixed = step.get("type") == "ByteLevel" and not step["add_prefix_space"]
+    return is_unprefixed and step.get("use_regex", True) == splits
+
+
+def _has_plain_merges(settings: dict) -> bool:
+    """Whether merges alone decide, and no added token touches white space or a word's end."""
+    model = settings["model"]
+    extras = ("dropout", "continuing_subword_prefix", "ignore_merges")
+    cuttable = re.compile(rf"[\s{MARKS}]|^[{LETTERS}]+$")
+    return (
+        model.get("type") == "BPE"
+        and not any(map(model.get, extras))
+        and not any(
+            token["lstrip"] or token["rstrip"] or cuttable.search(token["content"])
+            for token in settings["added_tokens"]
+        )
     )
