@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewmart.operators.joins import fits_broadcast, lookup_join
+from viewmart.operators.joins import lookup_join
 from viewmart.operators.ranking import ranked_overall
 from viewmart.storage.scratch import materialize
 
@@ -36,21 +36,16 @@ class Corpus:
 
 
 def attach(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join rows that hold texts to at most one row of findings per ``key``.
+    """Join bulky rows to at most one row of findings per ``key``, without sorting the bulky ones.
 
-    Findings of a checked size are broadcast. Otherwise the texts are shuffled, but never sorted.
+    Findings grow with the corpus, so they are never broadcast.
     """
-    return rows.join(findings.hint("broadcast" if fits_broadcast(findings) else "shuffle_hash"), "key", how)
+    return rows.join(findings.hint("shuffle_hash"), "key", how)
 
 
 def keep_where(rows: DataFrame, verdicts: DataFrame, kept: Column) -> DataFrame:
-    """The rows whose verdict meets a condition. ``verdicts`` has one row for every ``key``.
-
-    Only the keys of the rarer outcome are joined, so the texts often needn't move at all.
-    """
-    n_kept, n_rows = verdicts.agg(F.count_if(kept), F.count("*")).first()
-    rarer, how = (kept, "semi") if 2 * n_kept < n_rows else (~kept, "anti")
-    return attach(rows, materialize(verdicts.where(rarer).select("key")), how)
+    """The rows whose verdict, found by ``key``, meets a condition."""
+    return attach(rows, verdicts.where(kept).select("key"), "semi")
 
 
 def narrow(rows: DataFrame) -> DataFrame:
@@ -84,13 +79,19 @@ def _with_keys(rows: DataFrame) -> DataFrame:
 
     repeated = materialize(uses.where(unclear).select("doc_id"))
     plain = lookup_join(rows.where(doc_id.isNotNull()), repeated, ["doc_id"], "anti")
-    others = lookup_join(rows, repeated, ["doc_id"], "semi").unionByName(rows.where(doc_id.isNull()))
+    others = lookup_join(rows, repeated, ["doc_id"], "semi").unionByName(
+        rows.where(doc_id.isNull())
+    )
     others = materialize(
-        others.select("doc_id", F.struct("*").alias("row"), F.monotonically_increasing_id().alias("turn"))
+        others.select(
+            "doc_id", F.struct("*").alias("row"), F.monotonically_increasing_id().alias("turn")
+        )
     )
     order = [doc_id.asc_nulls_last(), F.xxhash64("row"), "turn"]
     numbered = materialize(ranked_overall(others.withColumn("one", F.lit(1)), order, "one"))
     firsts = numbered.groupBy("doc_id").agg(F.min("rank").alias("first"))
     key = F.when(F.col("rank") == F.col("first"), doc_id).otherwise(F.col("rank") + (highest or 0))
     renamed = lookup_join(numbered, firsts, ["doc_id"]).select(key.alias("key"), "row.*")
-    return materialize(plain.withColumn("key", doc_id).unionByName(renamed).select(*renamed.columns))
+    return materialize(
+        plain.withColumn("key", doc_id).unionByName(renamed).select(*renamed.columns)
+    )
