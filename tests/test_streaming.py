@@ -254,7 +254,8 @@ def test_a_limited_wait_lets_cart_matching_forget(spark, feed, tmp_path):
     feed.run(*job, messages=[step(0)])
     query = feed.run(*job, messages=[step(1, "add_to_cart"), step(86_400, product="q")])
     assert rows(carts.read_pairs(spark, job[1]), "view_offset", "cart_offset") == [(0, 1)]
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    # Only the last view is left, once for each of the two cart lanes.
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
 
 
 def test_the_archive_is_an_exact_copy(spark, odd_dir, tmp_path):
