@@ -8,6 +8,7 @@ from tests.support import events_frame, frame, messages_frame, rows, settings
 from viewmart.cli import main, streams
 from viewmart.cli.arguments import build_parser
 from viewmart.cli.settings import read_options
+from viewmart.schema import MEND_COLUMNS, ddl
 from viewmart.sources.jdbc import embedded_database
 from viewmart.storage.store import TableStore
 from viewmart.warehouse.model import USER_AGENT
@@ -49,6 +50,18 @@ def test_from_the_topic_to_published_reports(spark, run, tmp_path):
     assert rows(days, "day", "hourly_rows", "agrees") == [(28, 10, True), (29, 2, True)]
 
 
+def test_repair_expiry_and_a_single_report(spark, run, tmp_path):
+    mend = (1, *shop.MESSAGES[-1][:2], shop.MESSAGES[0][-1])
+    frame(spark, [mend], ddl(MEND_COLUMNS)).write.parquet(str(tmp_path / "mends"))
+    run(f"backfill --messages @topic --warehouse @warehouse {LOOKUPS}")
+    run(f"reload --mends @mends --warehouse @warehouse {LOOKUPS}")
+    run(f"rebuild --events @events --warehouse @warehouse {LOOKUPS} --output @damaged")
+    run("expire --warehouse @warehouse --before 2024-05-29")
+    run("report top_countries --warehouse @warehouse --day 2024-05-28 --output @report")
+    assert spark.read.parquet(str(tmp_path / "damaged")).isEmpty()
+    assert rows(spark.read.parquet(str(tmp_path / "report")))[0] == (1, "Chile", 3)
+
+
 def test_from_a_database_to_a_parquet_warehouse(spark, run, tmp_path):
     with embedded_database(spark) as database:
         options = f"url={database.url}\nconnections=2\ntable.dim_store=shops\n"
