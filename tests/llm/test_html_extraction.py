@@ -35,6 +35,13 @@ TEMPLATES = {
     "nameless": """<table><tr><td>{menu}<td><h2>{title}</h2><p>{one}<p>{two}<p>{three}</table>
         <div><a href=a>Imprint</a> | <a href=b>Contact us</a></div>
         <div>&copy; 2001 Somebody</div>""",
+    "meaningless names": """<div class=x1>{menu}</div><div class=x2>{other}</div><div class=x3>
+        <h1>{title}</h1><p>{one}<p>{two}<p>{three}</div><div class=x4><div><p>{other}</div>
+        <div><p>{other}</div></div><div class=x5>{other}</div>""",
+    "in sections": """{menu}<div><div><h1>{title}</h1><p>{one}<p>{two}</div>
+        <div><p>{three}</div></div><div>{other}</div>""",
+    "flat": """{menu}<h1>{title}</h1><p>{one}<p>{two}<p>{three}
+        <h3>2 Comments</h3><p>{other}<p>{other}""",
     "in a form": """<form id=page><div class=menu>{menu}</div><div id=content><h1>{title}</h1>
         <p>{one}<p>{two}<p>{three}</div><div class=footer>{other}</div></form>""",
 }

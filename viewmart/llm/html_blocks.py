@@ -4,6 +4,7 @@ No tree is built. One pass over the tags keeps a stack of the open elements, for
 are never closed or never opened, and takes linear time on any input.
 """
 
+import itertools
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -39,6 +40,9 @@ FURNITURE_WORDS = frozenset(
 # A class such as "has-sidebar" or "tag-cookies" says nothing about what the element is.
 _QUALIFIERS = frozenset("category has no tag with without".split())
 
+# The number of the element that holds all others.
+PAGE = 0
+
 _MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:-->|\Z)) | [!?][^>]*>?
            | (/?)([a-zA-Z][^\s/>]*) ((?:=\s*"[^"]*"|=\s*'[^']*'|[^>=]+|=)*) >? )""",
@@ -62,11 +66,21 @@ class Setting(NamedTuple):
 
 
 class Block(NamedTuple):
-    """A run of text between block-level tags, and the share of it that is in links."""
+    """A run of text between block-level tags, and the share of it that is in links.
+
+    ``parent`` and ``grandparent`` number the two block-level elements around the block's own.
+    """
 
     text: str
     link_density: float
     setting: Setting
+    parent: int = PAGE
+    grandparent: int = PAGE
+
+    @property
+    def words(self) -> int:
+        """The number of words, or an estimate from the length for scripts that use no spaces."""
+        return max(self.text.count(" ") + 1, len(self.text.encode()) // 12)
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -76,22 +90,23 @@ def text_blocks(html: str) -> list[Block]:
         if part is not None:
             parts.append(part)
         elif parts:
-            if text := " ".join("".join(text for text, _ in parts).split()):
-                sizes = [(len(text.strip()), setting) for text, setting in parts]
-                linked = sum(size for size, setting in sizes if setting.link)
-                blocks.append(Block(text, linked / sum(size for size, _ in sizes), max(sizes)[1]))
+            if text := " ".join("".join(part.text for part in parts).split()):
+                sizes = [len(part.text.strip()) for part in parts]
+                linked = sum(size for size, part in zip(sizes, parts) if part.setting.link)
+                longest = parts[sizes.index(max(sizes))]
+                blocks.append(longest._replace(text=text, link_density=linked / sum(sizes)))
             parts = []
     return blocks
 
 
-def _visible_text(html: str) -> Iterator[tuple[str, Setting] | None]:
-    """Each piece of text with its setting, and None wherever a block ends."""
+def _visible_text(html: str) -> Iterator[Block | None]:
+    """Each piece of text between two tags, and None wherever a block ends."""
     elements, position = _OpenElements(), 0
     while position < len(html):
         markup = _MARKUP.search(html, position)
         text = html[position : markup.start() if markup else None]
         if text and not elements.setting.hidden:
-            yield _decoded(text), elements.setting
+            yield elements.holding(_decoded(text))
         if not markup:
             break
         position = markup.end()
@@ -101,7 +116,7 @@ def _visible_text(html: str) -> Iterator[tuple[str, Setting] | None]:
             if not closing and not attributes.endswith("/"):
                 position = _RAW_TEXT_END[tag].search(html, position).end()
         elif tag == "br":
-            yield " ", elements.setting
+            yield elements.holding(" ")
         elif tag:
             was_hidden = elements.setting.hidden
             elements.close(tag) if closing else elements.open(tag, attributes)
@@ -122,9 +137,15 @@ class _OpenElements:
 
     def __init__(self):
         self.setting = Setting()
-        self._stack: list[tuple[str, Setting]] = []
+        self._innermost = (PAGE, PAGE, PAGE)
+        self._numbers = itertools.count(PAGE + 1)
+        self._stack: list[tuple[str, Setting, tuple[int, ...]]] = []
         self._counts: Counter[str] = Counter()
 
+    def holding(self, text: str) -> Block:
+        """A piece of text at the current place."""
+        return Block(text, 0.0, self.setting, *self._innermost[1:])
+
     def open(self, tag: str, attributes: str) -> None:
         """Enter an element, unless it can have no content."""
         if tag in VOID or attributes.endswith(('"/', "'/", " /")) or attributes == "/":
@@ -134,7 +155,9 @@ class _OpenElements:
             innermost == "p" and tag not in _WITHIN_BLOCK
         ):
             self.close(innermost)
-        self._stack.append((tag, self.setting))
+        self._stack.append((tag, self.setting, self._innermost))
+        if tag not in INLINE and tag not in ("html", "head", "body"):
+            self._innermost = (next(self._numbers), *self._innermost[:2])
         self._counts[tag] += 1
         self.setting = _setting_inside(self.setting, tag, attributes)
 
@@ -142,7 +165,7 @@ class _OpenElements:
         """Leave the innermost element with this tag, if there is one, and all within it."""
         closed = None
         while closed != tag and self._counts[tag]:
-            closed, self.setting = self._stack.pop()
+            closed, self.setting, self._innermost = self._stack.pop()
             self._counts[closed] -= 1
 
 

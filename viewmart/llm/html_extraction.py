@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from viewmart.llm.decision_tree import Tree, fit_tree, predict
 from viewmart.llm.html_blocks import Block, text_blocks
 from viewmart.llm.labelled_layouts import labelled_pages
+from viewmart.llm.markup_hints import markup_hints
 from viewmart.llm.tasks import Batches, map_batches, slices
 
 FEATURES = (
@@ -29,36 +30,16 @@ FEATURES = (
     "next_words",
     "is_heading",
 )
-# The values of ``markup_hint``, from the least likely place for main text to the most likely.
-IN_FURNITURE, BESIDE_MAIN, UNMARKED, IN_MAIN, IN_ARTICLE = range(5)
 
 _SLICE_BYTES = 4 << 20
 
 
 def block_features(blocks: Sequence[Block]) -> list[tuple[float, ...]]:
     """The ``FEATURES`` of each block of a page."""
-    is_wrapped = all(block.setting.form for block in blocks)
-
-    def is_furniture(block: Block) -> bool:
-        return block.setting.furniture or (block.setting.form and not is_wrapped)
-
-    prose = [block for block in blocks if block.link_density < 0.5 and not is_furniture(block)]
-    has_article = any(block.setting.article for block in prose)
-    has_main = any(block.setting.main for block in prose)
-
-    def hint(block: Block) -> int:
-        if is_furniture(block):
-            return IN_FURNITURE
-        if has_article:
-            return IN_ARTICLE if block.setting.article else BESIDE_MAIN
-        if has_main:
-            return IN_MAIN if block.setting.main else BESIDE_MAIN
-        return UNMARKED
-
-    shapes = [(0.0, 0), *((block.link_density, _n_words(block.text)) for block in blocks), (0.0, 0)]
+    shapes = [(0.0, 0), *((block.link_density, block.words) for block in blocks), (0.0, 0)]
     return [
-        (hint(block), *shapes[at + 1], *shapes[at], *shapes[at + 2], block.setting.heading)
-        for at, block in enumerate(blocks)
+        (hint, *shapes[at + 1], *shapes[at], *shapes[at + 2], blocks[at].setting.heading)
+        for at, hint in enumerate(markup_hints(blocks))
     ]
 
 
@@ -103,11 +84,6 @@ def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:
     return map_batches(rows, partial(_extract, tree), rows.schema)
 
 
-def _n_words(text: str) -> int:
-    """The number of words, or an estimate from the length for scripts that use no spaces."""
-    return max(text.count(" ") + 1, len(text.encode()) // 12)
-
-
 def _extract(tree: Tree, batches: Batches) -> Batches:
     for batch in slices(batches, "text", _SLICE_BYTES):
         texts = [main_text(html, tree) for html in batch["text"].to_pylist()]
