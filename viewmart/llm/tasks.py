@@ -1,9 +1,9 @@
 """Running this package's Python code in Spark tasks, on batches of bounded size."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +20,8 @@ from viewmart.storage.scratch import scratch_root
 Batches = Iterator[pa.RecordBatch]
 Schema = pa.Schema | StructType | str
 
+_SHIPPING = threading.Lock()
+
 
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: Schema
@@ -92,13 +94,13 @@ def _for_spark(schema: Schema) -> StructType | str:
 
 def _ship_library(spark: SparkSession) -> None:
     name = f"viewmart-{viewmart.__version__}.zip"
-    if not any(path.endswith(name) for path in spark.sparkContext.listFiles):
-        folder = TemporaryFolder(spark, scratch_root(spark))
-        folder.create_once(name, _library_archive())
-        spark.sparkContext.addPyFile(f"{folder.full_path()}/{name}")
+    with _SHIPPING:
+        if not any(path.endswith(name) for path in spark.sparkContext.listFiles):
+            folder = TemporaryFolder(spark, scratch_root(spark))
+            folder.create_once(name, _library_archive())
+            spark.sparkContext.addPyFile(f"{folder.full_path()}/{name}")
 
 
-@lru_cache(maxsize=1)
 def _library_archive() -> bytes:
     package = Path(viewmart.__file__).parent
     content = io.BytesIO()
