@@ -11,12 +11,14 @@ that gets no rows returns none.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmart.llm.corpus import Corpus, keep_where, settle, store
+from viewmart.llm.corpus import Corpus, keep_where, store
 from viewmart.llm.decontamination import find_contamination
 from viewmart.llm.jobs import packing_manifest, read_table
 from viewmart.llm.line_dedup import remove_repeated_lines
 from viewmart.llm.near_duplicates import near_duplicate_components
 from viewmart.llm.quality import score_quality
+from viewmart.sources.tables import write_parquet
+from viewmart.storage.scratch import new_workspace
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -71,11 +73,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents, writing each result as shared Parquet files."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to a folder's documents, and return the places of their pieces.
+
+    Each stage's result stays as Parquet under its name in ``output``, by default a new folder under
+    ``spark.checkpoint.dir``. The texts that were packed are those of the last stage but one.
+    """
+    output = output or new_workspace(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = write_parquet(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
 
 
