@@ -47,15 +47,11 @@ def rebuild_days(loader: StarLoader, archive: DataFrame) -> DataFrame:
     store = loader.warehouse
     ensure_day_folders(store)
     with store.transaction(store.next_load("rebuild")) as load:
-        damaged = materialize(
-            reconcile_facts(store).where("NOT agrees").select(DAY_COLUMNS).dropna()
-        )
-        views = valid_views(archive).select(*LOADED_FIELDS, "event_time")
-        views = materialize(
-            lookup_join(
-                views.withColumns(calendar_parts("event_time")), damaged, DAY_COLUMNS, "semi"
-            )
-        )
+        disagreeing = reconcile_facts(store).where("NOT agrees")
+        damaged = materialize(disagreeing.select(DAY_COLUMNS).dropna())
+        archived = valid_views(archive).select(*LOADED_FIELDS, "event_time")
+        archived = archived.withColumns(calendar_parts("event_time"))
+        views = materialize(lookup_join(archived, damaged, DAY_COLUMNS, "semi"))
         days = partitions_of(views.withColumn(DAY_FOLDER, day_name()), DAY_FOLDER)
         if days:
             for table in (table for fact in DATED_FACTS for table in (fact, fact.expired)):
