@@ -15,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,9 @@ from viewmart.storage.scratch import materialize
 
 _SLICE_BYTES = 1 << 20
 _SHARD_PIECES = 1024
-_PIECES = "key BIGINT, start BIGINT, anchor BIGINT, periodic BOOLEAN, bytes BINARY"
+_PIECES = """key BIGINT, origin BIGINT, start BIGINT, end BIGINT,
+    anchor BIGINT, digest BIGINT, periodic BOOLEAN"""
+_FILLED = "key BIGINT, start BIGINT, anchor BIGINT, variants BIGINT, bytes BINARY"
 _SPANS = "key BIGINT, start BIGINT, end BIGINT"
 _CLEANED = pa.schema(
     {
@@ -61,19 +64,21 @@ def remove_repeated_substrings(
     if window < 1 or max_variants < 1:
         raise ValueError("the window and the number of variants must be positive")
     anchor_bytes = max(window * 8 // 25, 1)
-    pending = _texts_with_shared_anchors(corpus, window, anchor_bytes)
+    sources = corpus.texts.selectExpr("key", "0L AS start", "binary(text) AS bytes")
+    uncut = attach(sources, _shared_anchors(corpus, window, anchor_bytes), "inner")
     spans = []
     while True:
         cut = partial(_cut, window=window, anchor_bytes=anchor_bytes)
-        pieces = _compared(settle(_with_digest(map_batches(pending, cut, _PIECES))))
-        crowded = F.col("variants") > (max_variants if anchor_bytes < window else math.inf)
-        n_sorted, n_crowded = pieces.agg(F.count_if(~crowded), F.count_if(crowded)).first()
+        pieces = _compared(settle(map_batches(uncut, cut, _PIECES)))
         spans.append(pieces.where("variants IS NULL").select("key", "start", "end"))
+        rivals = _with_bytes(pieces.where("variants IS NOT NULL"), sources)
+        crowded = F.col("variants") > (max_variants if anchor_bytes < window else math.inf)
+        n_sorted, n_crowded = rivals.agg(F.count_if(~crowded), F.count_if(crowded)).first()
         if n_sorted:
-            spans.append(_repeats_in_shards(pieces.where(~crowded), n_sorted, window))
+            spans.append(_repeats_in_shards(rivals.where(~crowded), n_sorted, window))
         if not n_crowded:
             break
-        pending = pieces.where(crowded).select("key", "start", "bytes")
+        uncut = sources = rivals.where(crowded).select("key", "start", "bytes")
         anchor_bytes = min(window, anchor_bytes + math.ceil(window / 3))
 
     lists = (
@@ -83,21 +88,15 @@ def remove_repeated_substrings(
     return map_batches(attach(corpus.texts, removals), _remove, _CLEANED)
 
 
-def _texts_with_shared_anchors(corpus: Corpus, window: int, anchor_bytes: int) -> DataFrame:
-    """The texts that have anchors which occur more than once, with those as ``wanted``."""
+def _shared_anchors(corpus: Corpus, window: int, anchor_bytes: int) -> DataFrame:
+    """Each ``key`` with its anchors that occur more than once, as their ``wanted`` leading bits."""
     anchors_of = partial(_anchors, window=window, anchor_bytes=anchor_bytes)
-    index = shared_tokens(
-        corpus.texts, anchors_of, 2 * corpus.n_bytes // (window - anchor_bytes + 2)
-    )
-    wanted = F.collect_list(F.shiftleft("token", 64 - index.token_bits)).alias("wanted")
+    expected_anchors = 2 * corpus.n_bytes // (window - anchor_bytes + 2)
+    index = shared_tokens(corpus.texts, anchors_of, expected_anchors)
+    unused_bits = 64 - index.token_bits
+    wanted = F.collect_list(F.shiftleft("token", unused_bits)).alias("wanted")
     shared = settle(narrow(index.postings.repartition("key").groupBy("key").agg(wanted)))
-    return attach(corpus.texts, shared, "inner").select(
-        "key",
-        F.lit(0).alias("start"),
-        F.col("text").alias("bytes"),
-        "wanted",
-        F.lit(-1 << (64 - index.token_bits)).alias("wanted_bits"),
-    )
+    return shared.withColumn("wanted_bits", F.lit(-1 << unused_bits))
 
 
 def _anchors(texts: pa.Array, window: int, anchor_bytes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -117,50 +116,64 @@ def _cut(batches: Batches, window: int, anchor_bytes: int) -> Batches:
             wanted = np.sort(batch["wanted"].flatten().to_numpy())
             tokens = anchors & batch["wanted_bits"][0].as_py()
             chosen = wanted.take(np.searchsorted(wanted, tokens), mode="clip") == tokens
-        rows, starts, lengths = pieces.rows[chosen], pieces.starts[chosen], pieces.lengths[chosen]
-        text = data.tobytes()
-        parts = [
-            text[start:end] for start, end in zip(starts.tolist(), (starts + lengths).tolist())
-        ]
+        rows, starts = pieces.rows[chosen], pieces.starts[chosen]
+        ends, origins = starts + pieces.lengths[chosen], batch["start"].to_numpy()[rows]
+        digests = np.fromiter(map(xxhash.xxh3_64_intdigest, _parts(data, starts, ends)), np.uint64)
         yield pa.record_batch(
             {
                 "key": batch["key"].to_numpy()[rows],
-                "start": batch["start"].to_numpy()[rows] + starts - bounds[rows],
+                "origin": origins,
+                "start": origins + starts - bounds[rows],
+                "end": origins + ends - bounds[rows],
                 "anchor": anchors[chosen],
+                "digest": digests.view(np.int64),
                 "periodic": pieces.periodic[chosen],
-                "bytes": pa.array(parts, pa.binary()),
             }
         )
 
 
-def _with_digest(pieces: DataFrame) -> DataFrame:
-    return pieces.withColumn("digest", F.xxhash64("bytes"))
+def _parts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    text = data.tobytes()
+    return [text[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
 
 
 def _compared(pieces: DataFrame) -> DataFrame:
-    """The pieces that may lose bytes, with their ``end``.
+    """The pieces that may lose bytes.
 
-    A later copy of a piece has null ``variants`` and ``bytes``. The earliest copy has the number
-    of different pieces of its anchor, and is left out if it is the only one and isn't periodic.
+    A later copy of a piece has null ``variants``. The earliest copy has the number of different
+    pieces of its anchor, and is left out if it is the only one and isn't periodic.
     """
     place = F.struct("key", "start")
     firsts = store(pieces.groupBy("anchor", "digest").agg(F.min(place).alias("first")))
     variants = firsts.groupBy("anchor").agg(F.count("*").alias("variants"))
     firsts = settle(narrow(lookup_join(firsts, variants, ["anchor"], "inner")))
     is_first = place == F.col("first")
-    return settle(
+    of_first = (F.when(is_first, F.col(name)).alias(name) for name in ("anchor", "variants"))
+    affected = (
         lookup_join(pieces, firsts, ["anchor", "digest"], "inner")
         .where(~is_first | (F.col("variants") > 1) | F.col("periodic"))
-        .select(
-            "key",
-            "start",
-            (F.col("start") + F.length("bytes")).alias("end"),
-            *(
-                F.when(is_first, F.col(name)).alias(name)
-                for name in ("anchor", "variants", "bytes")
-            ),
-        )
+        .select("key", "origin", "start", "end", *of_first)
     )
+    return settle(narrow(affected))
+
+
+def _with_bytes(pieces: DataFrame, sources: DataFrame) -> DataFrame:
+    """Fetch the ``bytes`` of pieces from what they were cut from. Few pieces ever need them."""
+    listed = F.collect_list(F.struct("start", "end", "anchor", "variants")).alias("pieces")
+    wanted = store(pieces.groupBy("key", "origin").agg(listed)).toDF("key", "start", "pieces")
+    found = sources.join(wanted.hint("shuffle_hash"), ["key", "start"])
+    return settle(map_batches(found, _fill, _FILLED))
+
+
+def _fill(batches: Batches) -> Batches:
+    for batch in slices(batches, "bytes", _SLICE_BYTES):
+        data, bounds = joined_bytes(batch["bytes"])
+        rows = np.repeat(np.arange(len(batch)), batch["pieces"].value_lengths())
+        starts, ends, anchors, variants = batch["pieces"].flatten().flatten()
+        shifts = (bounds[:-1] - batch["start"].to_numpy())[rows]
+        parts = _parts(data, starts.to_numpy() + shifts, ends.to_numpy() + shifts)
+        columns = [batch["key"].take(rows), starts, anchors, variants, pa.array(parts, pa.binary())]
+        yield pa.record_batch(columns, ["key", "start", "anchor", "variants", "bytes"])
 
 
 def _repeats_in_shards(pieces: DataFrame, count: int, window: int) -> DataFrame:
