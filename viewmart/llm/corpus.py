@@ -10,6 +10,8 @@ from viewmart.operators.joins import lookup_join
 from viewmart.operators.ranking import ranked_overall
 from viewmart.storage.scratch import materialize
 
+_TASK_INPUT_BYTES = 4 << 20
+
 
 class Corpus:
     """Documents as ``rows`` of ``key``, ``doc_id``, ``text`` and the columns named in ``carry``.
@@ -49,8 +51,11 @@ def keep_where(rows: DataFrame, verdicts: DataFrame, kept: Column) -> DataFrame:
 
 
 def narrow(rows: DataFrame) -> DataFrame:
-    """Have a few tasks per core finish a table of ids and counts, so that it isn't all tiny files."""
-    return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)
+    """Finish a step in no more tasks than its input is worth, so that it writes no tiny files."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(min(max(2 * cores, size // _TASK_INPUT_BYTES), 2**31 - 1))
 
 
 def store(rows: DataFrame) -> DataFrame:
