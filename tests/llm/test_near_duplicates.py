@@ -59,16 +59,11 @@ def test_a_large_group_is_tied_up_without_pairing_it(spark, rng, monkeypatch, no
     assert sum(compared) < len(texts)
 
 
-def test_the_boundary_follows_the_cost(spark):
-    def boundary(*costs):
-        sets = [
-            (size, list(range(size)), cost)
-            for size, cost in zip((10, 100, 1_000), costs, strict=True)
-        ]
-        table = frame(spark, sets, "size BIGINT, tokens ARRAY<BIGINT>, scan_cost BIGINT")
-        return set_join.cheapest_boundary(table, set_join.Threshold(80))
-
-    assert [boundary(5, 42, 402), boundary(50, 42, 402), boundary(50, 5_000, 402)] == [0, 10, 100]
+@pytest.mark.parametrize(("list_length", "boundary"), [(2, 0), (15, 10), (40, 30), (10**9, 30)])
+def test_the_boundary_follows_the_cost(spark, list_length, boundary):
+    sets = [(size, list(range(size)), list_length * (size // 5 + 1)) for size in (10, 30, 1_000)]
+    table = frame(spark, sets, "size BIGINT, tokens ARRAY<BIGINT>, scan_cost BIGINT")
+    assert set_join.cheapest_boundary(table, set_join.Threshold(80)) == boundary
 
 
 def test_only_ascii_white_space_separates_words():

@@ -29,6 +29,11 @@ from viewmart.operators.joins import lookup_join
 _BITMAP_WORDS = 8
 # Boundaries are tried at so many sizes per doubling, which bounds the table of costs.
 _SIZES_PER_DOUBLING = 4
+# A signature is a row that gets shuffled, and costs as much as scanning so many entries of a list.
+_SIGNATURE_COST = 10
+# Longer lists come from near copies, which share their subsets too, so subsets save no more than
+# this per token. That also keeps all subsets together within a few times the prefixes' tokens.
+_MOST_SAVED_ENTRIES = 50
 
 
 @dataclass(frozen=True)
@@ -75,7 +80,8 @@ def similar_groups(sets: DataFrame, threshold: Threshold, boundary: int | None =
 def cheapest_boundary(sets: DataFrame, threshold: Threshold) -> int:
     """The size up to which enumerating subsets saves most against scanning lists."""
     prefix = threshold.prefix_length(F.col("size"), F.col("tokens")).cast("double")
-    saving = F.col("scan_cost") - prefix * (prefix + 1) / 2
+    extra_signatures = prefix * (prefix + 1) / 2 - prefix
+    saving = F.least("scan_cost", _MOST_SAVED_ENTRIES * prefix) - _SIGNATURE_COST * extra_signatures
     classes = sets.groupBy(F.floor(F.log2("size") * _SIZES_PER_DOUBLING))
     savings = sorted(classes.agg(F.max("size"), F.sum(saving)).collect())
     totals = list(accumulate((saved for _, _, saved in savings), initial=0))
