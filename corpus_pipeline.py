@@ -47,8 +47,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies. Texts without words all stay."""
     corpus = _corpus(docs)
-    components = store(near_duplicate_components(corpus).select("key", "component_id"))
-    return keep_where(corpus.rows, components, F.col("key") == F.col("component_id")).drop("key")
+    components = store(near_duplicate_components(corpus).select("key", "component_key"))
+    return keep_where(corpus.rows, components, F.col("key") == F.col("component_key")).drop("key")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -45,16 +45,27 @@ def removed_lines(texts, min_lines, min_chars):
     return result
 
 
-def components(texts, width=5, percent=80):
-    """For each text, its number of shingles and the first text that links lead to."""
+def shingle_sets(texts, width=5):
     split = [WORD.findall(ascii_lower(text)) for text in texts]
-    sets = [set(windows(words, min(width, len(words)))) if words else set() for words in split]
-    labels = list(range(len(sets)))
+    return [set(windows(words, min(width, len(words)))) if words else set() for words in split]
+
+
+def links(sets, percent=80):
+    """The places of each two similar sets, and their similarity."""
     for (one, a), (two, b) in combinations(enumerate(sets), 2):
         shared = len(a & b)
-        if shared and 100 * shared >= percent * (len(a) + len(b) - shared):
-            low, high = sorted((labels[one], labels[two]))
-            labels = [low if label == high else label for label in labels]
+        union = len(a) + len(b) - shared
+        if shared and 100 * shared >= percent * union:
+            yield one, two, shared / union
+
+
+def components(texts, width=5, percent=80):
+    """For each text, its number of shingles and the first text that links lead to."""
+    sets = shingle_sets(texts, width)
+    labels = list(range(len(sets)))
+    for one, two, _ in links(sets, percent):
+        low, high = sorted((labels[one], labels[two]))
+        labels = [low if label == high else label for label in labels]
     return [(len(shingles), label) for shingles, label in zip(sets, labels, strict=True)]
 
 

@@ -5,20 +5,22 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.support import BLANK_TEXTS, by_key, corpus, edited, in_key_order, plain_corpus, prose
-from tests.support import frame
+from tests.support import frame, rows
 from viewmart.llm import set_join
-from viewmart.llm.near_duplicates import near_duplicate_components
+from viewmart.llm.corpus import Corpus
+from viewmart.llm.near_duplicates import near_duplicate_components, near_duplicate_links
 from viewmart.llm.shingles import shingle_sets
 
 
 def components(result):
-    found = by_key(result.withColumn("own", result.key), "own", "n_shingles", "component_id")
+    found = by_key(result.withColumn("own", result.key), "own", "n_shingles", "component_key")
     place = {key: n for n, (key, _, _) in enumerate(found)}
     return [(size, place[component]) for _, size, component in found]
 
 
-@pytest.mark.parametrize("boundary", [None, 0, 30, 1_000])
-def test_components_equal_brute_force_at_any_boundary(spark, rng, boundary):
+@pytest.fixture
+def texts(rng):
+    """Overlapping parts of a few passages, which form chains, and some awkward texts."""
     texts = []
     for length in (12, 25, 34, 60, 120):
         words = prose(rng, 2 * length, 1_000).split(" ")
@@ -38,11 +40,48 @@ def test_components_equal_brute_force_at_any_boundary(spark, rng, boundary):
         "a a a a",
     ]
     # Four shingles of five are exactly 80 percent, and three of four are too few.
-    texts += ["1 2 3 4 5 6 7 8 9", "1 2 3 4 5 6 7 8", "1 2 3 4 5 6 7"]
+    return [*texts, "1 2 3 4 5 6 7 8 9", "1 2 3 4 5 6 7 8", "1 2 3 4 5 6 7"]
+
+
+@pytest.mark.parametrize("boundary", [None, 0, 30, 1_000])
+def test_components_equal_brute_force_at_any_boundary(spark, texts, boundary):
     result = near_duplicate_components(corpus(spark, texts), boundary=boundary)
     assert components(result) == brute_force.components(in_key_order(texts))
 
 
+@pytest.mark.parametrize(("percent", "boundary"), [(80, None), (60, 30)])
+def test_links_between_representatives_equal_brute_force(spark, texts, percent, boundary):
+    found = near_duplicate_links(corpus(spark, texts), percent=percent, boundary=boundary)
+    sets = brute_force.shingle_sets(in_key_order(texts))
+    keys = [key for (key,) in rows(found.members, "key")]
+    firsts = [sets.index(shingles) if shingles else n for n, shingles in enumerate(sets)]
+    assert by_key(found.members, "representative") == [(keys[n],) for n in firsts]
+    assert sorted(found.links.collect()) == [
+        (keys[one], keys[two], similarity)
+        for one, two, similarity in brute_force.links(sets, percent)
+        if firsts[one] == one and firsts[two] == two
+    ]
+
+
+def test_no_documents_give_no_links(spark):
+    found = near_duplicate_links(corpus(spark, []))
+    assert found.members.isEmpty() and found.links.isEmpty()
+
+
+def test_a_component_is_named_by_a_real_id_even_if_ids_repeat(spark):
+    values = [(1, "a"), (1, "b"), (2, ""), (2, ""), (3, "a"), (4, "b"), (None, "b"), (None, "c")]
+    result = near_duplicate_components(Corpus(frame(spark, values, "doc_id INT, text STRING")))
+    assert set(rows(result, "doc_id", "component_id", "component_size")) == {
+        (1, 1, 2),
+        (3, 1, 2),
+        (1, 1, 3),
+        (4, 1, 3),
+        (None, 1, 3),
+        (2, 2, 1),
+        (None, None, 1),
+    }
+
+
 def test_a_large_group_is_tied_up_without_pairing_it(spark, rng, monkeypatch, no_broadcast):
     compared, verified = [], set_join._verified
 

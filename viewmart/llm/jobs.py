@@ -49,8 +49,8 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of exact and near copies, named by its first member."""
-    return near_duplicate_components(_documents(spark, data_dir)).drop("key")
+    """Each document's group of exact and near copies, named by its least id."""
+    return near_duplicate_components(_documents(spark, data_dir)).drop("key", "component_key")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,17 @@
-"""Groups of near copies, by the exact Jaccard similarity of their word shingles."""
+"""Near copies, by the exact Jaccard similarity of their word shingles.
 
+Documents with equal sets of shingles are first reduced to one representative, so that the join
+sees each set once, however often it was copied.
+"""
+
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.llm.corpus import Corpus, keep_where, narrow, settle, store
-from viewmart.llm.set_join import Threshold, similar_groups
+from viewmart.llm.set_join import Threshold, similar_groups, similar_pairs
 from viewmart.llm.shared_tokens import SharedTokens, shared_tokens
 from viewmart.llm.shingles import shingle_sets
 from viewmart.operators.joins import lookup_join
@@ -14,52 +19,87 @@ from viewmart.operators.joins import lookup_join
 _BYTES_PER_WORD = 5
 
 
+@dataclass(frozen=True)
+class NearDuplicateLinks:
+    """The whole result of the similarity join, without a pair for each two exact copies.
+
+    ``members`` has each document's ``n_shingles`` and ``representative``, the least key with the
+    same shingles. ``links`` has each two similar representatives once, as a ``key`` and a larger
+    ``other``, with their ``similarity``.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+
 def near_duplicate_components(
     corpus: Corpus, shingle_words: int = 5, percent: int = 80, boundary: int | None = None
 ) -> DataFrame:
-    """Each document's ``n_shingles``, ``component_id`` and ``component_size``.
+    """Each document's ``n_shingles``, ``component_id``, ``component_key`` and ``component_size``.
 
     Two documents are linked if their sets of shingles have a Jaccard similarity of ``percent`` or
-    more. A component holds all that chains of links connect, and is named by its least key.
-    ``boundary`` overrides the join's choice of which sets are small, and can't change the result.
+    more. A component holds all that chains of links connect. Its id is its least ``doc_id``, or
+    null if no member has one, and its key is that of its first row. ``boundary`` overrides the
+    join's choice of which sets are small, and can't change the result.
 
     A null text or one without words has no shingles and is linked to nothing. Texts of any length
     are read whole, equal texts are linked, and a similarity of exactly ``percent`` links. An empty
     corpus gives no rows. See ``Corpus`` for null ids, repeated rows and extra columns.
     """
     threshold = Threshold(percent)
-    shingles = partial(shingle_sets, width=shingle_words)
-    index = shared_tokens(corpus.texts, shingles, corpus.n_bytes // _BYTES_PER_WORD)
-    sets = settle(_linkable_sets(index, threshold))
-
-    originals = sets.groupBy("digest", "check").agg(F.min("key").alias("original"))
-    copies = lookup_join(sets.select("key", "digest", "check"), originals, ["digest", "check"])
-    copies = store(copies.select("key", "original"))
-    distinct = settle(narrow(keep_where(sets, copies, F.col("key") == F.col("original"))))
-    groups = similar_groups(distinct, threshold, boundary).toDF("original", "group")
+    documents, copies, sets = _distinct_sets(corpus, shingle_words, threshold)
+    groups = similar_groups(sets, threshold, boundary).toDF("representative", "group")
 
-    members = store(lookup_join(copies, groups, ["original"]))
+    grouped = lookup_join(copies, groups, ["representative"]).select("key", "group")
+    members = documents.join(grouped, "key", "left")
+    members = store(members.withColumn("group", F.coalesce("group", "key")))
     components = members.groupBy("group").agg(
-        F.min("key").alias("component_id"), F.count("*").alias("component_size")
+        F.min("doc_id").alias("component_id"),
+        F.min("key").alias("component_key"),
+        F.count("*").alias("component_size"),
     )
-    return (
-        corpus.rows.select("key", "doc_id")
-        .join(index.sizes, "key")
-        .join(lookup_join(members, components, ["group"]), "key", "left")
-        .select(
-            "key",
-            "doc_id",
-            F.col("size").alias("n_shingles"),
-            F.coalesce("component_id", "key").alias("component_id"),
-            F.coalesce("component_size", F.lit(1)).alias("component_size"),
-        )
+    return lookup_join(members, components, ["group"]).drop("group")
+
+
+def near_duplicate_links(
+    corpus: Corpus, shingle_words: int = 5, percent: int = 80, boundary: int | None = None
+) -> NearDuplicateLinks:
+    """The links behind ``near_duplicate_components``, to audit its groups or choose a threshold.
+
+    Exact copies cost nothing, but every link between different texts is a row, so a family of
+    near copies grows quadratically. Awkward input is treated as for the components; a document
+    without shingles represents only itself.
+    """
+    threshold = Threshold(percent)
+    documents, copies, sets = _distinct_sets(corpus, shingle_words, threshold)
+    members = documents.join(copies, "key", "left")
+    return NearDuplicateLinks(
+        members.withColumn("representative", F.coalesce("representative", "key")),
+        similar_pairs(sets, threshold, boundary),
     )
 
 
+def _distinct_sets(
+    corpus: Corpus, shingle_words: int, threshold: Threshold
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All documents' sizes, the ``representative`` of each that can have a link, and their sets."""
+    shingles = partial(shingle_sets, width=shingle_words)
+    index = shared_tokens(corpus.texts, shingles, corpus.n_bytes // _BYTES_PER_WORD)
+    sets = settle(_linkable_sets(index, threshold))
+
+    firsts = sets.groupBy("digest", "check").agg(F.min("key").alias("representative"))
+    copies = lookup_join(sets.select("key", "digest", "check"), firsts, ["digest", "check"])
+    copies = store(copies.select("key", "representative"))
+    distinct = settle(narrow(keep_where(sets, copies, F.col("key") == F.col("representative"))))
+    sizes = index.sizes.withColumnRenamed("size", "n_shingles")
+    return corpus.rows.select("key", "doc_id").join(sizes, "key"), copies, distinct
+
+
 def _linkable_sets(index: SharedTokens, threshold: Threshold) -> DataFrame:
     """The sets with enough shared shingles to have a link; equal ones get equal digests."""
     size, ranked = F.col("size"), F.col("ranked")
     prefix = F.slice(ranked["spread"], 1, threshold.prefix_length(size, ranked))
+    scan_cost = F.aggregate(prefix, F.lit(0).cast("bigint"), lambda total, n: total + n)
     # A set with a shingle of its own equals no other.
     identity = [ranked["token"], F.when(F.size(ranked) < size, F.col("key"))]
     return (
@@ -73,9 +113,7 @@ def _linkable_sets(index: SharedTokens, threshold: Threshold) -> DataFrame:
             "key",
             "size",
             ranked["token"].alias("tokens"),
-            F.aggregate(
-                prefix, F.lit(0).cast("bigint"), lambda total, n: total + n
-            ).alias("scan_cost"),
+            scan_cost.alias("scan_cost"),
             F.xxhash64(*identity).alias("digest"),
             F.xxhash64(F.lit(1), *identity).alias("check"),
         )

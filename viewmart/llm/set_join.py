@@ -6,10 +6,10 @@ prefixes that are one longer. Small sets enumerate those two-token subsets, whic
 Large sets would have too many, and scan the inverted lists of single tokens instead. The size
 that divides them is the one with the least estimated cost.
 
-A subset or token is a *signature*, and the sets that have it are its *list*. A list is never
-expanded into all its pairs. Each set is first compared with one central set, which ties up a
-group of near copies in linear time. Then only sets of different groups are compared, so no link
-that would join two groups is lost.
+A subset or token is a *signature*, and the sets that have it are its *list*. To find groups, a
+list is never expanded into all its pairs. Each set is first compared with one central set, which
+ties up a group of near copies in linear time. Then only sets of different groups are compared, so
+no link that would join two groups is lost.
 
 Sets are rows of ``key``, ``size``, ``tokens`` and ``scan_cost``. ``tokens`` holds, rarest first,
 those that some other set has too, and ``scan_cost`` is the total length of the prefix's lists.
@@ -64,9 +64,7 @@ def similar_groups(sets: DataFrame, threshold: Threshold, boundary: int | None =
 
     Sets of up to ``boundary`` tokens count as small. It changes only the cost, never the result.
     """
-    if boundary is None:
-        boundary = cheapest_boundary(sets, threshold)
-    entries = _with_leaders(store(_entries(sets, threshold, boundary)))
+    entries = _shared_entries(sets, threshold, boundary)
     groups = _roots(sets, _verified(_best_leaders(entries), sets, threshold))
     open_pairs = _pairs_between_groups(entries, groups, sets, threshold)
     if open_pairs.isEmpty():
@@ -77,6 +75,21 @@ def similar_groups(sets: DataFrame, threshold: Threshold, boundary: int | None =
     return renamed.select("key", F.coalesce("merged", "group").alias("group"))
 
 
+def similar_pairs(sets: DataFrame, threshold: Threshold, boundary: int | None = None) -> DataFrame:
+    """Every link once, as a ``key`` and a larger ``other``, with their ``similarity``."""
+    entries = _shared_entries(sets, threshold, boundary)
+    alone = sets.select("key", F.col("key").alias("group"))
+    candidates = _pairs_between_groups(entries, alone, sets, threshold).select(
+        F.least("key", "other").alias("key"), F.greatest("key", "other").alias("other")
+    )
+    overlap, sizes = F.col("overlap"), F.col("sizes")
+    return (
+        store(_with_overlap(candidates.distinct(), sets))
+        .where(threshold.is_met(overlap, sizes))
+        .select("key", "other", (overlap / (sizes - overlap)).alias("similarity"))
+    )
+
+
 def cheapest_boundary(sets: DataFrame, threshold: Threshold) -> int:
     """The size up to which enumerating subsets saves most against scanning lists."""
     prefix = threshold.prefix_length(F.col("size"), F.col("tokens")).cast("double")
@@ -88,6 +101,13 @@ def cheapest_boundary(sets: DataFrame, threshold: Threshold) -> int:
     return [0, *(size for _, size, _ in savings)][totals.index(max(totals))]
 
 
+def _shared_entries(sets: DataFrame, threshold: Threshold, boundary: int | None) -> DataFrame:
+    """The entries of all lists that can give a link, at the given or else the cheapest boundary."""
+    if boundary is None:
+        boundary = cheapest_boundary(sets, threshold)
+    return _with_leaders(store(_entries(sets, threshold, boundary)))
+
+
 def _entries(sets: DataFrame, threshold: Threshold, boundary: int) -> DataFrame:
     """Each set's signatures. ``reach`` bounds its overlap with sets that it meets there first."""
     size, tokens = F.col("size"), F.col("tokens")
@@ -130,12 +150,20 @@ def _best_leaders(entries: DataFrame) -> DataFrame:
     return led.groupBy("key").agg(F.max(F.struct("led", "leader"))["leader"].alias("other"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """The pairs whose ``key`` and ``other`` are similar sets."""
+def _with_overlap(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add the ``overlap`` of the sets ``key`` and ``other``, and the sum of their ``sizes``."""
     pairs, sets = store(pairs), sets.select("key", "size", "tokens")
     both = pairs.join(sets, "key").join(sets.toDF("other", "other_size", "other_tokens"), "other")
-    overlap = F.size(F.array_intersect("tokens", "other_tokens"))
-    similar = both.where(threshold.is_met(overlap, F.col("size") + F.col("other_size")))
+    return both.select(
+        *pairs.columns,
+        F.size(F.array_intersect("tokens", "other_tokens")).alias("overlap"),
+        (F.col("size") + F.col("other_size")).alias("sizes"),
+    )
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """The pairs whose ``key`` and ``other`` are similar sets."""
+    similar = _with_overlap(pairs, sets).where(threshold.is_met(F.col("overlap"), F.col("sizes")))
     return settle(narrow(similar.select(*pairs.columns)))
 
 
