@@ -30,6 +30,7 @@ from viewmart.warehouse.dimensions import (
 )
 from viewmart.warehouse.facts import fact_rows
 from viewmart.warehouse.model import (
+    DATE,
     DIMENSIONS,
     FACTS,
     REJECTED_EVENTS,
@@ -72,7 +73,8 @@ class StarLoader:
     A batch is decoded and labelled a single time and shared by all its writes. ``dimensions``
     and ``facts`` narrow a load to part of the schema; ``countries`` and ``agents`` are needed
     only if their dimensions are among those loaded. If ``countries`` is a function, it is asked for
-    the list once in each load, so that a stream picks up edits without a restart.
+    the list once in each load, so that a stream picks up edits without a restart. With
+    ``skips_undated``, a dated fact gets no row for a view whose slot the date dimension lacks.
     """
 
     warehouse: Warehouse
@@ -80,6 +82,7 @@ class StarLoader:
     agents: AgentLabeller | None = None
     dimensions: Sequence[Dimension] = DIMENSIONS
     facts: Sequence[Fact] = FACTS
+    skips_undated: bool = False
 
     def load_messages(self, messages: DataFrame, load_id: LoadId) -> None:
         """Load raw messages. Unusable ones go to ``REJECTED_MESSAGES`` with a reason."""
@@ -129,7 +132,10 @@ class StarLoader:
             members = {dimension: materialize(rows) for dimension, rows in members.items()}
 
         def append_fact(fact: Fact) -> None:
-            load.append(fact, fact_rows(fact, views, members))
+            rows = fact_rows(fact, views, members)
+            if self.skips_undated and DATE in fact.dimensions:
+                rows = rows.where(F.col(DATE.key).isNotNull())
+            load.append(fact, rows)
 
         def set_aside(table: Table) -> None:
             if not rejected[table].isEmpty():

@@ -43,6 +43,9 @@ def rebuild_days(loader: StarLoader, archive: DataFrame) -> DataFrame:
 
     Both facts change in one commit, and only in those days' folders. Returns the damaged days,
     each with whether it was ``rebuilt``; a day of which the archive has no view stays as it is.
+
+    A view whose slot is missing from the date dimension belongs to no day. Such rows are neither
+    removed nor loaded again, so rebuilding a day twice changes nothing.
     """
     store = loader.warehouse
     ensure_day_folders(store)
@@ -57,5 +60,8 @@ def rebuild_days(loader: StarLoader, archive: DataFrame) -> DataFrame:
             for table in (table for fact in DATED_FACTS for table in (fact, fact.expired)):
                 load.discard(table, load.folders(table, days))
             dated = [dimension for dimension in DIMENSIONS if dimension != STORE]
-            dataclasses.replace(loader, dimensions=dated, facts=DATED_FACTS).add_views(load, views)
+            rebuilder = dataclasses.replace(
+                loader, dimensions=dated, facts=DATED_FACTS, skips_undated=True
+            )
+            rebuilder.add_views(load, views)
     return damaged.withColumn("rebuilt", day_name().isin(days))
