@@ -6,11 +6,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewmart.operators.execution import with_settings
 from viewmart.operators.joins import lookup_join
 from viewmart.operators.ranking import ranked_overall
-from viewmart.storage.scratch import materialize
+from viewmart.storage.scratch import ScratchTable, materialize
 
 _TASK_INPUT_BYTES = 4 << 20
+_FREES_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class Corpus:
@@ -66,10 +68,11 @@ def store(rows: DataFrame) -> DataFrame:
 def settle(rows: DataFrame) -> DataFrame:
     """Write the rows to shared storage, and let Spark free the large shuffles that made them.
 
-    Spark drops shuffle files only when it collects garbage, by default every half hour. Without
-    a prompt, a job of several steps would need the disk of all of them at once.
+    By default Spark drops shuffle files only when it collects garbage, every half hour, so a job of
+    several steps would need the disk of all of them at once. This step's files go as soon as it
+    ends, and a collection is prompted for those that earlier queries left behind.
     """
-    stored = materialize(rows)
+    stored = ScratchTable(rows.sparkSession).add(with_settings(rows, _FREES_SHUFFLES))
     rows.sparkSession._jvm.System.gc()
     return stored
 
