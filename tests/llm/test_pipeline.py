@@ -45,9 +45,8 @@ def test_each_planted_case_goes_and_clean_documents_are_packed(spark, rng, folde
 def test_every_stage_takes_awkward_rows(spark, rng, folder_of):
     first, other = document(1, prose(rng, 120)), prose(rng, 120)
     long, nameless = document(2, prose(rng, 30_000)), document(None, prose(rng, 120))
-    quoting, leaking = document(3, f"{other}\n{first[1]}"), document(
-        4, f"{prose(rng, 120)} {QUESTION}."
-    )
+    quoting = document(3, f"{other}\n{first[1]}")
+    leaking = document(4, f"{prose(rng, 120)} {QUESTION}.")
     blank = [document(5, None), document(6, ""), (None,) * 5]
     docs = [first, first, long, nameless, quoting, leaking, *blank]
     table, folder = with_clashing_columns(frame(spark, docs, COLUMNS)), folder_of([])

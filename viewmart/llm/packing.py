@@ -79,14 +79,13 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Each ``sequence_id`` with its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
+    joined_ids = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(parts)
         .select(
             "sequence_id",
-            F.aggregate(
-                "parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)
-            ).alias("ids"),
+            joined_ids.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )
@@ -123,9 +122,8 @@ def _places(plan: list[Bins]) -> Iterator[tuple[int, ...]]:
 def _ranked_by_length(pieces: DataFrame) -> DataFrame:
     """Add ``_rank``, from 0 within each length. A common length is ranked in several lanes."""
     laned = pieces.withColumn("_lane", HotKeys(pieces, ["length"]).lane_by("key", "piece"))
-    earlier_lanes = F.sum("count").over(
-        Window.partitionBy("length").orderBy("_lane")
-    ) - F.col("count")
+    lanes = Window.partitionBy("length").orderBy("_lane")
+    earlier_lanes = F.sum("count").over(lanes) - F.col("count")
     before = (
         laned.groupBy("length", "_lane")
         .count()

@@ -75,10 +75,9 @@ def shared_tokens(texts: DataFrame, tokenise: Tokenise, expected_tokens: int) ->
     counted = (
         lists.where("spread IS NOT NULL").drop("sizes").unionByName(overflow.join(spreads, "token"))
     )
+    sizes = lists.where("token IS NULL").select(F.inline(F.arrays_zip("keys", "sizes")))
     return SharedTokens(
-        lists.where("token IS NULL").select(
-            F.inline(F.arrays_zip("keys", "sizes"))
-        ).toDF("key", "size"),
+        sizes.toDF("key", "size"),
         counted.select(F.explode("keys").alias("key"), "token", "spread"),
         bits + 8 * _PACKED_BYTES,
     )
@@ -163,9 +162,9 @@ def _batch(schema: pa.Schema, **columns) -> pa.RecordBatch:
     """A batch with these columns, and with nulls in the schema's others."""
     length = len(next(iter(columns.values())))
     arrays = [
-        pa.array(columns[field.name], field.type) if field.name in columns else pa.nulls(
-            length, field.type
-        )
+        pa.array(columns[field.name], field.type)
+        if field.name in columns
+        else pa.nulls(length, field.type)
         for field in schema
     ]
     return pa.RecordBatch.from_arrays(arrays, schema=schema)

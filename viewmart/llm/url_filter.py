@@ -80,17 +80,15 @@ def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], blocklist: DataFrame
 
     by_length = sorted(rules, key=lambda rule: -len(rule.name))
     fitting = [(rule.fits(F.col("host"), F.col("path")), rule) for rule in by_length]
+    names = [F.when(fits, rule.name) for fits, rule in fitting]
+    by_rules = [F.when(fits, rule.verdict) for fits, rule in fitting]
     by_list = F.when(F.col("listed"), BLOCK).otherwise(ALLOW)
     return judged.select(
         "page_id",
         "host",
         "path",
-        F.coalesce(
-            *(F.when(fits, rule.name) for fits, rule in fitting), F.lit(None).cast("string")
-        ).alias("rule"),
-        F.coalesce(
-            *(F.when(fits, rule.verdict) for fits, rule in fitting), by_list
-        ).alias("verdict"),
+        F.coalesce(*names, F.lit(None).cast("string")).alias("rule"),
+        F.coalesce(*by_rules, by_list).alias("verdict"),
         F.col("listed").isNotNull().alias("listed"),
     )
 
