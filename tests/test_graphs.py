@@ -5,9 +5,12 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.support import ask, assert_same_rows, frame, rows
-from viewmart.operators import graphs
+from tests.support import ask, assert_same_rows, events_frame, final_plan, frame, rows
+from viewmart.analytics import navigation
+from viewmart.enrichment.views import with_event_time
+from viewmart.operators import graphs, joins
 from viewmart.plans import analyses
+from viewmart.storage.scratch import ScratchTable, materialize
 
 EDGES = "node STRING, peer STRING"
 
@@ -18,6 +21,21 @@ def either_join(request):
         request.getfixturevalue("no_broadcast")
 
 
+@pytest.fixture
+def broadcasting_passes(monkeypatch):
+    """The plans of the passes that broadcast, when every lookup counts as one megabyte."""
+    plans, add = [], ScratchTable.add
+
+    def recorded(table, piece):
+        if "BroadcastExchange" in (plan := final_plan(piece)):
+            plans.append(plan)
+        return add(table, piece)
+
+    monkeypatch.setattr(joins, "size_in_bytes", lambda _rows: 2**20)
+    monkeypatch.setattr(ScratchTable, "add", recorded)
+    return plans
+
+
 def groups_of(pairs):
     groups = defaultdict(set)
     for member, group in pairs:
@@ -127,6 +145,31 @@ def test_planted_communities_are_found_despite_a_hub(spark, no_broadcast):
     assert sorted(sorted(group - {"hub"}) for group in found if group != {"hub"}) == families
 
 
+def test_product_families_broadcast_no_table_of_products(spark, broadcasting_passes):
+    events = [
+        {"device_id": way, "product_id": product, "local_time": f"2024-05-28 12:00:0{second}"}
+        for way in ("abca", "xyzx", "m")
+        for second, product in enumerate(way)
+    ]
+    found = materialize(navigation.product_families(with_event_time(events_frame(spark, events))))
+    families = ["abc", "m", "xyz"]
+    assert rows(found) == [(p, family[0], len(family)) for family in families for p in family]
+    assert len(broadcasting_passes) == 0
+
+
+def test_ranks_hops_and_components_broadcast_no_table_of_nodes(spark, broadcasting_passes):
+    edges = [("a", "b", 1), ("b", "c", 2), ("c", "d", 1), ("x", "y", 1)]
+    weighted = frame(spark, edges, f"{EDGES}, weight INT")
+    plain, sources = weighted.drop("weight"), frame(spark, [("a",)], "node STRING")
+    scores = materialize(graphs.page_rank(weighted, iterations=2))
+    hops = materialize(graphs.hop_distances(plain, sources))
+    components = groups_of(rows(materialize(graphs.connected_components(plain))))
+    assert_same_rows(rows(scores), plain_page_rank(edges, 2))
+    assert dict(rows(hops)) == {"a": 0, "b": 1, "c": 2, "d": 3}
+    assert sorted(components.values(), key=len) == [set("xy"), set("abcd")]
+    assert len(broadcasting_passes) == 0
+
+
 def test_product_families_hold_far_more_moves_than_chance(spark, shop_dir):
     result = rows(analyses.product_communities(spark, shop_dir))
     viewed = set(ask(shop_dir, "SELECT product_id FROM archived_views")) - {(None,)}

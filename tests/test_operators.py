@@ -79,6 +79,15 @@ def test_repeated_join_shuffles_only_the_lookup(skewed, lookup, no_broadcast):
         assert "SortMergeJoin" in above_the_cache and "Exchange" not in above_the_cache
 
 
+def test_repeated_join_broadcasts_only_a_tiny_lookup(spark, skewed, lookup):
+    larger = materialize(spark.range(100_000).selectExpr("id AS key", "xxhash64(id) AS value"))
+    assert "BroadcastHashJoin" in final_plan(lookup_join(skewed, larger, ["key"]))
+    with RepeatedJoin(skewed, "key") as repeated:
+        assert "BroadcastHashJoin" in final_plan(repeated.join(lookup))
+        assert "Broadcast" not in final_plan(repeated.join(larger))
+        assert rows(repeated.join(larger)) == rows(skewed.join(larger, "key"))
+
+
 def test_frequent_keys_are_exact(skewed):
     expected = [(0, 10_015, 30_000), (None, 5_000, 30_000)]
     assert rows(frequent_keys(skewed, ["key"], 0.01)) == expected

@@ -48,7 +48,8 @@ def product_families(views: DataFrame) -> DataFrame:
     product that takes part in no move is a family of its own.
     """
     products = product_rows(views).select(F.col("product_id").alias("node")).distinct()
-    return products.join(graphs.communities(_move_graph(views)), "node", "left").select(
+    families = graphs.communities(_move_graph(views))
+    return products.join(families.hint("merge"), "node", "left").select(
         F.col("node").alias("product_id"),
         F.coalesce("community", "node").alias("community_id"),
         F.coalesce("size", F.lit(1)).alias("community_size"),
@@ -76,7 +77,7 @@ def click_depth(events: DataFrame) -> DataFrame:
         lookup_join(arrivals, own_hosts, ["host"], "anti").select("node"),
     )
     pages = shown.groupBy("page").agg(F.sum("count").alias("views"))
-    return pages.join(depths.toDF("page", "depth"), "page", "left")
+    return pages.join(depths.toDF("page", "depth").hint("merge"), "page", "left")
 
 
 def _move_graph(views: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A graph is a DataFrame of edges from ``node`` to ``peer``, with a ``weight`` where it matters.
 Each pass is written to the shared scratch folder, so a lost executor costs one pass at most.
-No step gathers a node's edges, so hubs may have any number of them.
+No step gathers a node's edges, so hubs may have any number of them. Tables with a row per
+node are shuffled and not broadcast, unless they are tiny.
 """
 
 import itertools
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewmart.operators.execution import union_all
-from viewmart.operators.joins import RepeatedJoin, lookup_join
+from viewmart.operators.joins import RepeatedJoin, iterative_join
 from viewmart.operators.skew import HotKeys, hash_bucket
 from viewmart.storage.scratch import ScratchTable, materialize
 
@@ -50,7 +51,7 @@ def hop_distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """
     reached = ScratchTable(edges.sparkSession)
     frontier = reached.add(sources.select("node").distinct().withColumn("hops", F.lit(0)))
-    inward = lookup_join(
+    inward = iterative_join(
         _without_loops(edges), frontier.selectExpr("node AS peer"), ["peer"], "anti"
     )
     with RepeatedJoin(_shortcuts(materialize(inward.distinct())), "node") as graph:
@@ -79,7 +80,8 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     names, edges = _numbered(edges)
     outflow = edges.groupBy("node").agg(F.sum("weight").alias("outflow"))
     passed_on = (damping * F.col("weight") / F.col("outflow")).alias("share")
-    shares = materialize(lookup_join(edges, outflow, ["node"]).select("node", "peer", passed_on))
+    with_outflow = iterative_join(edges, outflow, ["node"])
+    shares = materialize(with_outflow.select("node", "peer", passed_on))
 
     walks = ScratchTable(edges.sparkSession)
     spread = walks.add(names.select("node", F.lit(0).alias("steps"), F.lit(1.0).alias("mass")))
@@ -92,7 +94,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     totals = dict(walks.read().groupBy("steps").sum("mass").collect())
     top_up = F.lit(_top_ups(totals, iterations))[F.col("steps")]
     scores = walks.read().groupBy("node").agg(F.sum(F.col("mass") * top_up).alias("score"))
-    return scores.join(names, "node").selectExpr("name AS node", "score")
+    return scores.join(names.hint("merge"), "node").selectExpr("name AS node", "score")
 
 
 def communities(edges: DataFrame, tolerance: float = 1e-3) -> DataFrame:
@@ -112,11 +114,11 @@ def communities(edges: DataFrame, tolerance: float = 1e-3) -> DataFrame:
         edges = materialize(edges.groupBy("node", "peer").agg(F.sum("weight").alias("weight")))
         level, gain = _raise_modularity(edges, tolerance)
         levels.append(level)
-    members = materialize(_composed(levels).join(names, "node"))
+    members = materialize(_composed(levels).join(names.hint("merge"), "node"))
     groups = members.groupBy("component").agg(
         F.min("name").alias("community"), F.count("*").alias("size")
     )
-    named = lookup_join(members, groups, ["component"])
+    named = iterative_join(members, groups, ["component"])
     return named.selectExpr("name AS node", "community", "size")
 
 
@@ -133,7 +135,7 @@ def _shortcuts(edges: DataFrame) -> DataFrame:
     )
     others = F.array_remove("sides", F.col("peer"))
     only_way = F.when((F.col("ways") <= 2) & (F.size(others) == 1), F.array(others[0], "node"))
-    ways = lookup_join(edges, ways_in, ["node"]).select(
+    ways = iterative_join(edges, ways_in, ["node"]).select(
         F.array("node", "peer").alias("edge"),
         "node",
         F.lit(1).alias("length"),
@@ -149,7 +151,7 @@ def _shortcuts(edges: DataFrame) -> DataFrame:
             return materialize(ends.agg(F.min("length").alias("length")))
         open_before = still_open
         earlier = ways.toDF("before", "start", "more", "further")
-        doubled = lookup_join(unfinished, earlier, ["before"], "inner")
+        doubled = iterative_join(unfinished, earlier, ["before"], "inner")
         ways = finished.union(doubled.selectExpr("edge", "start", "length + more", "further"))
 
 
@@ -185,7 +187,7 @@ def _raise_modularity(edges: DataFrame, tolerance: float) -> tuple[DataFrame, fl
     state = materialize(degrees.withColumn("component", F.col("node")))
     total = state.agg(F.sum("degree")).first()[0] or 1.0
     peer_degrees = state.select(F.col("node").alias("peer"), "degree")
-    ties = materialize(lookup_join(_without_loops(edges), peer_degrees, ["peer"]))
+    ties = materialize(iterative_join(_without_loops(edges), peer_degrees, ["peer"]))
 
     stays, degree = F.col("stays"), F.col("degree")
     others_volume = F.col("volume") - F.when(stays, degree).otherwise(0)
@@ -199,7 +201,7 @@ def _raise_modularity(edges: DataFrame, tolerance: float) -> tuple[DataFrame, fl
     with RepeatedJoin(ties, "node") as graph:
         for sweep in itertools.count():
             volumes = state.groupBy("component").agg(F.sum("degree").alias("volume"))
-            placed = lookup_join(state, volumes, ["component"])
+            placed = iterative_join(state, volumes, ["component"])
             offers = graph.join(placed.drop("degree"), sized_like=state).drop("node")
             may_move = F.pmod(F.xxhash64(F.lit(sweep), "peer"), F.lit(100)) < _MOVING_PERCENT
             choices = (
@@ -234,7 +236,7 @@ def _contracted(edges: DataFrame, groups: DataFrame) -> DataFrame:
     """The edges with both ends replaced by the second column of their row in ``groups``."""
     contracted = edges
     for end in ("node", "peer"):
-        found = lookup_join(
+        found = iterative_join(
             contracted, groups.toDF(end, "component"), [end], "inner", HotKeys(edges, [end])
         )
         contracted = found.drop(end).withColumnRenamed("component", end)
@@ -245,6 +247,6 @@ def _composed(contractions: Sequence[DataFrame]) -> DataFrame:
     """Follow each node through all contractions, starting from the last and smallest."""
     final = contractions[-1]
     for earlier in reversed(contractions[:-1]):
-        found = lookup_join(earlier, final.toDF("component", "final"), ["component"])
+        found = iterative_join(earlier, final.toDF("component", "final"), ["component"])
         final = materialize(found.selectExpr("node", "coalesce(final, component) AS component"))
     return final
