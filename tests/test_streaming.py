@@ -11,7 +11,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import shop
-from tests.support import message, messages_frame, rows, settings
+from tests.support import NOON, message, messages_frame, rows, settings
+from viewmart.enrichment.decoding import decode
 from viewmart.sources import tables
 from viewmart.sources.lookups import read_country_lookup
 from viewmart.sources.topic import folder_messages
@@ -23,6 +24,7 @@ from viewmart.streaming.runner import StreamSettings, start_batches
 from viewmart.streaming.star_load import start_star_load
 from viewmart.warehouse import model
 from viewmart.warehouse.loader import StarLoader
+from viewmart.warehouse.maintenance import compact
 from viewmart.warehouse.star import count_views
 
 DAY = datetime.date(2024, 5, 28)
@@ -210,6 +212,56 @@ def test_the_earliest_copy_wins_whenever_it_arrives(spark, feed, store):
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
+def test_dedupe_works_through_a_batch_once(spark, feed, store):
+    sent = [message(n, {"id": f"e{n % 5}"}) for n in range(9)]
+    query = feed.run(dedupe.start_dedupe, store, messages=sent)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(str(query.runId))]
+    # Reading the ids, updating the state and decoding, writing, and looking for corrections.
+    assert sum(len(job.stageIds) for job in jobs) == 4
+
+
+def test_only_an_overtaken_message_is_a_correction(feed, store):
+    def deliver(*sent):
+        feed.run(dedupe.start_dedupe, store, messages=[message(n, {"id": i}) for n, i in sent])
+        return rows(store.read(dedupe.CORRECTIONS), "offset_no", "id")
+
+    assert deliver((5, "a"), (6, "b")) == deliver((7, "a")) == []
+    assert dedupe.CORRECTIONS.name not in store.manifest().tables
+    assert deliver((3, "a"), (4, "a"), (8, "b"), (9, "c"), (10, "")) == [(3, "a")]
+    assert deliver((1, "a")) == [(1, "a"), (3, "a")]
+
+    kept = [(1, "a"), (6, "b"), (9, "c"), (10, "")]
+    assert rows(dedupe.read_first_events(store), "offset_no", "id") == kept
+    compact(store, dedupe.FIRST_EVENTS)
+    assert rows(dedupe.read_first_events(store), "offset_no", "id") == kept
+
+
+def test_dedupe_passes_whole_events_on_among_odd_messages(spark, feed, store):
+    # The broken payloads are made up for the test.
+    unusable = [message(0, None), message(1, b""), message(2, b'{"id": "a"'), message(3, b"[]")]
+    feed.run(dedupe.start_dedupe, store, messages=unusable)
+    assert rows(dedupe.read_first_events(store)) == []
+
+    kept = [
+        message(4, {**shop.EVENTS[0], "id": "a", "option": [{"option_label": "metal"}]}),
+        message(5, {}),
+        *[message(6, {"id": "delivered twice"})] * 2,
+        message(7, {"id": ""}, partition=None),
+        (0, 8, None, b'{"id": "untimed"}'),
+    ]
+    dropped = [
+        message(4, {"id": "a"}, partition=1),
+        message(9, {"id": "untimed"}),
+        message(10, {"id": "no partition"}, partition=None),
+        message(None, {"id": "no offset"}, received=NOON),
+    ]
+    feed.run(dedupe.start_dedupe, store, messages=dropped + kept)
+    expected = rows(decode(messages_frame(spark, kept)), *dedupe.FIRST_EVENTS.columns)
+    assert rows(dedupe.read_first_events(store)) == expected
+
+
 @pytest.mark.parametrize("flood", ["add_to_cart", "view_product_detail"])
 def test_a_flood_of_one_message_is_split_over_tasks(spark, flood, no_broadcast):
     kinds = ["add_to_cart", "view_product_detail", *[flood] * 599]

stream_dedupe_events: work through each batch once

Symptom: Every decoded batch was cached, counted, and joined to itself again for the write, for the test for corrections and for their write.
Evidence: 300,000 messages in three batches took 40 stages, with 17 cache scans that read 612 MB, 7 sort-merge joins and 22 exchanges.
Fix: One window matches events with their ids' first positions. The write puts events that correct an earlier batch in a folder of their own, and only those are read back and cached. The state is unchanged, so existing checkpoints go on working.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 746 -> 542 s, shuffle 1.15 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 8.08 -> 1.82 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 107 -> 107 MB; at 6 GB of input CPU 2784 -> 1836 s, shuffle 7.55 -> 6.89 GB, spill 0.00 -> 0.00 GB, read 55.93 -> 11.01 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 104 -> 104 MB; with hot keys, at 1 GB of input CPU 707 -> 713 s, shuffle 1.15 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 8.06 -> 1.82 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 107 -> 107 MB.

@@ -6,14 +6,14 @@ combined before the shuffle and takes a few bytes of state per id. Only position
 state; the events themselves travel with their batch.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewmart.enrichment.decoding import ACCEPTED_EVENTS, decode
-from viewmart.operators.execution import union_all
+from viewmart.operators.execution import union_all, with_settings
 from viewmart.operators.joins import lookup_join
-from viewmart.schema import MESSAGE_KEY
+from viewmart.schema import EVENT_FIELDS, MESSAGE_KEY
 from viewmart.storage.scratch import cached
 from viewmart.storage.store import LoadId, Table, TableStore
 from viewmart.streaming.runner import StreamSettings, start_batches, with_state_on_disk
@@ -24,6 +24,11 @@ FIRST_EVENTS = Table("first_events", ACCEPTED_EVENTS.columns)
 # A lagging partition can deliver an id's first message after a later one was passed on.
 CORRECTIONS = Table("corrections", {c: FIRST_EVENTS.columns[c] for c in ("id", *_POSITION)})
 
+# The first events as a batch writes them: its corrections go to a folder of their own.
+_MARKED_EVENTS = Table(FIRST_EVENTS.name, FIRST_EVENTS.columns, split_by="seen_before")
+# Spark would sort the events by folder, unless a task may open more files than there are folders.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 def start_dedupe(
     messages: DataFrame, settings: StreamSettings, store: TableStore
@@ -41,24 +46,23 @@ def start_dedupe(
             F.min(F.struct(*_POSITION)).alias("first"),
             (F.min("batch_time") < F.max("batch_time")).alias("seen_before"),
         )
-        .select("first.*", "seen_before")
+        .select(*(f"first.{column}" for column in MESSAGE_KEY), "seen_before")
+        .dropna(subset=MESSAGE_KEY)
     )
-    events = decode(messages).where("is_object").select(*FIRST_EVENTS.columns)
+    # As one column, the event's fields don't pad every position in the union with nulls.
+    event = F.struct("received_at", *EVENT_FIELDS).alias("event")
+    events = decode(messages).where("is_object").select(*MESSAGE_KEY, event)
 
     def keep_firsts(batch: DataFrame, load: LoadId) -> None:
-        is_event = F.col("seen_before").isNull()
-        with cached(batch), store.transaction(load) as transaction:
-            batch.count()
-            positions = batch.where(~is_event).select(*MESSAGE_KEY, "seen_before")
-            arrived = batch.where(is_event).drop("seen_before")
-            marked = arrived.join(positions, [*MESSAGE_KEY], "left")
-            has_no_id = F.coalesce("id", F.lit("")) == ""
-            transaction.append(FIRST_EVENTS, marked.where(has_no_id | ~is_event))
-            corrections = marked.where("seen_before")
-            if not corrections.isEmpty():
-                transaction.append(CORRECTIONS, corrections)
-
-    stream = with_state_on_disk(union_all([firsts, events]))
+        with store.transaction(load) as transaction:
+            earlier = set(transaction.folders(_MARKED_EVENTS))
+            transaction.append(_MARKED_EVENTS, _kept_events(batch))
+            late = set(transaction.folders(_MARKED_EVENTS, ["true"])) - earlier
+            with cached(CORRECTIONS.conform(store.scan(FIRST_EVENTS, late))) as corrections:
+                if not corrections.isEmpty():
+                    transaction.append(CORRECTIONS, corrections)
+
+    stream = with_settings(with_state_on_disk(union_all([firsts, events])), _UNSORTED_WRITE)
     return start_batches(stream, store, settings, keep_firsts, "update")
 
 
@@ -71,3 +75,18 @@ def read_first_events(store: TableStore) -> DataFrame:
         .where(F.col("first").isNull() | (F.col("first") == position))
         .select(*FIRST_EVENTS.columns)
     )
+
+
+def _kept_events(batch: DataFrame) -> DataFrame:
+    """The events of a batch that have no id or lie at one of its first positions.
+
+    A window matches the two kinds of rows in one pass, where a join would read the batch twice.
+    """
+    seen_before = F.col("seen_before")
+    has_no_id = F.coalesce("event.id", F.lit("")) == ""
+    return (
+        batch.withColumn("seen_before", F.max(seen_before).over(Window.partitionBy(*MESSAGE_KEY)))
+        .where(F.col("event").isNotNull() & (has_no_id | seen_before.isNotNull()))
+        .select(*MESSAGE_KEY, "event.*", "seen_before")
+        .fillna({"seen_before": False})
+    )
