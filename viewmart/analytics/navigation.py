product_transitions: shuffle ordinary devices once

Symptom: Finding the moves between products wrote twice the size of the input to shuffles and read three times that size.
Evidence: For 1 million views (69 MB), all steps were shuffled to drop repeats (40 MB) and to sort five-minute stretches (57 MB, read twice), and 78% of them again to stitch the stretches (32 MB). Only a hot device needs that.
Fix: Measure the devices first, sort ordinary ones whole in one shuffle, and keep the stretches for hot ones. The sorts take their number of tasks from the measured rows. product_rank and product_communities use the same moves; their cost was not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 318 -> 326 s, shuffle 1.54 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.59 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 277 -> 77 MB; at 6 GB of input CPU 999 -> 790 s, shuffle 9.63 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 3.59 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 243 -> 243 MB; with hot keys, at 1 GB of input CPU 296 -> 297 s, shuffle 1.55 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.57 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 277 -> 77 MB.

@@ -8,21 +8,39 @@ from viewmart.analytics.visits import SESSION_GAP
 from viewmart.enrichment.views import device_timeline
 from viewmart.functions.urls import url_host, url_page
 from viewmart.operators import graphs
+from viewmart.operators.execution import shuffle_width
 from viewmart.operators.joins import lookup_join
 from viewmart.operators.ranking import with_share
 from viewmart.operators.sequences import with_next
+from viewmart.operators.skew import HotKeys
 from viewmart.storage.scratch import materialize
 
-# A device can name many products in one second, so its steps are sorted in short stretches.
+# A hot device can name many products in one second, so its steps are sorted in short stretches.
 _STRETCH_SECONDS = 300
+# Fewer steps than this aren't worth another task.
+_MIN_TASK_STEPS = 50_000
 
 
 def moves(views: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """How often a device went from one product straight to another within ``gap`` seconds."""
+    """How often a device went from one product straight to another within ``gap`` seconds.
+
+    An ordinary device is sorted whole, in one shuffle; its repeats end up side by side and make
+    no move. Only hot devices take two more, which drop their repeats and stitch their stretches.
+    """
     order = ["second", "product_id"]
-    steps = device_timeline(product_rows(views)).select("device_id", *order).distinct()
+    steps = device_timeline(product_rows(views)).select("device_id", *order)
+    devices = HotKeys(steps, ["device_id"])
+    is_hot = devices.lanes > 1
+
+    def followed(some: DataFrame, size: int, stretches: list[int]) -> DataFrame:
+        # An ordinary device may fill half a shuffle partition, so the tasks leave that much room.
+        tasks = min(2 * shuffle_width(steps), size // _MIN_TASK_STEPS + 1)
+        return with_next(some, "device_id", order, stretches, tasks=tasks)
+
+    ordinary = followed(steps.where(~is_hot), devices.ordinary_rows, [])
+    hot = followed(steps.where(is_hot).distinct(), devices.hot_rows, [_STRETCH_SECONDS])
     return (
-        with_next(steps, "device_id", order, [_STRETCH_SECONDS])
+        ordinary.unionByName(hot)
         .where(F.col("next.second") - F.col("second") <= gap)
         .selectExpr("product_id AS from_product", "next.product_id AS to_product")
         .where(F.col("from_product") != F.col("to_product"))

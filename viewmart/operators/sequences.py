@@ -26,12 +26,16 @@ def with_next(
     stretches: Sequence[int],
     carry: Sequence[str] = (),
     ties: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add ``next``: the ``order`` and ``carry`` columns of the key's following row, or null.
 
     ``order`` starts with an integer position. ``stretches`` are growing lengths on that axis;
     only the first and last row of each stretch go on to the next length, and finally to a window
     over the whole key. With ``ties``, rows of equal order all get the first row after them.
+
+    ``tasks`` sets the number of tasks of each sort. Without it Spark goes by compressed size, and
+    gives a task more rows the better they compress.
     """
     answered = []
     pending = rows.withColumn("_waiting", F.lit(True))
@@ -39,7 +43,12 @@ def with_next(
     window = Window.partitionBy(key, "_stretch").orderBy(*order)
     for length in (*stretches, None):
         stretch = stretch_of(F.col(order[0]), length) if length else F.lit(0)
-        seen = pending.withColumn("_stretch", stretch).withColumns(
+        pending = pending.withColumn("_stretch", stretch)
+        if tasks:
+            # The window ignores a constant stretch, and would shuffle rows dealt by it again.
+            dealt_by = [key, "_stretch"] if length else [key]
+            pending = pending.repartition(tasks, *dealt_by)
+        seen = pending.withColumns(
             {
                 "next": F.lead(F.struct(*order, *carry)).over(window),
                 "_first": F.lag(order[0]).over(window).isNull(),

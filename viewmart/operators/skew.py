@@ -64,6 +64,16 @@ class HotKeys:
         """Whether some key needs more than one task."""
         return bool(self._heavy.sizes)
 
+    @property
+    def hot_rows(self) -> int:
+        """The number of rows whose key has several lanes."""
+        return sum(self._heavy.sizes.values())
+
+    @property
+    def ordinary_rows(self) -> int:
+        """The number of rows whose key has one lane."""
+        return self._heavy.total - self.hot_rows
+
     @cached_property
     def lanes(self) -> Column:
         """The number of lanes for the key of a row."""
